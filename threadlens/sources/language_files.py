@@ -1,0 +1,109 @@
+"""Building the lexicon, stop-word and lemma tables from the files in which such resources are published."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadlens import schemas
+from threadlens.functions.sentiment import DEGREE_STEP, NEGATION
+
+# English words that modify sentiment. Valence lexicons don't list them.
+INTENSIFIERS = """
+    absolutely amazingly awfully completely considerably decidedly deeply effing enormously entirely
+    especially exceptionally extremely fabulously flippin flipping frickin fricking friggin frigging fucking
+    fully greatly hella highly hugely incredibly intensely majorly more most particularly purely quite
+    really remarkably so substantially thoroughly totally tremendously uber unbelievably unusually utterly very
+""".split()
+DAMPENERS = """
+    almost barely hardly kind-of kinda kindof less little marginally occasionally partly scarcely slightly
+    somewhat sort-of sorta sortof
+""".split()
+NEGATORS = """
+    ain't aint aren't arent can't cannot cant couldn't couldnt daren't darent despite didn't didnt doesn't
+    doesnt don't dont hadn't hadnt hasn't hasnt haven't havent isn't isnt mightn't mightnt mustn't mustnt
+    needn't neednt neither never none nope nor not nothing nowhere oughtn't oughtnt rarely seldom shan't shant
+    shouldn't shouldnt uh-uh uhuh wasn't wasnt weren't werent without won't wont wouldn't wouldnt
+""".split()
+
+# WordNet's endings of plural nouns, each with the singular ending that it stands for.
+NOUN_ENDINGS = {
+    "s": "",
+    "ses": "s",
+    "ves": "f",
+    "xes": "x",
+    "zes": "z",
+    "ches": "ch",
+    "shes": "sh",
+    "men": "man",
+    "ies": "y",
+}
+
+
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """A `lexicon` table from tab-separated lines that begin with a token and its valence.
+
+    English degree words and negators are added. A token listed twice gets the mean of its valences. A
+    listed degree word is taken as a degree word, and a listed negator keeps its own sentiment.
+    """
+    fields = F.split("value", "\t")
+    listed = (
+        spark.read.text(path)
+        .groupBy(fields[0].alias("token"))
+        .agg(F.lit("sentiment").alias("kind"), F.avg(F.get(fields, 1).try_cast("double")).alias("valence"))
+        .where(F.col("valence").isNotNull() & (F.col("token") == F.lower("token")))
+    )
+    modifiers = spark.createDataFrame(
+        [(word, "degree", DEGREE_STEP) for word in INTENSIFIERS]
+        + [(word, "degree", -DEGREE_STEP) for word in DAMPENERS]
+        + [(word, "negator", NEGATION) for word in NEGATORS],
+        listed.schema,
+    )
+    precedence = F.array_position(F.lit(["degree", "sentiment", "negator"]), F.col("kind"))
+    return (
+        listed.union(modifiers)
+        .groupBy("token")
+        .agg(
+            F.min_by("kind", precedence).alias("kind"),
+            F.min_by("valence", precedence).cast(schemas.TABLES["lexicon"]["valence"]).alias("valence"),
+        )
+    )
+
+
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """A `stopwords` table from a file with one word per line."""
+    words = spark.read.text(path).select(F.lower(F.trim("value")).alias("word"))
+    return words.where(F.col("word") != "").distinct()
+
+
+def read_wordnet_lemmas(spark: SparkSession, folder: str) -> DataFrame:
+    """A `lemmas` table from `index.noun` and `noun.exc` in a WordNet dictionary folder."""
+    fields = F.split("value", " ")
+    nouns = spark.read.text(f"{folder}/index.noun").select(fields[0].alias("lemma"))
+    irregular = spark.read.text(f"{folder}/noun.exc").select(
+        fields[0].alias("form"), F.explode(F.slice(fields, 2, F.size(fields))).alias("lemma")
+    )
+    return noun_lemmas(nouns.where(F.col("lemma").rlike(r"^\p{L}+$")), irregular)
+
+
+def noun_lemmas(nouns: DataFrame, irregular: DataFrame) -> DataFrame:
+    """Each inflected `form` with its `lemma`, from known nouns (`lemma`) and irregular plurals (both).
+
+    A form's candidates are itself and either its irregular singulars or, if it has none, those that the
+    regular endings give. The shortest candidate that is a known noun wins.
+    """
+    lemma = F.col("lemma")
+
+    def inflected(plural: str, singular: str) -> Column:
+        stem = F.left(lemma, F.length(lemma) - len(singular))
+        return F.when(lemma.endswith(singular), F.concat(stem, F.lit(plural)))
+
+    plurals = F.array_compact(F.array(*(inflected(*endings) for endings in NOUN_ENDINGS.items())))
+    regular = nouns.select(F.explode(plurals).alias("form"), lemma).join(irregular, "form", "left_anti")
+    return (
+        regular.unionByName(irregular.join(nouns, "lemma", "left_semi"))
+        .unionByName(nouns.select(lemma.alias("form"), lemma))
+        .groupBy("form")
+        .agg(F.min_by(lemma, F.struct(F.length(lemma), lemma != F.col("form"), lemma)).alias("lemma"))
+        .where(F.col("form") != lemma)
+    )
