@@ -93,6 +93,13 @@ def write_archive(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode())
+    return str(folder)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a canonical order, with instants as UTC wall clocks."""
     if isinstance(result, DataFrame):

@@ -1,0 +1,37 @@
+"""Building language tables. The files are made up for the tests, in the published formats."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from tests.support import rows, write_files
+from threadlens.cli import main
+from threadlens.operators.scoring import score_sentiment
+from threadlens.sources.archive import Archive
+
+NOUNS = "cat box wolf woman city dy die glass glasses ox axe axis ax ice_cream".split()
+FILES = {
+    "valences.txt": "good\t1.9\t0.9\t[2, 1]\nok\t1.2\nok\t1.6\n:D\t2.3\ndespite\t-0.5\nvery\t0.1\n\nbroken\n",
+    "english": "the\nThe\n\ndon't\n",
+    "wordnet/index.noun": "  1 The licence comes first\n" + "".join(f"{noun} n 1 0\n" for noun in NOUNS),
+    "wordnet/noun.exc": "oxen ox\naxes axis axe\ngeese goose\n",
+}
+
+
+def test_published_files_become_usable_tables(spark, tmp_path):
+    source, folder = write_files(tmp_path / "source", FILES), str(tmp_path / "archive")
+    files = ["--lexicon", f"{source}/valences.txt", "--stopwords", f"{source}/english", "--wordnet", f"{source}/wordnet"]
+    main(["language", "--archive", folder, *files], spark)
+    archive = Archive(spark, folder)
+
+    lexicon = {token: (kind, valence) for token, kind, valence in rows(archive.table("lexicon"))}
+    assert lexicon["ok"] == ("sentiment", Decimal("1.4")) and lexicon["despite"][0] == "sentiment"
+    assert lexicon["very"] == ("degree", Decimal("0.293")) and not {":D", "broken", ""} & set(lexicon)
+    scored = score_sentiment(spark.createDataFrame([("not very good",)], ["text"]), "text", archive.lexicon)
+    assert rows(scored, "sentiment_compound") == [(-0.3865,)]
+
+    assert set(rows(archive.table("stopwords"))) == {("the",), ("don't",)}
+    lemmas = dict(rows(archive.table("lemmas")))
+    regular = {"cats": "cat", "boxes": "box", "wolves": "wolf", "women": "woman", "cities": "city", "dies": "dy"}
+    assert (regular | {"glasses": "glass", "oxen": "ox", "axes": "axe"}).items() <= lemmas.items()
+    assert not {"geese", "cat", "glass"} & set(lemmas)

@@ -43,6 +43,11 @@ def most_frequent(items: Column, k: int) -> Column:
     return let(F.sort_array(numbered), from_sorted)
 
 
+def concatenated(*arrays: Column) -> Column:
+    """The elements of all arrays in order. Unlike in `concat`, a null array counts as empty."""
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
 def rows_of(*structs: Column) -> Column:
     """A generator with one output row for each of `structs` that is not null."""
     return F.inline(F.array_compact(F.array(*structs)))

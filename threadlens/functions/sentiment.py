@@ -6,7 +6,10 @@ Model for Sentiment Analysis of Social Media Text", ICWSM 2014.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,23 +83,30 @@ def no_text_scores() -> Column:
     return record(compound=0.0, pos=0.0, neg=0.0, neu=1.0)
 
 
-def rule_scores(text: Column, words: Column, entries: Column, rules: Rules) -> Column:
-    """A struct of compound, pos, neg and neu.
+class RawText(NamedTuple):
+    """A text as it was written, and its words in their own case. Only the emphasis rules read it."""
 
-    `entries` holds the lexicon's `(kind, valence)` for each of `words`, or null for an unlisted word.
+    text: Column
+    words: Column
+
+
+def rule_scores(
+    words: Column, lookup: Callable[[Column, Column], Column], rules: Rules, raw: RawText
+) -> Column:
+    """A struct of compound, pos, neg and neu for a text's lower-case words.
+
+    `lookup` gives the lexicon's `(kind, valence)` for a word and its position, or null if it is unlisted.
     """
 
-    def values_given(lowered: Column) -> Column:
-        some_calm = F.exists(words, lambda word: ~_is_shouted(word)) if rules.emphasis else False
-        return let(
-            record(contrast_at=F.array_position(lowered, "but") - 1, some_calm=some_calm),
-            lambda overview: _Passage(words, lowered, entries, overview, rules).values(),
-        )
+    def scores_of(words: Column, entries: Column) -> Column:
+        some_calm = F.exists(raw.words, lambda word: ~_is_shouted(word)) if rules.emphasis else False
+        overview = record(contrast_at=F.array_position(words, "but") - 1, some_calm=some_calm)
+        written = raw.words if rules.emphasis else words
+        values = let(overview, lambda bound: _Passage(words, written, entries, bound, rules).values())
+        emphasis = _punctuation_emphasis(raw.text) if rules.emphasis else F.lit(0.0)
+        return _scores(values, F.size(words), emphasis, rules)
 
-    if rules.emphasis:
-        values = let(F.transform(words, lambda word: F.lower(word)), values_given)
-        return _scores(values, F.size(words), _punctuation_emphasis(text), rules)
-    return _scores(values_given(words), F.size(words), F.lit(0.0), rules)
+    return let(words, lambda bound: let(F.transform(bound, lookup), partial(scores_of, bound)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,7 +114,7 @@ class _Passage:
     """The parallel arrays of one text, addressed by word position."""
 
     words: Column
-    lowered: Column
+    written: Column
     entries: Column
     overview: Column
     rules: Rules
@@ -117,7 +127,7 @@ class _Passage:
 
     def _value(self, at: Column) -> Column:
         if self.rules.first_context:
-            value = let(F.array_position(self.words, self.words[at]).cast("int") - 1, self._in_context)
+            value = let(F.array_position(self.written, self.written[at]).cast("int") - 1, self._in_context)
         else:
             value = self._in_context(at)
         contrast_at = self.overview["contrast_at"]
@@ -150,7 +160,7 @@ class _Passage:
     def _shout(self, at: Column) -> Column:
         if not self.rules.emphasis:
             return F.lit(0.0)
-        return F.when(self.overview["some_calm"] & _is_shouted(self.words[at]), SHOUT_STEP).otherwise(0.0)
+        return F.when(self.overview["some_calm"] & _is_shouted(self.written[at]), SHOUT_STEP).otherwise(0.0)
 
     def _phrase_factor(self, at: Column, distance: Column) -> Column:
         """'never so good' praises instead of denying, and any unlisted "n't" word negates."""
@@ -162,12 +172,12 @@ class _Passage:
             self._is_plain(at - distance),
             F.when((distance == 2) & never & so_next, NEVER_SO_NEAR)
             .when((distance == 3) & (so_between | so_next), NEVER_SO_FAR)
-            .when(unlisted & F.get(self.lowered, at - distance).contains("n't"), NEGATION),
+            .when(unlisted & F.get(self.words, at - distance).contains("n't"), NEGATION),
         )
 
     def _with_phrases(self, value: Column, at: Column) -> Column:
         def phrase(first: int, last: int) -> Column:
-            return F.array_join(F.slice(self.lowered, at + (first + 1), last - first + 1), " ")
+            return F.array_join(F.slice(self.words, at + (first + 1), last - first + 1), " ")
 
         idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
         in_reach = self._is_plain(at - 3)
@@ -180,7 +190,7 @@ class _Passage:
         return (F.coalesce(idiom, value) - softening) * factor
 
     def _is(self, at: Column, *choices: str) -> Column:
-        return F.get(self.lowered, at).isin(*choices).eqNullSafe(True)
+        return F.get(self.words, at).isin(*choices).eqNullSafe(True)
 
     def _is_plain(self, at: Column) -> Column:
         """Whether there is a word at this position and it carries no sentiment of its own."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
 from threadlens.functions.authors import is_author
-from threadlens.operators.joins import join_lookup
+from threadlens.operators.joins import SaltedFacts, join_lookup
 from threadlens.operators.ranking import is_top_level
 from threadlens.operators.threads import parent_comment_id
 from threadlens.scratch import materialize
@@ -51,12 +51,10 @@ def author_influence(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     links = materialize(links, "reply-graph")
     authors = materialize(_reply_counts(links), "reply-counts")
     senders = authors.select(F.col("author").alias("source"), "replies_sent")
-    routes = materialize(
-        join_lookup(links, senders, "source", spread_by=["target"]).select(
-            "source", "target", (F.col("replies") / F.col("replies_sent")).alias("share")
-        ),
-        "reply-routes",
+    shares = join_lookup(links, senders, "source", spread_by=["target"]).select(
+        "source", "target", (F.col("replies") / F.col("replies_sent")).alias("share")
     )
+    routes = SaltedFacts(materialize(shares, "reply-shares"), "source", spread_by=["target"])
 
     ranks, base = authors.withColumn("rank", F.lit(1.0)), 1 - DAMPING
     while True:
@@ -78,7 +76,7 @@ def _reply_counts(links: DataFrame) -> DataFrame:
     return links.select(ends).groupBy("author").agg(*totals)
 
 
-def _advance(authors: DataFrame, routes: DataFrame, ranks: DataFrame, base: float) -> DataFrame:
+def _advance(authors: DataFrame, routes: SaltedFacts, ranks: DataFrame, base: float) -> DataFrame:
     """All authors' ranks a few steps later, with their `change` in the last step."""
 
     def step(known: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def _advance(authors: DataFrame, routes: DataFrame, ranks: DataFrame, base: floa
         by_source = known.select(F.col("author").alias("source"), "rank")
         inflow = F.sum(F.col("share") * F.coalesce("rank", F.lit(base)))
         return (
-            join_lookup(routes, by_source, "source", spread_by=["target"], how="left")
+            routes.join(by_source, "left")
             .groupBy(F.col("target").alias("author"))
             .agg((base + DAMPING * inflow).alias("rank"))
         )

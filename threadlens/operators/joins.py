@@ -10,41 +10,54 @@ from pyspark.sql import functions as F
 ROWS_PER_SHARD = 50_000
 MAX_SHARDS = 10_000
 
-# Bounds what is broadcast. A key outside the 10,000 commonest holds under 0.01% of the rows, so it
-# needs no splitting and joins the ordinary way.
+# Bounds what is collected and broadcast. A key outside the 10,000 commonest holds under 0.01% of the
+# rows, so it needs no splitting and joins the ordinary way.
 MAX_HOT_KEYS = 10_000
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """An inner or left join of `facts` to a table with few rows per key, splitting hot keys.
+class SaltedFacts:
+    """A large table made ready for joins to tables that have few rows per `key`.
 
-    The facts of a key with more than `rows_per_shard` rows are dealt into shards by a hash of the
-    `spread_by` columns, and only the lookup rows of such keys are repeated. The hash, unlike a random
-    number, sends a row to the same shard when a lost task is run again.
+    The keys are counted once. Rows of a key with more than `rows_per_shard` are dealt into shards by a
+    hash of the `spread_by` columns, and only such keys' rows are repeated on the other side. The hash,
+    unlike a random number, sends a row to the same shard when a lost task is run again.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"join_lookup supports inner and left joins, not {how!r}")
-    hot_keys = F.broadcast(
-        facts.groupBy(F.xxhash64(key).alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_shard)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS)).alias("_shards"))
-    )
-
-    def with_shard_count(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", F.xxhash64(key)).join(hot_keys, "_key", "left").fillna({"_shards": 1})
-
-    dealt = with_shard_count(facts).withColumn("_shard", F.pmod(F.xxhash64(*spread_by), "_shards"))
-    repeated = with_shard_count(lookup.withColumn(key, F.col(key).cast(facts.schema[key].dataType))).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    )
-    return dealt.join(repeated, [key, "_shard"], how).drop("_key", "_shards", "_shard")
+
+    def __init__(
+        self, facts: DataFrame, key: str, spread_by: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+    ):
+        self._facts, self._key, self._spread_by = facts, key, spread_by
+        shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
+        hot_keys = (
+            facts.groupBy(F.xxhash64(key).alias("_key"))
+            .count()
+            .where(F.col("count") > rows_per_shard)
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+            .select("_key", shards.alias("_shards"))
+            .toArrow()
+        )
+        self._hot_keys = facts.sparkSession.createDataFrame(hot_keys) if hot_keys.num_rows else None
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left"):
+            raise ValueError(f"only inner and left joins can be salted, not {how!r}")
+        if self._hot_keys is None:
+            return self._facts.join(lookup, self._key, how)
+        shards = F.col("_shards")
+        dealt = self._counted(self._facts).withColumn("_shard", F.pmod(F.xxhash64(*self._spread_by), shards))
+        repeated = self._counted(lookup).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return dealt.join(repeated, [self._key, "_shard"], how).drop("_key", "_shards", "_shard")
+
+    def _counted(self, df: DataFrame) -> DataFrame:
+        """The rows with their key's number of `_shards`."""
+        key_hash = F.xxhash64(F.col(self._key).cast(self._facts.schema[self._key].dataType))
+        with_shards = df.withColumn("_key", key_hash).join(F.broadcast(self._hot_keys), "_key", "left")
+        return with_shards.fillna({"_shards": 1})
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table with few rows per key, splitting the hot keys of `facts`."""
+    return SaltedFacts(facts, key, spread_by).join(lookup, how)

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.arrays import let, record
-from threadlens.functions.sentiment import BASIC_RULES, Rules, no_text_scores, rule_scores, sentiment_label
+from threadlens.functions.sentiment import (
+    BASIC_RULES,
+    RawText,
+    Rules,
+    no_text_scores,
+    rule_scores,
+    sentiment_label,
+)
 from threadlens.functions.text import plain_spaces, split_words
-from threadlens.operators.word_table import INLINE_LIMIT, WordTable
+from threadlens.operators.word_table import INLINE_LIMIT, Lookup, WordTable
 
 log = logging.getLogger(__name__)
 
@@ -43,37 +50,27 @@ class Lexicon:
         self._rules = rules
 
     def score(self, df: DataFrame, text: str, into: str) -> DataFrame:
-        if self._rules.emphasis:
-            return self._score_raw(df, text, into)
-        return self._table.apply(
-            df,
-            _without_single_characters(F.split(text, " ")),
-            lambda words, entries: rule_scores(F.col(text), words, entries, self._rules),
-            into,
-        )
+        def scores(words: Column, lookup: Lookup) -> Column:
+            return rule_scores(words, lookup, self._rules, RawText(F.col(text), F.col("_written")))
 
-    def _score_raw(self, df: DataFrame, text: str, into: str) -> DataFrame:
-        """Strip the punctuation around each word unless it is listed with it, as emoticons are."""
+        if not self._rules.emphasis:
+            return self._table.apply(df, _without_single_characters(F.split(text, " ")), scores, into)
+        lowered = split_words(F.lower(F.array_join("_written", " ")))
+        return self._table.apply(self._with_written_words(df, text), lowered, scores, into).drop("_written")
 
-        def lowered() -> Column:
-            return F.transform("_written", lambda word: F.lower(word))
+    def _with_written_words(self, df: DataFrame, text: str) -> DataFrame:
+        """Split raw text, stripping the punctuation around a word unless it is listed so, as emoticons are."""
 
-        def stripped(word: Column, entry: Column) -> Column:
-            return F.when(entry.isNull(), F.btrim(word, F.lit(punctuation))).otherwise(word)
+        def stripped(lowered: Column, lookup: Lookup) -> Column:
+            pieces = F.zip_with(
+                F.split("_spaced", " "),
+                F.transform(lowered, lookup),
+                lambda piece, entry: F.when(entry.isNull(), F.btrim(piece, F.lit(punctuation))).otherwise(piece),
+            )
+            return _without_single_characters(pieces)
 
-        pieces = df.withColumn("_written", F.split(plain_spaces(F.col(text)), " "))
-        words = self._table.apply(
-            pieces,
-            lowered(),
-            lambda _, entries: _without_single_characters(F.zip_with("_written", entries, stripped)),
-            "_written",
-        )
-        return self._table.apply(
-            words,
-            lowered(),
-            lambda _, entries: rule_scores(F.col(text), F.col("_written"), entries, self._rules),
-            into,
-        ).drop("_written")
+        spaced = df.withColumn("_spaced", plain_spaces(F.col(text)))
+        return self._table.apply(spaced, F.split(F.lower("_spaced"), " "), stripped, "_written").drop("_spaced")
 
 
 class WordWeights:
@@ -88,10 +85,13 @@ class WordWeights:
         self._table = WordTable(weights.select("token", entry).toDF("word", "entry"), inline_limit)
 
     def score(self, df: DataFrame, text: str, into: str) -> DataFrame:
-        return self._table.apply(df, split_words(F.col(text)), self._scores, into)
+        def scores(words: Column, weights: Lookup) -> Column:
+            return let(words, lambda bound: self._scores(bound, weights))
+
+        return self._table.apply(df, split_words(F.col(text)), scores, into)
 
     @staticmethod
-    def _scores(words: Column, weights: Column) -> Column:
+    def _scores(words: Column, weights: Lookup) -> Column:
         def odds_of(sums: Column) -> Column:
             largest = F.greatest(*(sums[share] for share in SHARES))
             return record(**{s: F.exp((sums[s] - largest) / F.sqrt(F.size(words))) for s in SHARES})
@@ -101,7 +101,7 @@ class WordWeights:
             return record(compound=shares["pos"] - shares["neg"], **shares)
 
         odds = F.aggregate(
-            F.array_compact(weights),
+            F.array_compact(F.transform(words, weights)),
             record(**dict.fromkeys(SHARES, 0.0)),
             lambda sums, weight: record(**{share: sums[share] + weight[share] for share in SHARES}),
             odds_of,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import let, most_frequent
 from threadlens.functions.text import remove_links, tokenize
-from threadlens.operators.word_table import INLINE_LIMIT, WordTable
+from threadlens.operators.word_table import INLINE_LIMIT, Lookup, WordTable
 
-MIN_TOKEN_LENGTH = 3
+MIN_LENGTH = 3
 KEYWORDS_PER_POST = 5
 KEYWORD_SEPARATOR = ", "
 
@@ -26,8 +26,8 @@ class Vocabulary:
 def remove_stopwords(df: DataFrame, tokens: Column, vocabulary: Vocabulary, into: str) -> DataFrame:
     """Add the tokens that are neither stop words nor shorter than three characters."""
 
-    def content_words(words: Column, listed: Column) -> Column:
-        return F.filter(words, lambda word, at: listed[at].isNull() & (F.length(word) >= MIN_TOKEN_LENGTH))
+    def content_words(words: Column, listed: Lookup) -> Column:
+        return F.filter(words, lambda word, at: (F.length(word) >= MIN_LENGTH) & listed(word, at).isNull())
 
     return vocabulary.stopwords.apply(df, tokens, content_words, into)
 
@@ -35,8 +35,8 @@ def remove_stopwords(df: DataFrame, tokens: Column, vocabulary: Vocabulary, into
 def lemmatize(df: DataFrame, tokens: Column, vocabulary: Vocabulary, into: str) -> DataFrame:
     """Add the tokens with each listed form replaced by its lemma, once."""
 
-    def replaced(words: Column, lemmas: Column) -> Column:
-        return F.zip_with(lemmas, words, lambda lemma, word: F.coalesce(lemma, word))
+    def replaced(words: Column, lemma: Lookup) -> Column:
+        return F.transform(words, lambda word, at: F.coalesce(lemma(word, at), word))
 
     return vocabulary.lemmas.apply(df, tokens, replaced, into)
 

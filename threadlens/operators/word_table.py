@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from threadlens.functions.arrays import let
 from threadlens.operators.joins import join_lookup
 
 INLINE_LIMIT = 100_000
-_WORDS_PER_BUCKET = 2
+
+# Takes a word and its position, as `transform` and `filter` pass them, and gives its entry or null.
+Lookup = Callable[[Column, Column], Column]
 
 
 class WordTable:
@@ -30,51 +31,45 @@ class WordTable:
         self._inline_limit = inline_limit
 
     def apply(
-        self, df: DataFrame, words: Column, compute: Callable[[Column, Column], Column], into: str
+        self, df: DataFrame, words: Column, compute: Callable[[Column, Lookup], Column], into: str
     ) -> DataFrame:
-        """Add `compute(words, entries)`, where `entries` has each word's entry, or null if it has none."""
-        if self._buckets is None:
+        """Add the column `into` as `compute(words, lookup)`."""
+        if self._inline_lookup is None:
             return self._apply_by_join(df, words, compute, into)
-
-        def look_up(bound: Column) -> Column:
-            return let(F.transform(bound, self._entry), lambda entries: compute(bound, entries))
-
-        return df.withColumn(into, let(words, look_up))
+        return df.withColumn(into, compute(words, self._inline_lookup))
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """The table as a constant array of small maps and its length, or None if the table is too large.
+    def _inline_lookup(self) -> Lookup | None:
+        """A lookup in a constant, or None if the table is too large for that.
 
-        Spark searches a map from its start, so a single large map would be slow.
+        Spark searches a map from its start, so the words are spread by their hash over many tiny maps.
         """
         table = self._entries.select("word", "entry", F.hash("word")).limit(self._inline_limit + 1).toArrow()
         if table.num_rows > self._inline_limit:
             return None
-        buckets: list[dict] = [{} for _ in range(table.num_rows // _WORDS_PER_BUCKET + 1)]
+        mask = (1 << table.num_rows.bit_length()) - 1
+        buckets: list[dict] = [{} for _ in range(mask + 1)]
         for word, entry, word_hash in zip(*table.to_pydict().values()):
-            buckets[word_hash % len(buckets)][word] = entry
+            buckets[word_hash & mask][word] = entry
         schema = ArrayType(MapType(StringType(), self._entries.schema["entry"].dataType))
-        return F.from_json(F.lit(json.dumps(buckets)), schema), len(buckets)
-
-    def _entry(self, word: Column) -> Column:
-        buckets, count = self._buckets
-        return buckets[F.pmod(F.hash(word), F.lit(count))][word]
+        maps = F.from_json(F.lit(json.dumps([bucket or None for bucket in buckets])), schema)
+        return lambda word, _: maps[F.hash(word).bitwiseAND(mask)][word]
 
     def _apply_by_join(
-        self, df: DataFrame, words: Column, compute: Callable[[Column, Column], Column], into: str
+        self, df: DataFrame, words: Column, compute: Callable[[Column, Lookup], Column], into: str
     ) -> DataFrame:
+        """Look up each distinct text once. Its digest is the key, so the rows need none of their own."""
         texts = df.withColumn("_words", words).withColumn("_digest", F.sha2(F.to_json("_words"), 256))
         occurrences = texts.dropDuplicates(["_digest"]).select(
             "_digest", F.posexplode_outer("_words").alias("position", "word")
         )
-        in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))
         entries = (
             join_lookup(occurrences, self._entries, "word", spread_by=["_digest"], how="left")
             .groupBy("_digest")
-            .agg(F.slice(in_order["entry"], 1, F.count("position").cast("int")).alias("_entries"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_entries"))
         )
         return (
             join_lookup(texts, entries, "_digest", spread_by=df.columns, how="left")
-            .withColumn(into, compute(F.col("_words"), F.col("_entries")))
+            .withColumn(into, compute(F.col("_words"), lambda _, position: F.col("_entries")[position]))
             .select(*dict.fromkeys([*df.columns, into]))
         )

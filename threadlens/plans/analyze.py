@@ -17,7 +17,8 @@ from threadlens.plans.category_reports import write_category_reports
 from threadlens.plans.charts import write_chart_tables
 from threadlens.plans.summary_report import write_summary_report
 from threadlens.scratch import materialize
-from threadlens.sources.listing_files import COMMENTS, POSTS, ListingFolder, ListingLayout
+from threadlens.sources.file_tree import FileTree
+from threadlens.sources.listing_files import COMMENTS, POSTS, STANDARD_LAYOUT, ListingFiles, ListingLayout
 from threadlens.sources.sinks import read_table, run_together, write_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ def analyze(
     source: str,
     output: str,
     resources: Resources,
-    layout: ListingLayout = ListingLayout(),
+    layout: ListingLayout = STANDARD_LAYOUT,
     file_format: str = "csv",
 ) -> DataFrame:
     """Analyze the listings under `source`, and return the manifest of written datasets and their sizes.
@@ -39,13 +40,13 @@ def analyze(
     results. Every output is replaced and none is named like a listing, so `output` may be `source`
     and a stopped job is simply started again. Without post listings nothing is written.
     """
-    folder = ListingFolder(spark, source, layout)
-    kinds = [kind for kind in (POSTS, COMMENTS) if folder.has_files(kind)]
+    files = ListingFiles(FileTree(spark, source), layout)
+    kinds = [kind for kind in (POSTS, COMMENTS) if files.has_files(kind)]
     if POSTS not in kinds:
         log.warning("%s holds no post listings", source)
         return spark.createDataFrame([], MANIFEST)
 
-    loaded = dict(zip(kinds, run_together(spark, *(partial(_load, folder, kind, resources) for kind in kinds))))
+    loaded = dict(zip(kinds, run_together(spark, *(partial(_load, files, kind, resources) for kind in kinds))))
     posts, _ = loaded[POSTS]
     comments, _ = loaded.get(COMMENTS, (None, None))
     dropped = union_listings(counts for _, counts in loaded.values())
@@ -73,12 +74,12 @@ def has_bad_epoch() -> Column:
     return (F.col("time_source") == "created_utc") & F.col("created_datetime").isNull()
 
 
-def _load(folder: ListingFolder, kind: str, resources: Resources) -> tuple[DataFrame, DataFrame]:
+def _load(files: ListingFiles, kind: str, resources: Resources) -> tuple[DataFrame, DataFrame]:
     """The combined table of one kind, and per listing the number of records dropped for a bad time."""
     # A multi-line CSV file is read by one task; its Parquet copy can be split.
-    records = materialize(folder.records(kind), f"{kind}-records")
+    records = materialize(files.records(kind, with_features=True), f"{kind}-records")
     dropped = records.groupBy(F.lit(kind).alias("kind"), "listing").agg(F.count_if(has_bad_epoch()).alias("bad_times"))
-    absent_links = [name for name in schemas.REPLY_LINKS if not folder.has_column(kind, name)]
+    absent_links = [name for name in schemas.REPLY_LINKS if not files.has_column(kind, name)]
     combined = (
         dedupe_by_id(records.where(~has_bad_epoch()), ["path", "position"])
         .drop("position", "time_source", *absent_links)

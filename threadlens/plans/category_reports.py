@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.aggregates import peak_hour
-from threadlens.functions.arrays import record
+from threadlens.functions.arrays import concatenated, record
 from threadlens.functions.sentiment import LABELS
 from threadlens.functions.text import category_slug
 from threadlens.functions.times import WEEKDAYS
@@ -66,7 +66,7 @@ def _facts(profiles: DataFrame) -> DataFrame:
 
     def of_community(figures: Column) -> Column:
         name = figures["community"]
-        return _concatenated(
+        return concatenated(
             response(name, figures),
             F.transform(
                 figures["keywords"], lambda word: fact(name, "keyword", word["post_count"], word["keyword"], word["rank"])
@@ -75,7 +75,7 @@ def _facts(profiles: DataFrame) -> DataFrame:
         )
 
     labels, weekdays = occurring("labels", LABELS), occurring("weekdays", WEEKDAYS)
-    facts = _concatenated(
+    facts = concatenated(
         response("", F.struct("post_count", "avg_score", "avg_comments")),
         F.array(fact("", "peak_hour", peak_hour(F.col("hours")))),
         F.transform(labels, lambda label: fact("", "sentiment", label["percent"], label["name"])),
@@ -85,10 +85,6 @@ def _facts(profiles: DataFrame) -> DataFrame:
     return profiles.select("category", F.inline(facts))
 
 
-def _concatenated(*lists: Column) -> Column:
-    return F.flatten(F.array_compact(F.array(*lists)))
-
-
 def _texts(profiles: DataFrame, generated_at: datetime | None) -> DataFrame:
     def keyword_line(word: Column) -> Column:
         return line("%s: %s posts", word["safe_keyword"], word["post_count"])

@@ -11,6 +11,9 @@ from threadlens.operators.activity import DAILY_MEASURES, daily_means, daily_sum
 from threadlens.operators.features import score_posts
 from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import bad_time_rows, fetch_order, first_snapshots, parse_epoch
+from threadlens.scratch import materialize
+from threadlens.sources.file_tree import FileTree
+from threadlens.sources.listing_files import POSTS, STANDARD_LAYOUT, ListingFiles, ListingLayout
 from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import StoredTable, add_to_sums
 
@@ -36,6 +39,50 @@ class LatestPosts:
         )
 
 
+class ListingLoader:
+    """Merges the post listings that arrive in a folder tree into one table, reading each file once.
+
+    A post's record is the first one in its lowest path, whenever that file arrives. Records without an id
+    or a time are quarantined. Each batch of files is noted before it is read, so a load that was
+    stopped is completed by the next one with exactly the same files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: ListingLayout = STANDARD_LAYOUT):
+        self._spark, self._layout = spark, layout
+        self.posts = StoredTable(spark, f"{folder}/posts", ["id"], prefer=["path", "position"])
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", ["path", "position"])
+        self.loaded_files = StoredTable(spark, f"{folder}/loaded_files", ["path"])
+
+    def load(self, source: str, files_per_batch: int = 10_000) -> None:
+        """Merge the files under `source` that are not loaded yet."""
+        tree = FileTree(self._spark, source)
+        self._finish_batch(tree)
+        while True:
+            new_files = tree.paths().where(self._layout.kind_of(F.col("path")) == POSTS)
+            if self.loaded_files.exists():
+                new_files = new_files.join(self.loaded_files.read(), "path", "left_anti")
+                if new_files.isEmpty():
+                    return
+            self.loaded_files.upsert(new_files.limit(files_per_batch))
+            if self._finish_batch(tree) < files_per_batch:
+                return
+
+    def _finish_batch(self, tree: FileTree) -> int:
+        """Store the records of the last noted batch unless that is done, and count the files read."""
+        batch = self.loaded_files.next_version() - 1
+        if self.posts.has_version(batch) and self.quarantine.has_version(batch):
+            return 0
+        paths = self.loaded_files.changes(batch).toArrow()["path"].to_pylist()
+        records = materialize(ListingFiles(tree, self._layout, [POSTS], only=paths).records(POSTS), "new-records")
+        is_usable = F.col("id").isNotNull() & F.col("created_datetime").isNotNull()
+        run_together(
+            self._spark,
+            partial(self.posts.upsert, records.where(is_usable), batch),
+            partial(self.quarantine.upsert, records.where(~is_usable), batch),
+        )
+        return len(paths)
+
+
 class DailyActivity:
     """A daily series kept current through late posts and snapshots that displace earlier ones."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.aggregates import most_active_day, peak_hour
-from threadlens.functions.arrays import record, rows_of
+from threadlens.functions.arrays import concatenated, record, rows_of
 from threadlens.functions.sentiment import LABELS
 from threadlens.functions.times import WEEKDAYS
 from threadlens.operators.activity import corpus_overview
@@ -72,7 +72,7 @@ def _facts(profiles: DataFrame) -> DataFrame:
         return record(**group, metric=metric, value=F.lit(value).cast("double"), detail=F.lit(detail).cast("string"))
 
     labels, weekdays, best = occurring("labels", LABELS), occurring("weekdays", WEEKDAYS), F.col("best")
-    of_corpus = F.concat(
+    of_corpus = concatenated(
         F.array(
             fact("comments", F.col("comment_count")),
             fact("first_date", detail=F.col("first_date")),
@@ -93,8 +93,8 @@ def _facts(profiles: DataFrame) -> DataFrame:
         F.when(~_is("overall"), fact("avg_comments", F.col("avg_comments"))),
         F.when(~_is("overall") & best.isNotNull(), fact("top_post", best["score"], best["safe_title"])),
     )
-    own = F.when(_is("overall"), of_corpus).when(_is("category"), of_category).otherwise(F.array())
-    return profiles.select(F.inline(F.array_compact(F.concat(shared, own))))
+    own = F.when(_is("overall"), of_corpus).when(_is("category"), of_category)
+    return profiles.select(F.inline(concatenated(F.array_compact(shared), own)))
 
 
 def _text(profiles: DataFrame, generated_at: datetime | None) -> DataFrame:

@@ -69,7 +69,9 @@ def collect_and_analyze(
     archive, folder = Archive(spark, data_dir), output_folder(spark, output)
     _collect(archive, settings, folder)
     for _ in range(2):
-        analyze(spark, folder, folder, archive.resources, settings.layout)
+        manifest = analyze(spark, folder, folder, archive.resources, settings.layout)
+    if manifest.isEmpty():
+        return spark.createDataFrame([], _DAILY_BY_CATEGORY)
     return read_table(spark, f"{folder}/daily_by_category", StructType.fromDDL(_DAILY_BY_CATEGORY))
 
 

@@ -7,17 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.filesystem import Folder
 from threadlens.functions.times import epoch_of
 from threadlens.plans import ingest
-from threadlens.plans.incremental import DailyActivity, LatestPosts
+from threadlens.plans.incremental import DailyActivity, LatestPosts, ListingLoader
 from threadlens.queries.defaults import DELIVERIES, SECOND_LOAD_FROM, output_folder
+from threadlens.scratch import scratch_folder
 from threadlens.sources.archive import Archive
-from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, ListingFolder, ListingLayout
+from threadlens.sources.file_tree import FileTree
+from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, STANDARD_LAYOUT, ListingFiles
 from threadlens.sources.packed_files import unpack_files
 from threadlens.sources.replay import split_by_hash
 from threadlens.sources.sinks import read_table, write_table
-from threadlens.streaming.ingest import ListingFileLoader
 
 
 def ingest_thread_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,8 +45,9 @@ def scan_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_listing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The load log: what each file is, its number of records, and how many lack a usable time or id."""
     archive = Archive(spark, data_dir)
-    folder = ListingFolder(spark, archive.unpacked_listing_files())
-    load_log, path = folder.load_log(archive.table("listing_files")), f"{output_folder(spark, output)}/load_log"
+    files = ListingFiles(FileTree(spark, archive.unpacked_listing_files()))
+    load_log = files.load_log(archive.table("listing_files"))
+    path = f"{output_folder(spark, output)}/load_log"
     write_table(load_log, path)
     return read_table(spark, path, load_log.schema)
 
@@ -55,23 +56,21 @@ def load_new_listing_files(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """The stored post table after the listing files have arrived in several deliveries, each read once."""
-    folder = output_folder(spark, output)
-    loader = ListingFileLoader(spark, folder, source=f"{folder}/inbox")
-    Folder(spark, folder).create("inbox")
+    loader, inbox = ListingLoader(spark, output_folder(spark, output)), scratch_folder(spark, "inbox")
     for files in split_by_hash(Archive(spark, data_dir).table("listing_files"), "path", deliveries):
-        unpack_files(files, f"{folder}/inbox")
-        loader.catch_up()
+        unpack_files(files, inbox)
+        loader.load(inbox)
     shown = ("id", "path", "listing", "title", "subreddit", "category", "score", "created_datetime")
-    return loader.result().select(*shown)
+    return loader.posts.read().select(*shown)
 
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each post's most recently fetched state, after merging one listing at a time into a stored table."""
     raw_posts, listing = Archive(spark, data_dir).table("raw_posts"), F.col("listing")
     latest = LatestPosts(spark, output_folder(spark, output))
-    for name in ListingLayout.listings:
+    for name in STANDARD_LAYOUT.listings:
         latest.merge(raw_posts.where(listing == name))
-    others = raw_posts.where(~listing.isin(*ListingLayout.listings))
+    others = raw_posts.where(~listing.isin(*STANDARD_LAYOUT.listings))
     if not others.isEmpty():
         latest.merge(others)
     shown = ("subreddit", "selftext", "author", "score", "num_comments", "collection_time")
@@ -92,6 +91,6 @@ def refresh_daily_activity(
 
 
 def _scan(archive: Archive, kind: str) -> DataFrame:
-    records = ListingFolder(archive.spark, archive.unpacked_listing_files(), kinds=[kind]).records(kind)
+    files = ListingFiles(FileTree(archive.spark, archive.unpacked_listing_files()), kinds=[kind])
     columns = ("created_datetime" if name == "created_utc" else name for name in RAW_COLUMNS[kind])
-    return records.select("path", "listing", *columns)
+    return files.records(kind).select("path", "listing", *columns)

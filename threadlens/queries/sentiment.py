@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schemas
@@ -27,10 +29,11 @@ def score_sentiment_emphasis(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sentiment_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned text of every post and comment scored by all published rules, idioms included.
 
-    Shares are rounded to three decimals, to be comparable with scores stored by NLTK-based tools.
+    Cleaned text has no emphasis left to look for. Shares are rounded to three decimals, to be comparable
+    with scores stored by NLTK-based tools.
     """
     archive = Archive(spark, data_dir)
-    lexicon = scoring.Lexicon(archive.table("lexicon"), ALL_RULES)
+    lexicon = scoring.Lexicon(archive.table("lexicon"), replace(ALL_RULES, emphasis=False))
     scored = stack_kinds(
         features.score_posts(archive.posts(), lexicon), features.enrich_comments(archive.comments(), lexicon)
     )

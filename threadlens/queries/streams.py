@@ -20,7 +20,7 @@ def stream_ingest_threads(spark: SparkSession, data_dir: str, output: str | None
     """What became of each raw response when it was split into posts, comments and a quarantine."""
     archive = Archive(spark, data_dir)
     job = ThreadIngest(spark, output_folder(spark, output), archive.taxonomy)
-    return backfill(job, archive, ["thread_dumps"], DELIVERIES)
+    return backfill(job, archive, DELIVERIES)
 
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_enrich_posts(spark: SparkSession, data_dir: str, output: str | None =
     archive = Archive(spark, data_dir)
     job = EnrichedPosts(spark, output_folder(spark, output), archive.resources)
     features = ("category", "total_length", "hour_of_day", "sentiment_compound", "sentiment_category")
-    posts = backfill(job, archive, ["raw_posts"], DELIVERIES)
+    posts = backfill(job, archive, DELIVERIES)
     return posts.select("id", "row_no", "created_datetime", *features, "top_keywords")
 
 
@@ -36,29 +36,29 @@ def stream_daily_activity(spark: SparkSession, data_dir: str, output: str | None
     """The daily series per category, kept current through late posts and repeated snapshots."""
     archive = Archive(spark, data_dir)
     job = LiveDailyActivity(spark, output_folder(spark, output), archive.lexicon)
-    return backfill(job, archive, ["raw_posts"], DELIVERIES)
+    return backfill(job, archive, DELIVERIES)
 
 
 def stream_top_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each subreddit's three best posts, kept current as new snapshots raise and lower their scores."""
     job = LiveTopPosts(spark, output_folder(spark, output))
-    return backfill(job, Archive(spark, data_dir), ["raw_posts"], DELIVERIES)
+    return backfill(job, Archive(spark, data_dir), DELIVERIES)
 
 
 def stream_comment_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The mood of each subreddit's comments over 24-hour periods that start every six hours."""
     archive = Archive(spark, data_dir)
     job = CommentMood(spark, output_folder(spark, output), archive.lexicon)
-    return backfill(job, archive, ["raw_comments"], DELIVERIES)
+    return backfill(job, archive, DELIVERIES)
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bursts of discussion under each post: runs of comments without a half-hour pause."""
     job = ThreadBursts(spark, output_folder(spark, output))
-    return backfill(job, Archive(spark, data_dir), ["raw_comments"], DELIVERIES)
+    return backfill(job, Archive(spark, data_dir), DELIVERIES)
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much response each post draws in its first hour, from the post and comment streams together."""
     job = EarlyComments(spark, output_folder(spark, output))
-    return backfill(job, Archive(spark, data_dir), ["raw_posts", "raw_comments"], DELIVERIES)
+    return backfill(job, Archive(spark, data_dir), DELIVERIES)

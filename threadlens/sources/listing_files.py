@@ -8,19 +8,18 @@ row in which cell to find which column. The plan is the same for ten files and f
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadlens import schemas
-from threadlens.filesystem import Folder
 from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import calendar_date, epoch_to_timestamp, iso_to_timestamp
 from threadlens.functions.values import read_as
 from threadlens.scratch import materialize
+from threadlens.sources.file_tree import FileTree
 from threadlens.sources.sinks import CSV_DIALECT
 
 POSTS, COMMENTS = "posts", "comments"
@@ -33,7 +32,7 @@ FEATURE_COLUMNS = {
     COMMENTS: {"comment_length": "int"} | schemas.SENTIMENT,
 }
 
-_HEADER_NAME = r',("(?:[^"]|"")*+"|[^,]*)'
+_HEADER_CELL = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 @dataclass(frozen=True)
@@ -50,59 +49,74 @@ class ListingLayout:
     def dataset(self, root: str, kind: str) -> str:
         return f"{root}/{self.prefix}_{kind}"
 
-    def listing_of(self, path: Column, kind: str) -> Column:
-        """The listing that the file at `path` holds, or null if it holds none of this kind."""
+    def kind_of(self, path: Column) -> Column:
+        """'posts' or 'comments' for a listing's path, and null for any other."""
+        return F.coalesce(*(F.when(path.rlike(self._pattern(kind)), kind) for kind in RAW_COLUMNS))
+
+    def listing_of(self, path: Column) -> Column:
+        groups = ((self._pattern(kind), group) for kind in RAW_COLUMNS for group in (1, 2))
+        return F.concat(*(F.regexp_extract(path, pattern, group) for pattern, group in groups))
+
+    def _pattern(self, kind: str) -> str:
         prefix, listing = re.escape(self.prefix), "|".join(map(re.escape, self.listings))
-        single_file = rf"{prefix}_({listing}){'_comments' if kind == COMMENTS else ''}_data"
-        part_file = rf"{prefix}_{kind}/listing=({listing})/part-[^/]*"
-        pattern = rf"(?:^|/)(?:{single_file}|{part_file})\.csv\z"
-        return F.nullif(F.concat(*(F.regexp_extract(path, pattern, group) for group in (1, 2))), F.lit(""))
+        single_file = f"{prefix}_({listing}){'_comments' if kind == COMMENTS else ''}_data"
+        part_file = f"{prefix}_{kind}/listing=({listing})/part-[^/]*"
+        return rf"(?:^|/)(?:{single_file}|{part_file})\.csv\z"
 
-    def kind_of(self, path: Column) -> Column:
-        """'posts', 'comments' or null."""
-        return F.coalesce(*(F.when(self.listing_of(path, kind).isNotNull(), kind) for kind in RAW_COLUMNS))
 
+STANDARD_LAYOUT = ListingLayout()
 
-class ListingFolder:
-    """The listings of the given kinds under `root`, or only those among the files whose URIs are in `only`."""
+
+class ListingFiles:
+    """A tree's listings of the given kinds, or `only` those with the given paths. No other file is opened."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        root: str,
-        layout: ListingLayout = ListingLayout(),
+        tree: FileTree,
+        layout: ListingLayout = STANDARD_LAYOUT,
         kinds: Sequence[str] = (POSTS, COMMENTS),
         only: Sequence[str] | None = None,
     ):
-        self._spark = spark
-        self._root = Folder(spark, root).path
-        self._layout = layout
-        self._kinds = list(kinds)
-        self._only = only
+        self._tree, self._layout, self._kinds = tree, layout, list(kinds)
+        self._path = tree.relative(F.col("_metadata.file_path"))
+        self._is_chosen = F.lit(True) if only is None else self._path.isin(list(only))
+
+        known = sorted({name for kind in kinds for name in RAW_COLUMNS[kind] | FEATURE_COLUMNS[kind]})
+        vintage = F.struct("kind", F.array_join(F.array_intersect(F.lit(known), "names"), ","))
+        shapes = Observation()
+        headers = self._read_headers().observe(
+            shapes, F.max(F.size("names")).alias("width"), F.collect_set(vintage).alias("vintages")
+        )
+        self._headers = materialize(headers, "listing-headers")
+        self._width = shapes.get["width"] or 1
+        self._vintages = [(kind, set(names.split(","))) for kind, names in shapes.get["vintages"]]
 
-    def records(self, kind: str, with_features: bool = True) -> DataFrame:
+    def records(self, kind: str, with_features: bool = False) -> DataFrame:
         """Every record of one kind with fixed types, whatever its file holds.
 
         Besides the raw columns there are `path`, `listing`, `created_datetime`, the `time_source` that it
-        was read from, and a `position` that grows along each file. A feature stored by the collection
-        job is included only if every file has it.
+        was read from, and a `position` that grows along each file. Of the features that the collection job
+        stores, those that every file has can be included.
         """
-        held = self._summary[kind]["common"] if with_features and kind in self._summary else []
-        features = {name: data_type for name, data_type in FEATURE_COLUMNS[kind].items() if name in held}
-        typed = self._read([kind], RAW_COLUMNS[kind] | features)
-        return typed.withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
+        columns = dict(RAW_COLUMNS[kind])
+        if with_features and (vintages := self._vintages_of(kind)):
+            common = set.intersection(*vintages)
+            columns |= {name: data_type for name, data_type in FEATURE_COLUMNS[kind].items() if name in common}
+        return self._read([kind], columns).withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
 
     def has_files(self, kind: str) -> bool:
-        return kind in self._summary or not self._files().where(self._kind_of("path") == kind).isEmpty()
+        """Whether there is any listing of the kind, if only an empty one."""
+        if self._vintages_of(kind):
+            return True
+        return not self._tree.paths().where(self._layout.kind_of(F.col("path")) == kind).isEmpty()
 
     def has_column(self, kind: str, name: str) -> bool:
-        """Whether any file of the kind has the column."""
-        return kind in self._summary and name in self._summary[kind]["found"]
+        return any(name in columns for columns in self._vintages_of(kind))
 
     def load_log(self, paths: DataFrame | None = None) -> DataFrame:
         """Per file: its kind, its records, how many lack a usable time or id, and their date range.
 
-        The log covers the files in the folder, or else the relative `paths` of a delivery note.
+        The log covers the files in the tree, or else the relative `paths` of a delivery note.
         """
         created = F.col("created_datetime")
         counts = (
@@ -116,149 +130,108 @@ class ListingFolder:
                 calendar_date(F.max(created)).alias("last_date"),
             )
         )
-        if_empty = {"time_source": "none", "records": 0, "bad_times": 0, "missing_ids": 0}
         is_listing = F.col("kind").isin(self._kinds)
+        if_empty = {"time_source": "none", "records": 0, "bad_times": 0, "missing_ids": 0}
+        filled = {name: F.when(is_listing, F.ifnull(name, F.lit(value))) for name, value in if_empty.items()}
         return (
-            (self._files() if paths is None else paths)
-            .select("path", self._kind_of("path").alias("kind"))
+            (self._tree.paths() if paths is None else paths)
+            .select("path", self._layout.kind_of(F.col("path")).alias("kind"))
             .join(self._headers.select("path", "time_source"), "path", "left")
             .join(counts, "path", "left")
-            .withColumns({name: F.when(is_listing, F.ifnull(name, F.lit(zero))) for name, zero in if_empty.items()})
-            .withColumn("kind", F.when(is_listing, F.col("kind")).otherwise("ignored"))
+            .withColumns(filled | {"kind": F.when(is_listing, F.col("kind")).otherwise("ignored")})
         )
 
-    def _kind_of(self, path: str) -> Column:
-        return self._layout.kind_of(F.col(path))
+    def _vintages_of(self, kind: str) -> list[set[str]]:
+        """Each set of known columns that some file of the kind has."""
+        return [columns for their_kind, columns in self._vintages if their_kind == kind]
 
-    def _relative(self, uri: Column) -> Column:
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(F.regexp_replace(decoded, "^([^/]+:)///", "$1/"), F.lit(len(self._root) + 2))
-
-    def _wanted(self, kinds: Sequence[str]) -> Column:
+    def _is_wanted(self, kinds: Sequence[str]) -> Column:
         """A filter on file names, which Spark applies before it opens any file."""
-        uri = "_metadata.file_path"
-        wanted = self._kind_of(uri).isin(list(kinds))
-        return wanted if self._only is None else wanted & F.col(uri).isin(list(self._only))
-
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return self._spark.read.text(self._root, lineSep="\n", recursiveFileLookup=True)
-
-    def _files(self) -> DataFrame:
-        """The `path` of every file. No scan would show the empty ones."""
-        uris = self._spark.createDataFrame([(uri,) for uri in self._lines.inputFiles()], "uri string")
-        return uris.select(self._relative(F.col("uri")).alias("path"))
-
-    @cached_property
-    def _headers(self) -> DataFrame:
-        """One row for each listing file with a header, which is its first line that isn't blank."""
-        line, names = F.col("line"), F.col("names")
-        is_filled = ~F.col("value").isin("", "\r")
-        cells = F.regexp_extract_all(F.concat(F.lit(","), F.btrim(line, F.lit("\r"))), F.lit(_HEADER_NAME))
-        time_sources = F.array_intersect(F.lit(["created_utc", "created_datetime"]), names)
-        path = F.col("path")
-        headers = (
-            self._lines.where(self._wanted(self._kinds))
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(F.col("_metadata.file_path").alias("uri"), "value", F.monotonically_increasing_id().alias("at"))
+        return self._layout.kind_of(self._path).isin(list(kinds)) & self._is_chosen
+
+    def _read_headers(self) -> DataFrame:
+        """One row for each file with a header, which is its first line that isn't blank."""
+        value, header, path = F.col("value"), F.col("header"), F.col("path")
+
+        def first_line_other_than(*blanks: str) -> Column:
+            return F.min_by(value, F.when(~value.isin(*blanks), F.col("position")))
+
+        cells = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(_HEADER_CELL))
+        time_sources = F.array_intersect(F.lit(["created_utc", "created_datetime"]), "names")
+        return (
+            self._tree.lines.where(self._is_wanted(self._kinds) & (F.col("_metadata.file_block_start") == 0))
+            .select(*_origin(), value)
             .groupBy("uri")
-            .agg(
-                F.min_by("value", F.when(is_filled, F.col("at"))).alias("line"),
-                F.min_by("value", F.when(F.col("value") != "", F.col("at"))).alias("skipped"),
-            )
-            .dropna(subset="line")
+            .agg(first_line_other_than("", "\r").alias("header"), first_line_other_than("").alias("first"))
+            .dropna(subset="header")
             .select(
                 "uri",
-                self._relative(F.col("uri")).alias("path"),
-                F.transform(cells, lambda cell: F.btrim(cell, F.lit('"'))).alias("names"),
-                line.endswith("\r").alias("crlf"),
-                (F.col("skipped") != line).alias("after_blank_line"),
+                self._tree.relative(F.col("uri")).alias("path"),
+                F.transform(cells, lambda cell: F.btrim(cell, F.lit('"\r'))).alias("names"),
+                header.endswith("\r").alias("is_crlf"),
+                (F.col("first") != header).alias("starts_blank"),
             )
             .withColumns(
                 {
-                    "kind": self._kind_of("path"),
-                    "listing": F.coalesce(*(self._layout.listing_of(path, kind) for kind in self._kinds)),
+                    "kind": self._layout.kind_of(path),
+                    "listing": self._layout.listing_of(path),
                     "time_source": F.coalesce(F.get(time_sources, 0), F.lit("none")),
                 }
             )
         )
-        return materialize(headers, "listing-headers")
-
-    @cached_property
-    def _summary(self) -> dict[str, Row]:
-        """Per kind: the `width` of the widest header, and the known columns `found` in any or `common` to all."""
-        known = sorted({name for kind in self._kinds for name in RAW_COLUMNS[kind] | FEATURE_COLUMNS[kind]})
-        is_held = F.array_contains("names", F.col("name"))
-        per_kind = (
-            self._headers.withColumn("name", F.explode(F.lit(known)))
-            .groupBy("kind", "name")
-            .agg(F.max(F.size("names")).alias("width"), F.some(is_held).alias("any"), F.every(is_held).alias("all"))
-            .groupBy("kind")
-            .agg(
-                F.max("width").alias("width"),
-                F.collect_list(F.when(F.col("any"), F.col("name"))).alias("found"),
-                F.collect_list(F.when(F.col("all"), F.col("name"))).alias("common"),
-            )
-        )
-        return {row["kind"]: row for row in per_kind.take(len(self._kinds))}
 
-    def _cells(self, kinds: Sequence[str]) -> DataFrame:
-        """The `uri`, `position` and untyped `cells` of every record."""
-        width = max((row["width"] for kind, row in self._summary.items() if kind in kinds), default=1)
+    def _read_cells(self, kinds: Sequence[str]) -> DataFrame:
         # Asked for all but one declared column, the parser pads short records instead of taking the
         # five times slower path for malformed ones.
-        declared = [f"c{at}" for at in range(width + 1)]
+        declared = [f"c{at}" for at in range(self._width + 1)]
         return (
-            self._spark.read.schema(schemas.ddl(dict.fromkeys(declared, "string")))
+            self._tree.spark.read.schema(schemas.ddl(dict.fromkeys(declared, "string")))
             .options(**CSV_DIALECT, columnPruning="true", recursiveFileLookup="true")
-            .csv(self._root)
-            .where(self._wanted(kinds))
-            .select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.monotonically_increasing_id().alias("position"),
-                F.array(*declared[:-1]).alias("cells"),
-            )
+            .csv(self._tree.root)
+            .where(self._is_wanted(kinds))
+            .select(*_origin(), F.array(*declared[:-1]).alias("cells"))
         )
 
-    def _read(self, kinds: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    def _read(self, kinds: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         """The named columns with their types, found in each file by its header."""
-        cells, names = F.col("cells"), [*columns, "created_datetime"]
+        names = [*columns, "created_datetime"]
         places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-        records = (
-            self._cells(kinds)
+        texts = (F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
+        typed = {name: read_as(F.col(name), kind) for name, kind in columns.items() if kind != "string"}
+        from_epoch = F.when(F.col("time_source") == "created_utc", epoch_to_timestamp(F.col("created_utc")))
+        return (
+            self._read_cells(kinds)
             .join(self._headers.withColumn("places", places), "uri")
             .transform(_without_carriage_returns)
-            .select(
-                "path",
-                "position",
-                "listing",
-                "time_source",
-                *(F.get(cells, F.col("places")[at]).alias(name) for at, name in enumerate(names)),
-            )
-            .withColumns({name: read_as(F.col(name), data_type) for name, data_type in columns.items()})
+            .select("path", "position", "listing", "time_source", *texts)
+            .withColumns(typed)
+            .withColumn("created_datetime", from_epoch.otherwise(iso_to_timestamp(F.col("created_datetime"))))
         )
-        from_epoch = F.when(F.col("time_source") == "created_utc", epoch_to_timestamp(F.col("created_utc")))
-        return records.withColumn("created_datetime", from_epoch.otherwise(iso_to_timestamp(F.col("created_datetime"))))
+
+
+def _origin() -> list[Column]:
+    """A scanned row's file, and a number that grows along it. A retried task numbers its rows the same."""
+    return [F.col("_metadata.file_path").alias("uri"), F.monotonically_increasing_id().alias("position")]
 
 
 def _without_carriage_returns(rows: DataFrame) -> DataFrame:
     """Undo what splitting CRLF files at line feeds leaves behind.
 
     Spark can detect CRLF itself, but then also rewrites it inside quoted text. Left over here are a
-    carriage return in each record's last cell, rows for blank lines, and the header if one came before it.
+    carriage return in each record's last cell, rows for blank lines, and a header that follows one.
     """
-    cells, crlf = F.col("cells"), F.col("crlf")
-    last = F.array_max(F.transform(cells, lambda cell, at: F.when(cell.isNotNull(), at)))
-    is_blank = crlf & cells[0].eqNullSafe("\r") & (F.size(F.array_compact(cells)) == 1)
+    cells, is_crlf = F.col("cells"), F.col("is_crlf")
+    as_line = F.btrim(F.array_join(cells, ","), F.lit("\r"))
+    is_blank = is_crlf & cells[0].eqNullSafe("\r") & (as_line == "")
+    is_header = F.col("starts_blank") & (as_line == F.array_join(F.array_remove("names", ""), ","))
+    last_cell = F.array_max(F.transform(cells, lambda cell, at: F.when(cell.isNotNull(), at)))
 
     def trimmed(cell: Column, at: Column) -> Column:
         shorter = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
         return F.when((at == F.col("last")) & cell.endswith("\r"), shorter).otherwise(cell)
 
-    as_line = F.btrim(F.array_join(cells, ","), F.lit("\r"))
-    is_header = F.col("after_blank_line") & (as_line == F.array_join(F.array_remove("names", ""), ","))
     return (
         rows.where(~is_blank & ~is_header)
-        .withColumn("last", F.when(crlf, last))
+        .withColumn("last", F.when(is_crlf, last_cell))
         .withColumn("cells", F.when(F.col("last").isNull(), cells).otherwise(F.transform(cells, trimmed)))
     )

@@ -19,6 +19,8 @@ from threadlens.streaming.job import StreamJob, first_arrivals
 class CommentMood(StreamJob):
     """The mood figures of each subreddit's comments over sliding periods."""
 
+    inputs = ("raw_comments",)
+
     def __init__(
         self, spark: SparkSession, folder: str, model: SentimentModel, period: str = "24 hours", step: str = "6 hours"
     ):
@@ -44,6 +46,8 @@ class CommentMood(StreamJob):
 class ThreadBursts(StreamJob):
     """Runs of comments under a post in which no pause is longer than `pause_seconds`."""
 
+    inputs = ("raw_comments",)
+
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 1800):
         super().__init__(spark, folder)
         self._pause = pause_seconds
@@ -114,6 +118,8 @@ class EarlyComments(StreamJob):
     partition. Here a comment is stored only while its post is missing, under its own id.
     """
 
+    inputs = ("raw_posts", "raw_comments")
+
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 3600):
         super().__init__(spark, folder)
         self._window = window_seconds

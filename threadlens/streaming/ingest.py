@@ -1,4 +1,4 @@
-"""Stream jobs that load raw responses and listing files."""
+"""The stream job that loads raw responses."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.operators.taxonomy import Taxonomy
-from threadlens.sources.listing_files import POSTS, ListingFolder, ListingLayout
 from threadlens.sources.sinks import read_table, run_together, write_table
 from threadlens.sources.thread_dumps import OK, parse_dumps, rejected_dumps, thread_comments, thread_posts
 from threadlens.streaming.job import StreamJob
@@ -21,6 +20,8 @@ class ThreadIngest(StreamJob):
     The tables are partitioned by batch and listing. A batch that is run again replaces its own partition.
     """
 
+    inputs = ("thread_dumps",)
+
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy):
         super().__init__(spark, folder)
         self._tables = {
@@ -55,54 +56,3 @@ class ThreadIngest(StreamJob):
             .unionByName(self.written("quarantine").select("dump_id", "listing", "status"), allowMissingColumns=True)
             .fillna({"comment_count": 0})
         )
-
-
-class ListingFileLoader(StreamJob):
-    """Merges the post listings that arrive in a folder tree into one table, reading each file once.
-
-    A post's record is the first one in its lowest path, whenever that file arrives. The stream's
-    checkpoint is the record of loaded files. Records without an id or a time are quarantined.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        source: str,
-        layout: ListingLayout = ListingLayout(),
-        files_per_batch: int = 10_000,
-    ):
-        super().__init__(spark, folder)
-        self._source, self._layout, self._files_per_batch = source, layout, files_per_batch
-        self._posts = self.table("posts", ["id"], prefer=["path", "position"])
-        self.quarantine = self.table("quarantine", ["path", "position"])
-
-    def prepare(self) -> DataFrame:
-        """The names of new post listings. Their content is not read here."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d")
-            .load(self._source)
-        )
-        uri = F.col("_metadata.file_path")
-        return files.where(self._layout.kind_of(uri) == POSTS).select(uri.alias("uri"))
-
-    def stage(self, batch: DataFrame, name: str = "current_batch") -> DataFrame:
-        """The records of the batch's files, of which there are at most `files_per_batch`."""
-        return super().stage(self._records([row["uri"] for row in batch.collect()]), name)
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        is_usable = F.col("id").isNotNull() & F.col("created_datetime").isNotNull()
-        run_together(
-            self.spark,
-            partial(self._posts.upsert, batch.where(is_usable), number),
-            partial(self.quarantine.upsert, batch.where(~is_usable), number),
-        )
-
-    def result(self) -> DataFrame:
-        return self._posts.read() if self._posts.exists() else self._records([])
-
-    def _records(self, uris: list[str]) -> DataFrame:
-        files = ListingFolder(self.spark, self._source, self._layout, [POSTS], only=uris)
-        return files.records(POSTS, with_features=False)

@@ -46,6 +46,9 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one shared folder, and resumes from there."""
 
+    # The archive tables whose rows the job's streams carry, in the order that `prepare` takes them.
+    inputs: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -92,10 +95,10 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", key, prefer)
 
 
-def backfill(job: StreamJob, archive: Archive, tables: Sequence[str], deliveries: int) -> DataFrame:
+def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
     """Feed archived tables to a job through `<folder>/inbox/<table>` in load order, and return its result."""
-    inboxes = {name: f"{job.folder}/inbox/{name}" for name in tables}
-    slices = [split_by_arrival(archive.table(name), schemas.LOAD_ORDER[name], deliveries) for name in tables]
+    inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
+    slices = [split_by_arrival(archive.table(name), schemas.LOAD_ORDER[name], deliveries) for name in job.inputs]
     for delivery in zip(*slices):
         for rows, inbox in zip(delivery, inboxes.values()):
             rows.write.parquet(inbox, mode="append")

@@ -19,6 +19,8 @@ from threadlens.streaming.job import StreamJob, first_arrivals
 class EnrichedPosts(StreamJob):
     """One enriched row per post, from its snapshot with the lowest `row_no`, whenever that arrives."""
 
+    inputs = ("raw_posts",)
+
     def __init__(self, spark: SparkSession, folder: str, resources: Resources):
         super().__init__(spark, folder)
         self._resources = resources
@@ -46,6 +48,8 @@ class EnrichedPosts(StreamJob):
 class LiveDailyActivity(StreamJob):
     """A daily series in which each post counts once, as it first arrived."""
 
+    inputs = ("raw_posts",)
+
     def __init__(self, spark: SparkSession, folder: str, model: SentimentModel, by: str = "category"):
         super().__init__(spark, folder)
         self._model = model
@@ -66,6 +70,8 @@ class LiveDailyActivity(StreamJob):
 class LiveTopPosts(StreamJob):
     """Each subreddit's `k` best posts by their most recently fetched state."""
 
+    inputs = ("raw_posts",)
+
     _FIELDS = ("subreddit", "title", "score", "num_comments")
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 3):
