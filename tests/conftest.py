@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import write_archive
+from threadlens.operators.features import Resources
 from threadlens.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from threadlens.sources.archive import Archive
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def resources(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Resources:
+    """The small taxonomy, lexicon and vocabulary of the tests."""
+    return Archive(spark, write_archive(tmp_path_factory.mktemp("language"))).resources

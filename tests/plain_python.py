@@ -104,7 +104,7 @@ def file_kind(path: str) -> str:
 
 
 def csv_rows(content: str) -> list[list[str]]:
-    return [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if row]
+    return [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
 
 
 def listing_records(files: Mapping[str, str], kind: str) -> list[dict]:

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens import schemas
 from threadlens.queries import sql
 from threadlens.queries.catalog import all_queries
+from threadlens.sources.stored_table import StoredTable
 
 MONDAY_NOON = datetime(2024, 3, 4, 12, tzinfo=UTC).timestamp()
 HOUR, DAY = 3600, 86400
@@ -135,6 +139,34 @@ def assert_matches_sql(spark: SparkSession, name: str, data_dir: str | Path) ->
     assert_rows(rows(actual), rows(expected))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_at_write(table_name: str, after_writing: bool) -> Iterator[None]:
+    """Expect the job inside to die just before or just after it writes to the named stored table."""
+    upsert = StoredTable.upsert
+
+    def failing(stored: StoredTable, *arguments: object, **options: object) -> None:
+        is_target = stored.path.endswith(f"/{table_name}")
+        if after_writing or not is_target:
+            upsert(stored, *arguments, **options)
+        if is_target:
+            raise RuntimeError("staged crash")
+
+    with patch.object(StoredTable, "upsert", failing), pytest.raises(Exception, match="staged crash"):
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -17,7 +17,7 @@ from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, Listi
 from threadlens.sources.packed_files import unpack_files
 
 AWKWARD_FILES = {
-    "a b+c%20/é/forum_latest_data.csv": '﻿title,id,score\n" NA, ""x""\r\n\\",007,12.0\n\n,,\nshort\n',
+    "a b+c%20/é/forum_latest_data.csv": '\ufefftitle,id,score\n" NA, ""x""\r\n\\",007,12.0\n\n,,\nshort\n',
     "crlf/forum_latest_data.csv": '\r\nid,created_utc,title\r\n1,1.7e9,"a\r\nb"\r\n\r\n2,nan,\r\n3,junk, c \r\n4\r\n',
     "again/forum_this_week_data.csv": 'id,"a,b",author\nid,"a,b",author\n#1,5" disk,None,"surplus ""\n",x\n',
     "iso/forum_all_time_comments_data.csv": "id,created_datetime,body\n1,2024-03-10T02:30:00-05:00,null\n2,NaT, \n",

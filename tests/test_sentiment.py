@@ -16,6 +16,7 @@ from threadlens.functions.sentiment import (
     EMPHASIS_RULES,
     IDIOMS,
     SOFTENING_PHRASES,
+    Rules,
     sentiment_label,
 )
 from threadlens.operators import scoring
@@ -80,7 +81,7 @@ def test_all_rules_agree_with_plain_python_on_the_sample_archive(spark, data_roo
     cleaned = rows(run_sql(folder, sql.statement("cleaned_writings")))
     scored = rows(score_sentiment_all_rules(spark, str(folder)), "kind", "id", *SCORES)
     for (*key, text), (*scored_key, compound, pos, neg, neu) in zip(cleaned, scored, strict=True):
-        exact = plain_python.sentiment(text, lexicon, replace(ALL_RULES, share_decimals=None))
+        exact = plain_python.sentiment(text, lexicon, Rules(phrases=True, first_context=True))
         assert key == scored_key and compound == (exact[0] if text else None)
         assert not text or (pos, neg, neu) == pytest.approx(exact[1:], abs=0.00050001)
 

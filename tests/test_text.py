@@ -24,8 +24,8 @@ CLEANED = {
     "[doc](http://a.b) www.a.b http": "doc wwwab http",
     "well-known snake_case ps5": "wellknown snake_case ps",
     "Café ÜBER 😀": "café über",
-    "x² ٣ é": "x² e",
-    "\x1ca b\x85\r\n  c​d ": "a b cd",
+    "x² ٣ e\u0301": "x² e",
+    "\x1ca b\x85\r\n  c\u200bd ": "a b cd",
     "İSTANBUL ΟΔΟΣ": "istanbul οδος",
     "h.ttpd": "httpd",
     "httpd": "",
@@ -73,7 +73,7 @@ def test_cleaning_agrees_with_python_on_every_long_established_character(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"hHtp .1_é😀\n　", "http", "  "])).map("".join), min_size=30))
+@given(st.lists(st.lists(st.sampled_from([*"hHtp .1_é😀\n\u3000", "http", "  "])).map("".join), min_size=30))
 def test_cleaning_agrees_with_python_on_links_and_spaces(spark, texts):
     assert evaluate(spark, text.clean_text(F.col("value")), texts) == list(map(plain_python.clean, texts))
 

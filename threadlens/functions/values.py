@@ -17,7 +17,7 @@ def finite(number: Column) -> Column:
 
 
 def read_double(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
 def read_integer(text: Column) -> Column:

@@ -18,6 +18,7 @@ from threadlens import schemas
 from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import calendar_date, epoch_to_timestamp, iso_to_timestamp
 from threadlens.functions.values import read_as
+from threadlens.operators.snapshots import union_listings
 from threadlens.scratch import materialize
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.sinks import CSV_DIALECT
@@ -83,12 +84,11 @@ class ListingFiles:
 
         known = sorted({name for kind in kinds for name in RAW_COLUMNS[kind] | FEATURE_COLUMNS[kind]})
         vintage = F.struct("kind", F.array_join(F.array_intersect(F.lit(known), "names"), ","))
+        widths = (F.max(F.when(F.col("kind") == kind, F.size("names"))).alias(kind) for kind in kinds)
         shapes = Observation()
-        headers = self._read_headers().observe(
-            shapes, F.max(F.size("names")).alias("width"), F.collect_set(vintage).alias("vintages")
-        )
+        headers = self._read_headers().observe(shapes, *widths, F.collect_set(vintage).alias("vintages"))
         self._headers = materialize(headers, "listing-headers")
-        self._width = shapes.get["width"] or 1
+        self._widths = {kind: shapes.get[kind] or 1 for kind in kinds}
         self._vintages = [(kind, set(names.split(","))) for kind, names in shapes.get["vintages"]]
 
     def records(self, kind: str, with_features: bool = False) -> DataFrame:
@@ -102,7 +102,7 @@ class ListingFiles:
         if with_features and (vintages := self._vintages_of(kind)):
             common = set.intersection(*vintages)
             columns |= {name: data_type for name, data_type in FEATURE_COLUMNS[kind].items() if name in common}
-        return self._read([kind], columns).withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
+        return self._read(kind, columns).withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
 
     def has_files(self, kind: str) -> bool:
         """Whether there is any listing of the kind, if only an empty one."""
@@ -120,7 +120,7 @@ class ListingFiles:
         """
         created = F.col("created_datetime")
         counts = (
-            self._read(self._kinds, {"id": "string", "created_utc": "double"})
+            union_listings(self._read(kind, {"id": "string", "created_utc": "double"}) for kind in self._kinds)
             .groupBy("path")
             .agg(
                 F.count("*").alias("records"),
@@ -180,27 +180,25 @@ class ListingFiles:
             )
         )
 
-    def _read_cells(self, kinds: Sequence[str]) -> DataFrame:
-        # Asked for all but one declared column, the parser pads short records instead of taking the
-        # five times slower path for malformed ones.
-        declared = [f"c{at}" for at in range(self._width + 1)]
+    def _read_cells(self, kind: str) -> DataFrame:
+        declared = [f"c{at}" for at in range(self._widths[kind])]
         return (
             self._tree.spark.read.schema(schemas.ddl(dict.fromkeys(declared, "string")))
-            .options(**CSV_DIALECT, columnPruning="true", recursiveFileLookup="true")
+            .options(**CSV_DIALECT, recursiveFileLookup="true")
             .csv(self._tree.root)
-            .where(self._is_wanted(kinds))
-            .select(*_origin(), F.array(*declared[:-1]).alias("cells"))
+            .where(self._is_wanted([kind]))
+            .select(*_origin(), F.array(*declared).alias("cells"))
         )
 
-    def _read(self, kinds: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    def _read(self, kind: str, columns: Mapping[str, str]) -> DataFrame:
         """The named columns with their types, found in each file by its header."""
         names = [*columns, "created_datetime"]
         places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
         texts = (F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
-        typed = {name: read_as(F.col(name), kind) for name, kind in columns.items() if kind != "string"}
+        typed = {name: read_as(F.col(name), data_type) for name, data_type in columns.items()}
         from_epoch = F.when(F.col("time_source") == "created_utc", epoch_to_timestamp(F.col("created_utc")))
         return (
-            self._read_cells(kinds)
+            self._read_cells(kind)
             .join(self._headers.withColumn("places", places), "uri")
             .transform(_without_carriage_returns)
             .select("path", "position", "listing", "time_source", *texts)

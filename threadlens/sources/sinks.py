@@ -18,6 +18,8 @@ from threadlens.filesystem import Folder
 
 Result = TypeVar("Result")
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # RFC 4180 with nothing trimmed or translated, so that any text survives a round trip.
 CSV_DIALECT = {
     "header": "true",
@@ -26,15 +28,14 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    **_EXACT_TIMES,
 }
 _CONCURRENT_JOBS = 8
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "csv", partition_by: Sequence[str] = ()) -> None:
     """Replace the dataset at `path`. In CSV, lists and records are written as JSON."""
-    options = {"partitionOverwriteMode": "static"}
+    options = {"partitionOverwriteMode": "static", **_EXACT_TIMES}
     if file_format == "csv":
         nested = [name for name, data_type in df.dtypes if data_type.startswith(("array", "struct", "map"))]
         df = df.withColumns({name: F.to_json(name) for name in nested})
@@ -51,7 +52,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, file_format:
     for field in schema:
         flat.add(field.name, "string" if field.name in nested else field.dataType)
     # An unquoted empty field is null in any case; a marker that no text equals keeps a quoted one as ''.
-    rows = spark.read.schema(flat).options(**CSV_DIALECT, nullValue="﷐").csv(path)
+    rows = spark.read.schema(flat).options(**CSV_DIALECT, nullValue="\ufdd0").csv(path)
     return rows.select(*schema.names).withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
 
 

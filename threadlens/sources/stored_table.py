@@ -37,6 +37,7 @@ class StoredTable:
         self.key = list(key)
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._prefer = list(prefer)
         self._compact_every = compact_every
 
@@ -59,8 +60,8 @@ class StoredTable:
         """
         parts = self._parts(before)
         if not parts:
-            raise FileNotFoundError(f"{self._folder.path} holds no complete version")
-        rows = self._spark.read.parquet(*(f"{self._folder.path}/{part}" for part in parts))
+            raise FileNotFoundError(f"{self.path} holds no complete version")
+        rows = self._spark.read.parquet(*(f"{self.path}/{part}" for part in parts))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         if len(parts) > 1:
@@ -86,12 +87,13 @@ class StoredTable:
             self._write(self.read(), version, _SNAPSHOT)
 
     def _write(self, rows: DataFrame, version: int, role: str, deleted: Column | None = None) -> None:
-        marks = {"_version": F.lit(version).cast("bigint"), "_deleted": F.lit(False if deleted is None else deleted)}
+        is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        marks = {"_version": F.lit(version).cast("bigint"), "_deleted": is_deleted}
         writer = rows.withColumns(marks).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(version, role), mode="overwrite")
 
     def _path(self, version: int, role: str) -> str:
-        return f"{self._folder.path}/{version:012d}-{role}"
+        return f"{self.path}/{version:012d}-{role}"
 
     def _parts(self, before: int | None = None) -> list[str]:
         """The complete folders, from the newest back to the latest snapshot."""
