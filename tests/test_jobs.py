@@ -138,7 +138,8 @@ def test_combining_reports_bad_times_and_omits_absent_links(spark, resources, tm
     created = "2024-03-04T12:01:00.000000Z"
     clean = {"id": "007", "subreddit": "pottery", "created_datetime": created, "clean_body": "very good"}
     assert read_csv(tmp_path / "clean_comments") == [clean]
-    assert read_csv(tmp_path / "dropped_comments") == [{"listing": "all_time", "bad_times": "1"}]
+    dropped = {record["listing"]: record["bad_times"] for record in read_csv(tmp_path / "dropped_comments")}
+    assert dropped == {"all_time": "1", "latest": "0"}
 
 
 def test_series_are_made_from_whatever_columns_there_are(spark, caplog):

@@ -50,14 +50,15 @@ def test_an_earlier_snapshot_replaces_a_later_one_that_came_first(spark, resourc
     assert rows(job.quarantine.read(), "row_no") == [(0,)]
 
 
-def test_a_dropped_post_returns_when_a_leader_falls_or_moves(spark, tmp_path):
+@pytest.mark.parametrize("reserves", [0, 30])
+def test_a_dropped_post_returns_when_a_leader_falls_or_moves(spark, tmp_path, reserves):
     def fetched(time: float, **scores: int | None) -> list[dict]:
         return [post(name, score=score, collection_time=time) for name, score in scores.items()]
 
     def leaders() -> list[str]:
         return [f"{subreddit} {name}" for subreddit, _, name in rows(job.result(), "subreddit", "rank", "id")]
 
-    job = LiveTopPosts(spark, str(tmp_path), k=2)
+    job = LiveTopPosts(spark, str(tmp_path), k=2, reserves=reserves)
     deliver(job, [*fetched(1.0, a=9, b=8, c=7, d=1), post("e", subreddit="chess", collection_time=1.0)])
     deliver(job, fetched(2.0, d=20) + fetched(0.0, a=0))
     assert leaders() == ["chess e", "pottery d", "pottery a"]

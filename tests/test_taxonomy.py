@@ -3,10 +3,11 @@ from __future__ import annotations
 import pytest
 
 from tests.support import post, rows, table
-from threadlens.operators.taxonomy import BROADCAST_LIMIT, Taxonomy, assign_category, filter_scope, restrict_to_taxonomy
+from threadlens.operators.joins import BROADCAST_ROWS
+from threadlens.operators.taxonomy import Taxonomy, assign_category, filter_scope, restrict_to_taxonomy
 
 
-@pytest.fixture(scope="module", params=[BROADCAST_LIMIT, 1], ids=["broadcast", "joined"])
+@pytest.fixture(scope="module", params=[BROADCAST_ROWS, 1], ids=["broadcast", "joined"])
 def taxonomy(spark, request) -> Taxonomy:
     return Taxonomy(table(spark, "taxonomy"), broadcast_limit=request.param)
 

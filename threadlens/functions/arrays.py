@@ -18,29 +18,39 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def most_frequent(items: Column, k: int) -> Column:
-    """The `k` most frequent distinct strings, ties going to the earliest. Takes O(n log n) time."""
-
-    def from_sorted(occurrences: Column) -> Column:
-        def item(index: Column) -> Column:
-            return F.get(occurrences, index)["item"]
-
-        def ranked_runs(starts: Column) -> Column:
-            return F.sort_array(
-                F.transform(
-                    starts,
-                    lambda start, run: F.struct(
-                        (start - F.coalesce(F.get(starts, run + 1), F.size(occurrences))).alias("rarity"),
-                        occurrences[start]["position"].alias("position"),
-                        item(start).alias("item"),
-                    ),
-                )
-            )
-
-        run_starts = F.transform(occurrences, lambda _, at: F.when(~item(at).eqNullSafe(item(at - 1)), at))
-        return F.slice(let(F.array_compact(run_starts), ranked_runs), 1, k)["item"]
-
-    numbered = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("position")))
-    return let(F.sort_array(numbered), from_sorted)
+    """The `k` most frequent distinct strings of an array column, ties going to the earliest.
+
+    Takes O(n log n) time. Only items that repeat are counted, which in a short text are few or none. Spark's
+    intersection and union keep the order of their first argument, and that settles the ties.
+    """
+
+    def leaders(runs: Column) -> Column:
+        def having(length: Column) -> Column:
+            return F.array_intersect(items, F.filter(runs, lambda run: run["length"] == length)["item"])
+
+        longest = F.slice(F.sort_array(F.array_distinct(runs["length"]), asc=False), 1, k)
+        return F.array_union(F.flatten(F.transform(longest, having)), items)
+
+    def ranked(repeats: Column) -> Column:
+        return F.slice(F.when(F.size(repeats) > 0, let(_runs(repeats), leaders)).otherwise(items), 1, k)
+
+    def repeats_in(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: item == F.get(ordered, at - 1))
+
+    return let(let(F.sort_array(items), repeats_in), ranked)
+
+
+def _runs(ordered: Column) -> Column:
+    """Each distinct `item` of a sorted array with the `length` of its run."""
+
+    def measured(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            return record(item=ordered[start], length=F.ifnull(F.get(starts, number + 1), F.size(ordered)) - start)
+
+        return F.transform(starts, run)
+
+    starts = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at - 1)), at))
+    return let(F.array_compact(starts), measured)
 
 
 def concatenated(*arrays: Column) -> Column:

@@ -139,27 +139,23 @@ class _Passage:
 
     def _in_context(self, at: Column) -> Column:
         valence = self.entries[at]["valence"]
-        value = F.aggregate(
-            F.lit([1, 2, 3]),
-            valence + F.signum(valence) * self._shout(at),
-            lambda value, distance: self._modified(value, at, distance),
-        )
+        if self.rules.emphasis:
+            valence += F.signum(valence) * self._shout(at)
+        value = F.aggregate(F.lit([1, 2, 3]), valence, lambda value, distance: self._modified(value, at, distance))
         return self._with_phrases(value, at) if self.rules.phrases else value
 
     def _modified(self, value: Column, at: Column, distance: Column) -> Column:
         """`value` after the word `distance` places earlier has acted on it."""
         modifier = F.get(self.entries, at - distance)
-        fading = F.element_at(F.lit(list(DEGREE_BY_DISTANCE)), distance)
-        step = (modifier["valence"] + self._shout(at - distance)) * fading
-        shift = F.when(modifier["kind"] == "degree", F.when(value < 0, -step).otherwise(step)).otherwise(0.0)
-        factor = F.when(modifier["kind"] == "negator", modifier["valence"]).otherwise(1.0)
+        kind, valence = modifier["kind"], modifier["valence"]
+        step = valence + self._shout(at - distance) if self.rules.emphasis else valence
+        step *= F.element_at(F.lit(list(DEGREE_BY_DISTANCE)), distance) * F.when(value < 0, -1.0).otherwise(1.0)
+        factor = F.when(kind == "negator", valence).otherwise(1.0)
         if self.rules.phrases:
             factor = F.coalesce(self._phrase_factor(at, distance), factor)
-        return (value + shift) * factor
+        return F.when(kind == "degree", value + step).otherwise(value) * factor
 
     def _shout(self, at: Column) -> Column:
-        if not self.rules.emphasis:
-            return F.lit(0.0)
         return F.when(self.overview["some_calm"] & _is_shouted(self.written[at]), SHOUT_STEP).otherwise(0.0)
 
     def _phrase_factor(self, at: Column, distance: Column) -> Column:

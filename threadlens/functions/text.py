@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase
 
 from pyspark.sql import Column
@@ -24,6 +26,7 @@ _UNCOMMON = f"[^{ascii_lowercase} ]"
 _LINK = f"http[^{WHITE_SPACE}]+"
 _SYMBOL_OR_DIGIT = rf"[{_UNCOMMON}&&[^\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}]]"
 _OTHER_SPACE = f"[{_UNCOMMON}&&[{WHITE_SPACE}]]"
+_FUSED_HEAD = f"(?<![^ ])(?=(?:{'|'.join(FUSED_WORDS)})(?![^ ]))..."
 
 
 def remove_links(text: Column) -> Column:
@@ -59,15 +62,12 @@ def split_words(text: Column) -> Column:
 def tokenize(clean: Column) -> Column:
     """The words of a cleaned text, with fused forms such as 'gonna' split in two."""
 
-    def parts(word: Column) -> Column:
-        halves = F.array(F.left(word, F.lit(3)), F.substr(word, F.lit(4)))
-        return F.when(word.isin(*FUSED_WORDS), halves).otherwise(F.array(word))
+    def unfused(text: Column) -> Column:
+        # Searching for the six words is much cheaper than running the pattern, and few texts have one.
+        has_any = reduce(or_, (text.contains(word) for word in FUSED_WORDS))
+        return F.when(has_any, F.regexp_replace(text, _FUSED_HEAD, "$0 ")).otherwise(text)
 
-    def unfused(words: Column) -> Column:
-        has_fused = F.arrays_overlap(words, F.lit(list(FUSED_WORDS)))
-        return F.when(has_fused, F.flatten(F.transform(words, parts))).otherwise(words)
-
-    return let(split_words(clean), unfused)
+    return split_words(let(clean, unfused))
 
 
 def word_count(text: Column) -> Column:

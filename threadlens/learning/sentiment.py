@@ -63,7 +63,7 @@ def train_category_sentiment_models(
     later = (
         texts.where(~F.col("is_earlier"))
         .withColumn("model", own_model)
-        .join(fitted, "model", "left")
+        .transform(join_lookup, fitted, "model", spread_by=["id"], how="left")
         .fillna({"own_model": False})
         .withColumn("model", F.when(F.col("own_model"), F.col("model")).otherwise(GENERAL_MODEL))
     )

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.scratch import materialize
 
-# An extra coordinate that gives a direction even to a post whose terms all weigh nothing.
+# The least weight of a term, and an extra coordinate that gives a direction to a post without known terms.
 _FLOOR = 1e-6
+_PASSES = 12
 
 
 def discover_topics(posts: DataFrame, topics: int = 12, terms: int = 10, seed: int = 1) -> DataFrame:
     """Replace `processed_tokens` by `token_count`, the post's `topic` and that topic's leading `topic_terms`.
 
-    Topics are clusters of TF-IDF vectors by cosine distance. Most posts are short and about one thing,
-    so this finds themes as well as a mixture model would, at a fraction of the cost. Posts without
-    tokens are left out.
+    Most posts are short and about one thing, so topics are clusters of term vectors by cosine distance.
+    Terms weigh the square of their inverse document frequency; with the plain one, clusters form around
+    single common words. Posts without tokens are left out.
     """
     texts = materialize(posts, "topic-texts").withColumn("token_count", F.size("processed_tokens"))
     texts = texts.where(F.col("token_count") > 0)
@@ -27,15 +28,13 @@ def discover_topics(posts: DataFrame, topics: int = 12, terms: int = 10, seed: i
     if texts.isEmpty():
         return texts.select(*kept, F.lit(0).alias("topic"), F.array().cast("array<string>").alias("topic_terms"))
 
-    counter = CountVectorizer(inputCol="processed_tokens", outputCol="_counts", binary=True).fit(texts)
+    counter = CountVectorizer(inputCol="processed_tokens", outputCol="_terms", binary=True).fit(texts)
     vectors = counter.transform(texts).withColumn("_floor", F.lit(_FLOOR))
-    for step in (
-        IDF(inputCol="_counts", outputCol="_weights").fit(vectors),
-        Normalizer(inputCol="_weights", outputCol="_direction"),
-        VectorAssembler(inputCols=["_direction", "_floor"], outputCol="features"),
-    ):
-        vectors = step.transform(vectors)
-    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic").fit(vectors)
+    rarity = IDF(inputCol="_terms").fit(vectors).idf.toArray()
+    weighting = ElementwiseProduct(scalingVec=rarity**2 + _FLOOR, inputCol="_terms", outputCol="_weights")
+    assembler = VectorAssembler(inputCols=["_weights", "_floor"], outputCol="features")
+    vectors = assembler.transform(weighting.transform(vectors))
+    model = KMeans(k=topics, seed=seed, maxIter=_PASSES, distanceMeasure="cosine", predictionCol="topic").fit(vectors)
 
     vocabulary = np.array(counter.vocabulary, dtype=object)
     leading = [_strongest(center[:-1], vocabulary, terms) for center in model.clusterCenters()]

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 50_000
+BROADCAST_ROWS = 200_000
+
+ROWS_PER_SHARD = 5_000
 MAX_SHARDS = 10_000
 
 # Bounds what is collected and broadcast. A key outside the 10,000 commonest holds under 0.01% of the
@@ -15,6 +17,11 @@ MAX_SHARDS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a narrow table may be broadcast. Counting stops at the limit."""
+    return df.offset(max_rows).isEmpty()
+
+
 class SaltedFacts:
     """A large table made ready for joins to tables that have few rows per `key`.
 

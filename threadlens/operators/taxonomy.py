@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
+from threadlens.operators.joins import BROADCAST_ROWS, is_small
 
 UNKNOWN = "Unknown"
-BROADCAST_LIMIT = 200_000
 
 
 def community(case_sensitive: bool = False) -> Column:
@@ -25,13 +25,13 @@ class Taxonomy:
     ordinary join otherwise.
     """
 
-    def __init__(self, entries: DataFrame, broadcast_limit: int = BROADCAST_LIMIT):
+    def __init__(self, entries: DataFrame, broadcast_limit: int = BROADCAST_ROWS):
         self.entries = entries
         self._broadcast_limit = broadcast_limit
 
     @cached_property
     def _is_small(self) -> bool:
-        return self.entries.offset(self._broadcast_limit).isEmpty()
+        return is_small(self.entries, self._broadcast_limit)
 
     def _for_join(self, view: DataFrame) -> DataFrame:
         return F.broadcast(view) if self._is_small else view

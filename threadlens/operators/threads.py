@@ -33,8 +33,8 @@ def reply_trees(comments: DataFrame) -> DataFrame:
     It is 'cycle' if the links never end, and the other three are null then.
 
     Every comment points at an ancestor, and each pass replaces the pointer by the ancestor's own, so a
-    chain of length n takes log2(n) passes. Only comments still under way are written again. Both sides
-    of each join are read afresh, which lets adaptive execution split an ancestor with many descendants.
+    chain of length n takes log2(n) passes. Only comments still under way are written again, and an
+    ancestor with very many descendants is split like any hot key.
     """
     parent = parent_comment_id()
     links, waiting = _save_and_count(
@@ -65,13 +65,13 @@ def reply_trees(comments: DataFrame) -> DataFrame:
 
 def _jump(under_way: DataFrame, everyone: DataFrame) -> DataFrame:
     """Move on by the target's own pointer. `last_known`, `depth` steps up, is the child of `target`."""
-    mine, theirs = under_way.alias("mine"), everyone.alias("theirs")
-    return mine.join(theirs, F.col("mine.target") == F.col("theirs.id"), "left").select(
-        "mine.id",
+    ancestors = everyone.select(F.col("id").alias("target"), F.struct("*").alias("theirs"))
+    return join_lookup(under_way, ancestors, "target", spread_by=["id"], how="left").select(
+        "id",
         "theirs.target",
-        F.coalesce("theirs.last_known", "mine.last_known").alias("last_known"),
-        F.coalesce(F.col("mine.depth") + F.col("theirs.depth") + 1, "mine.depth").alias("depth"),
-        F.when(F.col("theirs.id").isNull(), "broken").otherwise(F.col("theirs.status")).alias("status"),
+        F.coalesce("theirs.last_known", "last_known").alias("last_known"),
+        F.coalesce(F.col("depth") + 1 + F.col("theirs.depth"), "depth").alias("depth"),
+        F.when(F.col("theirs").isNull(), "broken").otherwise(F.col("theirs.status")).alias("status"),
     )
 
 

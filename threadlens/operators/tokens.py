@@ -18,8 +18,7 @@ class Vocabulary:
     """A language's stop words (`word`) and noun lemmas (`form`, `lemma`)."""
 
     def __init__(self, stopwords: DataFrame, lemmas: DataFrame, inline_limit: int = INLINE_LIMIT):
-        listed = stopwords.select("word").distinct().withColumn("entry", F.lit(True))
-        self.stopwords = WordTable(listed, inline_limit)
+        self.stopwords = WordTable(stopwords.withColumn("entry", F.lit(True)), inline_limit)
         self.lemmas = WordTable(lemmas.select("form", "lemma").toDF("word", "entry"), inline_limit)
 
 

@@ -19,7 +19,7 @@ Lookup = Callable[[Column, Column], Column]
 
 
 class WordTable:
-    """A table with the columns `word`, which is unique, and `entry`, of any type that JSON can hold.
+    """A table with one `entry`, of any type that JSON can hold, for each `word`. Rows may be repeated.
 
     A table of up to `inline_limit` words travels with the plan. Lookups then happen inside the row:
     they need no shuffle, vanish when their result is unused, and work on streams. A larger table is
@@ -64,7 +64,7 @@ class WordTable:
             "_digest", F.posexplode_outer("_words").alias("position", "word")
         )
         entries = (
-            join_lookup(occurrences, self._entries, "word", spread_by=["_digest"], how="left")
+            join_lookup(occurrences, self._entries.distinct(), "word", spread_by=["_digest"], how="left")
             .groupBy("_digest")
             .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_entries"))
         )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
 from threadlens.operators.features import Resources, enrich_comments, enrich_posts
+from threadlens.operators.joins import is_small
 from threadlens.operators.ranking import COMMENTS_PER_POST, created_within, top_comments, top_k
 from threadlens.operators.scoring import SentimentModel
-from threadlens.operators.snapshots import first_snapshots
+from threadlens.operators.snapshots import drop_redeliveries, first_snapshots, parse_epoch
 from threadlens.operators.taxonomy import Taxonomy, assign_category, community, restrict_to_taxonomy
 from threadlens.scratch import materialize
 from threadlens.sources.listing_files import COMMENTS, POSTS, ListingLayout
@@ -132,5 +133,10 @@ def write_comment_listings(
 
 
 def _fetch(raw: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row for each chosen `row_no`."""
-    return first_snapshots(raw.join(chosen.select("row_no"), "row_no", "left_semi")).drop("listing")
+    """One whole row for each chosen `row_no`. If few are chosen, no other text is shuffled."""
+    numbers = chosen.select("row_no")
+    if is_small(numbers):
+        rows = drop_redeliveries(raw.join(F.broadcast(numbers), "row_no", "left_semi"))
+    else:
+        rows = drop_redeliveries(raw).join(numbers.distinct(), "row_no")
+    return parse_epoch(rows).drop("listing")

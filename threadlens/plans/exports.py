@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.text import category_slug
+from threadlens.functions.times import is_valid_epoch
 from threadlens.operators.activity import daily_series
 from threadlens.operators.features import preprocess
 from threadlens.operators.scoring import SentimentModel, backfill_sentiment
-from threadlens.operators.snapshots import bad_time_rows, first_snapshots, parse_datetime
+from threadlens.operators.snapshots import first_snapshots, parse_datetime
 from threadlens.operators.taxonomy import Taxonomy, restrict_to_taxonomy
 from threadlens.operators.tokens import Vocabulary
 from threadlens.scratch import materialize
@@ -123,4 +124,5 @@ def _existing(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _dropped(raw: DataFrame) -> DataFrame:
-    return bad_time_rows(raw).groupBy("listing").agg(F.count_distinct("row_no").alias("bad_times"))
+    bad_row = F.when(~is_valid_epoch(F.col("created_utc")), F.col("row_no"))
+    return raw.groupBy("listing").agg(F.count_distinct(bad_row).alias("bad_times"))

@@ -16,7 +16,7 @@ from threadlens.sources.archive import Archive
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, STANDARD_LAYOUT, ListingFiles
 from threadlens.sources.packed_files import unpack_files
-from threadlens.sources.replay import split_by_hash
+from threadlens.sources.replay import split_into_deliveries
 from threadlens.sources.sinks import read_table, write_table
 
 
@@ -57,7 +57,8 @@ def load_new_listing_files(
 ) -> DataFrame:
     """The stored post table after the listing files have arrived in several deliveries, each read once."""
     loader, inbox = ListingLoader(spark, output_folder(spark, output)), scratch_folder(spark, "inbox")
-    for files in split_by_hash(Archive(spark, data_dir).table("listing_files"), "path", deliveries):
+    packed = Archive(spark, data_dir).table("listing_files")
+    for files in split_into_deliveries(packed, F.hash("path"), deliveries):
         unpack_files(files, inbox)
         loader.load(inbox)
     shown = ("id", "path", "listing", "title", "subreddit", "category", "score", "created_datetime")

@@ -14,7 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A byte of text costs far more to clean than to shuffle, so small partitions are worth their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Stream jobs remember every id they have seen, which is more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression takes several more JVM calls for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,26 +1,17 @@
-"""Replaying an archived table as the deliveries it arrived in, to backfill or rehearse a stream job."""
+"""Replaying an archived table as a series of deliveries, to backfill or rehearse an incremental job."""
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_arrival(table: DataFrame, number: str, deliveries: int) -> list[DataFrame]:
-    """The whole table in slices of about equal size and of ascending `number`, which is never null."""
-    arrival = F.col(number)
-    fractions = [step / deliveries for step in range(deliveries + 1)]
-    cuts = table.agg(F.percentile_approx(arrival, fractions)).first()[0] or [0] * len(fractions)
-    slices = []
-    for low, high in pairwise([None, *cuts[1:-1], None]):
-        part = table if low is None else table.where(arrival > low)
-        slices.append(part if high is None else part.where(arrival <= high))
-    return slices
-
-
-def split_by_hash(table: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
-    """The whole table in slices of about equal size that follow no order."""
-    slot = F.pmod(F.xxhash64(column), F.lit(deliveries))
-    return [table.where(slot == delivery) for delivery in range(deliveries)]
+def split_into_deliveries(table: DataFrame, order: Column, deliveries: int) -> list[DataFrame]:
+    """The whole table in slices of about equal size, ascending in a number that is never null."""
+    fractions = [(step + 1) / deliveries for step in range(deliveries)]
+    cuts = table.agg(F.percentile_approx(order, fractions)).first()[0] or [0] * deliveries
+    slices, rest = [], table
+    for cut in cuts[:-1]:
+        slices.append(rest.where(order <= cut))
+        rest = rest.where(order > cut)
+    return [*slices, rest]

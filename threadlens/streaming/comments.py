@@ -36,7 +36,8 @@ class CommentMood(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         period_start = F.window("created_datetime", self._period, self._step)["start"]
-        increments = mood_sums(batch.dropna(subset="subreddit").withColumn("period_start", period_start), self._sums.key)
+        in_periods = self.stage(batch).dropna(subset="subreddit").withColumn("period_start", period_start)
+        increments = mood_sums(in_periods, self._sums.key)
         self._sums.upsert(add_to_sums(self._sums, increments, number), number)
 
     def result(self) -> DataFrame:
@@ -63,7 +64,7 @@ class ThreadBursts(StreamJob):
         Comments in the same pause-long slot of time are always in one burst, so they are summed first. A
         post then has at most one row per slot, however many comments it draws.
         """
-        created = F.col("created_utc")
+        batch, created = self.stage(batch), F.col("created_utc")
         spans = (
             batch.dropna(subset="post_id")
             .groupBy("post_id", F.floor(created / self._pause).alias("slot"))
@@ -132,7 +133,7 @@ class EarlyComments(StreamJob):
         return first_arrivals(both.select("kind", "id", "row_no", "post_id", "subreddit", "created_utc"), ["kind", "id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        is_post = F.col("kind") == "post"
+        batch, is_post = self.stage(batch), F.col("kind") == "post"
         new_posts = batch.where(is_post).select("post_id", "subreddit", F.col("created_utc").alias("posted"))
         self._posts.upsert(new_posts, number)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
+from threadlens.operators.snapshots import drop_redeliveries, union_listings
 from threadlens.operators.taxonomy import Taxonomy
 from threadlens.sources.sinks import read_table, run_together, write_table
 from threadlens.sources.thread_dumps import OK, parse_dumps, rejected_dumps, thread_comments, thread_posts
@@ -18,6 +19,7 @@ class ThreadIngest(StreamJob):
     """Splits raw responses into the tables 'posts', 'comments' and 'quarantine', each dump once.
 
     The tables are partitioned by batch and listing. A batch that is run again replaces its own partition.
+    Repeats are recognized by what earlier batches wrote, so the job needs no other state.
     """
 
     inputs = ("thread_dumps",)
@@ -31,11 +33,12 @@ class ThreadIngest(StreamJob):
         }
 
     def prepare(self, dumps: DataFrame) -> DataFrame:
-        return parse_dumps(dumps.dropDuplicates(["dump_id"]))
+        return dumps
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        parsed = self.stage(parse_dumps(self._unseen(batch, number)))
         writes = (
-            partial(write_table, rows_of(batch), f"{self.folder}/{name}/batch={number}", "parquet", ["listing"])
+            partial(write_table, rows_of(parsed), f"{self.folder}/{name}/batch={number}", "parquet", ["listing"])
             for name, rows_of in self._tables.items()
         )
         run_together(self.spark, *writes)
@@ -56,3 +59,14 @@ class ThreadIngest(StreamJob):
             .unionByName(self.written("quarantine").select("dump_id", "listing", "status"), allowMissingColumns=True)
             .fillna({"comment_count": 0})
         )
+
+    def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
+        """One copy of each dump that no earlier batch had. Ids rise, so their range skips most old files."""
+        dumps, dump_id = drop_redeliveries(batch, "dump_id"), F.col("dump_id")
+        if number == 0:
+            return dumps
+        lowest, highest = batch.agg(F.min(dump_id), F.max(dump_id)).first()
+        reader = self.spark.read.schema("dump_id bigint, batch bigint, listing string")
+        written = union_listings(reader.parquet(f"{self.folder}/{name}") for name in ("posts", "quarantine"))
+        earlier = written.where((F.col("batch") < number) & dump_id.between(lowest, highest))
+        return dumps.join(earlier, "dump_id", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
 from threadlens.sources.archive import Archive
-from threadlens.sources.replay import split_by_arrival
+from threadlens.sources.replay import split_into_deliveries
 from threadlens.sources.stored_table import StoredTable
 
 
@@ -73,7 +73,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self.apply(self.stage(batch), number))
+            .foreachBatch(self.apply)
             .start()
         )
 
@@ -82,10 +82,10 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def stage(self, batch: DataFrame, name: str = "current_batch") -> DataFrame:
-        """A Parquet copy of the batch.
+        """A Parquet copy of the batch, with which a stateful job must begin.
 
-        The stateful plan then runs once, and what follows has size statistics and adaptive execution,
-        which Spark turns off in a stateful stream's own session.
+        The stateful plan then runs exactly once, also when the batch is stored already. What follows has
+        size statistics and adaptive execution, which Spark turns off in such a stream's own session.
         """
         path = f"{self.folder}/{name}"
         batch.write.parquet(path, mode="overwrite")
@@ -98,7 +98,9 @@ class StreamJob(ABC):
 def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
     """Feed archived tables to a job through `<folder>/inbox/<table>` in load order, and return its result."""
     inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
-    slices = [split_by_arrival(archive.table(name), schemas.LOAD_ORDER[name], deliveries) for name in job.inputs]
+    slices = [
+        split_into_deliveries(archive.table(name), F.col(schemas.LOAD_ORDER[name]), deliveries) for name in job.inputs
+    ]
     for delivery in zip(*slices):
         for rows, inbox in zip(delivery, inboxes.values()):
             rows.write.parquet(inbox, mode="append")

@@ -30,10 +30,6 @@ class EnrichedPosts(StreamJob):
     def prepare(self, raw_posts: DataFrame) -> DataFrame:
         return raw_posts
 
-    def stage(self, batch: DataFrame, name: str = "current_batch") -> DataFrame:
-        """The batch is a set of Parquet files already."""
-        return batch
-
     def apply(self, batch: DataFrame, number: int) -> None:
         run_together(
             self.spark,
@@ -61,53 +57,57 @@ class LiveDailyActivity(StreamJob):
         return first_arrivals(scored.select("id", "row_no", "created_datetime", self._by, *DAILY_MEASURES), ["id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._sums.upsert(add_to_sums(self._sums, daily_sums(batch, self._by), number), number)
+        increments = daily_sums(self.stage(batch), self._by)
+        self._sums.upsert(add_to_sums(self._sums, increments, number), number)
 
     def result(self) -> DataFrame:
         return self._sums.read().select(*self._sums.key, *daily_means())
 
 
 class LiveTopPosts(StreamJob):
-    """Each subreddit's `k` best posts by their most recently fetched state."""
+    """Each subreddit's `k` best posts by their most recently fetched state.
 
-    inputs = ("raw_posts",)
+    Scores also fall, so each subreddit keeps a shortlist with `reserves` further posts. The first post cut
+    from it stays behind as a marker: whatever is missing ranks no higher. A batch is ranked against the
+    shortlists alone, and all stored posts are read only when a marker has risen into the first `k` places.
+    """
 
-    _FIELDS = ("subreddit", "title", "score", "num_comments")
+    inputs = ("raw_posts",)
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 3, reserves: int = 30):
         super().__init__(spark, folder)
-        self._k = k
+        self._k, self._length = k, k + reserves
         self._posts = self.table("posts", ["id"])
-        self._leaders = self.table("leaders", ["subreddit", "rank"])
+        self._shortlists = self.table("shortlists", ["subreddit", "rank"])
 
     def prepare(self, raw_posts: DataFrame) -> DataFrame:
-        current = F.max_by(F.struct(*self._FIELDS), fetch_order()).alias("current")
-        return parse_epoch(raw_posts).groupBy("id").agg(current).select("id", "current.*")
+        current = F.max_by(F.struct("subreddit", "title", "score", "num_comments"), fetch_order())
+        return parse_epoch(raw_posts).groupBy("id").agg(current.alias("current")).select("id", "current.*")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Rank the batch's posts against the leaders of the subreddits that they are in or have left.
-
-        Other stored posts can only move up if a leader fell or left, so only then are they read.
-        """
+        batch, is_marker = self.stage(batch).withColumn("is_marker", F.lit(False)), F.col("is_marker")
         self._posts.upsert(batch, number)
-        if not self._leaders.exists(before=number):
-            self._leaders.upsert(self._ranked(batch), number)
+        if not self._shortlists.exists(before=number):
+            self._shortlists.upsert(self._shortlisted(batch), number)
             return
-        leaders = self._leaders.read(before=number)
-        refetched = leaders.join(batch.select("id", F.struct("subreddit", "score").alias("now")), "id")
-        holds = (F.col("now.subreddit") == F.col("subreddit")) & (F.array("now.score") >= F.array("score"))
-        weakened = refetched.where(~holds.eqNullSafe(True)).select("subreddit")
-        touched = batch.select("subreddit").union(weakened).distinct()
-        standing = leaders.join(touched, "subreddit", "left_semi")
-        contenders = batch.unionByName(standing.join(batch, "id", "left_anti").drop("rank"))
-        if not weakened.isEmpty():
-            reserves = self._posts.read().join(weakened, "subreddit", "left_semi")
-            contenders = contenders.join(weakened, "subreddit", "left_anti").unionByName(reserves)
-        places = standing.select(*self._leaders.key).join(self._ranked(contenders), self._leaders.key, "full")
-        self._leaders.upsert(places, number, delete_if=F.col("id").isNull())
+        before = self._shortlists.read(before=number)
+        still_current = before.join(batch, ["id", "is_marker"], "left_anti").drop("rank")
+        after = self.stage(self._shortlisted(batch.unionByName(still_current)), "current_shortlists")
+        if not after.where(is_marker & (F.col("rank") <= self._k)).isEmpty():
+            after = self._shortlisted(self._posts.read())
+        self._shortlists.upsert(self._changed_places(before, after), number, delete_if=F.col("id").isNull())
 
     def result(self) -> DataFrame:
-        return self._leaders.read().select("subreddit", "rank", "id", "title", "score", "num_comments")
-
-    def _ranked(self, posts: DataFrame) -> DataFrame:
-        return top_k(posts.dropna(subset="subreddit"), ["subreddit"], best_first(), self._k)
+        leaders = self._shortlists.read().where(F.col("rank") <= self._k)
+        return leaders.select("subreddit", "rank", "id", "title", "score", "num_comments")
+
+    def _shortlisted(self, posts: DataFrame) -> DataFrame:
+        ranked = top_k(posts.dropna(subset="subreddit"), ["subreddit"], [*best_first(), "is_marker"], self._length + 1)
+        return ranked.withColumn("is_marker", F.col("is_marker") | (F.col("rank") > self._length))
+
+    def _changed_places(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The places with a new holder, and with a null one those that are gone."""
+        place = self._shortlists.key
+        holder = F.struct(*after.drop(*place).columns)
+        both = before.select(*place, holder.alias("old")).join(after.select(*place, holder.alias("new")), place, "full")
+        return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*place, "new.*")
