@@ -1,7 +1,8 @@
-"""Building language tables. The files are made up for the tests, in the published formats."""
+"""Building an archive from text files. The files are made up for the tests, in the published formats."""
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from tests.support import rows, write_files
@@ -20,8 +21,8 @@ FILES = {
 
 def test_published_files_become_usable_tables(spark, tmp_path):
     source, folder = write_files(tmp_path / "source", FILES), str(tmp_path / "archive")
-    files = ["--lexicon", f"{source}/valences.txt", "--stopwords", f"{source}/english", "--wordnet", f"{source}/wordnet"]
-    main(["language", "--archive", folder, *files], spark)
+    files = ["--lexicon", f"{source}/valences.txt", "--stopwords", f"{source}/english", "--lemmas", f"{source}/wordnet"]
+    main(["resources", "--archive", folder, *files], spark)
     archive = Archive(spark, folder)
 
     lexicon = {token: (kind, valence) for token, kind, valence in rows(archive.table("lexicon"))}
@@ -35,3 +36,23 @@ def test_published_files_become_usable_tables(spark, tmp_path):
     regular = {"cats": "cat", "boxes": "box", "wolves": "wolf", "women": "woman", "cities": "city", "dies": "dy"}
     assert (regular | {"glasses": "glass", "oxen": "ox", "axes": "axe"}).items() <= lemmas.items()
     assert not {"geese", "cat", "glass"} & set(lemmas)
+
+
+def test_raw_records_are_typed_categorized_and_numbered_in_load_order(spark, tmp_path):
+    files = {
+        "taxonomy.json": json.dumps({"Games": ["go", "Chess"], "Arts": ["chess"]}),
+        "first.jsonl": '{"id": "p", "created_utc": "60", "score": 1, "subreddit": "chess"}\n{"error": 429}\n<html>',
+        "second.jsonl": '{"id": "p", "created_utc": 60, "score": 2}\n{"id": "q", "created_utc": 0, "score": "hidden"}',
+        "comments.jsonl": '{"id": "c", "created_utc": 61, "link_id": "t3_p", "parent_id": "t3_p", "author": "ann"}',
+    }
+    source, folder = write_files(tmp_path / "source", files), str(tmp_path / "archive")
+    main(["resources", "--archive", folder, "--taxonomy", f"{source}/taxonomy.json"], spark)
+    main(["add", "--archive", folder, "--posts", f"{source}/first.jsonl"], spark)
+    second = ["--posts", f"{source}/second.jsonl", "--comments", f"{source}/comments.jsonl"]
+    main(["add", "--archive", folder, *second], spark)
+
+    archive = Archive(spark, folder)
+    assert rows(archive.table("taxonomy")) == [("Arts", "chess", 2, 1), ("Games", "Chess", 1, 2), ("Games", "go", 1, 1)]
+    posts = rows(archive.posts(), "id", "score", "author", "category")
+    assert posts == [("p", 1, "None", "Games"), ("q", None, "None", "Unknown")]
+    assert rows(archive.comments(), "id", "post_id", "author") == [("c", "p", "ann")]

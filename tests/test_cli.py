@@ -30,7 +30,8 @@ def test_a_query_is_shown_or_written(spark, archive, tmp_path, capsys):
 
 def test_collected_listings_can_be_analyzed_and_loaded(spark, archive, tmp_path, capsys):
     folder, naming = str(tmp_path / "listings"), ["--prefix", "site"]
-    main(["collect", "--archive", archive, "--output", folder, "--as-of", "2024-03-05", "--top", "today=day", *naming], spark)
+    drawing = ["--as-of", "2024-03-05", "--top", "today=day"]
+    main(["collect", "--archive", archive, "--output", folder, *drawing, *naming], spark)
     main(["analyze", "--archive", archive, "--source", folder, "--listings", "today", *naming], spark)
     assert "combined_comments" in capsys.readouterr().out
     main(["load", "--source", folder, "--output", str(tmp_path / "store"), "--listings", "today", *naming], spark)

@@ -86,7 +86,8 @@ def test_influence_on_a_graph_that_mixes_slowly(spark):
 def test_audience_overlap_does_not_depend_on_the_tiles(spark, tile_size):
     rng = random.Random(4)
     names = [f"s{n:02d}" for n in range(13)]
-    writings = [(f"a{rng.randrange(60)}", rng.choice(names)) for _ in range(150)] + [("bot", name) for name in names[:10]]
+    writings = [(f"a{rng.randrange(60)}", rng.choice(names)) for _ in range(150)]
+    writings += [("bot", name) for name in names[:10]]
     audiences = {name: {author for author, subreddit in writings if subreddit == name} for name in names}
     expected = [
         (a, b, len(audiences[a]), len(audiences[b]), len(shared), len(shared) / len(audiences[a] | audiences[b]))
@@ -100,4 +101,5 @@ def test_audience_overlap_does_not_depend_on_the_tiles(spark, tile_size):
 
 def test_listings_that_share_nothing_are_paired_too(spark):
     snapshots = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", "2"), ("b", "2"), ("c", "3")], ["listing", "id"])
-    assert rows(listing_overlap(snapshots)) == [("a", "b", 2, 1, 1, 0.5), ("a", "c", 2, 1, 0, 0.0), ("b", "c", 1, 1, 0, 0.0)]
+    expected = [("a", "b", 2, 1, 1, 0.5), ("a", "c", 2, 1, 0, 0.0), ("b", "c", 1, 1, 0, 0.0)]
+    assert rows(listing_overlap(snapshots)) == expected

@@ -6,11 +6,10 @@ import csv
 import json
 import re
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.support import DAY, MONDAY_NOON, comment, post, rows, run_sql, table, write_files
@@ -109,12 +108,12 @@ def test_analysis_without_post_files_writes_nothing(spark, resources, tmp_path):
 def test_the_manifest_of_the_sample_files_matches_plain_python_and_the_disk(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     files = dict(rows(run_sql(folder, "FROM listing_files")))
-    posts, comments = (
-        plain_python.first_per_id(
-            [each for each in plain_python.listing_records(files, kind) if each["created_datetime"] or not each["has_epoch"]]
-        )
-        for kind in ("posts", "comments")
-    )
+
+    def kept(kind: str) -> list[dict]:
+        records = plain_python.listing_records(files, kind)
+        return plain_python.first_per_id([one for one in records if one["created_datetime"] or not one["has_epoch"]])
+
+    posts, comments = kept("posts"), kept("comments")
     expected = dict.fromkeys(["combined_posts", "clean_posts", "sentiment_data"], len(posts))
     expected |= dict.fromkeys(["combined_comments", "clean_comments"], len(comments))
     for by in ("subreddit", "category"):
@@ -147,7 +146,7 @@ def test_series_are_made_from_whatever_columns_there_are(spark, caplog):
     posts = spark.createDataFrame(records, ["id", "subreddit", "created_datetime"])
     datasets = exports.analysis_datasets(posts)
     assert list(datasets) == ["sentiment_data", "daily_by_subreddit"]
-    assert rows(datasets["daily_by_subreddit"].select(F.col("date").cast("string"), "post_count")) == [("2024-03-05", 1)]
+    assert rows(datasets["daily_by_subreddit"]) == [(date(2024, 3, 5), "chess", 1)]
     assert "1 posts have no readable date" in caplog.text
     assert list(exports.analysis_datasets(posts.drop("created_datetime"))) == ["sentiment_data"]
 

@@ -6,6 +6,7 @@ import csv
 import io
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -115,7 +116,8 @@ def test_another_prefix_and_other_listings(spark, tmp_path):
 
 def test_unpacking_restores_files_byte_for_byte(spark, tmp_path):
     unpack_files(table(spark, "listing_files", AWKWARD_FILES.items()), str(tmp_path / "a b"))
-    restored = {str(path.relative_to(tmp_path / "a b")): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    written = filter(Path.is_file, tmp_path.rglob("*"))
+    restored = {str(path.relative_to(tmp_path / "a b")): path.read_bytes() for path in written}
     assert restored == {path: content.encode() for path, content in AWKWARD_FILES.items()}
 
 

@@ -56,7 +56,7 @@ def test_frequent_terms_keep_their_bounds_when_the_sketch_overflows(spark):
     tokens = [f"w{int(math.exp(rng.uniform(0, 16)))}" for _ in range(400_000)]
     counts = Counter(tokens)
     texts = [("g", tokens[start : start + 100]) for start in range(0, len(tokens), 100)]
-    comments = spark.createDataFrame([*texts, ("silent", []), (None, ["w1"])], "category string, processed_tokens array<string>")
+    comments = spark.createDataFrame([*texts, ("silent", []), (None, ["w1"])], ["category", "processed_tokens"])
     found = rows(sketches.frequent_terms(comments.coalesce(2), "category"))
     assert len(counts) > 100_000
     assert {term for term, count in counts.items() if count >= 800} <= {term for _, term, _, _ in found}
@@ -82,7 +82,8 @@ def test_a_validation_sample_is_balanced_repeatable_and_even(spark):
 def test_pseudonyms_are_a_keyed_hash_of_the_exact_name(spark):
     # The salt is made up for the test.
     salt, names = "pepper for tests", ["ann", "Ann", "åsa", "", None, "None", "[deleted]"]
-    hidden = pseudonymize_authors(table(spark, "raw_posts", [post(str(n), author=name) for n, name in enumerate(names)]), salt)
+    posts = table(spark, "raw_posts", [post(str(n), author=name) for n, name in enumerate(names)])
+    hidden = pseudonymize_authors(posts, salt)
     key = hashlib.sha256(salt.encode()).digest()
     expected = [(True, hmac.new(key, name.encode(), "sha256").hexdigest()) for name in names[:4]] + [(False, None)] * 3
     assert [row[1:] for row in rows(hidden, "id", "has_author", "author_key")] == expected

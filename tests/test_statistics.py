@@ -36,7 +36,8 @@ def test_an_unscored_comment_is_neutral_and_no_comments_are_zeros(spark):
 def test_correlations_are_pairwise_and_null_for_a_constant(spark, partitions):
     values = [(1.0, 1, 0.1), (2.0, 3, 0.1), (None, 9, 0.1), (math.inf, 9, 0.1), (4.0, 4, 0.1)] * 3
     measured = spark.createDataFrame(values, "a double, b int, constant double").repartition(partitions)
-    matrix = {(x, y): (n, r) for x, y, n, r in rows(engagement.correlation_matrix(measured, ["a", "b", "constant", "z"]))}
+    cells = rows(engagement.correlation_matrix(measured, ["a", "b", "constant", "absent"]))
+    matrix = {(x, y): (n, r) for x, y, n, r in cells}
     assert len(matrix) == 9
     assert matrix["a", "b"] == matrix["b", "a"] == (9, pytest.approx(13 / 14))
     assert matrix["b", "b"] == (15, 1.0)
@@ -45,7 +46,8 @@ def test_correlations_are_pairwise_and_null_for_a_constant(spark, partitions):
 
 def test_the_earliest_hour_and_weekday_win_ties(spark):
     offsets = [DAY - 3 * HOUR, DAY - 3 * HOUR, -9 * HOUR, -9 * HOUR, 2 * DAY - 7 * HOUR]
-    posts = time_features(posts_of(spark, *(post(str(n), created_utc=MONDAY_NOON + at) for n, at in enumerate(offsets))))
+    records = [post(str(n), created_utc=MONDAY_NOON + offset) for n, offset in enumerate(offsets)]
+    posts = time_features(posts_of(spark, *records))
     assert rows(activity.peak_times(posts)) == [(3, 2, "Monday", 2)]
     assert rows(activity.hourly_volume(posts)) == [(3, 2), (5, 1), (9, 2)]
     assert rows(activity.peak_times(posts.limit(0))) == [(0, 0, "N/A", 0)]
@@ -98,4 +100,5 @@ def test_a_keyword_is_compared_with_the_calendar_week_before(spark):
 def test_an_invalid_verdict_is_wrong_but_no_class_of_its_own(spark):
     pairs = [("positive", "positive"), ("positive", "error"), ("positive", None), ("negative", "positive")]
     quality = evaluation.label_quality(spark.createDataFrame(pairs, "actual string, predicted string"))
-    assert_rows(rows(quality, "accuracy", "f1_positive", "f1_negative", "f1_neutral", "macro_f1"), [(0.25, 0.4, 0.0, None, 0.2)])
+    figures = rows(quality, "accuracy", "f1_positive", "f1_negative", "f1_neutral", "macro_f1")
+    assert_rows(figures, [(0.25, 0.4, 0.0, None, 0.2)])

@@ -33,7 +33,8 @@ def deliver(job: StreamJob, *deliveries: list[dict], crash_after_writing: str |
 def test_a_post_counts_once_however_late_or_often_it_comes(spark, resources, tmp_path):
     job = LiveDailyActivity(spark, str(tmp_path), resources.sentiment)
     deliver(job, [post("a", row_no=2, score=100), post("a", row_no=1, score=4), post("b", row_no=3, category=None)])
-    late = [post("a", row_no=4), post("b", row_no=5), post("c", row_no=6, score=2), post("d", row_no=7, created_utc=0.0)]
+    repeats = [post("a", row_no=4), post("b", row_no=5)]
+    late = [*repeats, post("c", row_no=6, score=2), post("d", row_no=7, created_utc=0.0)]
     deliver(job, late, crash_after_writing="series")
     assert rows(job.result(), "date", "post_count", "score", "sentiment_compound") == [
         (date(1970, 1, 1), 1, 1.0, 0.4588),
@@ -45,7 +46,8 @@ def test_an_earlier_snapshot_replaces_a_later_one_that_came_first(spark, resourc
     job = EnrichedPosts(spark, str(tmp_path), resources)
     unsound = post("a", row_no=0, created_utc=1.7e12)
     deliver(job, [post("a", row_no=5, title="good"), post("b", row_no=6, title="good"), unsound])
-    deliver(job, [post("a", row_no=1, title="bad"), post("b", row_no=7, title="bad"), unsound], crash_after_writing="posts")
+    second = [post("a", row_no=1, title="bad"), post("b", row_no=7, title="bad"), unsound]
+    deliver(job, second, crash_after_writing="posts")
     assert rows(job.result(), "id", "sentiment_category") == [("a", "negative"), ("b", "positive")]
     assert rows(job.quarantine.read(), "row_no") == [(0,)]
 

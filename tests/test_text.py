@@ -105,7 +105,8 @@ def test_posts_are_cleaned_twice_and_comments_once(spark, vocabulary):
 
 def test_keyword_ties_go_to_the_first_occurrence(spark, vocabulary):
     posts = [post("ties", title="bbb aaa ccc aaa bbb ddd eee fff"), post("forms", title="kiln pots pot")]
-    tagged = with_keywords(features.preprocess(table(spark, "raw_posts", [*posts, post("none", title="ox")]), vocabulary))
+    posts.append(post("none", title="ox"))
+    tagged = with_keywords(features.preprocess(table(spark, "raw_posts", posts), vocabulary))
     expected = {"ties": "bbb, aaa, ccc, ddd, eee", "forms": "pot, kiln", "none": None}
     assert dict(rows(tagged, "id", "top_keywords")) == expected
 

@@ -12,11 +12,11 @@ from pyspark.sql import SparkSession
 
 from threadlens.operators.ranking import PERIODS
 from threadlens.plans.analyze import analyze
-from threadlens.plans.collect import TOP_LISTINGS, CollectionSettings, collect
+from threadlens.plans.collect import LATEST, TOP_LISTINGS, CollectionSettings, collect
 from threadlens.plans.incremental import ListingLoader
 from threadlens.queries.catalog import all_queries
 from threadlens.session import build_session
-from threadlens.sources import language_files
+from threadlens.sources import raw_records, resource_files
 from threadlens.sources.archive import Archive
 from threadlens.sources.listing_files import STANDARD_LAYOUT, ListingLayout
 from threadlens.sources.sinks import write_table
@@ -25,6 +25,13 @@ from threadlens.streaming.ingest import ThreadIngest
 from threadlens.streaming.job import read_inbox
 from threadlens.streaming.posts import EnrichedPosts, LiveDailyActivity, LiveTopPosts
 
+RESOURCE_READERS = {
+    "taxonomy": resource_files.read_taxonomy,
+    "lexicon": resource_files.read_lexicon,
+    "stopwords": resource_files.read_stopwords,
+    "lemmas": resource_files.read_wordnet_lemmas,
+}
+
 # How each stream job is made from an archive's resources and the job's own folder.
 STREAM_JOBS = {
     "ingest-threads": lambda archive, folder: ThreadIngest(archive.spark, folder, archive.taxonomy),
@@ -93,15 +100,23 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(*streams, every=options.every).awaitTermination()
 
 
-def _language(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the lexicon, stopwords and lemmas tables to an archive, from their published text files."""
-    tables = {
-        "lexicon": language_files.read_lexicon(spark, options.lexicon),
-        "stopwords": language_files.read_stopwords(spark, options.stopwords),
-        "lemmas": language_files.read_wordnet_lemmas(spark, options.wordnet),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{options.archive}/{name}.parquet")
+def _resources(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a taxonomy and language tables to an archive, from text files."""
+    archive = Archive(spark, options.archive)
+    for name, read in RESOURCE_READERS.items():
+        if path := getattr(options, name):
+            read(spark, path).write.parquet(archive.path(name))
+
+
+def _add(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add posts and comments to an archive, from files with one JSON object per line."""
+    archive = Archive(spark, options.archive)
+    if options.posts:
+        posts = raw_records.read_posts(spark, options.posts, options.as_of)
+        raw_records.append_snapshots(archive, "raw_posts", posts, options.listing)
+    if options.comments:
+        comments = raw_records.read_comments(spark, options.comments)
+        raw_records.append_snapshots(archive, "raw_comments", comments, options.listing)
 
 
 def _layout(options: argparse.Namespace) -> ListingLayout:
@@ -121,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "--archive": {"required": True, "help": "the folder of Parquet tables"},
+        "--as-of": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "UTC unless zoned"},
         "--source": {"required": True, "help": "the folder tree of listing files"},
         "--format": {"default": "csv", "choices": ["csv", "parquet", "json", "orc"]},
         "--prefix": {"default": STANDARD_LAYOUT.prefix, "help": "what the names of listings begin with"},
@@ -140,9 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     query.add_argument("--output")
 
-    collecting = add(_collect, "--archive", "--prefix")
+    collecting = add(_collect, "--archive", "--as-of", "--prefix")
     collecting.add_argument("--output", required=True)
-    collecting.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     collecting.add_argument("--budget", type=int, default=CollectionSettings.budget, help="posts per subreddit")
     collecting.add_argument("--top", type=_top_listing, action="append", metavar="NAME=PERIOD")
 
@@ -157,7 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--output", required=True)
     streaming.add_argument("--every", help="such as '1 minute'; without it the job stops when it has caught up")
 
-    language = add(_language, "--archive")
-    for option in ("--lexicon", "--stopwords", "--wordnet"):
-        language.add_argument(option, required=True)
+    resources = add(_resources, "--archive")
+    for name, read in RESOURCE_READERS.items():
+        resources.add_argument(f"--{name}", metavar="PATH", help=inspect.getdoc(read).splitlines()[0])
+
+    adding = add(_add, "--archive", "--as-of")
+    adding.add_argument("--posts", metavar="PATH")
+    adding.add_argument("--comments", metavar="PATH")
+    adding.add_argument("--listing", default=LATEST)
     return parser

@@ -65,13 +65,11 @@ def _facts(profiles: DataFrame) -> DataFrame:
         )
 
     def of_community(figures: Column) -> Column:
-        name = figures["community"]
+        name, words, best = figures["community"], figures["keywords"], figures["best"]
         return concatenated(
             response(name, figures),
-            F.transform(
-                figures["keywords"], lambda word: fact(name, "keyword", word["post_count"], word["keyword"], word["rank"])
-            ),
-            F.transform(figures["best"], lambda post: fact(name, "top_post", post["score"], post["id"], post["rank"])),
+            F.transform(words, lambda word: fact(name, "keyword", word["post_count"], word["keyword"], word["rank"])),
+            F.transform(best, lambda post: fact(name, "top_post", post["score"], post["id"], post["rank"])),
         )
 
     labels, weekdays = occurring("labels", LABELS), occurring("weekdays", WEEKDAYS)

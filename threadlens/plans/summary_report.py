@@ -98,10 +98,8 @@ def _facts(profiles: DataFrame) -> DataFrame:
 
 
 def _text(profiles: DataFrame, generated_at: datetime | None) -> DataFrame:
-    best = F.col("best")
-    top_post_line = F.when(
-        best.isNotNull(), line('- Top post: "%s" in %s (score %s)', best["safe_title"], best["subreddit"], best["score"])
-    )
+    described = line('- Top post: "%s" in %s (score %s)', "best.safe_title", "best.subreddit", "best.score")
+    top_post_line = F.when(F.col("best").isNotNull(), described)
     overall = lines(
         line("- Posts: %s", "post_count"),
         line("- Comments: %s", "comment_count"),

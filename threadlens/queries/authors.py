@@ -28,7 +28,8 @@ def pseudonymize_authors(spark: SparkSession, data_dir: str, salt: str | None =
         log.warning("no salt given and %s is unset; these pseudonyms can be reversed", SALT_SETTING)
     archive = Archive(spark, data_dir)
     writings = stack_kinds(archive.posts(), archive.comments())
-    return authors.pseudonymize_authors(writings, salt or _EXAMPLE_SALT).select("kind", "id", "has_author", "author_key")
+    hidden = authors.pseudonymize_authors(writings, salt or _EXAMPLE_SALT)
+    return hidden.select("kind", "id", "has_author", "author_key")
 
 
 def author_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""What categories and communities talk about."""
+"""What categories and communities talk about, and which of their words the language tables miss."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import keywords, sketches
+from threadlens.operators import keywords, language, sketches
+from threadlens.operators.features import with_clean_text
 from threadlens.operators.scoring import score_sentiment
 from threadlens.operators.snapshots import stack_kinds
 from threadlens.operators.tokens import with_keywords
@@ -42,3 +43,15 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.2% of a category's comment tokens, with estimated counts."""
     return sketches.frequent_terms(Archive(spark, data_dir).tokenized_comments(), "category")
+
+
+def unlisted_plurals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely plurals in post text that the lemma table lacks, and that therefore split keyword counts."""
+    archive = Archive(spark, data_dir)
+    return language.unlisted_plurals(with_clean_text(archive.posts()), "full_clean_text", archive.table("lemmas"))
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that hand labels show to carry sentiment although the lexicon doesn't list them."""
+    archive = Archive(spark, data_dir)
+    return language.lexicon_gaps(archive.posts(), archive.table("hand_labels"), archive.table("lexicon"))

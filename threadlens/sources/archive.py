@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schemas
+from threadlens.filesystem import Folder
 from threadlens.operators.features import (
     Resources,
     enrich_comments,
@@ -30,9 +31,14 @@ class Archive:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def has_table(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).contains(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
-        schema = schemas.ddl(schemas.TABLES[name])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

@@ -1,12 +1,13 @@
-"""Building the lexicon, stop-word and lemma tables from the files in which such resources are published."""
+"""Building the taxonomy, lexicon, stop-word and lemma tables from the text files they usually come in."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.sentiment import DEGREE_STEP, NEGATION
+from threadlens.operators.language import noun_lemmas
 
 # English words that modify sentiment. Valence lexicons don't list them.
 INTENSIFIERS = """
@@ -26,18 +27,17 @@ NEGATORS = """
     shouldn't shouldnt uh-uh uhuh wasn't wasnt weren't werent without won't wont wouldn't wouldnt
 """.split()
 
-# WordNet's endings of plural nouns, each with the singular ending that it stands for.
-NOUN_ENDINGS = {
-    "s": "",
-    "ses": "s",
-    "ves": "f",
-    "xes": "x",
-    "zes": "z",
-    "ches": "ch",
-    "shes": "sh",
-    "men": "man",
-    "ies": "y",
-}
+
+def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
+    """A `taxonomy` table from a JSON object that lists each category's subreddits, in order."""
+    listed = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST"})
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.posexplode(listed).alias("category_ord", "category", "subreddits"))
+        .select("*", F.posexplode("subreddits").alias("subreddit_ord", "subreddit"))
+        .withColumns({place: F.col(place) + 1 for place in ("category_ord", "subreddit_ord")})
+        .select(*schemas.TABLES["taxonomy"])
+    )
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -84,26 +84,3 @@ def read_wordnet_lemmas(spark: SparkSession, folder: str) -> DataFrame:
         fields[0].alias("form"), F.explode(F.slice(fields, 2, F.size(fields))).alias("lemma")
     )
     return noun_lemmas(nouns.where(F.col("lemma").rlike(r"^\p{L}+$")), irregular)
-
-
-def noun_lemmas(nouns: DataFrame, irregular: DataFrame) -> DataFrame:
-    """Each inflected `form` with its `lemma`, from known nouns (`lemma`) and irregular plurals (both).
-
-    A form's candidates are itself and either its irregular singulars or, if it has none, those that the
-    regular endings give. The shortest candidate that is a known noun wins.
-    """
-    lemma = F.col("lemma")
-
-    def inflected(plural: str, singular: str) -> Column:
-        stem = F.left(lemma, F.length(lemma) - len(singular))
-        return F.when(lemma.endswith(singular), F.concat(stem, F.lit(plural)))
-
-    plurals = F.array_compact(F.array(*(inflected(*endings) for endings in NOUN_ENDINGS.items())))
-    regular = nouns.select(F.explode(plurals).alias("form"), lemma).join(irregular, "form", "left_anti")
-    return (
-        regular.unionByName(irregular.join(nouns, "lemma", "left_semi"))
-        .unionByName(nouns.select(lemma.alias("form"), lemma))
-        .groupBy("form")
-        .agg(F.min_by(lemma, F.struct(F.length(lemma), lemma != F.col("form"), lemma)).alias("lemma"))
-        .where(F.col("form") != lemma)
-    )

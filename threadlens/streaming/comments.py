@@ -130,7 +130,8 @@ class EarlyComments(StreamJob):
 
     def prepare(self, raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
         both = parse_epoch(stack_kinds(raw_posts.withColumn("post_id", F.col("id")), raw_comments))
-        return first_arrivals(both.select("kind", "id", "row_no", "post_id", "subreddit", "created_utc"), ["kind", "id"])
+        key = ["kind", "id"]
+        return first_arrivals(both.select(*key, "row_no", "post_id", "subreddit", "created_utc"), key)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         batch, is_post = self.stage(batch), F.col("kind") == "post"
