@@ -126,7 +126,7 @@ def test_the_manifest_of_the_sample_files_matches_plain_python_and_the_disk(spar
     for category, count in Counter(each["category"] for each in posts if each["category"] in configured).items():
         slug = category.lower().replace(" & ", "_").replace(" ", "_")
         expected |= {f"categories/{slug}": count, f"categories/{slug}_clean": count}
-        assert len(read_csv(tmp_path / f"categories/category_slug={slug}")) == count
+        assert len(read_csv(tmp_path / f"categories/full/category_slug={slug}")) == count
     assert manifest == expected
 
 

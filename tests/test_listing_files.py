@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests import plain_python
-from tests.support import assert_rows, rows, run_sql, table, write_files
+from tests.support import assert_rows, rows, run_sql, session_settings, table, write_files
 from threadlens.queries import loading
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, ListingFiles, ListingLayout
@@ -83,6 +83,13 @@ def test_awkward_files_read_as_in_plain_python_and_in_order(spark, tmp_path, kin
     assert [row[2:] for row in in_order] == expected_records(files, kind, columns)
 
 
+def test_a_file_larger_than_a_split_keeps_its_one_header(spark, tmp_path):
+    files = {"forum_latest_data.csv": "title,id\n" + "".join(f'"line\nid,title\n",{n}\n' for n in range(300))}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = rows(ListingFiles(FileTree(spark, write_files(tmp_path, files))).records(POSTS), "id", "title")
+    assert_rows(records, expected_records(files, POSTS, ["id", "title"]))
+
+
 def test_the_load_log_covers_empty_and_stray_files(spark, tmp_path):
     load_log = ListingFiles(FileTree(spark, write_files(tmp_path, AWKWARD_FILES))).load_log()
     assert_rows(rows(load_log), expected_log(AWKWARD_FILES))

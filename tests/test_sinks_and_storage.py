@@ -36,6 +36,14 @@ def test_writing_listings_again_leaves_nothing_of_the_earlier_ones(spark, tmp_pa
     assert [path.name for path in tmp_path.glob("listing=*")] == ["listing=007"]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_a_failure_in_one_of_several_jobs_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)

@@ -17,7 +17,7 @@ from threadlens.operators.evaluation import label_quality, truths
 from threadlens.operators.features import with_clean_text
 from threadlens.operators.joins import join_lookup
 from threadlens.scratch import materialize
-from threadlens.sources.sinks import read_table, write_table
+from threadlens.sources.sinks import check_replaceable, read_table, write_table
 
 GENERAL_MODEL = "general"
 
@@ -31,12 +31,13 @@ def train_sentiment_classifier(
     and F1 on the later posts. With nothing to learn from, every post is neutral.
     """
     texts = _labelled_texts(posts, hand_labels, cutoff)
-    learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, tol=1e-3)
+    learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=30)
     model = fit_classifier(_examples(texts), learner)
     later = texts.where(~F.col("is_earlier"))
     if model is None:
         labelled = later.withColumns({"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(LABELS))})
     else:
+        check_replaceable(posts.sparkSession, f"{output}/model", "metadata", "stages")
         model.write().overwrite().save(f"{output}/model")
         labelled = classify(later, PipelineModel.load(f"{output}/model"))
     return _publish(labelled.select("id", "actual", "predicted", "confidence"), [], output)

@@ -61,7 +61,7 @@ def unlisted_plurals(texts: DataFrame, clean: str, lemmas: DataFrame) -> DataFra
 
 
 def lexicon_gaps(
-    posts: DataFrame, hand_labels: DataFrame, lexicon: DataFrame, min_evidence: float = 3.0
+    posts: DataFrame, hand_labels: DataFrame, lexicon: DataFrame, min_evidence: float = 2.0
 ) -> DataFrame:
     """Words outside the lexicon that go with one kind of hand label, as community slang does.
 

@@ -113,10 +113,10 @@ def write_by_category(configured: DataFrame, output: str, file_format: str = "cs
     write = partial(write_table, file_format=file_format, partition_by=["category_slug"])
     run_together(
         configured.sparkSession,
-        partial(write, configured, f"{output}/categories"),
-        partial(write, clean, f"{output}/categories_clean"),
+        partial(write, configured, f"{output}/categories/full"),
+        partial(write, clean, f"{output}/categories/clean"),
     )
-    return read_table(configured.sparkSession, f"{output}/categories_clean", clean.schema, file_format)
+    return read_table(configured.sparkSession, f"{output}/categories/clean", clean.schema, file_format)
 
 
 def _existing(df: DataFrame, *names: str) -> DataFrame:

@@ -14,4 +14,4 @@ SELECT token, count(*) FILTER (actual = 'positive') AS positive_posts,
 FROM uses
 WHERE token <> '' AND token NOT IN (SELECT token FROM lexicon)
 GROUP BY token
-HAVING abs(evidence) >= 3
+HAVING abs(evidence) >= 2

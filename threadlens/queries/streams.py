@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.queries.defaults import DELIVERIES, output_folder
 from threadlens.sources.archive import Archive
+from threadlens.streaming.backfill import backfill
 from threadlens.streaming.comments import CommentMood, EarlyComments, ThreadBursts
 from threadlens.streaming.ingest import ThreadIngest
-from threadlens.streaming.job import backfill
 from threadlens.streaming.posts import EnrichedPosts, LiveDailyActivity, LiveTopPosts
 
 

@@ -5,6 +5,7 @@ A dataset is a folder of part files that is written in parallel. Writing it agai
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -32,9 +33,20 @@ CSV_DIALECT = {
 }
 _CONCURRENT_JOBS = 8
 
+# What Spark puts in a dataset's folder: markers and checksums, part files and partitions.
+_DATASET_ENTRY = r"[._].*|part-.*|\w+=.*"
+
+
+def check_replaceable(spark: SparkSession, path: str, *own_entries: str) -> None:
+    """Refuse to go on if a folder holds anything but an earlier result, which replacing it would destroy."""
+    names = Folder(spark, path).names()
+    if foreign := [name for name in names if name not in own_entries and not re.fullmatch(_DATASET_ENTRY, name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier result")
+
 
 def write_table(df: DataFrame, path: str, file_format: str = "csv", partition_by: Sequence[str] = ()) -> None:
     """Replace the dataset at `path`. In CSV, lists and records are written as JSON."""
+    check_replaceable(df.sparkSession, path)
     options = {"partitionOverwriteMode": "static", **_EXACT_TIMES}
     if file_format == "csv":
         nested = [name for name, data_type in df.dtypes if data_type.startswith(("array", "struct", "map"))]

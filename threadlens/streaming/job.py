@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
-from threadlens.sources.archive import Archive
-from threadlens.sources.replay import split_into_deliveries
 from threadlens.sources.stored_table import StoredTable
 
 
@@ -93,16 +91,3 @@ class StreamJob(ABC):
 
     def table(self, name: str, key: Sequence[str], prefer: Sequence[Column | str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", key, prefer)
-
-
-def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
-    """Feed archived tables to a job through `<folder>/inbox/<table>` in load order, and return its result."""
-    inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
-    slices = [
-        split_into_deliveries(archive.table(name), F.col(schemas.LOAD_ORDER[name]), deliveries) for name in job.inputs
-    ]
-    for delivery in zip(*slices):
-        for rows, inbox in zip(delivery, inboxes.values()):
-            rows.write.parquet(inbox, mode="append")
-        job.catch_up(*(read_inbox(job.spark, inbox, name) for name, inbox in inboxes.items()))
-    return job.result()
