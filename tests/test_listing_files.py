@@ -36,7 +36,7 @@ AWKWARD_FILES = {
 
 def random_files() -> dict[str, str]:
     rng = random.Random(9)
-    pieces = ['"', '""', ",", "\n", "\r\n", " ", "\\", "#", "x", "é", "'", "\t"]
+    pieces = ['"', '""', ",", "\n", "\r\n", " ", "\\", "#", "x", "é", "'", "\t", "\0"]
     files = {}
     for number in range(40):
         header = rng.sample(["id", "title", "selftext", "author", "url", "flair", "other"], k=rng.randint(2, 7))

@@ -46,6 +46,15 @@ def test_deduplication_is_pruned_pushed_down_and_cut_before_the_shuffle(spark, d
     assert "struct<row_no:bigint,id:string,title:string,selftext:string,created_utc:double>" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "condition"),
+    [(sentiment.score_sentiment, "sentiment_category = 'negative'"), (text.post_keywords, "top_keywords IS NULL")],
+)
+def test_filtering_on_a_result_repeats_its_lookups_only_once(spark, data_root, query, condition):
+    result = query(spark, str(data_root / "sf0.001"))
+    assert physical_plan(result.where(condition)).count("hash(lambda") == 2 * physical_plan(result).count("hash(lambda")
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_balances_a_join_without_changing_it(spark, how):
     number = F.col("id")

@@ -12,7 +12,7 @@ from threadlens.scratch import materialize, shared_root
 from threadlens.sources.sinks import read_table, run_together, write_listings, write_table
 from threadlens.sources.stored_table import StoredTable, add_to_sums
 
-TEXTS = ["001", ' a, "b"\r\n\\ ', "", None, "null", "NA", "\n", '"', "#", "é😀", "\r", "\\N"]
+TEXTS = ["001", ' a, "b"\r\n\\ ', "", None, "null", "NA", "\n", '"', "#", "é😀", "\r", "\\N", "\0", '\0"\0,\0']
 
 
 def pairs(spark, *values):
@@ -74,7 +74,15 @@ def test_sums_are_added_once_through_replays_and_compaction(spark, tmp_path):
     for version in [0, 1, 1, 2, 2, 3, 0]:
         stored.upsert(add_to_sums(stored, pairs(spark, ("all", 1), (f"v{version}", 1)), version), version)
     assert rows(stored.read()) == [("all", 4), ("v0", 1), ("v1", 1), ("v2", 1), ("v3", 1)]
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
+def test_compaction_leaves_old_rows_alone_and_remembers_deletions(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ["key"], compact_every=2)
+    for row in [("gone", 1), ("a", 1), ("a", 2), ("a", 3), ("gone", 0), ("a", 4), ("b", 5)]:
+        stored.upsert(pairs(spark, row), delete_if=F.col("value") == 0)
+    assert rows(stored.read()) == [("a", 4), ("b", 5)]
+    folders = {tuple(map(int, Path(file).parent.name.split("-"))) for file in stored.read().inputFiles()}
+    assert folders == {(0, 3), (4, 5), (6, 6)}
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

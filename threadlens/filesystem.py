@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def as_strings(spark: SparkSession, java_array: JavaObject) -> list[str]:
+    """The elements of a JVM array as text, fetched in one call rather than one call each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._to_path(path)
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        location = self._hadoop.Path(path)
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(location).toString().rstrip("/")
 
-    def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop.Path(f"{self.path}/{name}")
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -24,7 +32,8 @@ class Folder:
         """The entries directly inside this folder or one of its subfolders."""
         if not self.contains(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
+        return sorted(path.rpartition("/")[2] for path in as_strings(self._spark, paths))
 
     def rename(self, old_name: str, new_name: str) -> None:
         if not self._files.rename(self._child(old_name), self._child(new_name)):

@@ -18,11 +18,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def most_frequent(items: Column, k: int) -> Column:
-    """The `k` most frequent distinct strings of an array column, ties going to the earliest.
+    """The `k` most frequent distinct strings of an array, ties going to the earliest.
 
-    Takes O(n log n) time. Only items that repeat are counted, which in a short text are few or none. Spark's
-    intersection and union keep the order of their first argument, and that settles the ties.
+    Takes O(n log n) time. Only items that repeat are counted, which in a short text are few or none.
     """
+    return let(items, lambda bound: F.slice(_frequent_first(bound, k), 1, k))
+
+
+def _frequent_first(items: Column, k: int) -> Column:
+    """Spark's intersection and union keep the order of their first argument, and that settles the ties."""
 
     def leaders(runs: Column) -> Column:
         def having(length: Column) -> Column:
@@ -32,7 +36,7 @@ def most_frequent(items: Column, k: int) -> Column:
         return F.array_union(F.flatten(F.transform(longest, having)), items)
 
     def ranked(repeats: Column) -> Column:
-        return F.slice(F.when(F.size(repeats) > 0, let(_runs(repeats), leaders)).otherwise(items), 1, k)
+        return F.when(F.size(repeats) > 0, let(_runs(repeats), leaders)).otherwise(items)
 
     def repeats_in(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, at: item == F.get(ordered, at - 1))

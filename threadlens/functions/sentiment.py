@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -90,34 +89,30 @@ class RawText(NamedTuple):
     words: Column
 
 
-def rule_scores(
-    words: Column, lookup: Callable[[Column, Column], Column], rules: Rules, raw: RawText
-) -> Column:
+def rule_scores(words: Column, lookup: Callable[[Column, Column], Column], rules: Rules, raw: RawText) -> Column:
     """A struct of compound, pos, neg and neu for a text's lower-case words.
 
     `lookup` gives the lexicon's `(kind, valence)` for a word and its position, or null if it is unlisted.
     """
 
-    def scores_of(words: Column, entries: Column) -> Column:
-        some_calm = F.exists(raw.words, lambda word: ~_is_shouted(word)) if rules.emphasis else False
-        overview = record(contrast_at=F.array_position(words, "but") - 1, some_calm=some_calm)
-        written = raw.words if rules.emphasis else words
-        values = let(overview, lambda bound: _Passage(words, written, entries, bound, rules).values())
+    def scores_of(words: Column) -> Column:
+        facts = {"entries": F.transform(words, lookup), "contrast_at": F.array_position(words, "but") - 1}
+        if rules.emphasis:
+            facts |= {"written": raw.words, "some_calm": F.exists(raw.words, lambda word: ~_is_shouted(word))}
+        values = let(record(**facts), lambda bound: _Passage(words, bound, rules).values())
         emphasis = _punctuation_emphasis(raw.text) if rules.emphasis else F.lit(0.0)
         return _scores(values, F.size(words), emphasis, rules)
 
-    return let(words, lambda bound: let(F.transform(bound, lookup), partial(scores_of, bound)))
+    return let(words, scores_of)
 
 
-@dataclass(frozen=True, eq=False)
 class _Passage:
-    """The parallel arrays of one text, addressed by word position."""
+    """One text's words and the facts known about them, addressed by word position."""
 
-    words: Column
-    written: Column
-    entries: Column
-    overview: Column
-    rules: Rules
+    def __init__(self, words: Column, facts: Column, rules: Rules):
+        self.words, self.facts, self.rules = words, facts, rules
+        self.entries = facts["entries"]
+        self.written = facts["written"] if rules.emphasis else words
 
     def values(self) -> Column:
         """The value of each sentiment word in its context."""
@@ -130,7 +125,7 @@ class _Passage:
             value = let(F.array_position(self.written, self.written[at]).cast("int") - 1, self._in_context)
         else:
             value = self._in_context(at)
-        contrast_at = self.overview["contrast_at"]
+        contrast_at = self.facts["contrast_at"]
         return value * (
             F.when((contrast_at < 0) | (at == contrast_at), 1.0)
             .when(at < contrast_at, BEFORE_CONTRAST)
@@ -156,7 +151,7 @@ class _Passage:
         return F.when(kind == "degree", value + step).otherwise(value) * factor
 
     def _shout(self, at: Column) -> Column:
-        return F.when(self.overview["some_calm"] & _is_shouted(self.written[at]), SHOUT_STEP).otherwise(0.0)
+        return F.when(self.facts["some_calm"] & _is_shouted(self.written[at]), SHOUT_STEP).otherwise(0.0)
 
     def _phrase_factor(self, at: Column, distance: Column) -> Column:
         """'never so good' praises instead of denying, and any unlisted "n't" word negates."""

@@ -35,7 +35,8 @@ def top_k(
     one task. It does so only up to a configured `k`; beyond that, groups are first cut in hashed shards.
     """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        shard = F.pmod(F.xxhash64(*df.columns), F.lit(_LARGE_K_SHARDS))
+        identity = ["id"] if "id" in df.columns and "id" not in by else df.columns
+        shard = F.pmod(F.xxhash64(*identity), F.lit(_LARGE_K_SHARDS))
         in_shard = Window.partitionBy(*by, shard).orderBy(*order)
         df = df.withColumn(rank, F.row_number().over(in_shard)).where(F.col(rank) <= k)
     in_group = Window.partitionBy(*by).orderBy(*order)

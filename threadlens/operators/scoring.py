@@ -61,13 +61,11 @@ class Lexicon:
     def _with_written_words(self, df: DataFrame, text: str) -> DataFrame:
         """Split raw text, stripping the punctuation around a word unless it is listed so, as emoticons are."""
 
+        def bare(piece: Column, entry: Column) -> Column:
+            return F.when(entry.isNull(), F.btrim(piece, F.lit(punctuation))).otherwise(piece)
+
         def stripped(lowered: Column, lookup: Lookup) -> Column:
-            pieces = F.zip_with(
-                F.split("_spaced", " "),
-                F.transform(lowered, lookup),
-                lambda piece, entry: F.when(entry.isNull(), F.btrim(piece, F.lit(punctuation))).otherwise(piece),
-            )
-            return _without_single_characters(pieces)
+            return _without_single_characters(F.zip_with(F.split("_spaced", " "), F.transform(lowered, lookup), bare))
 
         spaced = df.withColumn("_spaced", plain_spaces(F.col(text)))
         return self._table.apply(spaced, F.split(F.lower("_spaced"), " "), stripped, "_written").drop("_spaced")
@@ -136,11 +134,15 @@ def score_sentiment(df: DataFrame, text: str, model: SentimentModel) -> DataFram
 
     A null or empty text is wholly neutral, whatever the model.
     """
+
+    def labelled(scores: Column) -> Column:
+        return record(**{name: scores[name] for name in SCORES}, category=sentiment_label(scores["compound"]))
+
     scores = F.when(F.col(text) != "", F.col("_scores")).otherwise(no_text_scores())
     return (
         model.score(df, text, "_scores")
-        .withColumns({f"sentiment_{name}": scores[name] for name in SCORES})
-        .withColumn("sentiment_category", sentiment_label(F.col("sentiment_compound")))
+        .withColumn("_scores", let(scores, labelled))
+        .withColumns({name: F.col("_scores")[name.removeprefix("sentiment_")] for name in schemas.SENTIMENT})
         .drop("_scores")
     )
 

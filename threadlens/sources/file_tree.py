@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.filesystem import Folder
+from threadlens.filesystem import Folder, as_strings
 
 
 class FileTree:
@@ -23,9 +23,8 @@ class FileTree:
 
     def paths(self) -> DataFrame:
         """The relative `path` of every file. A scan would not show the empty ones."""
-        # Joined in the JVM, since a list crosses to Python one element at a time.
-        uris = self.spark._jvm.scala.Predef.genericWrapArray(self.lines._jdf.inputFiles()).mkString("\n")
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris.splitlines(), pa.string())}))
+        uris = as_strings(self.spark, self.lines._jdf.inputFiles())
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
         return listed.select(self.relative(F.col("uri")).alias("path"))
 
     def relative(self, uri: Column) -> Column:

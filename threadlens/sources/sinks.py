@@ -21,10 +21,14 @@ Result = TypeVar("Result")
 
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# RFC 4180 with nothing trimmed or translated, so that any text survives a round trip.
+# A code point that Unicode keeps out of text, for options that cannot be switched off.
+_NO_CHARACTER = "\ufdd0"
+
+# RFC 4180 with nothing trimmed or translated, so that any text is read back as it was written.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NO_CHARACTER,
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -64,7 +68,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, file_format:
     for field in schema:
         flat.add(field.name, "string" if field.name in nested else field.dataType)
     # An unquoted empty field is null in any case; a marker that no text equals keeps a quoted one as ''.
-    rows = spark.read.schema(flat).options(**CSV_DIALECT, nullValue="\ufdd0").csv(path)
+    rows = spark.read.schema(flat).options(**CSV_DIALECT, nullValue=_NO_CHARACTER).csv(path)
     return rows.select(*schema.names).withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
 
 

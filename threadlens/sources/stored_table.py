@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,16 @@ from pyspark.sql import functions as F
 from threadlens.filesystem import Folder
 from threadlens.operators.snapshots import keep_first
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+class _Part(NamedTuple):
+    """A folder with the rows that the versions from `first` to `last` changed."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}"
 
 
 class StoredTable:
@@ -18,8 +30,8 @@ class StoredTable:
 
     A write therefore costs as much as its own rows, however large the table is. A folder counts only
     once Spark has marked it successful, so readers never see half a write, and writing a version that
-    is already complete does nothing. After `compact_every` versions the merged table is saved as a
-    snapshot; older folders are no longer read then and can be expired. There must be one writer at a time.
+    is already complete does nothing. Every `compact_every` versions, the recent folders are merged into
+    one; those that it covers are no longer read and can be expired. There must be one writer at a time.
 
     Args:
         key: The columns that identify a row. They must not be null.
@@ -32,16 +44,16 @@ class StoredTable:
         path: str,
         key: Sequence[str],
         prefer: Sequence[Column | str] = (),
-        compact_every: int = 64,
+        compact_every: int = 16,
     ):
-        self.key = list(key)
         self._spark = spark
         self._folder = Folder(spark, path)
-        self.path = self._folder.path
         self._prefer = list(prefer)
         self._compact_every = compact_every
+        self.key = list(key)
+        self.path = self._folder.path
 
-    def exists(self, before: int | None = None) -> bool:
+    def exists(self, before: float = math.inf) -> bool:
         """Whether any version, or any lower than `before`, is complete."""
         return bool(self._parts(before))
 
@@ -50,9 +62,9 @@ class StoredTable:
 
     def next_version(self) -> int:
         parts = self._parts()
-        return _version_of(parts[0]) + 1 if parts else 0
+        return parts[0].last + 1 if parts else 0
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, as they are now or as they were before a version.
 
         `matching` holds values of some or all key columns. Rows with other values are discarded before
@@ -61,16 +73,11 @@ class StoredTable:
         parts = self._parts(before)
         if not parts:
             raise FileNotFoundError(f"{self.path} holds no complete version")
-        rows = self._spark.read.parquet(*(f"{self.path}/{part}" for part in parts))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(parts) > 1:
-            rows = keep_first(rows, self.key, [*self._prefer, F.desc("_version")])
-        return _live(rows)
+        return _live(self._merged(parts, matching))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or updated."""
-        return _live(self._spark.read.parquet(self._path(version, _CHANGES)))
+        return _live(self._merged([_Part(version, version)]))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Merge rows into the table as the given or the next version, deleting keys where `delete_if` holds.
@@ -82,29 +89,41 @@ class StoredTable:
             return
         if self._prefer:
             rows = keep_first(rows, self.key, self._prefer)
-        self._write(rows, version, _CHANGES, delete_if)
-        if len(self._parts()) > self._compact_every:
-            self._write(self.read(), version, _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, version: int, role: str, deleted: Column | None = None) -> None:
-        is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        marks = {"_version": F.lit(version).cast("bigint"), "_deleted": is_deleted}
-        writer = rows.withColumns(marks).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(version, role), mode="overwrite")
+        is_deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        marked = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": is_deleted})
+        self._write(marked, _Part(version, version))
+        self._compact()
+
+    def _compact(self) -> None:
+        """Merge recent folders, stopping at one that outweighs them, so that old rows are rarely rewritten."""
+        recent, *older = self._parts()
+        merging = [recent]
+        for part in older:
+            if part.last - part.first >= recent.last - part.last:
+                break
+            merging.append(part)
+        if len(merging) >= max(self._compact_every, 2):
+            self._write(self._merged(merging), _Part(merging[-1].first, recent.last))
+
+    def _merged(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._spark.read.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return keep_first(rows, self.key, [*self._prefer, F.desc("_version")]) if len(parts) > 1 else rows
 
-    def _path(self, version: int, role: str) -> str:
-        return f"{self.path}/{version:012d}-{role}"
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{part.name}", mode="overwrite")
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The complete folders, from the newest back to the latest snapshot."""
+    def _parts(self, before: float = math.inf) -> list[_Part]:
+        """The fewest complete folders that hold all versions lower than `before`, newest first."""
+        names = (name for name in self._folder.names() if re.fullmatch(r"\d+-\d+", name))
+        found = (_Part(*map(int, name.split("-"))) for name in names)
         parts = []
-        for name in reversed(self._folder.names()):
-            if not name.endswith((_CHANGES, _SNAPSHOT)) or (before is not None and _version_of(name) >= before):
-                continue
-            if self._folder.contains(f"{name}/_SUCCESS"):
-                parts.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
+        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+            if part.last < before and self._folder.contains(f"{part.name}/_SUCCESS"):
+                parts.append(part)
+                before = part.first
         return parts
 
 
@@ -119,7 +138,3 @@ def add_to_sums(table: StoredTable, increments: DataFrame, version: int) -> Data
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
-
-
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
