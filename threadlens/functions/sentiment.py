@@ -146,9 +146,10 @@ class _Passage:
         step = valence + self._shout(at - distance) if self.rules.emphasis else valence
         step *= F.element_at(F.lit(list(DEGREE_BY_DISTANCE)), distance) * F.when(value < 0, -1.0).otherwise(1.0)
         factor = F.when(kind == "negator", valence).otherwise(1.0)
+        shifted = F.when(kind == "degree", value + step).otherwise(value)
         if self.rules.phrases:
-            factor = F.coalesce(self._phrase_factor(at, distance), factor)
-        return F.when(kind == "degree", value + step).otherwise(value) * factor
+            return shifted * F.coalesce(self._phrase_factor(at, distance), factor)
+        return F.when(modifier.isNull(), value).otherwise(shifted * factor)
 
     def _shout(self, at: Column) -> Column:
         return F.when(self.facts["some_calm"] & _is_shouted(self.written[at]), SHOUT_STEP).otherwise(0.0)

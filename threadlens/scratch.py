@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.filesystem import Folder
 
+# Building dictionaries nearly doubles the cost of a write, which a short-lived copy never repays.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -33,5 +36,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     loads only the columns it needs.
     """
     path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
+    df.write.options(**SHORT_LIVED).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,13 +1,18 @@
-"""The files under a folder, listed once."""
+"""The files under a folder and all its subfolders."""
 
 from __future__ import annotations
 
+import threading
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.filesystem import Folder, as_strings
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 class FileTree:
     """All files under `root` that Spark can see; it skips names that begin with '.' or '_'.
@@ -19,15 +24,30 @@ class FileTree:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self.lines = spark.read.text(self.root, lineSep="\n", recursiveFileLookup=True)
+        self.lines = self.load(spark.read.format("text").option("lineSep", "\n"))
+
+    def load(self, reader: DataFrameReader) -> DataFrame:
+        """The files as the reader parses them.
+
+        Left alone, Spark lists each subfolder in a task of its own, which costs far more than the listing.
+        """
+        with _LISTING_LOCK:
+            usual = self.spark.conf.get(_LISTING_TASKS)
+            tasks = min(int(usual), max(32, self.spark.sparkContext.defaultParallelism))
+            self.spark.conf.set(_LISTING_TASKS, tasks)
+            try:
+                return reader.load(self.root, recursiveFileLookup=True)
+            finally:
+                self.spark.conf.set(_LISTING_TASKS, usual)
 
     def paths(self) -> DataFrame:
         """The relative `path` of every file. A scan would not show the empty ones."""
         uris = as_strings(self.spark, self.lines._jdf.inputFiles())
         listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        return listed.select(self.relative(F.col("uri")).alias("path"))
+        as_scanned = F.regexp_replace("uri", "^([^/]+:)///", "$1/")
+        return listed.select(self.relative(as_scanned).alias("path"))
 
     def relative(self, uri: Column) -> Column:
-        """The path from the root to the file with this URI."""
+        """The path from the root to the file with this URI, as a scan reports it."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(F.regexp_replace(decoded, "^([^/]+:)///", "$1/"), F.lit(len(self.root) + 2))
+        return F.substr(decoded, F.lit(len(self.root) + 2))

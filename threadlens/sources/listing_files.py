@@ -7,7 +7,7 @@ row in which cell to find which column. The plan is the same for ten files and f
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -52,17 +52,23 @@ class ListingLayout:
 
     def kind_of(self, path: Column) -> Column:
         """'posts' or 'comments' for a listing's path, and null for any other."""
-        return F.coalesce(*(F.when(path.rlike(self._pattern(kind)), kind) for kind in RAW_COLUMNS))
+        return self._identify(path)["kind"]
 
     def listing_of(self, path: Column) -> Column:
-        groups = ((self._pattern(kind), group) for kind in RAW_COLUMNS for group in (1, 2))
-        return F.concat(*(F.regexp_extract(path, pattern, group) for pattern, group in groups))
-
-    def _pattern(self, kind: str) -> str:
-        prefix, listing = re.escape(self.prefix), "|".join(map(re.escape, self.listings))
-        single_file = f"{prefix}_({listing}){'_comments' if kind == COMMENTS else ''}_data"
-        part_file = f"{prefix}_{kind}/listing=({listing})/part-[^/]*"
-        return rf"(?:^|/)(?:{single_file}|{part_file})\.csv\z"
+        return self._identify(path)["listing"]
+
+    def _identify(self, path: Column) -> Column:
+        """Spark tests a filter on paths again for every row it reads, so this uses no regular expression."""
+        known = {
+            name: {"kind": kind, "listing": listing}
+            for listing in self.listings
+            for kind, ending in ((POSTS, "data.csv"), (COMMENTS, "comments_data.csv"))
+            for name in (f"{self.prefix}_{listing}_{ending}", f"{self.prefix}_{kind}/listing={listing}")
+        }
+        file_name = F.substring_index(path, "/", -1)
+        partition = F.substring_index(F.substring_index(path, "/", -3), "/", 2)
+        name = F.when(file_name.like("part-%.csv"), partition).otherwise(file_name)
+        return F.from_json(F.lit(json.dumps(known)), "map<string, struct<kind: string, listing: string>>")[name]
 
 
 STANDARD_LAYOUT = ListingLayout()
@@ -182,13 +188,9 @@ class ListingFiles:
 
     def _read_cells(self, kind: str) -> DataFrame:
         declared = [f"c{at}" for at in range(self._widths[kind])]
-        return (
-            self._tree.spark.read.schema(schemas.ddl(dict.fromkeys(declared, "string")))
-            .options(**CSV_DIALECT, recursiveFileLookup="true")
-            .csv(self._tree.root)
-            .where(self._is_wanted([kind]))
-            .select(*_origin(), F.array(*declared).alias("cells"))
-        )
+        reader = self._tree.spark.read.format("csv").schema(schemas.ddl(dict.fromkeys(declared, "string")))
+        rows = self._tree.load(reader.options(**CSV_DIALECT)).where(self._is_wanted([kind]))
+        return rows.select(*_origin(), F.array(*declared).alias("cells"))
 
     def _read(self, kind: str, columns: Mapping[str, str]) -> DataFrame:
         """The named columns with their types, found in each file by its header."""

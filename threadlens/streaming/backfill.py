@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
+from threadlens.scratch import SHORT_LIVED
 from threadlens.sources.archive import Archive
 from threadlens.sources.replay import split_into_deliveries
 from threadlens.streaming.job import StreamJob, read_inbox
@@ -21,7 +22,7 @@ def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
     session = _session_for_state(job.spark, sum(rows.count() for rows in tables.values()))
     for delivery in zip(*slices):
         for rows, inbox in zip(delivery, inboxes.values()):
-            rows.write.parquet(inbox, mode="append")
+            rows.write.options(**SHORT_LIVED).parquet(inbox, mode="append")
         job.catch_up(*(read_inbox(session, inbox, name) for name, inbox in inboxes.items()))
     return job.result()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
+from threadlens.scratch import SHORT_LIVED
 from threadlens.sources.stored_table import StoredTable
 
 
@@ -86,7 +87,7 @@ class StreamJob(ABC):
         size statistics and adaptive execution, which Spark turns off in such a stream's own session.
         """
         path = f"{self.folder}/{name}"
-        batch.write.parquet(path, mode="overwrite")
+        batch.write.options(**SHORT_LIVED).parquet(path, mode="overwrite")
         return self.spark.read.schema(batch.schema).parquet(path)
 
     def table(self, name: str, key: Sequence[str], prefer: Sequence[Column | str] = ()) -> StoredTable:
