@@ -51,7 +51,7 @@ def check_replaceable(spark: SparkSession, path: str, *own_entries: str) -> None
 def write_table(df: DataFrame, path: str, file_format: str = "csv", partition_by: Sequence[str] = ()) -> None:
     """Replace the dataset at `path`. In CSV, lists and records are written as JSON."""
     check_replaceable(df.sparkSession, path)
-    options = {"partitionOverwriteMode": "static", **_EXACT_TIMES}
+    options = {"partitionOverwriteMode": "STATIC", **_EXACT_TIMES}
     if file_format == "csv":
         nested = [name for name, data_type in df.dtypes if data_type.startswith(("array", "struct", "map"))]
         df = df.withColumns({name: F.to_json(name) for name in nested})
