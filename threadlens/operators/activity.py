@@ -27,7 +27,8 @@ def daily_series(posts: DataFrame, by: str) -> DataFrame:
 def daily_sums(posts: DataFrame, by: str, weight: Column | int = 1) -> DataFrame:
     """The sums and counts behind `daily_series`. A post of weight -1 takes back its contribution.
 
-    All are whole numbers, so they can be added to and taken from for ever without drifting.
+    All are whole numbers, so they can be added to and taken from for ever without drifting. For that,
+    compounds count to four decimals, which is all that the rules give.
     """
     weight = F.lit(weight).cast("bigint")
     sums = [F.sum(weight).alias("post_count")]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
@@ -26,6 +27,13 @@ log = logging.getLogger(__name__)
 MANIFEST = "dataset string, row_count bigint"
 
 
+class _Loaded(NamedTuple):
+    """The combined table of one kind, and per listing the number of records dropped for a bad time."""
+
+    combined: DataFrame
+    dropped: DataFrame
+
+
 def analyze(
     spark: SparkSession,
     source: str,
@@ -41,15 +49,15 @@ def analyze(
     and a stopped job is simply started again. Without post listings nothing is written.
     """
     files = ListingFiles(FileTree(spark, source), layout)
-    kinds = [kind for kind in (POSTS, COMMENTS) if files.has_files(kind)]
-    if POSTS not in kinds:
+    if not files.has_files(POSTS):
         log.warning("%s holds no post listings", source)
         return spark.createDataFrame([], MANIFEST)
 
+    kinds = [POSTS, COMMENTS] if files.has_files(COMMENTS) else [POSTS]
     loaded = dict(zip(kinds, run_together(spark, *(partial(_load, files, kind, resources) for kind in kinds))))
-    posts, _ = loaded[POSTS]
-    comments, _ = loaded.get(COMMENTS, (None, None))
-    dropped = union_listings(counts for _, counts in loaded.values())
+    posts = loaded[POSTS].combined
+    comments = loaded[COMMENTS].combined if COMMENTS in loaded else None
+    dropped = union_listings(each.dropped for each in loaded.values())
 
     datasets = exports.post_datasets(posts) | exports.analysis_datasets(posts)
     if comments is not None:
@@ -69,25 +77,21 @@ def analyze(
     return read_table(spark, f"{output}/manifest", manifest.schema, file_format)
 
 
-def has_bad_epoch() -> Column:
-    """Whether a record's file gives epochs and this one is unusable. Older files' records always stay."""
-    return (F.col("time_source") == "created_utc") & F.col("created_datetime").isNull()
-
-
-def _load(files: ListingFiles, kind: str, resources: Resources) -> tuple[DataFrame, DataFrame]:
-    """The combined table of one kind, and per listing the number of records dropped for a bad time."""
+def _load(files: ListingFiles, kind: str, resources: Resources) -> _Loaded:
     # A multi-line CSV file is read by one task; its Parquet copy can be split.
     records = materialize(files.records(kind, with_features=True), f"{kind}-records")
-    dropped = records.groupBy(F.lit(kind).alias("kind"), "listing").agg(F.count_if(has_bad_epoch()).alias("bad_times"))
+    # Records of older files, which give no epochs, stay even without a time.
+    has_bad_epoch = (F.col("time_source") == "created_utc") & F.col("created_datetime").isNull()
+    dropped = records.groupBy(F.lit(kind).alias("kind"), "listing").agg(F.count_if(has_bad_epoch).alias("bad_times"))
     absent_links = [name for name in schemas.REPLY_LINKS if not files.has_column(kind, name)]
     combined = (
-        dedupe_by_id(records.where(~has_bad_epoch()), ["path", "position"])
+        dedupe_by_id(records.where(~has_bad_epoch), ["path", "position"])
         .drop("position", "time_source", *absent_links)
         .transform(preprocess, resources.vocabulary)
     )
     if kind == POSTS:
         combined = backfill_features(combined, resources.sentiment)
-    return materialize(combined, f"combined-{kind}"), dropped
+    return _Loaded(materialize(combined, f"combined-{kind}"), dropped)
 
 
 def _manifest(datasets: Mapping[str, DataFrame], configured: DataFrame) -> DataFrame:

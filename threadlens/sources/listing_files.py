@@ -33,6 +33,7 @@ FEATURE_COLUMNS = {
     COMMENTS: {"comment_length": "int"} | schemas.SENTIMENT,
 }
 
+# A comma and the quoted or bare name that follows it.
 _HEADER_CELL = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
@@ -75,7 +76,10 @@ STANDARD_LAYOUT = ListingLayout()
 
 
 class ListingFiles:
-    """A tree's listings of the given kinds, or `only` those with the given paths. No other file is opened."""
+    """A tree's listings of the given kinds, or `only` those with the given paths. No other file is opened.
+
+    The headers are read at once, since the schema for the records depends on them.
+    """
 
     def __init__(
         self,
