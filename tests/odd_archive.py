@@ -93,5 +93,9 @@ def write_odd_archive(folder: Path) -> str:
         thread_dumps=delivered([random_dump() for _ in range(120)], "dump_id"),
         hand_labels=[(number, post_id(), None, rng.choice(LABELS)) for number in range(250)],
         model_predictions=[(number, post_id(), rng.choice(models), rng.choice(LABELS)) for number in range(900)],
-        listing_files=[("a/forum_latest_data.csv", "id,title\n1,good\n"), ("notes.txt", "")],
+        listing_files=[
+            ("a/forum_latest_data.csv", "id,title,created_utc\n1,good,0\n,bad,junk\n"),
+            ("a/forum_latest_comments_data.csv", "body\nnull\n"),
+            ("notes.txt", ""),
+        ],
     )

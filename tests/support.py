@@ -17,8 +17,6 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens import schemas
-from threadlens.queries import sql
-from threadlens.queries.catalog import all_queries
 from threadlens.sources.stored_table import StoredTable
 
 MONDAY_NOON = datetime(2024, 3, 4, 12, tzinfo=UTC).timestamp()
@@ -133,8 +131,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(spark: SparkSession, name: str, data_dir: str | Path) -> None:
-    actual, expected = all_queries()[name](spark, str(data_dir)).toArrow(), run_sql(data_dir, sql.statement(name))
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [_signature(field) for field in actual.schema] == [_signature(field) for field in expected.schema]
     assert_rows(rows(actual), rows(expected))
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_archive import write_odd_archive
-from tests.support import assert_matches_sql, write_archive
+from tests.support import assert_same_table, run_sql, write_archive
 from threadlens.queries import sql
 from threadlens.queries.catalog import all_queries
 
@@ -26,27 +25,27 @@ def archives(data_root, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def pool() -> Iterator[ThreadPoolExecutor]:
-    with ThreadPoolExecutor() as threads:
-        yield threads
+def results(spark, archives, request) -> dict[tuple[str, str], Future]:
+    """The result or error of each selected query on each archive. Small jobs mostly wait, so they run together."""
 
+    def run(name: str, archive: str):
+        return all_queries()[name](spark, archives[archive]).toArrow()
 
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(run, *case) for case in ((each["name"], each["archive"]) for each in selected)}
+
+
+@pytest.mark.parametrize("archive", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_sql(spark, archives, pool, subtests, name):
-    runs = {label: pool.submit(assert_matches_sql, spark, name, folder) for label, folder in archives.items()}
-    for label, run in runs.items():
-        with subtests.test(archive=label):
-            run.result()
+def test_query_equals_its_sql(results, archives, name, archive):
+    assert_same_table(results[name, archive].result(), run_sql(archives[archive], sql.statement(name)))
 
 
+@pytest.mark.parametrize("archive", ["odd", "empty"])
 @pytest.mark.parametrize("name", OTHERS)
-def test_query_without_sql_survives_odd_and_empty_tables(spark, archives, pool, name):
-    def start(label: str) -> Future:
-        return pool.submit(lambda: all_queries()[name](spark, archives[label]).toArrow())
-
-    odd, empty = (run.result() for run in [start("odd"), start("empty")])
-    assert odd.column_names == empty.column_names
-    assert empty.num_rows == 0
+def test_query_without_sql_has_rows_unless_the_archive_is_empty(results, name, archive):
+    assert (results[name, archive].result().num_rows == 0) == (archive == "empty")
 
 
 def test_every_query_says_what_it_returns():
