@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows, session_settings
-from threadlens.operators.joins import SaltedFacts
+from threadlens.operators.joins import SaltedFacts, reduce_matching
 from threadlens.queries import authors, communities, keywords, models, rankings, sentiment, statistics, text
 from threadlens.queries.catalog import all_queries
 
@@ -65,3 +65,13 @@ def test_salting_balances_a_join_without_changing_it(spark, how):
         salted = SaltedFacts(facts, "key", ["id"], rows_per_shard=200).join(lookup, how)
         assert rows(salted) == rows(plain)
         assert largest_task_share(salted) < 0.1 < 1 / 3 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize(("max_rows", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_keys_are_broadcast_only_within_the_limit(spark, max_rows, join):
+    facts = spark.range(900).select(F.greatest("id", F.lit(299)).alias("key"))
+    keys = spark.createDataFrame([(299,), (299,), (500,)], "key bigint")
+    with session_settings(spark, AS_IF_LARGE):
+        counts = reduce_matching(facts, keys, lambda matching: matching.groupBy("key").count(), max_rows)
+        assert join in physical_plan(counts)
+        assert rows(counts) == [(299, 300), (500, 1)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,18 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.offset(max_rows).isEmpty()
 
 
+def reduce_matching(
+    df: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame], max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The result of `reduce`, which leaves a few rows of each key, for only the given keys.
+
+    Few keys are broadcast, so that no other row is shuffled. Many are joined afterwards, when none is hot.
+    """
+    if is_small(keys, max_rows):
+        return reduce(df.join(F.broadcast(keys), keys.columns, "left_semi"))
+    return reduce(df).join(keys.distinct(), keys.columns)
+
+
 class SaltedFacts:
     """A large table made ready for joins to tables that have few rows per `key`.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
 from threadlens.operators.features import Resources, enrich_comments, enrich_posts
-from threadlens.operators.joins import is_small
+from threadlens.operators.joins import reduce_matching
 from threadlens.operators.ranking import COMMENTS_PER_POST, created_within, top_comments, top_k
 from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import drop_redeliveries, first_snapshots, parse_epoch
@@ -92,14 +93,11 @@ def draw_posts(raw_posts: DataFrame, taxonomy: Taxonomy, settings: CollectionSet
 
 
 def draw_comments(raw_comments: DataFrame, draws: DataFrame, settings: CollectionSettings) -> DataFrame:
-    """The keys of the best top-level comments of the drawn posts.
-
-    Comments are ranked before they meet the posts, so a huge thread enters the join with a few rows.
-    """
+    """The keys of the best top-level comments of the drawn posts."""
     comments = first_snapshots(raw_comments).where(created_within("all", settings.as_of))
-    best = top_comments(comments, settings.comments_per_post)
-    drawn = best.join(draws.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-    return materialize(drawn.select("row_no", "post_id", "rank"), "comment-draws")
+    drawn_posts = draws.select(F.col("id").alias("post_id"))
+    best = reduce_matching(comments, drawn_posts, partial(top_comments, k=settings.comments_per_post))
+    return materialize(best.select("row_no", "post_id", "rank"), "comment-draws")
 
 
 def write_post_listings(
@@ -133,10 +131,5 @@ def write_comment_listings(
 
 
 def _fetch(raw: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row for each chosen `row_no`. If few are chosen, no other text is shuffled."""
-    numbers = chosen.select("row_no")
-    if is_small(numbers):
-        rows = drop_redeliveries(raw.join(F.broadcast(numbers), "row_no", "left_semi"))
-    else:
-        rows = drop_redeliveries(raw).join(numbers.distinct(), "row_no")
-    return parse_epoch(rows).drop("listing")
+    """One whole row for each chosen `row_no`."""
+    return parse_epoch(reduce_matching(raw, chosen.select("row_no"), drop_redeliveries)).drop("listing")
