@@ -12,18 +12,26 @@ from threadlens.sources.replay import split_into_deliveries
 from threadlens.streaming.job import StreamJob, read_inbox
 
 IDS_PER_STATE_PARTITION = 5_000_000
+_MIN_FILE_ROWS = 2_000
 
 
 def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
     """Feed the archive to a job through `<folder>/inbox/<table>` in load order, and return its result."""
-    tables = {name: archive.table(name) for name in job.inputs}
-    inboxes = {name: f"{job.folder}/inbox/{name}" for name in tables}
-    slices = [split_into_deliveries(rows, F.col(schemas.LOAD_ORDER[name]), deliveries) for name, rows in tables.items()]
-    session = _session_for_state(job.spark, sum(rows.count() for rows in tables.values()))
-    for delivery in zip(*slices):
-        for rows, inbox in zip(delivery, inboxes.values()):
-            rows.write.options(**SHORT_LIVED).parquet(inbox, mode="append")
-        job.catch_up(*(read_inbox(session, inbox, name) for name, inbox in inboxes.items()))
+    sizes = {name: archive.table(name).count() for name in job.inputs}
+    slices = {
+        name: split_into_deliveries(archive.table(name), F.col(schemas.LOAD_ORDER[name]), deliveries) for name in sizes
+    }
+    session = _session_for_state(job.spark, sum(sizes.values()))
+    cores = job.spark.sparkContext.defaultParallelism
+
+    def deliver(name: str, number: int) -> DataFrame:
+        """Text is scored in the tasks that read the inbox, so a delivery gets at least a file per core."""
+        inbox, rows_per_file = f"{job.folder}/inbox/{name}", max(sizes[name] // (deliveries * cores), _MIN_FILE_ROWS)
+        slices[name][number].write.options(**SHORT_LIVED, maxRecordsPerFile=rows_per_file).parquet(inbox, mode="append")
+        return read_inbox(session, inbox, name)
+
+    for number in range(deliveries):
+        job.catch_up(*(deliver(name, number) for name in job.inputs))
     return job.result()
 
 
