@@ -20,6 +20,7 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         location = self._hadoop.Path(path)
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._created: set[str] = set()
         self.path: str = self._files.makeQualified(location).toString().rstrip("/")
 
     def _child(self, name: str) -> JavaObject:
@@ -45,4 +46,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
+        self._created.add(name)
         return f"{self.path}/{name}"
+
+    def discard_temporary(self, name: str) -> None:
+        """Remove a subfolder early. Only one that `create_temporary` made through this very object qualifies."""
+        if name not in self._created:
+            raise ValueError(f"{self.path}/{name} is not a temporary folder of this run")
+        self._created.remove(name)
+        self._files.delete(self._child(name), True)
+        self._files.cancelDeleteOnExit(self._child(name))

@@ -16,22 +16,49 @@ MAX_SHARDS = 10_000
 # rows, so it needs no splitting and joins the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# The size of a Bloom filter in 64-bit words. It lets 3% of unwanted rows through at four million keys.
+FILTER_WORDS = 1 << 19
+
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether a narrow table may be broadcast. Counting stops at the limit."""
     return df.offset(max_rows).isEmpty()
 
 
+def might_match(keys: DataFrame, df: DataFrame, flag: str, words: int = FILTER_WORDS) -> DataFrame:
+    """`df` with a column `flag` that is true for every row whose key is in `keys`, and false for most others.
+
+    The keys are folded into a blocked Bloom filter, so `df` is not shuffled, and what is broadcast is at
+    most `words` pairs of numbers however many keys there are. More keys only flag more rows needlessly.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(key_hash, 24), F.lit(words))
+    mask = F.lit(0)
+    for shift in (0, 6, 12, 18):
+        bit = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bloom = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
+    probed = df.join(F.broadcast(bloom), word == bloom["_filter_word"], "left")
+    flagged = probed.withColumn(flag, bloom["_filter_bits"].bitwiseAND(mask).eqNullSafe(mask))
+    return flagged.drop(bloom["_filter_word"], bloom["_filter_bits"])
+
+
+def prefilter(df: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows of `df` whose key is in `keys` and a few others, found without shuffling `df`."""
+    return might_match(keys, df, "_might_match", words).where("_might_match").drop("_might_match")
+
+
 def reduce_matching(
     df: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame], max_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """The result of `reduce`, which leaves a few rows of each key, for only the given keys.
 
-    Few keys are broadcast, so that no other row is shuffled. Many are joined afterwards, when none is hot.
+    Few keys are broadcast, so that no other row is shuffled. With many, a Bloom filter discards nearly all
+    other rows before the shuffle, and the exact join follows the reduction, when no key is hot.
     """
     if is_small(keys, max_rows):
         return reduce(df.join(F.broadcast(keys), keys.columns, "left_semi"))
-    return reduce(df).join(keys.distinct(), keys.columns)
+    return reduce(prefilter(df, keys)).join(keys.distinct(), keys.columns)
 
 
 class SaltedFacts:

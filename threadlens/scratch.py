@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).create_temporary(f"threadlens-{purpose}-{uuid.uuid4().hex}")
+    return Folder(spark, shared_root(spark)).create_temporary(_new_name(purpose))
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,6 +35,36 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache or an RDD checkpoint, the copy has a known size for join planning, and each reader
     loads only the columns it needs.
     """
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
+    return _copy(df, scratch_folder(df.sparkSession, purpose))
+
+
+class WorkingCopy:
+    """The current state of an iterative job. Saving a new state frees the space of the one before."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._root = Folder(spark, shared_root(spark))
+        self._purpose = purpose
+        self._current: str | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`. `df` may read the previous state, which is unreadable afterwards."""
+        name = _new_name(self._purpose)
+        saved = _copy(df, self._root.create_temporary(name))
+        self.discard()
+        self._current = name
+        return saved
+
+    def discard(self) -> None:
+        if self._current:
+            self._root.discard_temporary(self._current)
+            self._current = None
+
+
+def _new_name(purpose: str) -> str:
+    return f"threadlens-{purpose}-{uuid.uuid4().hex}"
+
+
+def _copy(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     df.write.options(**SHORT_LIVED).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
