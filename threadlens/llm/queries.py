@@ -9,10 +9,12 @@ from threadlens.llm import (
     html_extraction,
     language_id,
     minmax_hash,
+    neighbours,
     packing,
     sentence_pieces,
     spot_signatures,
     substring_dedup,
+    suffix_tree,
     token_counts,
 )
 from threadlens.llm.word_memo import tokenizer_file
@@ -37,6 +39,15 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return minmax_hash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2)
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree. A fifth of them are held out from learning."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 5)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
+    scored = suffix_tree.score_texts(docs, tree)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of them are held out from learning."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
@@ -89,3 +100,9 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cleaned.select("doc_id", "text", removed_chars.alias("removed_chars"), "removed")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each query, the queries being those whose id is divisible by 50."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0))
