@@ -35,6 +35,9 @@ _MAX_CHUNK_WORDS = 20
 # How far beyond its chunks a passage is followed, in bytes for each word that it must have.
 _REACH_PER_WORD = 10
 
+# Repeats below this fraction of a passage are common phrases, and no sign of one.
+_PHRASES_PER_PASSAGE = 4
+
 _RESULT = "text string, removed array<struct<start: long, end: long, source_id: long>>"
 
 
@@ -43,8 +46,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
 
     Earlier means in a document with a smaller `doc_id` or further up in the same one, so the first
     occurrence stays. Passages must be equal byte for byte, and words are separated by ASCII white space.
+    A text is compared only with the first occurrences of its chunks. Among near copies those are scattered, so
+    overlapping stretches of several sources count as one passage, and a few words at its ends may stay.
     The column named by `spans`, which replaces one of that name, lists what went: `start` and `end` in code
-    points of the old text, and the `source_id` of an earlier document that has it.
+    points of the old text, and the `source_id` of the earliest document that it was found in.
 
     Null and empty texts, texts without such a passage and rows with a null id pass unchanged. Texts of any
     length are searched whole. Rows that repeat an id and its text are one occurrence and get the same
@@ -136,9 +141,10 @@ def _repeated_chunks(texts: DataFrame) -> DataFrame:
 
 
 def _matches(chunks: DataFrame, min_words: int, reach: int) -> DataFrame:
-    """Chunks that line up with one source, merged. Lone chunks, too few for a passage, are common phrases."""
+    """Chunks that line up with one source, merged, leaving out those with too few others nearby."""
     around = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-reach, reach)
-    dense = chunks.withColumn("nearby", F.sum("words").over(around)).where(F.col("nearby") >= min_words // 4)
+    dense = chunks.withColumn("nearby", F.sum("words").over(around))
+    dense = dense.where(F.col("nearby") >= min_words // _PHRASES_PER_PASSAGE)
     ends = F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")
     return dense.groupBy("doc_id", "source_id", "shift").agg(*ends)
 
@@ -159,36 +165,38 @@ def _evidence(matches: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
 
 
 def _cut_passages(text: str, evidence: list[dict], min_words: int) -> dict | None:
-    """The text without its confirmed passages and their spans, or nothing if there are none."""
+    """The text without its confirmed passages and the white space after them, and their spans; or nothing."""
     encoded = text.encode()
     data = np.frombuffer(encoded, np.uint8)
-    merged: list[list[int]] = []
-    for start, end, source_id in sorted(_confirmed_passages(data, evidence, min_words)):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+    starts, ends = map(np.ascontiguousarray, word_spans(data))
+    passages: list[list[int]] = []
+    for first, after, source in sorted(_equal_words(data, starts, ends, evidence, min_words // _PHRASES_PER_PASSAGE)):
+        if passages and first < passages[-1][1]:
+            passages[-1][1:] = max(passages[-1][1], after), min(passages[-1][2], source)
         else:
-            merged.append([start, end, source_id])
-    if not merged:
+            passages.append([first, after, source])
+    starts = np.append(starts, len(data))
+    cuts = [(starts[first], starts[after], source) for first, after, source in passages if after - first >= min_words]
+    if not cuts:
         return None
-    edges = [0, *(edge for start, end, _ in merged for edge in (start, end)), len(data)]
+    edges = [0, *(edge for start, end, _ in cuts for edge in (start, end)), len(data)]
     rest = b"".join(encoded[start:end] for start, end in zip(edges[0::2], edges[1::2]))
     code_points = offsets_of(data & 0xC0 != 0x80)
-    removed = [(code_points[start], code_points[end], source_id) for start, end, source_id in merged]
+    removed = [(code_points[start], code_points[end], source) for start, end, source in cuts]
     return {"text": (rest.rstrip() if edges[-2] == len(data) else rest).decode(), "removed": removed}
 
 
-def _confirmed_passages(data: np.ndarray, evidence: list[dict], min_words: int) -> Iterator[tuple[int, int, int]]:
-    """Each run of enough whole words that equals its source, with the white space after it."""
-    word_starts, word_ends = word_spans(data)
-    word_starts, word_ends = np.append(word_starts, len(data)), word_ends.copy()
+def _equal_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, evidence: list[dict], at_least: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each run of `at_least` whole words that equals its source: its first word, the word after it, and the source."""
     for match in evidence:
-        start = match["start"]
+        start, excerpt = match["start"], match["excerpt"]
         own = data[start : start + match["length"]]
-        source = data[start + match["shift"] :] if match["excerpt"] is None else np.frombuffer(match["excerpt"], np.uint8)
+        source = data[start + match["shift"] :] if excerpt is None else np.frombuffer(excerpt, np.uint8)
         length = min(len(own), len(source))
         breaks = start + np.concatenate([[-1], np.flatnonzero(own[:length] != source[:length]), [length]])
-        for run in np.flatnonzero(np.diff(breaks) >= 2 * min_words):
-            first = np.searchsorted(word_starts, breaks[run], "right")
-            after = np.searchsorted(word_ends, breaks[run + 1], "right")
-            if after - first >= min_words:
-                yield int(word_starts[first]), int(word_starts[after]), match["source_id"]
+        for run in np.flatnonzero(np.diff(breaks) >= 2 * at_least):
+            first, after = np.searchsorted(starts, breaks[run], "right"), np.searchsorted(ends, breaks[run + 1], "right")
+            if after - first >= max(at_least, 1):
+                yield int(first), int(after), match["source_id"]
