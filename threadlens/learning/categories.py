@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.learning.text_classifier import classify, created_before, fit_classifier
+from threadlens.learning.naive_bayes import apply_naive_bayes, fit_naive_bayes
+from threadlens.learning.text_classifier import created_before
 from threadlens.operators.taxonomy import Taxonomy, community
 from threadlens.scratch import materialize
 
@@ -23,13 +23,17 @@ def classify_unknown_posts(posts: DataFrame, taxonomy: Taxonomy, cutoff: datetim
     texts = materialize(
         posts.join(taxonomy.communities(), community() == F.col("community"), "left").select(
             "id",
+            F.lit("categories").alias("model"),
             label.alias("label"),
             F.col("processed_tokens").alias("words"),
             (label.isNotNull() & created_before(cutoff)).alias("is_example"),
         ),
         "category-texts",
     )
-    model = fit_classifier(texts.where("is_example"), NaiveBayes(smoothing=smoothing))
-    others = texts.where(~F.col("is_example"))
-    labelled = classify(others, model) if model else others.withColumn("predicted", F.lit(None).cast("string"))
+    examples, others = texts.where("is_example"), texts.where(~F.col("is_example"))
+    if categories := sorted(name for (name,) in examples.select("label").distinct().collect()):
+        weights = fit_naive_bayes(examples, categories, smoothing)
+        labelled = apply_naive_bayes(others, weights, categories, on_tie=categories[0])
+    else:
+        labelled = others.withColumn("predicted", F.lit(None).cast("string"))
     return labelled.select("id", "label", "predicted").toDF("id", "known_category", "predicted_category")

@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.arrays import record
 from threadlens.functions.sentiment import LABELS
 from threadlens.functions.text import split_words
-from threadlens.learning.text_classifier import EVERY_TEXT, classify, created_before, fit_classifier
+from threadlens.learning.naive_bayes import apply_naive_bayes, fit_naive_bayes
+from threadlens.learning.text_classifier import EVERY_TEXT, HASHED_FEATURES, classify, created_before, fit_classifier
 from threadlens.operators.evaluation import label_quality, truths
 from threadlens.operators.features import with_clean_text
 from threadlens.operators.joins import join_lookup
@@ -23,16 +23,28 @@ GENERAL_MODEL = "general"
 
 
 def train_sentiment_classifier(
-    posts: DataFrame, hand_labels: DataFrame, cutoff: datetime, output: str, penalty: float = 0.003
+    posts: DataFrame,
+    hand_labels: DataFrame,
+    cutoff: datetime,
+    output: str,
+    penalty: float = 0.003,
+    features: int = HASHED_FEATURES,
+    tolerance: float = 1e-3,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Fit a logistic regression on posts labelled before `cutoff`, and label all later posts with it.
 
+    All words are hashed onto `features` weights. Fitting ends when it has converged to `tolerance`;
+    `max_iterations` only guards against a fit that never does.
+
     The model is saved to `<output>/model` and applied as reloaded; `<output>/quality` has its accuracy
     and F1 on the later posts. With nothing to learn from, every post is neutral.
     """
     texts = _labelled_texts(posts, hand_labels, cutoff)
-    learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=30)
-    model = fit_classifier(_examples(texts), learner)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=max_iterations
+    )
+    model = fit_classifier(_examples(texts), learner, features)
     later = texts.where(~F.col("is_earlier"))
     if model is None:
         labelled = later.withColumns({"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(LABELS))})
@@ -55,7 +67,7 @@ def train_category_sentiment_models(
     texts = _labelled_texts(posts, hand_labels, cutoff)
     own_model = F.concat(F.lit("category-"), "category")
     models = F.explode(F.array_compact(F.array(F.lit(GENERAL_MODEL), own_model)))
-    weights = fit_naive_bayes(_examples(texts).withColumn("model", models))
+    weights = fit_naive_bayes(_examples(texts).withColumn("model", models), LABELS)
     weights = weights.where((F.col("model") == GENERAL_MODEL) | (F.col("examples") >= min_examples))
     write_table(weights, f"{output}/models", "parquet", partition_by=["model"])
     saved = read_table(posts.sparkSession, f"{output}/models", weights.schema, "parquet")
@@ -67,46 +79,12 @@ def train_category_sentiment_models(
         .transform(join_lookup, fitted, "model", spread_by=["id"], how="left")
         .fillna({"own_model": False})
         .withColumn("model", F.when(F.col("own_model"), F.col("model")).otherwise(GENERAL_MODEL))
+        .select("id", "category", "own_model", "actual", "model", "words")
     )
-    labelled = apply_naive_bayes(later.select("id", "category", "own_model", "actual", "model", "words"), saved)
+    labelled = apply_naive_bayes(later, saved, LABELS, on_tie="neutral")
     return _publish(labelled.drop("model"), ["category"], output)
 
 
-def fit_naive_bayes(examples: DataFrame) -> DataFrame:
-    """Per `model` and `word`, a log weight for each label, with add-one smoothing.
-
-    The log priors are the weights of the word that every text has.
-    """
-    is_prior = F.col("word") == EVERY_TEXT
-    counts = (
-        _occurrences(examples)
-        .groupBy("model", "word")
-        .agg(*(F.count_if(F.col("label") == label).alias(label) for label in LABELS))
-    )
-    totals = counts.groupBy("model").agg(
-        F.sum(F.when(is_prior, sum(map(F.col, LABELS)))).alias("examples"),
-        *(F.sum(F.when(~is_prior, F.col(label) + 1)).alias(f"{label}_words") for label in LABELS),
-    )
-
-    def weight(label: str) -> Column:
-        total = F.when(is_prior, F.col("examples") + len(LABELS)).otherwise(F.col(f"{label}_words"))
-        return F.log((F.col(label) + 1) / total).alias(label)
-
-    with_totals = join_lookup(counts, totals, "model", spread_by=["word"])
-    return with_totals.select("model", "word", "examples", *map(weight, LABELS))
-
-
-def apply_naive_bayes(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Replace each text's `words` by the label `predicted` by its `model`; 'neutral' if that has no weights."""
-    feature = F.struct("model", "word").alias("feature")
-    lookup = weights.select(feature, *LABELS)
-    evidence = join_lookup(_occurrences(texts).select("*", feature), lookup, "feature", spread_by=["id"], how="left")
-    likeliest = F.array_max(
-        F.array(*(record(odds=F.sum(label), on_tie=label == "neutral", label=label) for label in LABELS))
-    )
-    return evidence.groupBy(*texts.drop("words").columns).agg(likeliest["label"].alias("predicted"))
-
-
 def _labelled_texts(posts: DataFrame, hand_labels: DataFrame, cutoff: datetime) -> DataFrame:
     """The distinct words of the earlier posts that have a truth, and of all later posts."""
     is_earlier = created_before(cutoff)
@@ -120,10 +98,6 @@ def _examples(texts: DataFrame) -> DataFrame:
     return texts.where("is_earlier").withColumnRenamed("actual", "label")
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("word", F.explode(F.array_append("words", EVERY_TEXT))).drop("words")
-
-
 def _publish(predictions: DataFrame, by: list[str], output: str) -> DataFrame:
     write_table(predictions, f"{output}/predictions", "parquet")
     written = read_table(predictions.sparkSession, f"{output}/predictions", predictions.schema, "parquet")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassifier
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,16 @@ from threadlens.functions.times import epoch_of
 # A word that every text is given, so that a text without words still has a feature.
 EVERY_TEXT = "<text>"
 
+# Words are hashed onto this many features. Every word counts, though two may share one, and no vocabulary is kept.
+HASHED_FEATURES = 1 << 17
+
 
 def created_before(moment: datetime) -> Column:
     """Models learn from posts before a moment and are judged on later ones, as they would be in use."""
     return F.col("created_utc") < epoch_of(moment)
 
 
-def fit_classifier(examples: DataFrame, learner: ProbabilisticClassifier) -> PipelineModel | None:
+def fit_classifier(examples: DataFrame, learner: ProbabilisticClassifier, features: int) -> PipelineModel | None:
     """A model of `label` from which `words` occur, or None if there are no examples."""
     examples = _with_terms(examples.select("words", "label"))
     indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(examples)
@@ -30,7 +33,7 @@ def fit_classifier(examples: DataFrame, learner: ProbabilisticClassifier) -> Pip
     if not labels:
         return None
     stages = [
-        CountVectorizer(inputCol="_terms", outputCol="features", binary=True),
+        HashingTF(inputCol="_terms", outputCol="features", numFeatures=features, binary=True),
         learner.copy().setLabelCol("_class"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels)),
     ]

@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.learning.text_classifier import HASHED_FEATURES
+from threadlens.operators.ranking import top_k
 from threadlens.scratch import materialize
 
-# The least weight of a term, and an extra coordinate that gives a direction to a post without known terms.
+# The least weight of a term, so that a post has a direction even if all posts have all its terms.
 _FLOOR = 1e-6
-_PASSES = 12
 
 
-def discover_topics(posts: DataFrame, topics: int = 12, terms: int = 10, seed: int = 1) -> DataFrame:
+def discover_topics(
+    posts: DataFrame,
+    topics: int = 12,
+    terms: int = 10,
+    seed: int = 1,
+    features: int = HASHED_FEATURES,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
+) -> DataFrame:
     """Replace `processed_tokens` by `token_count`, the post's `topic` and that topic's leading `topic_terms`.
 
     Most posts are short and about one thing, so topics are clusters of term vectors by cosine distance.
     Terms weigh the square of their inverse document frequency; with the plain one, clusters form around
     single common words. Posts without tokens are left out.
+
+    All terms are hashed onto `features` coordinates. Clustering ends when no centre moves by more than
+    `tolerance`; `max_passes` only guards against one that never settles.
     """
     texts = materialize(posts, "topic-texts").withColumn("token_count", F.size("processed_tokens"))
     texts = texts.where(F.col("token_count") > 0)
-    kept = texts.drop("processed_tokens").columns
-    if texts.isEmpty():
+    kept, post_count = texts.drop("processed_tokens").columns, texts.count()
+    if not post_count:
         return texts.select(*kept, F.lit(0).alias("topic"), F.array().cast("array<string>").alias("topic_terms"))
 
-    counter = CountVectorizer(inputCol="processed_tokens", outputCol="_terms", binary=True).fit(texts)
-    vectors = counter.transform(texts).withColumn("_floor", F.lit(_FLOOR))
+    hashing = HashingTF(inputCol="processed_tokens", outputCol="_terms", numFeatures=features, binary=True)
+    vectors = hashing.transform(texts)
     rarity = IDF(inputCol="_terms").fit(vectors).idf.toArray()
-    weighting = ElementwiseProduct(scalingVec=rarity**2 + _FLOOR, inputCol="_terms", outputCol="_weights")
-    assembler = VectorAssembler(inputCols=["_weights", "_floor"], outputCol="features")
-    vectors = assembler.transform(weighting.transform(vectors))
-    model = KMeans(k=topics, seed=seed, maxIter=_PASSES, distanceMeasure="cosine", predictionCol="topic").fit(vectors)
-
-    vocabulary = np.array(counter.vocabulary, dtype=object)
-    leading = [_strongest(center[:-1], vocabulary, terms) for center in model.clusterCenters()]
-    topic_terms = F.array(*(F.lit(words).cast("array<string>") for words in leading))[F.col("topic")]
-    return model.transform(vectors).select(*kept, "topic", topic_terms.alias("topic_terms"))
-
-
-def _strongest(weights: np.ndarray, vocabulary: np.ndarray, count: int) -> list[str]:
-    top = np.argsort(-weights, kind="stable")[:count]
-    return vocabulary[top[weights[top] > 0]].tolist()
+    weighting = ElementwiseProduct(scalingVec=rarity**2 + _FLOOR, inputCol="_terms", outputCol="features")
+    vectors = weighting.transform(vectors)
+    clustering = KMeans(k=topics, seed=seed, tol=tolerance, maxIter=max_passes, distanceMeasure="cosine")
+    assigned = clustering.setPredictionCol("topic").fit(vectors).transform(vectors)
+    assigned = materialize(assigned.select(*texts.columns, "topic"), "post-topics")
+    described = assigned.join(F.broadcast(_leading_terms(assigned, post_count, terms)), "topic")
+    return described.select(*kept, "topic", "topic_terms")
+
+
+def _leading_terms(posts: DataFrame, post_count: int, terms: int) -> DataFrame:
+    """One row per topic. A term's strength is its weight summed over the topic's posts."""
+    uses = posts.select("topic", F.explode(F.array_distinct("processed_tokens")).alias("term"))
+    everywhere = F.sum("count").over(Window.partitionBy("term"))
+    strength = F.col("count") * (F.log((post_count + 1) / (everywhere + 1)) ** 2 + _FLOOR)
+    weighed = uses.groupBy("topic", "term").count().withColumn("strength", strength)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("topic_terms")
+    return top_k(weighed, ["topic"], [F.desc("strength"), "term"], terms).groupBy("topic").agg(in_order)
