@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import split_words
@@ -61,25 +61,49 @@ def unlisted_plurals(texts: DataFrame, clean: str, lemmas: DataFrame) -> DataFra
 
 
 def lexicon_gaps(
-    posts: DataFrame, hand_labels: DataFrame, lexicon: DataFrame, min_evidence: float = 2.0
+    posts: DataFrame,
+    hand_labels: DataFrame,
+    lexicon: DataFrame,
+    stopwords: DataFrame,
+    false_discoveries: float = 0.1,
+    min_posts: int = 10,
 ) -> DataFrame:
-    """Words outside the lexicon that go with one kind of hand label, as community slang does.
+    """Words outside the lexicon and the stop words that go with one kind of hand label, as community slang does.
 
-    Among posts judged positive or negative, `evidence` says by how many standard deviations a word's
-    positive posts exceed what chance would give. It is negative for words of negative posts.
+    Among posts judged positive or negative, `evidence` is the signed root of the likelihood-ratio statistic
+    for a word's share of positive posts, which reads like standard deviations. `chance` is Chernoff's upper
+    bound on its p-value, which holds for rare words too. Of the words in at least `min_posts` of those posts,
+    so many are returned that at most the share `false_discoveries` is expected to be chance findings.
     """
-    is_positive = F.col("actual") == "positive"
+    is_positive, positive, negative = F.col("actual") == "positive", F.col("positive_posts"), F.col("negative_posts")
     judged = posts.join(truths(hand_labels).where(F.col("actual") != "neutral"), "id")
-    usual_share, count = F.col("usual_share"), F.col("positive_posts") + F.col("negative_posts")
-    excess, spread = F.col("positive_posts") - count * usual_share, F.sqrt(count * usual_share * (1 - usual_share))
-    return (
+    usual_share, count = F.col("usual_share"), positive + negative
+
+    def surprise(observed: Column, share: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(F.try_divide(observed, count * share))).otherwise(0.0)
+
+    divergence = F.greatest(surprise(positive, usual_share) + surprise(negative, 1 - usual_share), F.lit(0.0))
+    evidence = F.signum(positive - count * usual_share) * F.sqrt(2 * divergence)
+    tested = (
         with_clean_text(judged)
         .withColumn("token", F.explode(F.array_distinct(split_words(F.col("full_clean_text")))))
         .groupBy("token")
         .agg(F.count_if(is_positive).alias("positive_posts"), F.count_if(~is_positive).alias("negative_posts"))
-        .join(lexicon, "token", "left_anti")
+        .where(count >= min_posts)
+        .join(lexicon.select("token").union(stopwords.select("word")), "token", "left_anti")
         .withColumn("usual_share", judged.agg(F.avg(is_positive.cast("int"))).scalar())
-        .withColumn("evidence", F.try_divide(excess, spread))
-        .where(F.abs("evidence") >= min_evidence)
-        .drop("usual_share")
+        .withColumns({"evidence": evidence, "chance": 2 * F.exp(-divergence)})
     )
+    return _discoveries(materialize(tested.drop("usual_share"), "tested-words"), false_discoveries)
+
+
+def _discoveries(tests: DataFrame, rate: float) -> DataFrame:
+    """Benjamini and Hochberg's rule: the largest number k of tests whose `chance` is at most `rate` * k / all tests.
+
+    The tests are counted in narrow steps of chance, so that only those few hundred counts need sorting.
+    """
+    step = F.floor(8 * F.log2(F.greatest("chance", F.lit(1e-30)))).alias("step")
+    steps = tests.groupBy(step).agg(F.count("*").alias("tests"), F.max("chance").alias("chance"))
+    share_so_far = F.sum("tests").over(Window.orderBy("step")) / F.sum("tests").over(Window.partitionBy())
+    passed = steps.withColumn("allowed", rate * share_so_far).where(F.col("chance") <= F.col("allowed"))
+    return tests.where(F.col("chance") <= passed.agg(F.max("chance")).scalar())

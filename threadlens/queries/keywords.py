@@ -54,4 +54,4 @@ def unlisted_plurals(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that hand labels show to carry sentiment although the lexicon doesn't list them."""
     archive = Archive(spark, data_dir)
-    return language.lexicon_gaps(archive.posts(), archive.table("hand_labels"), archive.table("lexicon"))
+    return language.lexicon_gaps(archive.posts(), *map(archive.table, ("hand_labels", "lexicon", "stopwords")))
