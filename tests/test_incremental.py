@@ -7,8 +7,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import DAY, MONDAY_NOON, crash_at_write, post, rows, table, write_files
+from tests.support import DAY, MONDAY_NOON, crash_at_write, post, rows, table, write_archive, write_files
 from threadlens.plans.incremental import DailyActivity, LatestPosts, ListingLoader
+from threadlens.queries.loading import upsert_latest_posts
 from threadlens.sources.stored_table import StoredTable
 
 
@@ -29,6 +30,12 @@ def test_the_latest_fetch_wins_in_any_order_of_batches(spark, tmp_path, order):
     assert rows(latest.quarantine.read(), "row_no") == [(5,)]
 
 
+def test_every_listing_is_a_batch_of_its_own(spark, tmp_path):
+    archive = write_archive(tmp_path / "archive", raw_posts=[post("p", listing=name) for name in "abcdef"])
+    assert rows(upsert_latest_posts(spark, archive, str(tmp_path / "store")), "listing") == [("f",)]
+    assert LatestPosts(spark, str(tmp_path / "store")).posts.next_version() == 6
+
+
 def test_a_stopped_load_displaces_snapshots_once_and_rewrites_only_their_days(spark, resources, tmp_path):
     def on_day(day: int, name: str, row_no: int, score: int | None) -> dict:
         return post(name, row_no=row_no, score=score, created_utc=MONDAY_NOON + (day - 4) * DAY)

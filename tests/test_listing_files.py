@@ -83,6 +83,27 @@ def test_awkward_files_read_as_in_plain_python_and_in_order(spark, tmp_path, kin
     assert [row[2:] for row in in_order] == expected_records(files, kind, columns)
 
 
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ("id,category\n1,Games\r\n\r\n2,Arts\n", [("1", "Games"), ("2", "Arts")]),
+        ("id,category\r\n1,Games\n\n2,Arts\r\n", [("1", "Games"), ("2", "Arts")]),
+        ('id,category\r\n1,"t\r"\r\n2,a\rb\r\n3,"c\r\nd"', [("1", "t\r"), ("2", "a\rb"), ("3", "c\r\nd")]),
+        (f"id,category\n1,Games{',' * 21_000}\n2,{'x' * 200_000}\n", [("1", "Games"), ("2", "x" * 200_000)]),
+    ],
+    ids=["crlf-after-lf", "lf-after-crlf", "returns-in-text", "wide-and-long"],
+)
+def test_line_ends_count_per_record_and_no_record_is_too_large(spark, tmp_path, content, expected):
+    files = ListingFiles(FileTree(spark, write_files(tmp_path, {"forum_latest_data.csv": content})))
+    assert rows(files.records(POSTS), "id", "category") == expected
+
+
+def test_no_folder_is_hidden_or_too_deep(spark, tmp_path):
+    folders = sorted(["_old", ".bak", "a/_b/.c/d/e", "[x]*"])
+    source = write_files(tmp_path, {f"{folder}/forum_latest_data.csv": f"id\n{folder}\n" for folder in folders})
+    assert rows(ListingFiles(FileTree(spark, source)).records(POSTS), "id") == [(folder,) for folder in folders]
+
+
 def test_a_file_larger_than_a_split_keeps_its_one_header(spark, tmp_path):
     files = {"forum_latest_data.csv": "title,id\n" + "".join(f'"line\nid,title\n",{n}\n' for n in range(300))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def as_strings(spark: SparkSession, java_array: JavaObject) -> list[str]:
+def _as_strings(spark: SparkSession, java_array: JavaObject) -> list[str]:
     """The elements of a JVM array as text, fetched in one call rather than one call each."""
     joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
     return joined.split("\0") if joined else []
@@ -34,7 +34,7 @@ class Folder:
         if not self.contains(subfolder):
             return []
         paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
-        return sorted(path.rpartition("/")[2] for path in as_strings(self._spark, paths))
+        return sorted(path.rpartition("/")[2] for path in _as_strings(self._spark, paths))
 
     def rename(self, old_name: str, new_name: str) -> None:
         if not self._files.rename(self._child(old_name), self._child(new_name)):

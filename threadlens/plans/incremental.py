@@ -12,6 +12,7 @@ from threadlens.operators.features import score_posts
 from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import bad_time_rows, fetch_order, first_snapshots, parse_epoch
 from threadlens.scratch import materialize
+from threadlens.sources.file_ledger import FILES_PER_BATCH, unread_batches
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.listing_files import POSTS, STANDARD_LAYOUT, ListingFiles, ListingLayout
 from threadlens.sources.sinks import run_together
@@ -53,34 +54,20 @@ class ListingLoader:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", ["path", "position"])
         self.loaded_files = StoredTable(spark, f"{folder}/loaded_files", ["path"])
 
-    def load(self, source: str, files_per_batch: int = 10_000) -> None:
-        """Merge the files under `source` that are not loaded yet."""
+    def load(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Merge the files under `source` that are not loaded yet. The tree is listed once."""
         tree = FileTree(self._spark, source)
-        self._finish_batch(tree)
-        while True:
-            new_files = tree.paths().where(self._layout.kind_of(F.col("path")) == POSTS)
-            if self.loaded_files.exists():
-                new_files = new_files.join(self.loaded_files.read(), "path", "left_anti")
-                if new_files.isEmpty():
-                    return
-            self.loaded_files.upsert(new_files.limit(files_per_batch))
-            if self._finish_batch(tree) < files_per_batch:
-                return
-
-    def _finish_batch(self, tree: FileTree) -> int:
-        """Store the records of the last noted batch unless that is done, and count the files read."""
-        batch = self.loaded_files.next_version() - 1
-        if self.posts.has_version(batch) and self.quarantine.has_version(batch):
-            return 0
-        paths = self.loaded_files.changes(batch).toArrow()["path"].to_pylist()
-        records = materialize(ListingFiles(tree, self._layout, [POSTS], only=paths).records(POSTS), "new-records")
+        listings = ListingFiles(tree, self._layout).files.where(F.col("kind") == POSTS).select("path", "size")
         is_usable = F.col("id").isNotNull() & F.col("created_datetime").isNotNull()
-        run_together(
-            self._spark,
-            partial(self.posts.upsert, records.where(is_usable), batch),
-            partial(self.quarantine.upsert, records.where(~is_usable), batch),
-        )
-        return len(paths)
+        for batch, files in unread_batches(self.loaded_files, listings, files_per_batch):
+            if self.posts.has_version(batch) and self.quarantine.has_version(batch):
+                continue
+            records = materialize(ListingFiles(tree, self._layout, only=files).records(POSTS), "new-records")
+            run_together(
+                self._spark,
+                partial(self.posts.upsert, records.where(is_usable), batch),
+                partial(self.quarantine.upsert, records.where(~is_usable), batch),
+            )
 
 
 class DailyActivity:
@@ -113,7 +100,7 @@ class DailyActivity:
         """The load's posts that are unknown or were loaded before the stored snapshot. Only they are scored."""
         arrived = first_snapshots(raw_posts)
         if self._posts.exists():
-            stored = self._posts.read(matching=arrived.select("id")).select("id", F.col("row_no").alias("stored"))
+            stored = self._posts.read(matching=raw_posts.select("id")).select("id", F.col("row_no").alias("stored"))
             is_earlier = F.coalesce(F.col("row_no") < F.col("stored"), F.lit(True))
             arrived = arrived.join(stored, "id", "left").where(is_earlier)
         scored = score_posts(arrived, self._model)

@@ -14,7 +14,7 @@ from threadlens.queries.defaults import DELIVERIES, SECOND_LOAD_FROM, output_fol
 from threadlens.scratch import scratch_folder
 from threadlens.sources.archive import Archive
 from threadlens.sources.file_tree import FileTree
-from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, STANDARD_LAYOUT, ListingFiles
+from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, ListingFiles
 from threadlens.sources.packed_files import unpack_files
 from threadlens.sources.replay import split_into_deliveries
 from threadlens.sources.sinks import read_table, write_table
@@ -44,9 +44,7 @@ def scan_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_listing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The load log: what each file is, its number of records, and how many lack a usable time or id."""
-    archive = Archive(spark, data_dir)
-    files = ListingFiles(FileTree(spark, archive.unpacked_listing_files()))
-    load_log = files.load_log(archive.table("listing_files"))
+    load_log = ListingFiles(FileTree(spark, Archive(spark, data_dir).unpacked_listing_files())).load_log()
     path = f"{output_folder(spark, output)}/load_log"
     write_table(load_log, path)
     return read_table(spark, path, load_log.schema)
@@ -69,11 +67,9 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str, output: str | None =
     """Each post's most recently fetched state, after merging one listing at a time into a stored table."""
     raw_posts, listing = Archive(spark, data_dir).table("raw_posts"), F.col("listing")
     latest = LatestPosts(spark, output_folder(spark, output))
-    for name in STANDARD_LAYOUT.listings:
-        latest.merge(raw_posts.where(listing == name))
-    others = raw_posts.where(~listing.isin(*STANDARD_LAYOUT.listings))
-    if not others.isEmpty():
-        latest.merge(others)
+    batches = [raw_posts.where(listing.eqNullSafe(name)) for (name,) in raw_posts.select(listing).distinct().collect()]
+    for batch in batches or [raw_posts]:
+        latest.merge(batch)
     shown = ("subreddit", "selftext", "author", "score", "num_comments", "collection_time")
     return latest.posts.read().select("id", "row_no", "listing", *shown)
 
@@ -92,6 +88,6 @@ def refresh_daily_activity(
 
 
 def _scan(archive: Archive, kind: str) -> DataFrame:
-    files = ListingFiles(FileTree(archive.spark, archive.unpacked_listing_files()), kinds=[kind])
+    files = ListingFiles(FileTree(archive.spark, archive.unpacked_listing_files()))
     columns = ("created_datetime" if name == "created_utc" else name for name in RAW_COLUMNS[kind])
     return files.records(kind).select("path", "listing", *columns)

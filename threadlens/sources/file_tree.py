@@ -1,53 +1,85 @@
-"""The files under a folder and all its subfolders."""
+"""The files under a folder and all its subfolders, listed and read by the executors.
+
+Spark's own file sources list every path in one process, and skip folders whose names begin with '.' or '_'.
+Here the files are a table like any other, which can be filtered and joined before any of them is opened.
+"""
 
 from __future__ import annotations
 
-import threading
+import math
+import posixpath
+import re
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from threadlens.filesystem import Folder, as_strings
+from threadlens.filesystem import Folder
+from threadlens.scratch import materialize
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+_BYTES_PER_TASK = 64 << 20
+_ROWS_PER_BATCH = 4096
 
 
 class FileTree:
-    """All files under `root` that Spark can see; it skips names that begin with '.' or '_'.
-
-    Attributes:
-        lines: The files as text, split at line feeds only.
-    """
+    """Every file under `root`, on any file system that pyarrow can open from the executors."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self.lines = self.load(spark.read.format("text").option("lineSep", "\n"))
+        self.location = re.sub("^s3[an]:", "s3:", self.root.removeprefix("file:"))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The relative `path` and the `size` of every file, as they were when first asked for."""
+        location = self.location
+
+        def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+            filesystem, base = FileSystem.from_uri(location)
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid())
+                for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                    found = filesystem.get_file_info(FileSelector(posixpath.join(base, folder), recursive=recursive))
+                    kept = [one for one in found if one.is_file or one.type == FileType.Directory and not recursive]
+                    paths = [posixpath.relpath(one.path, base) for one in kept]
+                    yield pa.record_batch([paths, [one.size for one in kept]], schema=batch.schema)
 
-    def load(self, reader: DataFrameReader) -> DataFrame:
-        """The files as the reader parses them.
+        # Folders have no size. Those of the first two levels are dealt out, and each is then walked by one task.
+        entries = self.spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+        for recursive in (False, False, True):
+            entries = entries.mapInArrow(partial(descend, recursive=recursive), "path string, size bigint")
+            if not recursive:
+                entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return materialize(entries, "file-list")
 
-        Left alone, Spark lists each subfolder in a task of its own, which costs far more than the listing.
+    def read(self, files: DataFrame, parse: Callable[[BinaryIO], Iterator[tuple]], schema: str) -> DataFrame:
+        """The rows that `parse` yields from each of `files`, after that file's own columns other than `size`.
+
+        Contents are streamed, and decompressed if the name ends in '.gz', '.zst' or the like.
         """
-        with _LISTING_LOCK:
-            usual = self.spark.conf.get(_LISTING_TASKS)
-            tasks = min(int(usual), max(32, self.spark.sparkContext.defaultParallelism))
-            self.spark.conf.set(_LISTING_TASKS, tasks)
-            try:
-                return reader.load(self.root, recursiveFileLookup=True)
-            finally:
-                self.spark.conf.set(_LISTING_TASKS, usual)
-
-    def paths(self) -> DataFrame:
-        """The relative `path` of every file. A scan would not show the empty ones."""
-        uris = as_strings(self.spark, self.lines._jdf.inputFiles())
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        as_scanned = F.regexp_replace("uri", "^([^/]+:)///", "$1/")
-        return listed.select(self.relative(as_scanned).alias("path"))
-
-    def relative(self, uri: Column) -> Column:
-        """The path from the root to the file with this URI, as a scan reports it."""
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self.root) + 2))
+        location, described = self.location, files.drop("size")
+        columns = StructType([*described.schema, *StructType.fromDDL(schema)])
+        target = to_arrow_schema(columns)
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = FileSystem.from_uri(location)
+            rows = []
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with filesystem.open_input_stream(posixpath.join(base, file["path"])) as content:
+                    for row in parse(content):
+                        rows.append((*file.values(), *row))
+                        if len(rows) == _ROWS_PER_BATCH:
+                            yield pa.record_batch(list(zip(*rows)), schema=target)
+                            rows = []
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=target)
+
+        total = files.agg(F.sum("size")).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / _BYTES_PER_TASK))
+        return described.repartition(tasks, "path").mapInArrow(read_files, columns)

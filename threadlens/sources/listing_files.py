@@ -1,27 +1,31 @@
 """Folder trees of listing CSV files whose columns differ from file to file.
 
-Spark's CSV reader matches columns by position, with one schema for all files. So the files are read as
-rows of untyped cells, their header lines are read as a small table of their own, and a join tells each
-row in which cell to find which column. The plan is the same for ten files and for a million.
+Spark's CSV reader matches columns by position, with one schema for all files, one kind of line end for each
+and a limit on the fields of a record. So each task streams its files through Python's CSV parser, which
+picks the known columns by their header, and Spark gives them their types. Every file is read once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+import csv
+import io
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import calendar_date, epoch_to_timestamp, iso_to_timestamp
 from threadlens.functions.values import read_as
-from threadlens.operators.snapshots import union_listings
-from threadlens.scratch import materialize
+from threadlens.operators.snapshots import COMMENT_SUFFIX
 from threadlens.sources.file_tree import FileTree
-from threadlens.sources.sinks import CSV_DIALECT
 
 POSTS, COMMENTS = "posts", "comments"
 RAW_COLUMNS = {
@@ -33,209 +37,137 @@ FEATURE_COLUMNS = {
     COMMENTS: {"comment_length": "int"} | schemas.SENTIMENT,
 }
 
-# A comma and the quoted or bare name that follows it.
-_HEADER_CELL = r',("(?:[^"]|"")*+"|[^,]*)'
+# Files with these names in place of a listing's are exports of an earlier analysis.
+EXPORT_NAMES = ("combined", "clean")
 
 
 @dataclass(frozen=True)
 class ListingLayout:
-    """Which files are listings. Exports and stray files match no name, so they are never taken as input.
+    """Which files are listings: those of the named `listings`, or without names all that are called like one.
 
     A listing is either the file `<prefix>_<listing>_data.csv`, with `_comments_data.csv` for comments, or
     the partition `<prefix>_<kind>/listing=<listing>/` that the collection job writes.
     """
 
     prefix: str = "forum"
-    listings: Sequence[str] = ("latest", "this_week", "this_month", "all_time")
+    listings: Sequence[str] | None = None
 
     def dataset(self, root: str, kind: str) -> str:
         return f"{root}/{self.prefix}_{kind}"
 
-    def kind_of(self, path: Column) -> Column:
-        """'posts' or 'comments' for a listing's path, and null for any other."""
-        return self._identify(path)["kind"]
-
-    def listing_of(self, path: Column) -> Column:
-        return self._identify(path)["listing"]
-
-    def _identify(self, path: Column) -> Column:
-        """Spark tests a filter on paths again for every row it reads, so this uses no regular expression."""
-        known = {
-            name: {"kind": kind, "listing": listing}
-            for listing in self.listings
-            for kind, ending in ((POSTS, "data.csv"), (COMMENTS, "comments_data.csv"))
-            for name in (f"{self.prefix}_{listing}_{ending}", f"{self.prefix}_{kind}/listing={listing}")
-        }
-        file_name = F.substring_index(path, "/", -1)
-        partition = F.substring_index(F.substring_index(path, "/", -3), "/", 2)
-        name = F.when(file_name.like("part-%.csv"), partition).otherwise(file_name)
-        return F.from_json(F.lit(json.dumps(known)), "map<string, struct<kind: string, listing: string>>")[name]
+    def identify(self, files: DataFrame) -> DataFrame:
+        """Add each `path`'s `kind`, 'posts' or 'comments', and its `listing`. Both are null for other files."""
+        start, name = f"(?s)(?:^|/){re.escape(self.prefix)}_", F.col("_name")
+        partition = rf"{start}({POSTS}|{COMMENTS})/listing=([^/]+)/part-[^/]*\.csv\z"
+        escaped = F.replace(F.regexp_extract("path", partition, 2), F.lit("+"), F.lit("%2B"))
+        suffix = F.when(F.regexp_extract("path", partition, 1) == COMMENTS, COMMENT_SUFFIX)
+        file_name = F.regexp_extract("path", rf"{start}([^/]*)_data\.csv\z", 1)
+        listing = F.regexp_replace(name, rf"{COMMENT_SUFFIX}\z", "")
+        is_named = (name != "") & ~file_name.isin(*EXPORT_NAMES)
+        is_listing = is_named if self.listings is None else is_named & listing.isin(*self.listings)
+        kind = F.when(name.endswith(COMMENT_SUFFIX), COMMENTS).otherwise(POSTS)
+        return (
+            files.withColumn("_name", F.concat_ws("", file_name, F.try_url_decode(escaped), suffix))
+            .withColumns({"kind": F.when(is_listing, kind), "listing": F.when(is_listing, listing)})
+            .drop("_name")
+        )
 
 
-STANDARD_LAYOUT = ListingLayout()
+ANY_LISTINGS = ListingLayout()
+STANDARD_LAYOUT = ListingLayout(listings=("latest", "this_week", "this_month", "all_time"))
 
 
 class ListingFiles:
-    """A tree's listings of the given kinds, or `only` those with the given paths. No other file is opened.
+    """The listings among a tree's files, or `only` among some rows of its file table. No other file is opened.
 
-    The headers are read at once, since the schema for the records depends on them.
+    Attributes:
+        files: Every file's `path` and `size`, and for listings their `kind` and `listing`.
     """
 
-    def __init__(
-        self,
-        tree: FileTree,
-        layout: ListingLayout = STANDARD_LAYOUT,
-        kinds: Sequence[str] = (POSTS, COMMENTS),
-        only: Sequence[str] | None = None,
-    ):
-        self._tree, self._layout, self._kinds = tree, layout, list(kinds)
-        self._path = tree.relative(F.col("_metadata.file_path"))
-        self._is_chosen = F.lit(True) if only is None else self._path.isin(list(only))
-
-        known = sorted({name for kind in kinds for name in RAW_COLUMNS[kind] | FEATURE_COLUMNS[kind]})
-        vintage = F.struct("kind", F.array_join(F.array_intersect(F.lit(known), "names"), ","))
-        widths = (F.max(F.when(F.col("kind") == kind, F.size("names"))).alias(kind) for kind in kinds)
-        shapes = Observation()
-        headers = self._read_headers().observe(shapes, *widths, F.collect_set(vintage).alias("vintages"))
-        self._headers = materialize(headers, "listing-headers")
-        self._widths = {kind: shapes.get[kind] or 1 for kind in kinds}
-        self._vintages = [(kind, set(names.split(","))) for kind, names in shapes.get["vintages"]]
-
-    def records(self, kind: str, with_features: bool = False) -> DataFrame:
-        """Every record of one kind with fixed types, whatever its file holds.
-
-        Besides the raw columns there are `path`, `listing`, `created_datetime`, the `time_source` that it
-        was read from, and a `position` that grows along each file. Of the features that the collection job
-        stores, those that every file has can be included.
-        """
-        columns = dict(RAW_COLUMNS[kind])
-        if with_features and (vintages := self._vintages_of(kind)):
-            common = set.intersection(*vintages)
-            columns |= {name: data_type for name, data_type in FEATURE_COLUMNS[kind].items() if name in common}
-        return self._read(kind, columns).withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
+    def __init__(self, tree: FileTree, layout: ListingLayout = STANDARD_LAYOUT, only: DataFrame | None = None):
+        self._tree = tree
+        self.files = layout.identify(tree.files if only is None else only)
 
     def has_files(self, kind: str) -> bool:
         """Whether there is any listing of the kind, if only an empty one."""
-        if self._vintages_of(kind):
-            return True
-        return not self._tree.paths().where(self._layout.kind_of(F.col("path")) == kind).isEmpty()
+        return not self.files.where(F.col("kind") == kind).isEmpty()
 
-    def has_column(self, kind: str, name: str) -> bool:
-        return any(name in columns for columns in self._vintages_of(kind))
+    def records(self, kind: str) -> DataFrame:
+        """Every record of one kind with fixed types, whatever its file holds.
+
+        Besides the raw columns there are `path`, `listing`, `created_datetime`, the `time_source` that it
+        was read from, and the record's `position` in its file, from 1.
+        """
+        return self.scan(kind).where(is_record()).drop("header")
 
-    def load_log(self, paths: DataFrame | None = None) -> DataFrame:
-        """Per file: its kind, its records, how many lack a usable time or id, and their date range.
+    def scan(self, kind: str, with_features: bool = False) -> DataFrame:
+        """The records after an empty row for each file at position 0, all with the `header` that `file_has` reads.
 
-        The log covers the files in the tree, or else the relative `paths` of a delivery note.
+        The features that the collection job stores can be included. They are null where a file lacks them.
         """
+        rows = self._read([kind], RAW_COLUMNS[kind] | (FEATURE_COLUMNS[kind] if with_features else {}))
+        return rows.drop("kind").withColumn("author", F.nullif("author", F.lit(NO_AUTHOR)))
+
+    def load_log(self) -> DataFrame:
+        """Per file: its kind, its records, how many lack a usable time or id, and their date range."""
         created = F.col("created_datetime")
-        counts = (
-            union_listings(self._read(kind, {"id": "string", "created_utc": "double"}) for kind in self._kinds)
-            .groupBy("path")
+        listings = (
+            self._read([POSTS, COMMENTS], {"id": "string", "created_utc": "double"})
+            .groupBy("path", "kind", "time_source")
             .agg(
-                F.count("*").alias("records"),
-                F.count_if(created.isNull()).alias("bad_times"),
-                F.count_if(F.col("id").isNull()).alias("missing_ids"),
+                F.count_if(is_record()).alias("records"),
+                F.count_if(is_record() & created.isNull()).alias("bad_times"),
+                F.count_if(is_record() & F.col("id").isNull()).alias("missing_ids"),
                 calendar_date(F.min(created)).alias("first_date"),
                 calendar_date(F.max(created)).alias("last_date"),
             )
         )
-        is_listing = F.col("kind").isin(self._kinds)
-        if_empty = {"time_source": "none", "records": 0, "bad_times": 0, "missing_ids": 0}
-        filled = {name: F.when(is_listing, F.ifnull(name, F.lit(value))) for name, value in if_empty.items()}
-        return (
-            (self._tree.paths() if paths is None else paths)
-            .select("path", self._layout.kind_of(F.col("path")).alias("kind"))
-            .join(self._headers.select("path", "time_source"), "path", "left")
-            .join(counts, "path", "left")
-            .withColumns(filled | {"kind": F.when(is_listing, F.col("kind")).otherwise("ignored")})
-        )
-
-    def _vintages_of(self, kind: str) -> list[set[str]]:
-        """Each set of known columns that some file of the kind has."""
-        return [columns for their_kind, columns in self._vintages if their_kind == kind]
-
-    def _is_wanted(self, kinds: Sequence[str]) -> Column:
-        """A filter on file names, which Spark applies before it opens any file."""
-        return self._layout.kind_of(self._path).isin(list(kinds)) & self._is_chosen
-
-    def _read_headers(self) -> DataFrame:
-        """One row for each file with a header, which is its first line that isn't blank."""
-        value, header, path = F.col("value"), F.col("header"), F.col("path")
-
-        def first_line_other_than(*blanks: str) -> Column:
-            return F.min_by(value, F.when(~value.isin(*blanks), F.col("position")))
-
-        cells = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(_HEADER_CELL))
-        time_sources = F.array_intersect(F.lit(["created_utc", "created_datetime"]), "names")
-        return (
-            self._tree.lines.where(self._is_wanted(self._kinds) & (F.col("_metadata.file_block_start") == 0))
-            .select(*_origin(), value)
-            .groupBy("uri")
-            .agg(first_line_other_than("", "\r").alias("header"), first_line_other_than("").alias("first"))
-            .dropna(subset="header")
-            .select(
-                "uri",
-                self._tree.relative(F.col("uri")).alias("path"),
-                F.transform(cells, lambda cell: F.btrim(cell, F.lit('"\r'))).alias("names"),
-                header.endswith("\r").alias("is_crlf"),
-                (F.col("first") != header).alias("starts_blank"),
-            )
-            .withColumns(
-                {
-                    "kind": self._layout.kind_of(path),
-                    "listing": self._layout.listing_of(path),
-                    "time_source": F.coalesce(F.get(time_sources, 0), F.lit("none")),
-                }
-            )
-        )
-
-    def _read_cells(self, kind: str) -> DataFrame:
-        declared = [f"c{at}" for at in range(self._widths[kind])]
-        reader = self._tree.spark.read.format("csv").schema(schemas.ddl(dict.fromkeys(declared, "string")))
-        rows = self._tree.load(reader.options(**CSV_DIALECT)).where(self._is_wanted([kind]))
-        return rows.select(*_origin(), F.array(*declared).alias("cells"))
+        others = self.files.where(F.col("kind").isNull()).select("path", F.lit("ignored").alias("kind"))
+        return listings.unionByName(others, allowMissingColumns=True)
 
-    def _read(self, kind: str, columns: Mapping[str, str]) -> DataFrame:
-        """The named columns with their types, found in each file by its header."""
+    def _read(self, kinds: list[str], columns: Mapping[str, str]) -> DataFrame:
         names = [*columns, "created_datetime"]
-        places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-        texts = (F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
-        typed = {name: read_as(F.col(name), data_type) for name, data_type in columns.items()}
+        schema = f"position bigint, header string, {schemas.ddl(dict.fromkeys(names, 'string'))}"
+        time_source = (
+            F.when(file_has(["created_utc"]), "created_utc")
+            .when(file_has(["created_datetime"]), "created_datetime")
+            .otherwise("none")
+        )
         from_epoch = F.when(F.col("time_source") == "created_utc", epoch_to_timestamp(F.col("created_utc")))
         return (
-            self._read_cells(kind)
-            .join(self._headers.withColumn("places", places), "uri")
-            .transform(_without_carriage_returns)
-            .select("path", "position", "listing", "time_source", *texts)
-            .withColumns(typed)
+            self._tree.read(self.files.where(F.col("kind").isin(kinds)), _csv_parser(names), schema)
+            .withColumns({name: read_as(F.col(name), data_type) for name, data_type in columns.items()})
+            .withColumn("time_source", time_source)
             .withColumn("created_datetime", from_epoch.otherwise(iso_to_timestamp(F.col("created_datetime"))))
         )
 
 
-def _origin() -> list[Column]:
-    """A scanned row's file, and a number that grows along it. A retried task numbers its rows the same."""
-    return [F.col("_metadata.file_path").alias("uri"), F.monotonically_increasing_id().alias("position")]
+def is_record() -> Column:
+    """Whether a scanned row is a record, and not the row that stands for its file."""
+    return F.col("position") > 0
 
 
-def _without_carriage_returns(rows: DataFrame) -> DataFrame:
-    """Undo what splitting CRLF files at line feeds leaves behind.
+def file_has(columns: Iterable[str]) -> Column:
+    """Whether the file of a scanned row has all these columns."""
+    return reduce(and_, (F.find_in_set(F.lit(name), "header") > 0 for name in columns))
 
-    Spark can detect CRLF itself, but then also rewrites it inside quoted text. Left over here are a
-    carriage return in each record's last cell, rows for blank lines, and a header that follows one.
-    """
-    cells, is_crlf = F.col("cells"), F.col("is_crlf")
-    as_line = F.btrim(F.array_join(cells, ","), F.lit("\r"))
-    is_blank = is_crlf & cells[0].eqNullSafe("\r") & (as_line == "")
-    is_header = F.col("starts_blank") & (as_line == F.array_join(F.array_remove("names", ""), ","))
-    last_cell = F.array_max(F.transform(cells, lambda cell, at: F.when(cell.isNotNull(), at)))
-
-    def trimmed(cell: Column, at: Column) -> Column:
-        shorter = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
-        return F.when((at == F.col("last")) & cell.endswith("\r"), shorter).otherwise(cell)
-
-    return (
-        rows.where(~is_blank & ~is_header)
-        .withColumn("last", F.when(is_crlf, last_cell))
-        .withColumn("cells", F.when(F.col("last").isNull(), cells).otherwise(F.transform(cells, trimmed)))
-    )
+
+def _csv_parser(names: list[str]) -> Callable[[BinaryIO], Iterator[tuple]]:
+    """Yields a file's rows as their position, the known names in the header, and the cells under `names`."""
+    # Only LF and CRLF end a record, so a lone CR passes the parser disguised as a code that no decoded text holds.
+    lone_return, disguise = re.compile(r"\r(?!\n|\Z)"), chr(0xD800)
+
+    def parse(content: BinaryIO) -> Iterator[tuple]:
+        csv.field_size_limit(sys.maxsize)
+        lines = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace", newline="\n")
+        records = filter(None, csv.reader(lone_return.sub(disguise, line) for line in lines))
+        header = next(records, [])
+        places = [header.index(name) if name in header else sys.maxsize for name in names]
+        present = ",".join(name for name in names if name in header)
+        yield 0, present, *[None] * len(names)
+        for position, record in enumerate(records, 1):
+            width = len(record)
+            cells = [record[at].replace(disguise, "\r") or None if at < width else None for at in places]
+            yield position, present, *cells
+
+    return parse

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from threadlens.filesystem import Folder
+from threadlens.sources.file_tree import FileTree
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
@@ -19,8 +18,7 @@ def unpack_files(files: DataFrame, root: str) -> None:
 
     A file gets its name only when it is complete, so neither readers nor retried tasks see half of one.
     """
-    hadoop_path = Folder(files.sparkSession, root).path
-    location = re.sub("^s3[an]:", "s3:", hadoop_path.removeprefix("file:"))
+    location = FileTree(files.sparkSession, root).location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(location)
