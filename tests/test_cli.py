@@ -32,10 +32,12 @@ def test_collected_listings_can_be_analyzed_and_loaded(spark, archive, tmp_path,
     folder, naming = str(tmp_path / "listings"), ["--prefix", "site"]
     drawing = ["--as-of", "2024-03-05", "--top", "today=day"]
     main(["collect", "--archive", archive, "--output", folder, *drawing, *naming], spark)
-    main(["analyze", "--archive", archive, "--source", folder, "--listings", "today", *naming], spark)
+    main(["analyze", "--archive", archive, "--source", folder, *naming], spark)
     assert "combined_comments" in capsys.readouterr().out
     main(["load", "--source", folder, "--output", str(tmp_path / "store"), "--listings", "today", *naming], spark)
     assert rows(ListingLoader(spark, str(tmp_path / "store")).posts.read(), "id", "listing") == [("p", "today")]
+    loaded = spark.read.csv(f"{folder}/dropped_records", header=True).where("kind = 'posts'")
+    assert rows(loaded, "listing") == [("latest",), ("today",)]
 
 
 def test_a_stream_job_catches_up_and_stops(spark, archive, tmp_path):

@@ -17,7 +17,7 @@ from threadlens import schemas
 from threadlens.operators.features import enrich_posts
 from threadlens.operators.snapshots import first_snapshots
 from threadlens.plans import exports, ingest
-from threadlens.plans.analyze import analyze
+from threadlens.plans.analyze import OUTPUTS, Analysis, analyze
 from threadlens.plans.category_reports import write_category_reports
 from threadlens.plans.charts import write_chart_tables
 from threadlens.plans.collect import CollectionSettings, collect
@@ -89,14 +89,36 @@ def test_analysis_in_place_trusts_stored_features_and_ignores_its_own_outputs(sp
     assert len(list(tmp_path.glob("charts/*/_SUCCESS"))) == 4
 
 
-def test_analysis_scores_all_posts_if_only_some_files_hold_scores(spark, resources, tmp_path):
+def test_analysis_scores_only_the_posts_whose_file_holds_no_scores(spark, resources, tmp_path):
     files = {
-        "new/forum_latest_data.csv": f"id,title,{','.join(schemas.SENTIMENT)}\n1,good,0.4588,1,0,0,positive\n",
-        "old/forum_latest_data.csv": "id,title,created_datetime\n2,bad,yesterday\n",
+        "new/forum_latest_data.csv": f"id,title,{','.join(schemas.SENTIMENT)}\n1,good,-0.9,0,1,0,negative\n3,good\n",
+        "old/forum_latest_data.csv": "id,title,created_datetime,sentiment_compound\n2,good,yesterday,-1\n",
+        "older/forum_latest_data.csv": "id,title\n",
     }
     analyze(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"), resources)
-    labels = {record["id"]: record["sentiment_category"] for record in read_csv(tmp_path / "out/sentiment_data")}
-    assert labels == {"1": "positive", "2": "negative"}
+    scores = {record["id"]: record["sentiment_compound"] for record in read_csv(tmp_path / "out/sentiment_data")}
+    assert scores == {"1": "-0.9", "2": "0.4588", "3": ""}
+
+
+def test_analysis_finds_listings_by_name_and_accounts_for_every_file(spark, resources, tmp_path):
+    files = {
+        "a/forum_top_today_data.csv": "id,created_utc,category\n1,0,Games\n2,junk,Games\n3,0,Unknown\n4,0,Unknown\n5,0,",
+        "b/forum_comments_data.csv": "id,created_utc\n1,0\n",
+        "b/forum_hot_comments_data.csv": "",
+        **dict.fromkeys(["forum_clean_data.csv", "forum__data.csv", "a/notes.txt", "b/notes.txt"], "id\n9\n"),
+    }
+    folder, sections = write_files(tmp_path, files), ("files", "records", "dropped", "kept")
+    counts = {"top_today": (1, 5, 1, 4), "comments": (1, 1, 0, 0), "hot_comments": (1, 0, 0, 0)}
+    expected = {(section, name, n) for name in counts for section, n in zip(sections, counts[name])}
+    expected |= {("skipped", "forum_clean_data.csv", 1), ("skipped", "forum__data.csv", 1), ("skipped", "notes.txt", 2)}
+    expected |= {("category", "Games", 1), ("category", "Unknown", 2), ("total", "posts", 4), ("total", "comments", 0)}
+    for _ in range(2):
+        analysis = Analysis(spark, folder, folder, resources)
+        analysis.write()
+        assert rows(analysis.account()) == sorted(expected)
+    assert {entry.name for entry in tmp_path.iterdir() if entry.is_dir()} == {"a", "b", *OUTPUTS}
+    assert [record["category"] for record in read_csv(tmp_path / "posts_per_category")] == ["Unknown", "Games"]
+    assert {record["path"] for record in read_csv(tmp_path / "skipped_files")} == set(list(files)[3:])
 
 
 def test_analysis_without_post_files_writes_nothing(spark, resources, tmp_path):

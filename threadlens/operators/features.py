@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions import text, times
 from threadlens.functions.values import finite
 from threadlens.operators.joins import join_lookup
-from threadlens.operators.scoring import SentimentModel, backfill_sentiment, score_sentiment
+from threadlens.operators.scoring import SentimentModel, score_sentiment
 from threadlens.operators.taxonomy import Taxonomy, assign_category
 from threadlens.operators.tokens import Vocabulary, with_keywords, with_post_tokens, with_tokens
 
@@ -97,16 +98,24 @@ def enrich_posts(posts: DataFrame, resources: Resources, zone: str = "UTC") -> D
     )
 
 
-def backfill_features(posts: DataFrame, model: SentimentModel) -> DataFrame:
-    """Add to preprocessed posts each group of features that they lack. Stored groups are trusted."""
+def backfill_features(
+    posts: DataFrame, model: SentimentModel, is_stored: Callable[[Iterable[str]], Column]
+) -> DataFrame:
+    """Compute each group of features for the preprocessed posts that `is_stored` says came without its columns.
+
+    The other posts keep their stored values, even null ones.
+    """
     for group, add in (
         (schemas.LENGTHS, word_counts),
         (schemas.CALENDAR, time_features),
         (schemas.KEYWORDS, with_keywords),
+        (schemas.SENTIMENT, lambda unscored: score_sentiment(unscored, "_unscored_text", model)),
     ):
-        if not set(group) <= set(posts.columns):
-            posts = add(posts)
-    return backfill_sentiment(posts, model)
+        stored, came_with_it = F.col("_stored"), is_stored(group)
+        set_aside = {"_stored": F.struct(*group), "_unscored_text": F.when(~came_with_it, F.col("full_clean_text"))}
+        chosen = {name: F.when(came_with_it, stored[name]).otherwise(F.col(name)) for name in group}
+        posts = add(posts.withColumns(set_aside)).withColumns(chosen).drop(*set_aside)
+    return posts
 
 
 def enrich_comments(comments: DataFrame, model: SentimentModel) -> DataFrame:

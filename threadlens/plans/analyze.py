@@ -4,34 +4,49 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.operators.features import Resources, backfill_features, preprocess
-from threadlens.operators.snapshots import dedupe_by_id, union_listings
+from threadlens.operators.snapshots import COMMENT_SUFFIX, dedupe_by_id, union_listings
 from threadlens.plans import exports
 from threadlens.plans.category_reports import write_category_reports
 from threadlens.plans.charts import write_chart_tables
 from threadlens.plans.summary_report import write_summary_report
 from threadlens.scratch import materialize
 from threadlens.sources.file_tree import FileTree
-from threadlens.sources.listing_files import COMMENTS, POSTS, STANDARD_LAYOUT, ListingFiles, ListingLayout
+from threadlens.sources.listing_files import (
+    ANY_LISTINGS,
+    COMMENTS,
+    POSTS,
+    ListingFiles,
+    ListingLayout,
+    file_has,
+    is_record,
+)
 from threadlens.sources.sinks import read_table, run_together, write_table
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "dataset string, row_count bigint"
 
+# Every folder that the job writes.
+OUTPUTS = """
+    combined_posts clean_posts combined_comments clean_comments categories sentiment_data daily_by_subreddit
+    daily_by_category posts_per_category summary_report category_reports charts dropped_records skipped_files manifest
+""".split()
+
 
 class _Loaded(NamedTuple):
-    """The combined table of one kind, and per listing the number of records dropped for a bad time."""
+    """The combined table of one kind, and per listing its `files`, `records` and those `dropped` for a bad time."""
 
     combined: DataFrame
-    dropped: DataFrame
+    tally: DataFrame
 
 
 def analyze(
@@ -39,59 +54,121 @@ def analyze(
     source: str,
     output: str,
     resources: Resources,
-    layout: ListingLayout = STANDARD_LAYOUT,
+    layout: ListingLayout = ANY_LISTINGS,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Analyze the listings under `source`, and return the manifest of written datasets and their sizes.
+    """Analyze the listings under `source`, and return the manifest of written datasets and their sizes."""
+    return Analysis(spark, source, output, resources, layout).write(file_format)
+
+
+class Analysis:
+    """One run of the job. Unless the layout names them, the listings are found by their file names.
 
     The files are parsed once and their text is processed once; all outputs read Parquet copies of the
     results. Every output is replaced and none is named like a listing, so `output` may be `source`
-    and a stopped job is simply started again. Without post listings nothing is written.
+    and a stopped job is simply started again.
     """
-    files = ListingFiles(FileTree(spark, source), layout)
-    if not files.has_files(POSTS):
-        log.warning("%s holds no post listings", source)
-        return spark.createDataFrame([], MANIFEST)
-
-    kinds = [POSTS, COMMENTS] if files.has_files(COMMENTS) else [POSTS]
-    loaded = dict(zip(kinds, run_together(spark, *(partial(_load, files, kind, resources) for kind in kinds))))
-    posts = loaded[POSTS].combined
-    comments = loaded[COMMENTS].combined if COMMENTS in loaded else None
-    dropped = union_listings(each.dropped for each in loaded.values())
-
-    datasets = exports.post_datasets(posts) | exports.analysis_datasets(posts)
-    if comments is not None:
-        datasets |= exports.comment_datasets(comments)
-    configured = exports.configured_posts(posts, resources.taxonomy)
-    run_together(
-        spark,
-        partial(write_summary_report, posts, comments, resources.taxonomy, output),
-        partial(write_category_reports, posts, resources.taxonomy, output),
-        partial(write_chart_tables, posts, output, file_format),
-        partial(exports.write_datasets, datasets | {"dropped_records": dropped}, output, file_format),
-        partial(exports.write_by_category, configured, output, file_format),
-    )
-
-    manifest = _manifest(datasets, configured)
-    write_table(manifest.repartition(1), f"{output}/manifest", file_format)
-    return read_table(spark, f"{output}/manifest", manifest.schema, file_format)
-
-
-def _load(files: ListingFiles, kind: str, resources: Resources) -> _Loaded:
-    # A multi-line CSV file is read by one task; its Parquet copy can be split.
-    records = materialize(files.records(kind, with_features=True), f"{kind}-records")
-    # Records of older files, which give no epochs, stay even without a time.
-    has_bad_epoch = (F.col("time_source") == "created_utc") & F.col("created_datetime").isNull()
-    dropped = records.groupBy(F.lit(kind).alias("kind"), "listing").agg(F.count_if(has_bad_epoch).alias("bad_times"))
-    absent_links = [name for name in schemas.REPLY_LINKS if not files.has_column(kind, name)]
-    combined = (
-        dedupe_by_id(records.where(~has_bad_epoch), ["path", "position"])
-        .drop("position", "time_source", *absent_links)
-        .transform(preprocess, resources.vocabulary)
-    )
-    if kind == POSTS:
-        combined = backfill_features(combined, resources.sentiment)
-    return _Loaded(materialize(combined, f"combined-{kind}"), dropped)
+
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, resources: Resources, layout: ListingLayout = ANY_LISTINGS
+    ):
+        self._spark, self._output, self._resources = spark, output, resources
+        self._tree = FileTree(spark, source)
+        self._files = ListingFiles(self._tree, layout)
+
+    def write(self, file_format: str = "csv") -> DataFrame:
+        """Write all outputs and return the manifest. Without post listings nothing is written."""
+        spark, output, taxonomy = self._spark, self._output, self._resources.taxonomy
+        if not self._files.has_files(POSTS):
+            log.warning("%s holds no post listings", self._tree.root)
+            return spark.createDataFrame([], MANIFEST)
+
+        posts = self._loaded[POSTS].combined
+        comments = self._loaded[COMMENTS].combined if self._files.has_files(COMMENTS) else None
+        datasets = exports.post_datasets(posts) | exports.analysis_datasets(posts)
+        if comments is not None:
+            datasets |= exports.comment_datasets(comments)
+        tallies = union_listings(each.tally.withColumn("kind", F.lit(kind)) for kind, each in self._loaded.items())
+        notes = {
+            "dropped_records": tallies.select("kind", "listing", F.col("dropped").alias("bad_times")),
+            "skipped_files": self._skipped_files(),
+            "posts_per_category": self._posts_per_category().orderBy(F.desc("post_count"), "category"),
+        }
+        configured = exports.configured_posts(posts, taxonomy)
+        run_together(
+            spark,
+            partial(write_summary_report, posts, comments, taxonomy, output),
+            partial(write_category_reports, posts, taxonomy, output),
+            partial(write_chart_tables, posts, output, file_format),
+            partial(exports.write_datasets, datasets | notes, output, file_format),
+            partial(exports.write_by_category, configured, output, file_format),
+        )
+
+        manifest = _manifest(datasets, configured)
+        write_table(manifest.repartition(1), f"{output}/manifest", file_format)
+        return read_table(spark, f"{output}/manifest", manifest.schema, file_format)
+
+    def account(self) -> DataFrame:
+        """A count `n` for each `section` and `name`.
+
+        'files', 'records', 'dropped' and 'kept' are per listing, whose name ends in '_comments' for comments.
+        'skipped' counts the other files by name, 'category' the kept posts, and 'total' all kept of each kind.
+        """
+
+        def section(title: str, counts: DataFrame) -> DataFrame:
+            return counts.toDF("name", "n").select(F.lit(title).alias("section"), "*")
+
+        parts = [
+            section("skipped", self._skipped_files().groupBy(F.substring_index("path", "/", -1)).count()),
+            section("category", self._posts_per_category()),
+        ]
+        for kind, (combined, tally) in self._loaded.items():
+            kept = combined.groupBy("listing").agg(F.count("*").alias("kept"))
+            name = F.concat("listing", F.lit(COMMENT_SUFFIX if kind == COMMENTS else ""))
+            counts = tally.join(kept, "listing", "left").fillna({"kept": 0}).withColumn("name", name)
+            parts.append(counts.unpivot("name", ["files", "records", "dropped", "kept"], "section", "n"))
+            parts.append(section("total", combined.agg(F.lit(kind), F.count("*"))))
+        return union_listings(parts)
+
+    @cached_property
+    def _loaded(self) -> dict[str, _Loaded]:
+        kinds = (POSTS, COMMENTS)
+        return dict(zip(kinds, run_together(self._spark, *(partial(self._load, kind) for kind in kinds))))
+
+    def _load(self, kind: str) -> _Loaded:
+        links = Observation()
+        rows = self._files.scan(kind, with_features=True)
+        rows = rows.observe(links, *(F.bool_or(file_has([name])).alias(name) for name in schemas.REPLY_LINKS))
+        # A CSV file is read by one task; its Parquet copy can be split.
+        rows = materialize(rows, f"{kind}-records")
+        tally = rows.groupBy("listing").agg(
+            F.count_if(~is_record()).alias("files"),
+            F.count_if(is_record()).alias("records"),
+            F.count_if(is_record() & _has_bad_epoch()).alias("dropped"),
+        )
+        combined = (
+            dedupe_by_id(rows.where(is_record() & ~_has_bad_epoch()), ["path", "position"])
+            .drop("position", "time_source", *(name for name, in_any_file in links.get.items() if not in_any_file))
+            .transform(preprocess, self._resources.vocabulary)
+        )
+        if kind == POSTS:
+            combined = backfill_features(combined, self._resources.sentiment, is_stored=file_has)
+        return _Loaded(materialize(combined.drop("header"), f"combined-{kind}"), tally)
+
+    def _skipped_files(self) -> DataFrame:
+        """The path of every file that is neither a listing nor an output of this job."""
+        place, output = F.concat(F.lit(f"{self._tree.root}/"), "path"), FileTree(self._spark, self._output).root
+        is_output = reduce(or_, (place.startswith(f"{output}/{name}/") for name in OUTPUTS))
+        return self._files.files.where(F.col("kind").isNull() & ~is_output).select("path")
+
+    def _posts_per_category(self) -> DataFrame:
+        posts = self._loaded[POSTS].combined
+        return posts.dropna(subset="category").groupBy("category").agg(F.count("*").alias("post_count"))
+
+
+def _has_bad_epoch() -> Column:
+    """Records of older files, which give no epochs, stay even without a time."""
+    return (F.col("time_source") == "created_utc") & F.col("created_datetime").isNull()
 
 
 def _manifest(datasets: Mapping[str, DataFrame], configured: DataFrame) -> DataFrame:
