@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlens import schemas
+from threadlens.functions.arrays import let
+
 # Spark's own cast is more lenient: it also accepts 'NaN', 'inf', '1d' and hexadecimal floats.
 _NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?\s*$"
 
@@ -42,3 +46,19 @@ def read_as(text: Column, data_type: str) -> Column:
         case "boolean":
             return read_boolean(text)
     raise ValueError(f"cannot read text as {data_type}")
+
+
+def read_json_object(text: Column, fields: Iterable[str]) -> Column:
+    """The named fields of a text that is exactly one complete JSON object, and null for any other text.
+
+    The fields stay text, so that a quoted number can be read and a value of the wrong type costs only itself.
+
+    Spark's parser returns what it could read of a cut-off object and ignores text after a complete one. So the
+    text goes into an envelope whose last field is reached only after whole values, and, as it could add fields
+    to that envelope, it must also be the single element when put in brackets.
+    """
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    schema = f"value struct<{schemas.ddl(dict.fromkeys(fields, 'string'))}>, complete boolean"
+    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false"})
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_single, let(parsed, lambda opened: F.when(opened["complete"], opened["value"])))

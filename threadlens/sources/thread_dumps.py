@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +10,30 @@ from pyspark.sql import functions as F
 from threadlens import schemas
 from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import epoch_to_timestamp
-from threadlens.functions.values import read_as
+from threadlens.functions.values import read_as, read_json_object
 from threadlens.operators.ranking import COMMENTS_PER_POST
 from threadlens.operators.taxonomy import Taxonomy, assign_category
 
 OK, NO_ID, MALFORMED = "ok", "no_id", "malformed"
 
-# Every field is declared as text and typed afterwards, so that a quoted number is read and a value of
-# the wrong type costs only its own field.
-_THREAD = schemas.ddl(dict.fromkeys([*schemas.POST, "top_comments"], "string"))
 _COMMENT = schemas.ddl(dict.fromkeys(schemas.COMMENT, "string"))
-_STRICT = {"allowSingleQuotes": "false"}
 
 
 def parse_dumps(dumps: DataFrame) -> DataFrame:
-    """Add each dump's `thread` and `status`: 'ok', 'no_id' or 'malformed'. Only rejects keep their payload.
+    """Add each dump's `thread` and `status`: 'ok', 'no_id' or 'malformed'. Only rejects keep their payload."""
+    parsed = with_json_object(dumps, "payload", [*schemas.POST, "top_comments"], "thread")
+    return parsed.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
 
-    Spark's parser returns what it could read of a cut-off object and ignores text after a complete one.
-    So the payload goes into an envelope, whose last field is reached only after exactly one whole value.
-    Expanding the envelope with a generator keeps later filters from parsing the payload again.
+
+def with_json_object(df: DataFrame, text: str, fields: Iterable[str], into: str) -> DataFrame:
+    """Add the fields of a JSON text as the struct `into`, and its `status`.
+
+    Expanding the struct with a generator keeps later filters from parsing the text again.
     """
-    envelope = F.concat(F.lit('{"thread":'), "payload", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"thread struct<{_THREAD}>, complete boolean", _STRICT)
-    status = (
-        F.when(F.col("complete").isNull() | F.col("thread").isNull(), MALFORMED)
-        .when(F.col("thread.id").isNull(), NO_ID)
-        .otherwise(OK)
-    )
-    return (
-        dumps.select("*", F.inline(F.array(parsed)))
-        .withColumn("status", status)
-        .withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
-        .drop("complete")
-    )
+    found = F.col(into)
+    status = F.when(found.isNull(), MALFORMED).when(found["id"].isNull(), NO_ID).otherwise(OK)
+    once = F.inline(F.array(F.struct(read_json_object(F.col(text), fields).alias(into))))
+    return df.select("*", once).withColumn("status", status)
 
 
 def rejected_dumps(parsed: DataFrame) -> DataFrame:
