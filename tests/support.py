@@ -168,6 +168,15 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """Runs the plan, and counts the rows that its scans of files produce."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _signature(field: pa.Field) -> tuple[str, int]:
     return field.name, field.type.id
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows, session_settings
-from threadlens.operators.joins import SaltedFacts, reduce_matching
+from threadlens.operators.joins import SaltedFacts, prefilter, reduce_matching
+from threadlens.operators.snapshots import drop_redeliveries
 from threadlens.queries import authors, communities, keywords, models, rankings, sentiment, statistics, text
 from threadlens.queries.catalog import all_queries
 
@@ -75,3 +76,21 @@ def test_keys_are_broadcast_only_within_the_limit(spark, max_rows, join):
         counts = reduce_matching(facts, keys, lambda matching: matching.groupBy("key").count(), max_rows)
         assert join in physical_plan(counts)
         assert rows(counts) == [(299, 300), (500, 1)]
+
+
+def test_unchosen_rows_go_before_any_shuffle_of_text_also_above_the_broadcast_limit(spark):
+    raw = spark.range(50_000).select(F.col("id").alias("row_no"), F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    chosen, shuffled = raw.where("row_no % 100 = 0").select("row_no"), Observation()
+
+    def reduce(matching: DataFrame) -> DataFrame:
+        assert not re.search(r"Exchange hashpartitioning\(row_no", physical_plan(matching))
+        return drop_redeliveries(matching.observe(shuffled, F.count("*").alias("rows")))
+
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows(reduce_matching(raw, chosen, reduce, max_rows=10)) == rows(raw.where("row_no % 100 = 0"))
+    assert shuffled.get["rows"] < 510
+
+
+def test_an_overfull_prefilter_loses_no_row(spark):
+    keys = spark.range(0, 3000, 3).select(F.col("id").cast("int"))
+    assert set(rows(keys)) < set(rows(prefilter(spark.range(3000), keys, words=32)))

@@ -7,8 +7,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
-from threadlens.scratch import materialize, shared_root
+from tests.support import rows, scanned_rows
+from threadlens.filesystem import Folder
+from threadlens.scratch import WorkingCopy, materialize, shared_root
 from threadlens.sources.sinks import read_table, run_together, write_listings, write_table
 from threadlens.sources.stored_table import StoredTable, add_to_sums
 
@@ -96,3 +97,25 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_reading_a_few_keys_costs_the_same_in_a_tenfold_history(spark, tmp_path):
+    def cost(history: int) -> int:
+        stored = StoredTable(spark, str(tmp_path / str(history)), ["key"])
+        stored.upsert(spark.range(history, numPartitions=1).select(F.format_string("%07d", history - F.col("id")).alias("key")))
+        wanted = [(f"{number:07d}",) for number in (5, 12_345, *range(history - 9, history + 5))]
+        found = stored.read(matching=spark.createDataFrame(wanted, "key string"))
+        assert found.count() == 12
+        return scanned_rows(found)
+
+    assert cost(30_000) == cost(300_000) <= 3000
+
+
+def test_a_working_copy_frees_its_earlier_states_and_nothing_else(spark, tmp_path):
+    state = WorkingCopy(spark, "numbers")
+    first = state.save(spark.range(3))
+    (earlier_file, *_), second = first.inputFiles(), state.save(first.select(first.id + 1))
+    assert rows(second) == [(1,), (2,), (3,)] and not Path(earlier_file.removeprefix("file:")).exists()
+    (tmp_path / "kept").mkdir()
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        Folder(spark, str(tmp_path)).discard_temporary("kept")

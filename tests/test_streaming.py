@@ -7,11 +7,15 @@ import uuid
 from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, MONDAY_NOON, arrow_table, comment, crash_at_write, post, rows
+from tests.support import DAY, MONDAY_NOON, arrow_table, comment, crash_at_write, post, rows, table
+from threadlens.operators.scoring import Lexicon
+from threadlens.sources.stored_table import StoredTable
+from threadlens.sources.thread_dumps import parse_dumps
 from threadlens.streaming.comments import CommentMood, EarlyComments, ThreadBursts
 from threadlens.streaming.ingest import ThreadIngest
 from threadlens.streaming.job import StreamJob, read_inbox
@@ -70,6 +74,32 @@ def test_a_dropped_post_returns_when_a_leader_falls_or_moves(spark, tmp_path, re
     assert leaders() == ["knitting a", "pottery b", "pottery c"]
 
 
+def test_only_the_exhausted_shortlist_is_refilled(spark, tmp_path):
+    job, read, refills = LiveTopPosts(spark, str(tmp_path), k=1, reserves=0), StoredTable.read, []
+    deliver(job, [post(f"{name}{n}", subreddit=name, score=n) for name in ("go", "chess") for n in range(3)])
+
+    def recording(stored: StoredTable, **options: object):
+        found = read(stored, **options)
+        refills.extend(rows(found, "id") if stored.path.endswith("/posts") else [])
+        return found
+
+    with patch.object(StoredTable, "read", recording):
+        changes = [post("go2", subreddit="go", score=-1), post("chess0", subreddit="chess", score=9)]
+        deliver(job, [changed | {"collection_time": 9e9} for changed in changes])
+    assert refills == [("go0",), ("go1",), ("go2",)] and rows(job.result(), "id") == [("chess0",), ("go1",)]
+
+
+def test_streams_score_with_a_lexicon_too_large_to_inline_and_remember_only_ids(spark, tmp_path):
+    joined = Lexicon(table(spark, "lexicon"), inline_limit=1)
+    daily, moods = LiveDailyActivity(spark, f"{tmp_path}/daily", joined), CommentMood(spark, f"{tmp_path}/moods", joined)
+    deliver(daily, [post("a"), post("a", title="bad")])
+    deliver(moods, [comment("c", "a"), comment("c", "a", body="bad")])
+    assert rows(daily.result(), "post_count", "sentiment_compound") == [(1, 0.4588)]
+    assert rows(moods.result(), "comment_count", "pos_percentage") == [(1, 100.0)] * 4
+    state = spark.read.format("statestore").load(f"{daily.folder}/checkpoint")
+    assert rows(state, "key.*") == [("a",)] and "score" not in state.schema.simpleString()
+
+
 def test_a_comment_is_in_four_periods(spark, resources, tmp_path):
     job = CommentMood(spark, str(tmp_path), resources.sentiment)
     deliver(job, [comment("a", "p", body="good", created_utc=MONDAY_NOON)])
@@ -111,7 +141,9 @@ def test_comments_wait_for_their_post(spark, tmp_path, crash_after_writing):
 def test_each_dump_is_written_once_even_if_its_batch_is_run_again(spark, resources, tmp_path):
     # Made-up responses.
     thread = json.dumps({"id": "p", "top_comments": [{"id": str(n)} for n in range(12)]})
-    dumps = [{"dump_id": n, "listing": "latest", "payload": payload} for n, payload in enumerate([thread, "{", thread])]
+    spliced = ['{"id":"a"},"x":1', '{"id":"b"},"value":{"id":"z"}', '{"id":"c"},"complete":true}', '{"id":"d"}]']
+    payloads = [thread, "{", thread, *spliced]
+    dumps = [{"dump_id": n, "listing": "latest", "payload": payload} for n, payload in enumerate(payloads)]
     job = ThreadIngest(spark, str(tmp_path), resources.taxonomy)
     deliver(job, dumps[:1])
     deliver(job, dumps)
@@ -119,4 +151,6 @@ def test_each_dump_is_written_once_even_if_its_batch_is_run_again(spark, resourc
         commit.unlink()
     deliver(job, dumps[1:])
     outcomes = rows(job.result(), "dump_id", "status", "post_id", "comment_count")
-    assert outcomes == [(0, "ok", "p", 10), (1, "malformed", None, 0), (2, "ok", "p", 10)]
+    assert outcomes[:3] == [(0, "ok", "p", 10), (1, "malformed", None, 0), (2, "ok", "p", 10)]
+    assert outcomes[3:] == [(n, "malformed", None, 0) for n in range(3, 7)]
+    assert rows(parse_dumps(table(spark, "thread_dumps", dumps)), "dump_id", "status") == [row[:2] for row in outcomes]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,13 @@ from pyspark.sql import functions as F
 from threadlens.filesystem import Folder
 from threadlens.operators.snapshots import keep_first
 
+# The rows of a Parquet page, which is the least that a lookup reads.
+_PAGE_ROWS = 1000
+
+# Up to so many wanted keys are collected to cover them with so many ranges. More are covered by a single range.
+_LISTED_KEYS = 4096
+_RANGES = 16
+
 
 class _Part(NamedTuple):
     """A folder with the rows that the versions from `first` to `last` changed."""
@@ -33,6 +42,9 @@ class StoredTable:
     is already complete does nothing. Every `compact_every` versions, the recent folders are merged into
     one; those that it covers are no longer read and can be expired. There must be one writer at a time.
 
+    Files are sorted by the first key column, and a read for some keys pushes ranges around them down to the
+    scan. It then skips the pages of all other keys, and costs about the same whatever else is stored.
+
     Args:
         key: The columns that identify a row. They must not be null.
         prefer: The order that picks among rows of one key. By default the newest version wins.
@@ -67,8 +79,8 @@ class StoredTable:
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, as they are now or as they were before a version.
 
-        `matching` holds values of some or all key columns. Rows with other values are discarded before
-        versions are merged.
+        `matching` holds values of the first key column and perhaps of others. Rows with other values are
+        discarded before versions are merged.
         """
         parts = self._parts(before)
         if not parts:
@@ -103,16 +115,19 @@ class StoredTable:
                 break
             merging.append(part)
         if len(merging) >= max(self._compact_every, 2):
-            self._write(self._merged(merging), _Part(merging[-1].first, recent.last))
+            in_ranges = self._merged(merging).repartitionByRange(*self.key)
+            self._write(in_ranges, _Part(merging[-1].first, recent.last))
 
     def _merged(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         rows = self._spark.read.parquet(*(f"{self.path}/{part.name}" for part in parts))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            near = rows.where(_in_ranges(F.col(self.key[0]), _covering_ranges(matching.select(self.key[0]))))
+            rows = near.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return keep_first(rows, self.key, [*self._prefer, F.desc("_version")]) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": _PAGE_ROWS}
+        writer = rows.sortWithinPartitions(*self.key).write.options(**options)
         writer.parquet(f"{self.path}/{part.name}", mode="overwrite")
 
     def _parts(self, before: float = math.inf) -> list[_Part]:
@@ -136,5 +151,19 @@ def add_to_sums(table: StoredTable, increments: DataFrame, version: int) -> Data
     return increments.union(earlier).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
 
 
+def _covering_ranges(keys: DataFrame) -> list[tuple]:
+    """A few ascending pairs of first and last value that enclose all values of a single column."""
+    keys = keys.toDF("key").dropna()
+    values = sorted(keys.distinct().limit(_LISTED_KEYS + 1).toArrow()["key"].to_pylist())
+    if len(values) > _LISTED_KEYS:
+        return [tuple(ends.values()) for ends in keys.agg(F.min("key"), F.max("key")).toArrow().to_pylist()]
+    step = max(1, math.ceil(len(values) / _RANGES))
+    return [(values[at], values[at : at + step][-1]) for at in range(0, len(values), step)]
+
+
+def _in_ranges(key: Column, ranges: list[tuple]) -> Column:
+    return reduce(or_, (key.between(first, last) for first, last in ranges), F.lit(False))
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -25,7 +25,7 @@ def backfill(job: StreamJob, archive: Archive, deliveries: int) -> DataFrame:
     cores = job.spark.sparkContext.defaultParallelism
 
     def deliver(name: str, number: int) -> DataFrame:
-        """Text is scored in the tasks that read the inbox, so a delivery gets at least a file per core."""
+        """A small Parquet file is read by one task, so a delivery gets at least a file per core."""
         inbox, rows_per_file = f"{job.folder}/inbox/{name}", max(sizes[name] // (deliveries * cores), _MIN_FILE_ROWS)
         slices[name][number].write.options(**SHORT_LIVED, maxRecordsPerFile=rows_per_file).parquet(inbox, mode="append")
         return read_inbox(session, inbox, name)

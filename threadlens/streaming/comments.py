@@ -13,7 +13,7 @@ from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import parse_epoch, stack_kinds
 from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import add_to_sums
-from threadlens.streaming.job import StreamJob, first_arrivals
+from threadlens.streaming.job import StreamJob, announce_new_keys, first_arrivals
 
 
 class CommentMood(StreamJob):
@@ -30,14 +30,14 @@ class CommentMood(StreamJob):
         self._sums = self.table("moods", ["period_start", "subreddit"])
 
     def prepare(self, raw_comments: DataFrame) -> DataFrame:
-        scored = enrich_comments(parse_epoch(raw_comments), self._model)
-        fields = ("created_datetime", "subreddit", "sentiment_compound", "sentiment_category")
-        return first_arrivals(scored.select("id", "row_no", *fields), ["id"])
+        comments = parse_epoch(raw_comments).select("id", "row_no", "created_datetime", "subreddit", "body")
+        return announce_new_keys(comments, ["id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        comments = first_arrivals(self.stage(batch), ["id"]).dropna(subset="subreddit")
         period_start = F.window("created_datetime", self._period, self._step)["start"]
-        in_periods = self.stage(batch).dropna(subset="subreddit").withColumn("period_start", period_start)
-        increments = mood_sums(in_periods, self._sums.key)
+        in_periods = enrich_comments(comments, self._model).withColumn("period_start", period_start)
+        increments = self.stage(mood_sums(in_periods, self._sums.key), "current_increments")
         self._sums.upsert(add_to_sums(self._sums, increments, number), number)
 
     def result(self) -> DataFrame:
@@ -56,7 +56,7 @@ class ThreadBursts(StreamJob):
 
     def prepare(self, raw_comments: DataFrame) -> DataFrame:
         comments = parse_epoch(raw_comments).select("id", "row_no", "post_id", "created_utc", "score")
-        return first_arrivals(comments, ["id"])
+        return announce_new_keys(comments, ["id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Merge the batch with its posts' stored bursts, writing only those that it changes.
@@ -66,7 +66,8 @@ class ThreadBursts(StreamJob):
         """
         batch, created = self.stage(batch), F.col("created_utc")
         spans = (
-            batch.dropna(subset="post_id")
+            first_arrivals(batch, ["id"])
+            .dropna(subset="post_id")
             .groupBy("post_id", F.floor(created / self._pause).alias("slot"))
             .agg(
                 F.min(created).alias("start"),
@@ -116,7 +117,7 @@ class EarlyComments(StreamJob):
     """The comments that each post draws in its first `window_seconds`, whichever side arrives first.
 
     A stream-to-stream join would hold every comment for ever, and all those of a huge thread in one
-    partition. Here a comment is stored only while its post is missing, under its own id.
+    partition. Here a comment is stored only while its post is missing, as a row of its own.
     """
 
     inputs = ("raw_posts", "raw_comments")
@@ -126,15 +127,16 @@ class EarlyComments(StreamJob):
         self._window = window_seconds
         self._posts = self.table("posts", ["post_id"])
         self._counts = self.table("early_comments", ["post_id"])
-        self.waiting = self.table("waiting_comments", ["id"])
+        self.waiting = self.table("waiting_comments", ["post_id", "id"])
 
     def prepare(self, raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
         both = parse_epoch(stack_kinds(raw_posts.withColumn("post_id", F.col("id")), raw_comments))
         key = ["kind", "id"]
-        return first_arrivals(both.select(*key, "row_no", "post_id", "subreddit", "created_utc"), key)
+        return announce_new_keys(both.select(*key, "row_no", "post_id", "subreddit", "created_utc"), key)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        batch, is_post = self.stage(batch), F.col("kind") == "post"
+        batch = self.stage(first_arrivals(self.stage(batch), ["kind", "id"]), "current_arrivals")
+        is_post = F.col("kind") == "post"
         new_posts = batch.where(is_post).select("post_id", "subreddit", F.col("created_utc").alias("posted"))
         self._posts.upsert(new_posts, number)
 
@@ -142,7 +144,8 @@ class EarlyComments(StreamJob):
         their_posts = self._posts.read(matching=comments.select("post_id").distinct())
         matches = join_lookup(comments, their_posts, "post_id", ["id"], "left").withColumn("waited", F.lit(False))
         if self.waiting.exists(before=number):
-            released = join_lookup(self.waiting.read(before=number), new_posts, "post_id", ["id"])
+            awaited = self.waiting.read(before=number, matching=new_posts.select("post_id"))
+            released = join_lookup(awaited, new_posts, "post_id", ["id"])
             matches = matches.unionByName(released.withColumn("waited", F.lit(True)))
         matches = self.stage(matches, "current_matches")
 

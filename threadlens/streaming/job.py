@@ -1,7 +1,7 @@
 """What all stream jobs share: reading an inbox, first arrivals, and applying each batch exactly once.
 
-No job uses a watermark, because posts arrive years late and still count. The state store remembers ids
-and a few fields each; results live in stored tables, whose version numbers are the batch numbers.
+No job uses a watermark, because posts arrive years late and still count. The state store remembers the ids
+seen; results live in stored tables, whose version numbers are the batch numbers.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
+from threadlens.operators.snapshots import keep_first
 from threadlens.scratch import SHORT_LIVED
 from threadlens.sources.stored_table import StoredTable
 
@@ -23,23 +24,19 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) ->
     return spark.readStream.schema(schemas.ddl(schemas.TABLES[table])).options(**options).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row with the lowest `row_no` in the batch where the key first appears, and never again.
+def announce_new_keys(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream's rows, and for each key one more with `is_announcement` in the batch where it first appears.
 
-    `dropDuplicates` would keep an arbitrary row of that batch. In a stream, the current timestamp is the
-    one logged for the batch, so it tells batches apart and stays the same when one is run again.
+    `dropDuplicates` alone would keep an arbitrary row of that batch. This way the state holds nothing but keys.
     """
-    fields = [name for name in stream.columns if name not in (*key, "row_no")]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(
-            F.min_by(F.struct(*fields), "row_no").alias("first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select(*key, "first.*")
-    )
+    announcements = stream.select(*key).dropDuplicates().withColumn("is_announcement", F.lit(True))
+    return stream.withColumn("is_announcement", F.lit(False)).unionByName(announcements, allowMissingColumns=True)
+
+
+def first_arrivals(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """From a staged batch of `announce_new_keys`, the row with the lowest `row_no` of each new key."""
+    firsts = keep_first(batch.where(~F.col("is_announcement")), key, ["row_no"])
+    return firsts.join(batch.where("is_announcement").select(*key), key, "left_semi").drop("is_announcement")
 
 
 class StreamJob(ABC):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.activity import DAILY_MEASURES, daily_means, daily_sums
+from threadlens.operators.activity import daily_means, daily_sums
 from threadlens.operators.features import Resources, enrich_posts, score_posts
 from threadlens.operators.ranking import best_first, top_k
 from threadlens.operators.scoring import SentimentModel
@@ -13,7 +13,7 @@ from threadlens.operators.snapshots import bad_time_rows, fetch_order, first_sna
 from threadlens.plans.incremental import bad_time_quarantine
 from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import add_to_sums
-from threadlens.streaming.job import StreamJob, first_arrivals
+from threadlens.streaming.job import StreamJob, announce_new_keys, first_arrivals
 
 
 class EnrichedPosts(StreamJob):
@@ -53,11 +53,12 @@ class LiveDailyActivity(StreamJob):
         self._sums = self.table("series", ["date", by])
 
     def prepare(self, raw_posts: DataFrame) -> DataFrame:
-        scored = score_posts(parse_epoch(raw_posts), self._model)
-        return first_arrivals(scored.select("id", "row_no", "created_datetime", self._by, *DAILY_MEASURES), ["id"])
+        fields = ("created_datetime", self._by, "title", "selftext", "score", "num_comments")
+        return announce_new_keys(parse_epoch(raw_posts).select("id", "row_no", *fields), ["id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        increments = daily_sums(self.stage(batch), self._by)
+        scored = score_posts(first_arrivals(self.stage(batch), ["id"]), self._model)
+        increments = self.stage(daily_sums(scored, self._by), "current_increments")
         self._sums.upsert(add_to_sums(self._sums, increments, number), number)
 
     def result(self) -> DataFrame:
@@ -69,7 +70,8 @@ class LiveTopPosts(StreamJob):
 
     Scores also fall, so each subreddit keeps a shortlist with `reserves` further posts. The first post cut
     from it stays behind as a marker: whatever is missing ranks no higher. A batch is ranked against the
-    shortlists alone, and all stored posts are read only when a marker has risen into the first `k` places.
+    shortlists of its subreddits alone. The stored posts of a subreddit, and of no other, are read only when
+    its marker has risen into the first `k` places.
     """
 
     inputs = ("raw_posts",)
@@ -77,24 +79,30 @@ class LiveTopPosts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 3, reserves: int = 30):
         super().__init__(spark, folder)
         self._k, self._length = k, k + reserves
-        self._posts = self.table("posts", ["id"])
+        self._posts = self.table("posts", ["subreddit", "id"])
         self._shortlists = self.table("shortlists", ["subreddit", "rank"])
 
     def prepare(self, raw_posts: DataFrame) -> DataFrame:
-        current = F.max_by(F.struct("subreddit", "title", "score", "num_comments"), fetch_order())
-        return parse_epoch(raw_posts).groupBy("id").agg(current.alias("current")).select("id", "current.*")
+        """A post's current state under every subreddit it has been in, so that it can leave the earlier ones."""
+        current = F.max_by(F.struct("subreddit", "title", "score", "num_comments"), fetch_order()).alias("current")
+        posts = parse_epoch(raw_posts).groupBy("id").agg(current, F.collect_set("subreddit").alias("subreddits"))
+        has_left = (~F.col("subreddit").eqNullSafe(F.col("current.subreddit"))).alias("has_left")
+        state = ("current.title", "current.score", "current.num_comments")
+        return posts.withColumn("subreddit", F.explode("subreddits")).select("id", "subreddit", *state, has_left)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        batch, is_marker = self.stage(batch).withColumn("is_marker", F.lit(False)), F.col("is_marker")
-        self._posts.upsert(batch, number)
+        batch, has_left = self.stage(batch).withColumn("is_marker", F.lit(False)), F.col("has_left")
+        self._posts.upsert(batch, number, delete_if=has_left)
         if not self._shortlists.exists(before=number):
-            self._shortlists.upsert(self._shortlisted(batch), number)
+            self._shortlists.upsert(self._shortlisted(batch.where(~has_left)), number)
             return
-        before = self._shortlists.read(before=number)
+        before = self._shortlists.read(before=number, matching=batch.select("subreddit").distinct())
         still_current = before.join(batch, ["id", "is_marker"], "left_anti").drop("rank")
-        after = self.stage(self._shortlisted(batch.unionByName(still_current)), "current_shortlists")
-        if not after.where(is_marker & (F.col("rank") <= self._k)).isEmpty():
-            after = self._shortlisted(self._posts.read())
+        after = self.stage(self._shortlisted(batch.where(~has_left).unionByName(still_current)), "current_shortlists")
+        exhausted = after.where(F.col("is_marker") & (F.col("rank") <= self._k)).select("subreddit")
+        if not exhausted.isEmpty():
+            refilled = self._shortlisted(self._posts.read(matching=exhausted))
+            after = after.join(exhausted, "subreddit", "left_anti").unionByName(refilled)
         self._shortlists.upsert(self._changed_places(before, after), number, delete_if=F.col("id").isNull())
 
     def result(self) -> DataFrame:
@@ -102,7 +110,7 @@ class LiveTopPosts(StreamJob):
         return leaders.select("subreddit", "rank", "id", "title", "score", "num_comments")
 
     def _shortlisted(self, posts: DataFrame) -> DataFrame:
-        ranked = top_k(posts.dropna(subset="subreddit"), ["subreddit"], [*best_first(), "is_marker"], self._length + 1)
+        ranked = top_k(posts, ["subreddit"], [*best_first(), "is_marker"], self._length + 1)
         return ranked.withColumn("is_marker", F.col("is_marker") | (F.col("rank") > self._length))
 
     def _changed_places(self, before: DataFrame, after: DataFrame) -> DataFrame:
