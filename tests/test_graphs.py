@@ -5,14 +5,18 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.support import assert_rows, comment, post, rows, table
+from threadlens.operators import threads
 from threadlens.operators.influence import author_influence, reply_links
 from threadlens.operators.overlap import audience_overlap, listing_overlap
 from threadlens.operators.threads import reply_trees
+from threadlens.scratch import shared_root
 from threadlens.sources.archive import Archive
 
 
@@ -38,6 +42,21 @@ def test_reply_trees_follow_long_chains_and_notice_cycles(spark):
     assert_rows(rows(reply_trees(comments)), [(*row, sizes.get(row[1])) for row in climbed])
 
 
+def test_late_passes_join_only_unfinished_comments_and_their_targets(spark):
+    comments = [comment(f"chain{n}", "p", f"chain{n - 1}" if n else None) for n in range(20)]
+    comments += [comment(f"{kind}{n}", "p", parent) for n in range(200) for kind, parent in (("q", None), ("a", f"q{n}"))]
+    joined, join_lookup = [], threads.join_lookup
+
+    def counting(facts, lookup, key, **options):
+        joined.append((facts.count(), lookup.count()))
+        return join_lookup(facts, lookup, key, **options)
+
+    with patch.object(threads, "join_lookup", counting):
+        assert reply_trees(table(spark, "raw_comments", comments)).count() == 420
+    assert joined[0] == (219, 219) and all(targets <= waiting < 20 for waiting, targets in joined[1:-1])
+    assert not list(Path(shared_root(spark)).glob("threadlens-reply-links-*"))
+
+
 def test_reply_links_tell_posts_from_comments_with_the_same_id(spark):
     posts = table(spark, "raw_posts", [post("1", author="poster")])
     comments = [

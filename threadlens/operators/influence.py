@@ -10,7 +10,7 @@ from threadlens.functions.authors import is_author
 from threadlens.operators.joins import SaltedFacts, join_lookup
 from threadlens.operators.ranking import is_top_level
 from threadlens.operators.threads import parent_comment_id
-from threadlens.scratch import materialize
+from threadlens.scratch import WorkingCopy, materialize
 
 DAMPING = 0.85
 _STEPS_PER_SAVE = 4
@@ -57,8 +57,9 @@ def author_influence(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     routes = SaltedFacts(materialize(shares, "reply-shares"), "source", spread_by=["target"])
 
     ranks, base = authors.withColumn("rank", F.lit(1.0)), 1 - DAMPING
+    latest = WorkingCopy(links.sparkSession, "ranks")
     while True:
-        ranks, totals = _save_and_measure(_advance(authors, routes, ranks, base))
+        ranks, totals = _save_and_measure(_advance(authors, routes, ranks, base), latest)
         if not totals["authors"] or totals["change"] <= base * tolerance / (2 + tolerance):
             break
         base = (totals["rank"] - DAMPING * totals["passed_on"]) / totals["authors"]
@@ -99,7 +100,7 @@ def _advance(authors: DataFrame, routes: SaltedFacts, ranks: DataFrame, base: fl
     )
 
 
-def _save_and_measure(ranks: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _save_and_measure(ranks: DataFrame, latest: WorkingCopy) -> tuple[DataFrame, dict[str, float]]:
     totals = Observation()
     measured = ranks.observe(
         totals,
@@ -108,4 +109,4 @@ def _save_and_measure(ranks: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         F.sum(F.when(F.col("replies_sent") > 0, F.col("rank"))).alias("passed_on"),
         F.max("change").alias("change"),
     )
-    return materialize(measured, "ranks"), totals.get
+    return latest.save(measured), totals.get

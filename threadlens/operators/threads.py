@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import join_lookup
+from threadlens.operators.joins import join_lookup, prefilter
 from threadlens.operators.ranking import is_top_level
-from threadlens.scratch import materialize
+from threadlens.operators.snapshots import union_listings
+from threadlens.scratch import WorkingCopy, materialize
 
 # What the site puts before a comment's id where a link names it.
 COMMENT_PREFIX = "t1_"
 
 
-def attach_post_context(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """The comments of known posts, each with its post's `subreddit` and `category`."""
+def attach_post_context(comments: DataFrame, posts: DataFrame, how: str = "inner") -> DataFrame:
+    """The comments of known posts, or with a 'left' join all, each with its post's `subreddit` and `category`."""
     context = posts.select(F.col("id").alias("post_id"), "subreddit", "category")
-    return join_lookup(comments.drop("subreddit", "category"), context, "post_id", spread_by=["id"])
+    return join_lookup(comments.drop("subreddit", "category"), context, "post_id", spread_by=["id"], how=how)
 
 
 def parent_comment_id() -> Column:
@@ -33,50 +36,58 @@ def reply_trees(comments: DataFrame) -> DataFrame:
     It is 'cycle' if the links never end, and the other three are null then.
 
     Every comment points at an ancestor, and each pass replaces the pointer by the ancestor's own, so a
-    chain of length n takes log2(n) passes. Only comments still under way are written again, and an
-    ancestor with very many descendants is split like any hot key.
+    chain of length n takes log2(n) passes. A pass shuffles and writes only the comments still under way
+    and those they point at, and an ancestor with very many descendants is split like any hot key.
     """
-    parent = parent_comment_id()
-    links, waiting = _save_and_count(
-        comments.select(
-            "id",
-            parent.alias("target"),
-            F.col("id").alias("last_known"),
-            F.lit(0).alias("depth"),
-            F.when(is_top_level(), "complete").when(parent.isNull(), "broken").alias("status"),
-        )
+    parent, is_settled = parent_comment_id(), F.col("status").isNotNull()
+    links = comments.select(
+        "id",
+        parent.alias("target"),
+        F.col("id").alias("last_known"),
+        F.lit(0).alias("depth"),
+        F.when(is_top_level(), "complete").when(parent.isNull(), "broken").alias("status"),
+        F.lit(False).alias("settled_earlier"),
     )
-    is_settled = F.col("status").isNotNull()
-    settled, under_way = links.where(is_settled), links.where(~is_settled)
-    while waiting:
-        links, still_waiting = _save_and_count(_jump(under_way, settled.unionByName(under_way)))
-        settled, under_way = settled.unionByName(links.where(is_settled)), links.where(~is_settled)
+    passes, arrivals, waited = [], [], math.inf
+    while True:
+        passes.append(WorkingCopy(comments.sparkSession, "reply-links"))
+        links, waiting = _save_and_count(links, passes[-1])
+        arrivals.append(links.where(is_settled & ~F.col("settled_earlier")))
         # The comment nearest to a root always arrives, so if none did, the rest lead into cycles.
-        waiting = still_waiting if still_waiting < waiting else 0
-
-    trees = settled.select("id", F.col("last_known").alias("root_id"), "depth", "status")
+        if waiting in (0, waited):
+            break
+        links, waited = _jump(links), waiting
+
+    cycles = links.where(~is_settled).select("id", F.lit("cycle").alias("status"))
+    trees = union_listings([*arrivals, cycles]).select("id", F.col("last_known").alias("root_id"), "depth", "status")
+    trees = materialize(trees, "reply-trees")
+    for finished in passes:
+        finished.discard()
     sizes = trees.groupBy("root_id").agg(F.count("*").alias("tree_size"))
-    return (
-        join_lookup(trees, sizes, "root_id", spread_by=["id"])
-        .unionByName(under_way.select("id", F.lit("cycle").alias("status")), allowMissingColumns=True)
-        .select("id", "root_id", "depth", "status", "tree_size")
-    )
+    return join_lookup(trees, sizes, "root_id", spread_by=["id"], how="left").select(*trees.columns, "tree_size")
+
 
+def _jump(links: DataFrame) -> DataFrame:
+    """Move on by the target's own pointer. `last_known`, `depth` steps up, is the child of `target`.
 
-def _jump(under_way: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Move on by the target's own pointer. `last_known`, `depth` steps up, is the child of `target`."""
-    ancestors = everyone.select(F.col("id").alias("target"), F.struct("*").alias("theirs"))
-    return join_lookup(under_way, ancestors, "target", spread_by=["id"], how="left").select(
+    Every new target was the target of someone before, so a settled comment that is none now is not needed again.
+    """
+    under_way = links.where(F.col("status").isNull())
+    targets = prefilter(links, under_way.select(F.col("target").alias("id")))
+    ancestors = targets.select(F.col("id").alias("target"), F.struct("*").alias("theirs"))
+    moved = join_lookup(under_way, ancestors, "target", spread_by=["id"], how="left").select(
         "id",
         "theirs.target",
         F.coalesce("theirs.last_known", "last_known").alias("last_known"),
         F.coalesce(F.col("depth") + 1 + F.col("theirs.depth"), "depth").alias("depth"),
         F.when(F.col("theirs").isNull(), "broken").otherwise(F.col("theirs.status")).alias("status"),
+        "settled_earlier",
     )
+    return moved.unionByName(targets.dropna(subset="status").withColumn("settled_earlier", F.lit(True)))
 
 
-def _save_and_count(links: DataFrame) -> tuple[DataFrame, int]:
+def _save_and_count(links: DataFrame, copy: WorkingCopy) -> tuple[DataFrame, int]:
     """Cut the lineage, and count the comments still under way."""
     progress = Observation()
     counted = links.observe(progress, F.count_if(F.col("status").isNull()).alias("waiting"))
-    return materialize(counted, "reply-links"), progress.get["waiting"]
+    return copy.save(counted), progress.get["waiting"]
