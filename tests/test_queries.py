@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.odd_archive import write_odd_archive
 from tests.support import assert_same_table, run_sql, write_archive
 from threadlens.queries import sql
 from threadlens.queries.catalog import all_queries
+from threadlens.queries.defaults import SALT_VARIABLE
 
 EXACT = [name for name in all_queries() if name in sql.names()]
 OTHERS = [name for name in all_queries() if name not in EXACT]
@@ -32,7 +35,8 @@ def results(spark, archives, request) -> dict[tuple[str, str], Future]:
         return all_queries()[name](spark, archives[archive]).toArrow()
 
     selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
-    with ThreadPoolExecutor(8) as pool:
+    # The salt is made up for the tests.
+    with patch.dict(os.environ, {SALT_VARIABLE: "pepper for tests"}), ThreadPoolExecutor(8) as pool:
         return {case: pool.submit(run, *case) for case in ((each["name"], each["archive"]) for each in selected)}
 
 

@@ -13,11 +13,12 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, post, rows, run_sql, table
+from tests.support import post, rows, run_sql, table
 from threadlens.operators import sketches
 from threadlens.operators.authors import pseudonymize_authors
 from threadlens.operators.evaluation import draw_validation_sample
 from threadlens.queries import authors, sql, statistics
+from threadlens.queries.defaults import SALT_VARIABLE
 
 
 def test_active_authors_of_the_sample_archive(spark, data_root):
@@ -79,7 +80,7 @@ def test_a_validation_sample_is_balanced_repeatable_and_even(spark):
     assert rows(draw_validation_sample(posts, labels, 20, seed=2)) != sample
 
 
-def test_pseudonyms_are_a_keyed_hash_of_the_exact_name(spark):
+def test_pseudonyms_are_a_keyed_hash_of_the_exact_name(spark, capsys):
     # The salt is made up for the test.
     salt, names = "pepper for tests", ["ann", "Ann", "åsa", "", None, "None", "[deleted]"]
     posts = table(spark, "raw_posts", [post(str(n), author=name) for n, name in enumerate(names)])
@@ -87,6 +88,19 @@ def test_pseudonyms_are_a_keyed_hash_of_the_exact_name(spark):
     key = hashlib.sha256(salt.encode()).digest()
     expected = [(True, hmac.new(key, name.encode(), "sha256").hexdigest()) for name in names[:4]] + [(False, None)] * 3
     assert [row[1:] for row in rows(hidden, "id", "has_author", "author_key")] == expected
-    assert "author" not in hidden.columns and salt not in physical_plan(hidden)
+    assert "author" not in hidden.columns
+    filtered = hidden.where("author_key > '8'")
+    filtered.collect()
+    for mode in ("extended", "formatted", "codegen"):
+        filtered.explain(mode)
+    plans = capsys.readouterr().out.lower()
+    secrets = [salt, *(bytes(byte ^ pad for byte in key).hex()[:12] for pad in (0, 0x36, 0x5C))]
+    assert "sha2" in plans and not any(secret in plans for secret in secrets)
     with pytest.raises(ValueError, match="salt"):
         pseudonymize_authors(hidden, "")
+
+
+def test_there_are_no_pseudonyms_without_the_callers_salt(spark, data_root, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret salt"):
+        authors.pseudonymize_authors(spark, str(data_root / "sf0.001"))

@@ -22,13 +22,15 @@ def is_author(name: Column) -> Column:
     return name.isNotNull() & ~name.isin(NO_AUTHOR, CLOSED_ACCOUNT)
 
 
-def pseudonym(name: Column, salt: str) -> Column:
-    """HMAC-SHA256 of the name in hexadecimal, keyed by the salt's digest so that no plan shows the salt."""
+def padded_keys(salt: str | None) -> dict[str, bytes]:
+    """HMAC's `inner` and `outer` key for the salt's digest. They are as secret as the salt."""
     if not salt:
         raise ValueError("pseudonyms need a salt that is not empty")
     key = hashlib.sha256(salt.encode()).digest().ljust(_BLOCK_BYTES, b"\0")
+    return {"inner": bytes(byte ^ _INNER_PAD for byte in key), "outer": bytes(byte ^ _OUTER_PAD for byte in key)}
 
-    def digest(pad: int, message: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), message), 256)
 
-    return digest(_OUTER_PAD, F.unhex(digest(_INNER_PAD, name.cast("binary"))))
+def pseudonym(name: Column, inner_key: Column, outer_key: Column) -> Column:
+    """HMAC-SHA256 of the name in hexadecimal."""
+    inner_digest = F.unhex(F.sha2(F.concat(inner_key, name.cast("binary")), 256))
+    return F.sha2(F.concat(outer_key, inner_digest), 256)

@@ -1,20 +1,23 @@
-"""Who writes: pseudonyms and activity profiles."""
+"""Who writes: pseudonyms, activity profiles and how long they stay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.authors import is_author, pseudonym
+from threadlens.functions.authors import is_author, padded_keys, pseudonym
 from threadlens.functions.times import creation_date
 
 
 def pseudonymize_authors(df: DataFrame, salt: str) -> DataFrame:
-    """Replace `author` by `has_author` and `author_key`, which depends only on the name and the salt."""
-    name = F.col("author")
-    return df.withColumns(
-        {"has_author": is_author(name), "author_key": F.when(is_author(name), pseudonym(name, salt))}
-    ).drop("author")
+    """Replace `author` by `has_author` and `author_key`, which depends only on the name and the salt.
+
+    The keys are the data of a one-row table and no literals, so neither plans nor event logs show them.
+    """
+    keys, name = df.sparkSession.createDataFrame(pa.Table.from_pylist([padded_keys(salt)])), F.col("author")
+    author_key = pseudonym(name, keys.select("inner").scalar(), keys.select("outer").scalar())
+    return df.withColumns({"has_author": is_author(name), "author_key": F.when(is_author(name), author_key)}).drop(name)
 
 
 def author_engagement(writings: DataFrame) -> DataFrame:
@@ -34,3 +37,23 @@ def author_engagement(writings: DataFrame) -> DataFrame:
             F.avg(F.coalesce("sentiment_compound", F.lit(0.0))).alias("avg_sentiment"),
         )
     )
+
+
+def author_retention(writings: DataFrame) -> DataFrame:
+    """Of the authors who first wrote in a subreddit in one week, how many write there in each later week.
+
+    Weeks begin on Monday, in UTC. An author is one row per subreddit and week before any window sees them.
+    """
+    week, active = F.trunc(creation_date(), "week").alias("week"), F.col("active_authors")
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    return (
+        writings.where(is_author(F.col("author")) & F.col("subreddit").isNotNull())
+        .groupBy("subreddit", "author", week)
+        .count()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("subreddit", "author")))
+        .groupBy("subreddit", "cohort_week", weeks_later)
+        .agg(F.count("*").alias("active_authors"), F.sum("count").alias("contributions"))
+        .withColumn("cohort_size", F.max(active).over(Window.partitionBy("subreddit", "cohort_week")))
+        .select("subreddit", "cohort_week", "weeks_later", "cohort_size", active, "contributions")
+        .withColumn("retention", active / F.col("cohort_size"))
+    )

@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import authors, influence, overlap, sketches
 from threadlens.operators.snapshots import parse_epoch, stack_kinds
+from threadlens.queries.defaults import callers_salt
 from threadlens.sources.archive import Archive
 
-log = logging.getLogger(__name__)
-
-# Spark hides settings with 'secret' in their name from its logs.
-SALT_SETTING = "spark.threadlens.pseudonyms.secret"
-_EXAMPLE_SALT = "threadlens example salt"
-
 
 def pseudonymize_authors(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
-    """A stable pseudonym for the author of every post and comment.
-
-    The salt is the argument or else the session's `SALT_SETTING`. Without either a published example
-    salt is used, which shows the shape of the result but protects nobody.
-    """
-    salt = salt or spark.conf.get(SALT_SETTING, None)
-    if not salt:
-        log.warning("no salt given and %s is unset; these pseudonyms can be reversed", SALT_SETTING)
+    """A stable pseudonym for the author of every post and comment. It does not run without the caller's salt."""
     archive = Archive(spark, data_dir)
-    writings = stack_kinds(archive.posts(), archive.comments())
-    hidden = authors.pseudonymize_authors(writings, salt or _EXAMPLE_SALT)
+    hidden = authors.pseudonymize_authors(stack_kinds(archive.posts(), archive.comments()), callers_salt(spark, salt))
     return hidden.select("kind", "id", "has_author", "author_key")
 
 
@@ -57,3 +42,9 @@ def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     snapshots = stack_kinds(archive.table("raw_posts"), archive.table("raw_comments"))
     return sketches.active_authors(parse_epoch(snapshots))
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether subreddits keep their writers: how many of each week's newcomers write again in later weeks."""
+    archive = Archive(spark, data_dir)
+    return authors.author_retention(stack_kinds(archive.posts(), archive.comments()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,18 @@ TRAINING_CUTOFF = datetime(2024, 3, 15, tzinfo=UTC)
 SECOND_LOAD_FROM = datetime(2024, 3, 25, tzinfo=UTC)
 DELIVERIES = 3
 
+# Where a salt may be given. Spark hides settings with 'secret' in their name from its logs.
+SALT_SETTING = "spark.threadlens.pseudonyms.secret"
+SALT_VARIABLE = "THREADLENS_SALT"
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
+
+
+def callers_salt(spark: SparkSession, salt: str | None) -> str:
+    """The argument, or else the session's setting, or else the environment's. There is no built-in salt."""
+    salt = salt or spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"pseudonyms need a secret salt: pass one, or set {SALT_SETTING} or {SALT_VARIABLE}")
+    return salt
