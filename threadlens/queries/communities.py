@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
-from threadlens.operators import taxonomy, threads
+from threadlens.operators import links, taxonomy, threads
 from threadlens.sources.archive import Archive
 
 
@@ -52,3 +52,9 @@ def attach_post_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's depth, the comment it descends from and the size of that discussion."""
     return threads.reply_trees(Archive(spark, data_dir).comments())
+
+
+def link_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shared link: where it appeared first, how far and fast it spread, and how much discussion it drew."""
+    archive = Archive(spark, data_dir)
+    return links.link_spread(archive.posts(), archive.comments())

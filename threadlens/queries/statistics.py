@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import activity, audit, engagement, overlap, sketches
+from threadlens.operators import activity, audit, engagement, history, overlap, sketches, spikes
 from threadlens.operators.features import time_features
 from threadlens.operators.snapshots import stack_kinds
 from threadlens.operators.taxonomy import overall_and_by_category
+from threadlens.operators.tokens import with_keywords, with_post_tokens
 from threadlens.sources.archive import Archive
 
 
@@ -89,3 +90,14 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and top scores in each subreddit, where a few hits dominate the mean."""
     archive = Archive(spark, data_dir)
     return sketches.score_quantiles(stack_kinds(archive.posts(), archive.comments()), ["kind", "subreddit"])
+
+
+def detect_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a subreddit posts far more than usual, what they were about and how the mood moved."""
+    archive = Archive(spark, data_dir)
+    return spikes.activity_spikes(with_keywords(with_post_tokens(archive.scored_posts(), archive.vocabulary)))
+
+
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every post: when it held, how fast votes and comments grew, and what became of the text."""
+    return history.post_history(Archive(spark, data_dir).table("raw_posts"))
