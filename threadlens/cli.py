@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from threadlens.operators.ranking import PERIODS
 from threadlens.plans.analyze import analyze
 from threadlens.plans.collect import LATEST, TOP_LISTINGS, CollectionSettings, collect
+from threadlens.plans.dumps import import_dumps
 from threadlens.plans.incremental import ListingLoader
 from threadlens.queries.catalog import all_queries
 from threadlens.session import build_session
@@ -119,8 +120,13 @@ def _add(spark: SparkSession, options: argparse.Namespace) -> None:
         raw_records.append_snapshots(archive, "raw_comments", comments, options.listing)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the JSON-lines files that are new under <dumps>/posts and <dumps>/comments to an archive."""
+    import_dumps(Archive(spark, options.archive), options.dumps)
+
+
 def _layout(options: argparse.Namespace) -> ListingLayout:
-    return ListingLayout(options.prefix, tuple(options.listings))
+    return ListingLayout(options.prefix, options.listings)
 
 
 def _top_listing(text: str) -> tuple[str, str]:
@@ -140,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"required": True, "help": "the folder tree of listing files"},
         "--format": {"default": "csv", "choices": ["csv", "parquet", "json", "orc"]},
         "--prefix": {"default": STANDARD_LAYOUT.prefix, "help": "what the names of listings begin with"},
-        "--listings": {"default": STANDARD_LAYOUT.listings, "nargs": "+", "help": "the listings to read"},
+        "--listings": {"nargs": "+", "help": "the listings to read; by default all that are found"},
     }
 
     def add(command, *shared_options: str) -> argparse.ArgumentParser:
@@ -180,4 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     adding.add_argument("--posts", metavar="PATH")
     adding.add_argument("--comments", metavar="PATH")
     adding.add_argument("--listing", default=LATEST)
+
+    add(_import, "--archive").add_argument("--dumps", required=True)
     return parser

@@ -9,15 +9,16 @@ from threadlens.operators.engagement import CORRELATED_FEATURES
 from threadlens.operators.features import with_clean_text
 from threadlens.operators.taxonomy import restrict_to_taxonomy
 from threadlens.operators.tokens import with_keywords, with_post_tokens
-from threadlens.plans import collect, exports
+from threadlens.plans import collect, exports, tidy
 from threadlens.plans.analyze import analyze
 from threadlens.plans.category_reports import write_category_reports
 from threadlens.plans.charts import write_chart_tables
 from threadlens.plans.report_parts import REPORT_COLUMNS
 from threadlens.plans.summary_report import write_summary_report
-from threadlens.queries.defaults import AS_OF, output_folder
+from threadlens.queries.defaults import AS_OF, callers_salt, output_folder
 from threadlens.scratch import materialize
 from threadlens.sources.archive import Archive
+from threadlens.sources.listing_files import STANDARD_LAYOUT
 from threadlens.sources.sinks import read_table
 
 SETTINGS = collect.CollectionSettings(AS_OF)
@@ -54,8 +55,8 @@ def collect_listing_comments(
 
 def run_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export, series, report and chart table from the listing files; returns the datasets' sizes."""
-    archive = Archive(spark, data_dir)
-    return analyze(spark, archive.unpacked_listing_files(), output_folder(spark, output), archive.resources)
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output)
+    return analyze(spark, archive.unpacked_listing_files(), folder, archive.resources, STANDARD_LAYOUT)
 
 
 def collect_and_analyze(
@@ -105,6 +106,16 @@ def build_analysis_datasets(spark: SparkSession, data_dir: str, output: str | No
     return exports.build_analysis_datasets(posts, archive.lexicon, output_folder(spark, output))
 
 
+def build_tidy_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Posts and comments without names, deletion marks or markdown, with sentiment, readability and time features."""
+    archive, salt, folder = Archive(spark, data_dir), callers_salt(spark, salt), output_folder(spark, output)
+    raw_tables = archive.table("raw_posts"), archive.table("raw_comments")
+    written = tidy.build_tidy_dataset(*raw_tables, archive.taxonomy, archive.lexicon, salt, folder)
+    return written.drop("sentiment_pos", "sentiment_neg", "sentiment_neu", "words_per_sentence")
+
+
 def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes the corpus-wide Markdown report, and returns its facts."""
     archive = Archive(spark, data_dir)

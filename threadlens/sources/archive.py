@@ -38,7 +38,8 @@ class Archive:
         return Folder(self.spark, self.folder).contains(f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))
+        reader = self.spark.read.schema(schemas.ddl(schemas.TABLES[name]))
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     @cached_property
     def taxonomy(self) -> Taxonomy:
