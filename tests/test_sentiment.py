@@ -50,8 +50,23 @@ def texts(spark, *values):
         ),
         (EMPHASIS_RULES, {"GOOD film": 0.5766, "GOOD FILM": 0.4588, "good!!": 0.555, ":)": 0.4215, "pot!!": 0.0}),
         (ALL_RULES, {"kind of": 0.0, "least good": -0.357, "at least good": 0.4588, "it is the bomb": 0.6124}),
+        (
+            ALL_RULES,
+            {
+                "it is the shit fine": 0.6124,
+                "it is one bad ass": 0.3612,
+                "it is so yeah right": -0.4588,
+                "cut the mustard fine": 0.4588,
+                "the kiss of death": -0.3612,
+                "hand to mouth fine": -0.4588,
+                "never so good": 0.664,
+                "never this pot good": 0.5423,
+                "it just enough good": 0.4033,
+                "it sort of good": 0.4033,
+            },
+        ),
     ],
-    ids=["basic", "emphasis", "all"],
+    ids=["basic", "emphasis", "all", "phrases"],
 )
 def test_worked_compounds(spark, rules, compounds):
     scored = scoring.score_sentiment(texts(spark, *compounds), "text", scoring.Lexicon(table(spark, "lexicon"), rules))

@@ -9,7 +9,7 @@ from threadlens import schemas
 from threadlens.functions.sentiment import DEGREE_STEP, NEGATION
 from threadlens.operators.language import noun_lemmas
 
-# English words that modify sentiment. Valence lexicons don't list them.
+# English words that modify sentiment in the VADER rules (Hutto and Gilbert 2014). Valence lexicons don't list them.
 INTENSIFIERS = """
     absolutely amazingly awfully completely considerably decidedly deeply effing enormously entirely
     especially exceptionally extremely fabulously flippin flipping frickin fricking friggin frigging fucking
