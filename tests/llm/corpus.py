@@ -19,13 +19,13 @@ ODD_TEXTS = [
     "",
     " \t\r\n ",
     "x",
-    "İstanbul ΣΊΣΥΦΟΣ ẞ ǅ é ́a ﬁ µ ª ÿ",
+    "İstanbul ΣΊΣΥΦΟΣ ẞ ǅ e\u0301 \u0301a ﬁ µ ª ÿ",
     "it's they'RE we'll ''s 'tis don't!'s a'b",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|> <s></s><unk><0x41>",
-    "tabs\tand\x0bfeeds\x0c\x1c\x85\xa0  　 \x00 nul ﻿�",
+    "tabs\tand\x0bfeeds\x0c\x1c\x85\xa0\u2003\u2028\u3000 \x00 nul \ufeff\ufffd",
     "  two   spaces ▁marks▁▁ " + " " * 37 + "end ",
-    "日本語のテキスト 한국어 👩‍👩‍👧 🙂 \U0010ffff 12345 ½ ٣",
-    "a" * 700 + "=" * 300 + "ab" * 300 + "≮",
+    "日本語のテキスト 한국어 👩\u200d👩\u200d👧 🙂 \U0010ffff 12345 ½ ٣",
+    "a" * 700 + "=" * 300 + "ab" * 300 + "<\u0338",
 ]
 
 # Names that the operators use for their own columns.

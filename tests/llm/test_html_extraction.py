@@ -52,7 +52,7 @@ def test_the_article_is_kept_and_the_rest_dropped(html, expected):
 def test_long_and_deep_pages_are_read_whole():
     assert text_of("<div>" * 30_000 + "deep") == "deep"
     assert text_of("<article>" + "<p><b>line" * 50_000) == "\n".join(["line"] * 50_000)
-    assert text_of("<p>a &#" + "9" * 5000 + "; b" + "<a x='" * 20_000) == "a � b"
+    assert text_of("<p>a &#" + "9" * 5000 + "; b" + "<a x='" * 20_000) == "a \ufffd b"
 
 
 @given(st.lists(st.sampled_from([*"<>/\"'=&; ab!-", "<p>", "</p>", "<div", "</div>", "<svg>", "<h1>", "<li>", "<td>"])))
@@ -67,7 +67,8 @@ def test_the_host_outvotes_a_page_where_other_text_is_longer(spark, broadcast_ho
     rows = [(at, f"https://www.Example.org:80/{at}", templated(prose(at, 50), "Aside", at)) for at in range(6)]
     rows += [(10, "http://example.org/x", misleading), (11, "http://example.net/x", misleading), (12, None, misleading)]
     rows += [(13, "example.org/other-template", "<main>Its own way</main>")]
-    found = {row.page_id: row for row in extract_main_text(pages(spark, rows), broadcast_hosts=broadcast_hosts).collect()}
+    extracted = extract_main_text(pages(spark, rows), broadcast_hosts=broadcast_hosts)
+    found = {row.page_id: row for row in extracted.collect()}
     assert [found[at].text for at in range(6)] == [prose(at, 50) for at in range(6)]
     assert tuple(found[10])[2:] == ("A short note.", "body>div.page>div.b.box-", True)
     assert [(found[at].text, found[at].by_consensus) for at in (11, 12)] == [(BODY, False)] * 2

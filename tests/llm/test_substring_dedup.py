@@ -22,7 +22,8 @@ def test_the_hash_rolls():
 def test_chunks_cover_the_words_and_survive_an_insertion():
     text = prose(1, 2000)
     shifted = f"new start {text[:7000]}inserted{text[7000:]}"
-    alone, among = content_defined_chunks(pa.array([text])), content_defined_chunks(pa.array(["a", shifted, "", text, "b"]))
+    alone = content_defined_chunks(pa.array([text]))
+    among = content_defined_chunks(pa.array(["a", shifted, "", text, "b"]))
     assert b" ".join(text.encode()[start:end] for start, end in zip(alone.start, alone.end)).decode() == text
     assert among.digest[among.text == 3].tolist() == alone.digest.tolist()
     assert len(set(alone.digest) - set(among.digest[among.text == 1])) <= 4 < len(set(alone.words))
@@ -82,7 +83,7 @@ def test_odd_rows_whole_copies_and_repeats_within_a_text(spark):
     found = remove_repeated_passages(docs.withColumn("removed", docs.text))
     assert found.columns == ["doc_id", "text", *CLASHING, "removed"]
     expected = [*unchanged, *((key, text) for (key, _), text in changed.items()), (61, "")]
-    assert Counter((row.doc_id, row.text, row.row) for row in found.collect()) == Counter((*row, "my row") for row in expected)
+    assert Counter((row.doc_id, row.text) for row in found.collect() if row.row == "my row") == Counter(expected)
 
 
 def test_an_empty_table_keeps_its_columns(spark):

@@ -43,7 +43,7 @@ class PlainTree:
 
     def scores(self, text: str | None) -> tuple[int, int, float, float]:
         steps = self.steps(text)
-        longest = [next(history[at:] for at in range(self.depth + 1) if history[at:] in self.states) for history, _ in steps]
+        longest = [next(past[at:] for at in range(self.depth + 1) if past[at:] in self.states) for past, _ in steps]
         return (
             len(steps),
             sum(token in self.followers[()] for _, token in steps),
@@ -83,7 +83,8 @@ def test_memory_is_long_only_where_it_helps(tree):
     assert ("king", "of", "the") in plain.states and ("noise0", "noise1") not in plain.states
     assert [level.retained.sum() for level in tree.levels] == [Counter(map(len, plain.states))[n] for n in (1, 2, 3)]
     vocabulary = [*plain.followers[()], "unknown"]
-    assert all(sum(plain.probability(state, token) for token in vocabulary) == pytest.approx(1) for state in plain.states)
+    for state in plain.states:
+        assert sum(plain.probability(state, token) for token in vocabulary) == pytest.approx(1)
 
 
 def test_unseen_text_beats_the_base_and_its_own_words_shuffled(spark, tree):

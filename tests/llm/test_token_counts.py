@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashin
 from threadlens.llm.token_counts import TokenCounter, count_merges, count_tokens
 from threadlens.llm.word_memo import WordMemo, tokenizer_file
 
-FRAGMENTS = st.one_of(st.text(max_size=6), st.sampled_from([*" \n\t.'s<|>É", "the", "'ll", "<|endoftext|>", "́"]))
+FRAGMENTS = st.one_of(st.text(max_size=6), st.sampled_from([*" \n\t.'s<|>É", "the", "'ll", "<|endoftext|>", "\u0301"]))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

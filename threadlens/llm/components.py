@@ -14,7 +14,9 @@ from threadlens.scratch import WorkingCopy
 _ROWS_PER_SHARD = 128
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A join in which a large group of copies, or the hub of a component, is dealt over many tasks."""
     return SaltedFacts(facts, key, spread_by, _ROWS_PER_SHARD).join(lookup, how)
 

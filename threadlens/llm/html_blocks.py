@@ -26,7 +26,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 # HTML elements by the part they play in a page.
-_CONTAINERS = frozenset("article aside center dialog div figure footer form header main menu nav section table td".split())
+_CONTAINERS = frozenset(
+    "article aside center dialog div figure footer form header main menu nav section table td".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption hr legend li ol p pre summary th tr ul".split()
@@ -122,7 +124,7 @@ class Page:
         self._open_headings = 0
         self._tags: dict[tuple[str, str], _Tag] = {}
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._holder, self._link_chars = self.containers[0], 0
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -139,7 +141,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if self._open[-1][1].step:
             if "&" in text:
-                text = unescape(_OVERLONG_NUMBER.sub("�", text))
+                text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
             self._pieces.append(text)
             self._holder = self._open[-1][1]
             if self._open_tags["a"]:

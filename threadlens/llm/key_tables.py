@@ -94,7 +94,8 @@ class CommonWeights:
 
     def __init__(self, table: DataFrame, max_keys: int):
         self._min_count = _count_that_leaves(table, max_keys)
-        common = table.where(F.col("count") >= self._min_count).select("key", "weight").dropDuplicates(["key"]).toArrow()
+        frequent = table.where(F.col("count") >= self._min_count)
+        common = frequent.select("key", "weight").dropDuplicates(["key"]).toArrow()
         self._index = KeyIndex(common["key"].to_numpy())
         self._weights = np.append(common["weight"].to_numpy(), 0.0)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))

@@ -1,4 +1,4 @@
-"""Everything that a byte-level BPE tokenizer does to a text before it merges: special tokens, normalizing, splitting."""
+"""What a byte-level BPE tokenizer does to a text before it merges: special tokens, normalizing, splitting."""
 
 from __future__ import annotations
 

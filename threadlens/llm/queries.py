@@ -44,8 +44,8 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 5)
     tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
-    scored = suffix_tree.score_texts(docs, tree)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = suffix_tree.score_texts(docs, tree).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

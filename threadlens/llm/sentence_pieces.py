@@ -30,7 +30,7 @@ _REMEMBERED_PAIRS = 1 << 18
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 # Comes out differently under any normalization, white-space handling or model type other than the supported one.
-_PROBE = "  Unbelievably ﬁne Ａ  tokenization,\té 12345 \U000e0041\n "
+_PROBE = "  Unbelievably ﬁne\u00a0Ａ  tokenization,\te\u0301 12345 \U000e0041\n "
 
 
 def encode_texts(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
@@ -210,4 +210,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     Earlier means in a document with a smaller `doc_id` or further up in the same one, so the first
     occurrence stays. Passages must be equal byte for byte, and words are separated by ASCII white space.
     A text is compared only with the first occurrences of its chunks. Among near copies those are scattered, so
-    overlapping stretches of several sources count as one passage, and a few words at its ends may stay.
+    overlapping stretches of several sources count as one passage, and a few words at its ends may stay. A stutter
+    of up to three words over and over has no content-defined cut, and may stay too.
     The column named by `spans`, which replaces one of that name, lists what went: `start` and `end` in code
     points of the old text, and the `source_id` of the earliest document that it was found in.
 
@@ -197,6 +198,6 @@ def _equal_words(
         length = min(len(own), len(source))
         breaks = start + np.concatenate([[-1], np.flatnonzero(own[:length] != source[:length]), [length]])
         for run in np.flatnonzero(np.diff(breaks) >= 2 * at_least):
-            first, after = np.searchsorted(starts, breaks[run], "right"), np.searchsorted(ends, breaks[run + 1], "right")
+            first, after = starts.searchsorted(breaks[run], "right"), ends.searchsorted(breaks[run + 1], "right")
             if after - first >= max(at_least, 1):
                 yield int(first), int(after), match["source_id"]

@@ -206,7 +206,8 @@ def _grow(
         "weight": F.log10(probability / backed_off),
         "divergence": count * F.log10(without_one / F.col("inherited")),
     }
-    grams = materialize(grams.withColumns(estimates).select("key", "tag", "count", "word", "parent", *estimates), "grams")
+    grams = grams.withColumns(estimates).select("key", "tag", "count", "word", "parent", *estimates)
+    grams = materialize(grams, "n-grams")
     (divergence,) = _sums_by_state(grams, len(keys), F.col("divergence"))
     divergence += (totals - listed) * np.log10(escapes)
     return replace(level, escapes=np.log10(escapes), retained=divergence >= min_divergence), grams
