@@ -44,7 +44,8 @@ def test_reply_trees_follow_long_chains_and_notice_cycles(spark):
 
 def test_late_passes_join_only_unfinished_comments_and_their_targets(spark):
     comments = [comment(f"chain{n}", "p", f"chain{n - 1}" if n else None) for n in range(20)]
-    comments += [comment(f"{kind}{n}", "p", parent) for n in range(200) for kind, parent in (("q", None), ("a", f"q{n}"))]
+    for n in range(200):
+        comments += [comment(f"question{n}", "p"), comment(f"answer{n}", "p", f"question{n}")]
     joined, join_lookup = [], threads.join_lookup
 
     def counting(facts, lookup, key, **options):

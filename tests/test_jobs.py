@@ -102,7 +102,7 @@ def test_analysis_scores_only_the_posts_whose_file_holds_no_scores(spark, resour
 
 def test_analysis_finds_listings_by_name_and_accounts_for_every_file(spark, resources, tmp_path):
     files = {
-        "a/forum_top_today_data.csv": "id,created_utc,category\n1,0,Games\n2,junk,Games\n3,0,Unknown\n4,0,Unknown\n5,0,",
+        "a/forum_top_today_data.csv": "id,created_utc,category\n1,0,Games\n2,junk\n3,0,Unknown\n4,0,Unknown\n5,0,",
         "b/forum_comments_data.csv": "id,created_utc\n1,0\n",
         "b/forum_hot_comments_data.csv": "",
         **dict.fromkeys(["forum_clean_data.csv", "forum__data.csv", "a/notes.txt", "b/notes.txt"], "id\n9\n"),

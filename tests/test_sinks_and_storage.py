@@ -102,7 +102,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 def test_reading_a_few_keys_costs_the_same_in_a_tenfold_history(spark, tmp_path):
     def cost(history: int) -> int:
         stored = StoredTable(spark, str(tmp_path / str(history)), ["key"])
-        stored.upsert(spark.range(history, numPartitions=1).select(F.format_string("%07d", history - F.col("id")).alias("key")))
+        stored.upsert(spark.range(history, 0, -1, numPartitions=1).select(F.format_string("%07d", "id").alias("key")))
         wanted = [(f"{number:07d}",) for number in (5, 12_345, *range(history - 9, history + 5))]
         found = stored.read(matching=spark.createDataFrame(wanted, "key string"))
         assert found.count() == 12

@@ -91,7 +91,8 @@ def test_only_the_exhausted_shortlist_is_refilled(spark, tmp_path):
 
 def test_streams_score_with_a_lexicon_too_large_to_inline_and_remember_only_ids(spark, tmp_path):
     joined = Lexicon(table(spark, "lexicon"), inline_limit=1)
-    daily, moods = LiveDailyActivity(spark, f"{tmp_path}/daily", joined), CommentMood(spark, f"{tmp_path}/moods", joined)
+    daily = LiveDailyActivity(spark, f"{tmp_path}/daily", joined)
+    moods = CommentMood(spark, f"{tmp_path}/moods", joined)
     deliver(daily, [post("a"), post("a", title="bad")])
     deliver(moods, [comment("c", "a"), comment("c", "a", body="bad")])
     assert rows(daily.result(), "post_count", "sentiment_compound") == [(1, 0.4588)]

@@ -128,7 +128,11 @@ EXPECTED = {
             ("bob", 1, 1, 2, 3, 2, MARCH_4, MARCH_12, VERY_GOOD / 2),
         ],
     ),
-    "compare_sentiment_scorers": ("true", "", [(ARTS, "lexicon", 2, 1.0, 1.0, 1), (ARTS, "cheerful", 2, 0.5, 1 / 3, 2)]),
+    "compare_sentiment_scorers": (
+        "true",
+        "",
+        [(ARTS, "lexicon", 2, 1.0, 1.0, 1), (ARTS, "cheerful", 2, 0.5, 1 / 3, 2)],
+    ),
     "collect_and_analyze": (
         "true",
         "",
@@ -186,8 +190,8 @@ def test_the_tidy_dataset_names_nobody_and_replaces_an_earlier_one(spark, archiv
     quoted = comment("6", "d", body="> [good](http://example.org) &amp; it", subreddit="stale")
     other = write_archive(tmp_path / "in", raw_posts=POSTS, raw_comments=[quoted, comment("7", "a", created_utc=None)])
     # The salts are made up for the test.
-    first = rows(jobs.build_tidy_dataset(spark, other, str(tmp_path / "out"), "one salt").where("id = '6'"))
-    assert first[0][:5] + first[0][6:11] == ("comment", "6", "d", "chess", "Games", False, "good it", GOOD, "positive", 2)
+    (first,) = rows(jobs.build_tidy_dataset(spark, other, str(tmp_path / "out"), "one salt").where("id = '6'"))
+    assert first[:5] + first[6:11] == ("comment", "6", "d", "chess", "Games", False, "good it", GOOD, "positive", 2)
     assert rows(spark.read.parquet(str(tmp_path / "out/dropped_records"))) == [("comment", 1), ("post", 0)]
 
     tidy = jobs.build_tidy_dataset(spark, archive, str(tmp_path / "out"), "another salt")
@@ -199,6 +203,6 @@ def test_the_tidy_dataset_names_nobody_and_replaces_an_earlier_one(spark, archiv
         ],
     )
     keys = dict(rows(tidy, "id", "author_key"))
-    assert keys["a"] == keys["2"] != keys["1"] != first[0][5] and re.fullmatch("[0-9a-f]{64}", keys["a"])
+    assert keys["a"] == keys["2"] != keys["1"] != first[5] and re.fullmatch("[0-9a-f]{64}", keys["a"])
     written = spark.read.parquet(str(tmp_path / "out/tidy_posts")).columns
     assert "author" not in written and {"sentiment_neu", "words_per_sentence"} <= set(written)

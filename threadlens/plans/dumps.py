@@ -34,10 +34,10 @@ def import_dumps(archive: Archive, dumps: str, files_per_batch: int = FILES_PER_
     """
     tree = FileTree(archive.spark, dumps)
     finished = tree.files.where(~F.col("path").rlike("/[._][^/]*$"))
-    imports = (
-        partial(TableImport(archive, table).run, tree, finished.where(F.col("path").like(f"{folder}/%")), files_per_batch)
-        for table, folder in DUMP_FOLDERS.items()
-    )
+    imports = []
+    for table, folder in DUMP_FOLDERS.items():
+        files = finished.where(F.col("path").startswith(f"{folder}/"))
+        imports.append(partial(TableImport(archive, table).run, tree, files, files_per_batch))
     run_together(archive.spark, *imports)
 
 
