@@ -1,22 +1,25 @@
 """Classes of similar sets, from buckets of candidates, without forming all pairs of a bucket.
 
-Every member is compared with the first of its bucket, which joins a group of copies in linear time. That
-leaves only buckets that still span several classes. In those, an exact bound on the overlap dismisses the
-sets that merely share a passage, and the rest are compared across classes. So any two similar sets that
-share a bucket end up in one class, however large the bucket is.
+Every member is compared with the most central one of its bucket, which joins a group of copies in linear time.
+That leaves only buckets that still span several classes. In those, an exact bound on the overlap dismisses the
+sets that merely share a passage. What remains are strays at the rim of a group, which are searched for in
+blocks of their neighbours; only that last step costs more than linear time, namely strays times neighbours.
+So any two similar sets that share a bucket end up in one class, however large the bucket is.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components, salted_join
 from threadlens.operators.joins import prefilter
 from threadlens.scratch import materialize
 
+_ITEMS_PER_BLOCK = 20_000
+
 
 def with_representatives(rows: DataFrame) -> DataFrame:
     """Rows of `doc_id` and `digest` with `id`, the smallest `doc_id` of their digest. A null digest equals none."""
@@ -31,8 +34,8 @@ def with_classes(represented: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
-    """Those rows of `bucket` and `id` whose bucket has several members, with its `population` and `first` id."""
-    buckets = postings.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("population"))
+    """Those rows of `bucket` and `id` whose bucket has several members, with its `population`."""
+    buckets = postings.groupBy("bucket").agg(F.count("*").alias("population"))
     crowded = materialize(buckets.where(F.col("population") > 1), "crowded-buckets")
     members = salted_join(prefilter(postings, crowded.select("bucket")), crowded, "bucket", ["id"])
     return materialize(members, "bucket-members")
@@ -44,19 +47,24 @@ def similar_classes(members: DataFrame, sets: DataFrame, threshold: float) -> Da
     `members` comes from `shared_buckets`, and `sets` has the distinct `items` of each of their ids. A link
     needs a Jaccard similarity of `threshold` on these full sets.
     """
-    followers = members.where(F.col("id") != F.col("first"))
-    with_first = followers.select("id", F.col("first").alias("other"))
-    classes = connected_components(_confirmed(with_first, sets, threshold))
+    # An original shares more buckets with its edited copies than those do with each other.
+    central = members.withColumn("company", F.sum("population").over(Window.partitionBy("id")))
+    centres = central.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("centre"))
+    followers = salted_join(members, centres, "bucket", ["id"]).where(F.col("id") != F.col("centre.id"))
+    followers = materialize(followers, "bucket-followers")
+    with_centres = followers.select("id", F.col("centre.id").alias("other"))
+    classes = connected_components(_confirmed(with_centres, sets, threshold))
 
     classed = followers.where(F.col("population") > 2).join(classes, "id", "left")
-    classed = materialize(classed.select("bucket", "id", _component().alias("component")), "classed-members")
+    classed = materialize(classed.withColumn("component", _component()), "classed-members")
     spans = classed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = materialize(salted_join(classed, spans.where("mixed").select("bucket"), "bucket", ["id"]), "unsettled")
+    unsettled = salted_join(classed, spans.where("mixed"), "bucket", ["id"]).groupBy("id", "component")
+    unsettled = unsettled.agg(F.max("centre")["id"].alias("home"), F.collect_set("bucket").alias("buckets"))
+    unsettled = materialize(unsettled, "unsettled-sets")
     if unsettled.isEmpty():
         return classes
-    hopeful = materialize(unsettled.join(_overlap_bounds(unsettled, sets, threshold), "id"), "hopeful-members")
-    late_links = _confirmed(_pairs_across_classes(hopeful, threshold), sets, threshold)
-    return connected_components(late_links.union(classes))
+    hopeful = materialize(unsettled.join(_overlap_bounds(unsettled, sets, threshold), "id"), "hopeful-sets")
+    return connected_components(_links_of_strays(hopeful, threshold).union(classes))
 
 
 def reaches(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
@@ -82,22 +90,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _overlap_bounds(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The `size` of each member's set and how many items it has `in_common` with any other, if those can be enough."""
-    items = prefilter(sets, members.select("id")).select("id", F.explode("items").alias("item"))
+    """Each member's `items` and how many of them it has `in_common` with any other, if those can be enough."""
+    sets = prefilter(sets, members.select("id"))
+    items = sets.select("id", F.explode("items").alias("item"))
     holders = items.groupBy("item").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
     private = holders.where(F.col("holders") == 1).groupBy("id").agg(F.count("*").alias("private"))
-    sized = sets.select("id", F.size("items").alias("size")).join(private, "id", "left")
-    bounds = sized.select("id", "size", (F.col("size") - F.coalesce("private", F.lit(0))).alias("in_common"))
-    return bounds.where(reaches(F.col("in_common"), F.col("size"), F.col("in_common"), threshold))
+    bounds = sets.join(private, "id", "left").withColumn("in_common", F.size("items") - F.zeroifnull("private"))
+    return bounds.where(reaches(F.col("in_common"), F.size("items"), F.col("in_common"), threshold)).drop("private")
 
 
-def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs each member outside its bucket's largest class with the members of other classes it could match."""
+def _visits(hopeful: DataFrame) -> DataFrame:
+    """Each `id` outside the largest class of one of its buckets, with every `home` that has other classes there."""
+    members = hopeful.select("id", "component", "home", F.explode("buckets").alias("bucket"))
     by_class = members.groupBy("bucket", "component").count()
     largest = by_class.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    strays = salted_join(members, largest, "bucket", ["id"]).where(F.col("component") != F.col("largest"))
-    strays = strays.select("bucket", "largest", F.struct("id", "component", "size", "in_common").alias("stray"))
-    once = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("stray.component"))
-    possible = reaches(F.least("in_common", "stray.in_common"), F.col("size"), F.col("stray.size"), threshold)
-    met = salted_join(members, strays, "bucket", ["id"]).where(once & possible)
-    return met.select("id", F.col("stray.id").alias("other"))
+    homes = members.groupBy("bucket", "home").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met, own = salted_join(members.drop("home"), homes.join(largest, "bucket"), "bucket", ["id"]), F.col("component")
+    wanted = (own != F.col("largest")) & ((own != F.col("low")) | (own != F.col("high")))
+    return met.where(wanted).select("id", "home").distinct()
+
+
+def _links_of_strays(hopeful: DataFrame, threshold: float) -> DataFrame:
+    """Links between classes. The sets of one `home` lie in blocks of bounded size, and a stray visits each block."""
+    entry = F.struct("component", "in_common", "items")
+    homes = hopeful.groupBy("home").agg(F.ceil(F.sum(F.size("items")) / _ITEMS_PER_BLOCK).alias("blocks"))
+    placed = salted_join(hopeful, homes, "home", ["id"]).withColumn("number", F.pmod(F.xxhash64("id"), "blocks"))
+    blocks = placed.groupBy(F.struct("home", "number").alias("block")).agg(F.collect_list(entry).alias("residents"))
+
+    visits = salted_join(materialize(_visits(hopeful), "stray-visits"), homes, "home", ["id"])
+    visits = visits.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = visits.select("id", F.struct("home", "number").alias("block"))
+    strays = materialize(visits, "block-visits").join(hopeful.select("id", entry.alias("stray")), "id")
+
+    def is_linked(resident: Column) -> Column:
+        stray = F.col("stray")
+        sizes = F.size(stray["items"]), F.size(resident["items"])
+        possible = reaches(F.least(stray["in_common"], resident["in_common"]), *sizes, threshold)
+        similar = reaches(F.size(F.array_intersect(stray["items"], resident["items"])), *sizes, threshold)
+        return (stray["component"] != resident["component"]) & possible & similar
+
+    reached = F.explode(F.array_distinct(F.filter("residents", is_linked)["component"]))
+    return salted_join(strays, blocks, "block", ["id"]).select("stray.component", reached).toDF("id", "other")

@@ -20,7 +20,7 @@ from threadlens.llm.linking import shared_buckets, similar_classes, with_classes
 from threadlens.llm.tasks import Columns, ids_and_texts, lists, map_slices, offsets_of, run_starts
 from threadlens.llm.words import fixed_random, scramble, word_hashes
 from threadlens.operators.joins import prefilter
-from threadlens.scratch import materialize
+from threadlens.scratch import WorkingCopy, materialize
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,8 @@ def near_duplicates(
         return rows["id"], lists(items.view(np.int64), offsets)
 
     signed = map_slices(texts, sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
-    signed = materialize(with_representatives(materialize(signed, "signatures")), "represented")
+    latest = WorkingCopy(docs.sparkSession, "signatures")
+    signed = latest.save(with_representatives(latest.save(signed)))
     postings = signed.where(F.col("doc_id") == F.col("id")).select(F.explode("buckets").alias("bucket"), "id")
     members = shared_buckets(postings)
     suspects = prefilter(texts.toDF("id", "text"), members.select("id"))
