@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
@@ -81,5 +82,6 @@ class TableImport:
     def _publish(self, lines: DataFrame, name: str) -> None:
         typed = (read_as(F.col("record")[field], kind).alias(field) for field, kind in self._fields.items())
         rows = lines.select(next_row_numbers(self._archive, self._table).alias("row_no"), *typed)
-        rows.fillna({"listing": LATEST}).write.parquet(f"{self._folder.path}/_{name}", mode="overwrite")
-        self._folder.rename(f"_{name}", name)
+        hidden = f"_{name}-{uuid.uuid4().hex}"
+        rows.fillna({"listing": LATEST}).write.parquet(f"{self._folder.path}/{hidden}")
+        self._folder.rename(hidden, name)
