@@ -14,6 +14,8 @@ from threadlens.functions.arrays import let
 # Spark's own cast is more lenient: it also accepts 'NaN', 'inf', '1d' and hexadecimal floats.
 _NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?\s*$"
 
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
@@ -59,6 +61,6 @@ def read_json_object(text: Column, fields: Iterable[str]) -> Column:
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     schema = f"value struct<{schemas.ddl(dict.fromkeys(fields, 'string'))}>, complete boolean"
-    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false"})
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = F.from_json(envelope, schema, _STRICT_JSON)
+    is_single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", _STRICT_JSON)) == 1
     return F.when(is_single, let(parsed, lambda opened: F.when(opened["complete"], opened["value"])))
