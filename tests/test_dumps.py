@@ -14,7 +14,13 @@ from threadlens.plans.dumps import TableImport, import_dumps
 from threadlens.sources.archive import Archive
 
 
-def test_each_file_is_imported_once_even_after_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("stopped_before", ["_import", "part"])
+def test_each_file_is_imported_once_even_after_a_stop(spark, tmp_path, stopped_before):
+    def failing(folder: Folder, old_name: str, new_name: str, rename=Folder.rename) -> None:
+        if new_name.startswith(stopped_before):
+            raise OSError("staged crash")
+        rename(folder, old_name, new_name)
+
     first = {
         "posts/a.jsonl": '{"id": "007", "title": "", "score": "3"}\n\n{"id": "x"\r\n{"title": "no id"}\n',
         "posts/_unfinished": '{"id": "early"}',
@@ -27,7 +33,7 @@ def test_each_file_is_imported_once_even_after_a_stop(spark, tmp_path):
 
     write_files(tmp_path / "dumps", {"comments/2024/c.jsonl": '{"id": "c", "body": "é\\n", "created_utc": 1.5}'})
     (tmp_path / "dumps/posts/b.jsonl.gz").write_bytes(gzip.compress(b'{"id": "007", "listing": "hot"}\n' * 2))
-    with patch.object(Folder, "rename", side_effect=OSError("staged crash")), pytest.raises(OSError):
+    with patch.object(Folder, "rename", failing), pytest.raises(OSError, match="staged crash"):
         import_dumps(archive, dumps)
     assert archive.table("raw_posts").count() == 1
 

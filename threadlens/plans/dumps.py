@@ -45,8 +45,8 @@ def import_dumps(archive: Archive, dumps: str, files_per_batch: int = FILES_PER_
 class TableImport:
     """Appends dump files to one raw table, each exactly once.
 
-    A batch of files is noted first, written to a hidden folder, and then renamed into the table. So readers
-    never see half of one, and an import that was stopped is completed by the next.
+    A batch of files is noted first, and its rows are written to a hidden folder. Renaming that folder commits
+    the batch, whose files are then moved into the table. An import that was stopped is completed by the next.
 
     Attributes:
         imported_files: The `path` of every file taken in.
@@ -63,12 +63,15 @@ class TableImport:
 
     def run(self, tree: FileTree, files: DataFrame, files_per_batch: int) -> None:
         for batch, unread in unread_batches(self.imported_files, files, files_per_batch):
-            name = f"import-{batch:06d}"
+            name = f"_import-{batch:06d}"
             if not self._folder.contains(name):
                 lines, is_usable = materialize(self._parse(tree, unread), "dump-lines"), F.col("status") == OK
                 broken = lines.where(~is_usable).select("path", "line_no", F.col("status").alias("reason"), "line")
                 self.quarantine.upsert(broken, batch)
-                self._publish(lines.where(is_usable), name)
+                self._commit(lines.where(is_usable), name)
+            for part in self._folder.names(name):
+                if part.startswith("part-"):
+                    self._folder.rename(f"{name}/{part}", part)
 
     def _parse(self, tree: FileTree, files: DataFrame) -> DataFrame:
         def numbered_lines(content: BinaryIO) -> Iterator[tuple[int, str]]:
@@ -79,9 +82,9 @@ class TableImport:
         parsed = with_json_object(lines, "line", self._fields, "record")
         return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
 
-    def _publish(self, lines: DataFrame, name: str) -> None:
+    def _commit(self, lines: DataFrame, name: str) -> None:
         typed = (read_as(F.col("record")[field], kind).alias(field) for field, kind in self._fields.items())
         rows = lines.select(next_row_numbers(self._archive, self._table).alias("row_no"), *typed)
-        hidden = f"_{name}-{uuid.uuid4().hex}"
-        rows.fillna({"listing": LATEST}).write.parquet(f"{self._folder.path}/{hidden}")
-        self._folder.rename(hidden, name)
+        unfinished = f"{name}-{uuid.uuid4().hex}"
+        rows.fillna({"listing": LATEST}).write.parquet(f"{self._folder.path}/{unfinished}")
+        self._folder.rename(unfinished, name)
