@@ -19,6 +19,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs and stream batches repeat hundreds of generated classes, which need compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes several more JVM calls for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
