@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +18,10 @@ from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
 
+# Spark's batches of up to 64 MB lie outside the heap several times over, in the JVM and in each worker.
+BATCH_SIZE = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -58,9 +64,33 @@ def map_slices(
         for rows in slices(batches, size):
             yield pa.record_batch(list(function(rows)), schema=target)
 
+    return map_batches(df, run, schema)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` with a small footprint: a worker hands the memory it has freed back when its task ends.
+
+    Unless the session has a batch size of its own, this sets `BATCH_SIZE` for it.
+    """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_SIZE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
     return df.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak of every job they have served."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         last = batch.columns[-1]
@@ -69,7 +99,6 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterato
         firsts = np.flatnonzero(run_starts(before // size))
         for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows)):
             yield batch.slice(first, count)
-    pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadlens.llm.tasks import byte_view
+from threadlens.llm.tasks import BATCH_SIZE, byte_view
 
-# Large slices, because the remembered words are hashed anew for each.
-MEMO_SLICE_SIZE = 6 << 20
+# Whole batches, because the remembered words are hashed anew for each.
+MEMO_SLICE_SIZE = BATCH_SIZE
 
 _WORDS_PER_CALL = 4096
 
@@ -43,7 +43,7 @@ class WordMemo:
     affects speed only, never results.
     """
 
-    def __init__(self, value_type: pa.DataType, max_bytes: int = 24 << 20):
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 16 << 20):
         self._words = pa.array([], pa.string())
         self._values = pa.array([], value_type)
         self._max_bytes = max_bytes
@@ -53,6 +53,8 @@ class WordMemo:
         known = len(self._words)
         encoded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         self._words = encoded.dictionary
+        # The hash table behind that encoding is by far the largest allocation here.
+        pa.default_memory_pool().release_unused()
         unknown = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
         fresh = [pa.array([compute(word) for word in some.to_pylist()], self._values.type) for some in unknown]
         self._values = pa.concat_arrays([self._values, *fresh])
