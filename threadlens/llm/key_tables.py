@@ -4,22 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.tasks import arrow_schema, byte_view, offsets_of, run_starts, slices
+from threadlens.llm.tasks import arrow_schema, byte_view, map_batches, offsets_of, run_starts, slices
 
 _KEYS_PER_FLUSH = 2_000_000
 _KEYS_PER_SHARD = 2_000_000
-_FILTER_WORDS = 1 << 19
+_FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (0, 6, 12)
 _BLOCK_TYPES = {"key": np.int64, "tag": np.int32, "count": np.int32}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark frees a job's shuffle space when it ends, and not at some later garbage collection."""
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
 
 
 def count_keys(
@@ -59,7 +72,7 @@ def count_keys(
         keys, tags, counts = _summed(*columns)
         return pa.table({"key": keys, "tag": tags, "count": counts}).filter(counts >= min_count)
 
-    dealt = texts.select("text").mapInArrow(count_in_task, block_schema)
+    dealt = map_batches(texts.select("text"), count_in_task, block_schema)
     return dealt.groupBy("shard").applyInArrow(merge, "key long, tag int, count long")
 
 

@@ -27,10 +27,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.key_tables import CommonWeights, KeyIndex, count_keys
+from threadlens.llm.key_tables import CommonWeights, KeyIndex, count_keys, freeing_shuffles
 from threadlens.llm.tasks import Columns, ids_and_texts, lists, map_slices, ship, text_or_empty
 from threadlens.llm.words import scramble, word_hashes
-from threadlens.scratch import materialize
+from threadlens.scratch import WorkingCopy, materialize
 
 # Ends every text, and is the history of the next one's first word.
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"end of text"))
@@ -40,7 +40,7 @@ _PRIOR = 0.5
 
 @dataclass(frozen=True)
 class Level:
-    """The candidate states of one length: their `index` by key, log10 `escapes`, and which are `retained`."""
+    """The candidate states of one length: their keys, their parents' keys, log10 `escapes`, and which stay."""
 
     index: KeyIndex
     parents: np.ndarray
@@ -73,23 +73,19 @@ def fit_suffix_tree(
     """
     texts = docs.select(text_or_empty("text"))
     most_words = texts.agg(F.sum(F.shiftright(F.octet_length("text"), 1) + 2)).first()[0] or 0
-    grams = materialize(_count_followers(texts, [], most_words), "word-counts")
+    grams = _count_followers(texts, [], most_words, WorkingCopy(docs.sparkSession, "word-counts"))
     tokens, distinct_tokens = grams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     grams = grams.withColumns(
         {
-            "word": F.col("key"),
-            "parent": F.lit(0).cast("long"),
             "probability": (F.col("count") + _PRIOR) / _root_total(tokens, distinct_tokens),
             "weight": F.log10((F.col("count") + _PRIOR) / _PRIOR),
         }
     )
     levels: list[Level] = []
     tables = [grams]
-    for depth in range(max_depth):
+    for _ in range(max_depth):
         frequent = grams.where(F.col("count") >= max(min_count, min_share * tokens))
-        if depth:
-            frequent = frequent.where(F.col("word") != int(_BOUNDARY.view(np.int64)))
-        states = frequent.select("key", "parent", "count").toArrow().sort_by("key")
+        states = _as_states(frequent.select("key", "tag", "count").toArrow().sort_by("key"), levels)
         if not states.num_rows:
             break
         level, grams = _grow(texts, levels, states, grams, min_divergence)
@@ -165,7 +161,17 @@ def _descend(tokens: np.ndarray, levels: list[Level]) -> Iterator[tuple[np.ndarr
         yield positions, states[found].astype(np.int32), grams
 
 
-def _count_followers(texts: DataFrame, levels: list[Level], at_most: int) -> DataFrame:
+def _as_states(grams: pa.Table, levels: list[Level]) -> pa.Table:
+    """N-grams of the deepest level with the key of their `parent`, leaving out those that reach a text's end."""
+    if not levels:
+        return grams.append_column("parent", pa.array(np.zeros(len(grams), np.int64)))
+    states = grams["tag"].to_numpy()
+    words = grams["key"].to_numpy().view(np.uint64) ^ scramble(levels[-1].index.keys[states])
+    parents = words ^ scramble(levels[-1].parents[states])
+    return grams.append_column("parent", pa.array(parents.view(np.int64))).filter(words != _BOUNDARY)
+
+
+def _count_followers(texts: DataFrame, levels: list[Level], at_most: int, copy: WorkingCopy) -> DataFrame:
     """Counts the n-grams of the deepest states. One seen once gets no mass of its own, except at the root."""
     shared = ship(texts.sparkSession, levels)
 
@@ -173,7 +179,8 @@ def _count_followers(texts: DataFrame, levels: list[Level], at_most: int) -> Dat
         *_, (_, states, grams) = _descend(_tokens(some)[0], shared.value)
         return grams, states
 
-    return count_keys(texts, followers, at_most, min_count=2 if levels else 1)
+    with freeing_shuffles(texts.sparkSession):
+        return copy.save(count_keys(texts, followers, at_most, min_count=2 if levels else 1))
 
 
 def _grow(
@@ -182,7 +189,8 @@ def _grow(
     """The next level, and its n-grams with the same columns as the `shorter` ones of the level before."""
     keys, parents = (states[name].to_numpy().view(np.uint64) for name in ("key", "parent"))
     totals, level = states["count"].to_numpy(), Level(KeyIndex(keys), parents)
-    counted = materialize(_count_followers(texts, [*levels, level], int(totals.sum())), "follower-counts")
+    latest = WorkingCopy(texts.sparkSession, "n-grams")
+    counted = _count_followers(texts, [*levels, level], int(totals.sum()), latest)
 
     count = F.col("count")
     listed, own_mass = _sums_by_state(counted, len(keys), count, count - 1)
@@ -191,14 +199,12 @@ def _grow(
         "tag": np.arange(len(keys), dtype=np.int32),
         "total": totals,
         "escape": escapes,
-        "salt": scramble(keys).view(np.int64),
-        "parent_salt": scramble(parents).view(np.int64),
+        "to_parent": (scramble(keys) ^ scramble(parents)).view(np.int64),
     }
     grams = counted.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(by_state))), "tag")
-    grams = grams.withColumn("word", F.col("key").bitwiseXOR(F.col("salt")))
     # A shorter n-gram is the parent of at most one per state, so no key of this join grows with the corpus.
     inherited = shorter.select(F.col("key").alias("parent"), F.col("probability").alias("inherited"))
-    grams = grams.withColumn("parent", F.col("word").bitwiseXOR(F.col("parent_salt"))).join(inherited, "parent")
+    grams = grams.withColumn("parent", F.col("key").bitwiseXOR(F.col("to_parent"))).join(inherited, "parent")
     backed_off = F.col("escape") * F.col("inherited")
     probability, without_one = ((count - discount) / F.col("total") + backed_off for discount in (1, 2))
     estimates = {
@@ -206,8 +212,8 @@ def _grow(
         "weight": F.log10(probability / backed_off),
         "divergence": count * F.log10(without_one / F.col("inherited")),
     }
-    grams = grams.withColumns(estimates).select("key", "tag", "count", "word", "parent", *estimates)
-    grams = materialize(grams, "n-grams")
+    with freeing_shuffles(texts.sparkSession):
+        grams = latest.save(grams.withColumns(estimates).select("key", "tag", "count", *estimates))
     (divergence,) = _sums_by_state(grams, len(keys), F.col("divergence"))
     divergence += (totals - listed) * np.log10(escapes)
     return replace(level, escapes=np.log10(escapes), retained=divergence >= min_divergence), grams
