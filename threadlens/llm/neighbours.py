@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.kmeans_tree import KMeansTree
 from threadlens.llm.tasks import Columns, map_slices, offsets_of, run_starts, ship, slices
+from threadlens.operators.joins import join_lookup
 from threadlens.scratch import materialize
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("leaf", pa.int32()), ("score", pa.float64())])
@@ -101,12 +102,17 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int, visits: int, block_queries: int = 4096) -> DataFrame:
         """Compare each query with the rows of its first `visits` leaves, and of more if those have too few.
 
-        A task holds one shard and at most about `block_queries` of the queries that visit it.
+        A task holds one shard and about `block_queries` of its visitors at most. A shard is repeated only as
+        often as its own visitors need.
         """
-        queries = self._comparable(queries)
-        blocks = max(1, math.ceil(queries.count() / block_queries))
-        visitors = self._routed(queries, k, visits).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        hosts = self._sharded().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        routes = materialize(self._routed(self._comparable(queries), k, visits), "query-routes")
+        visitors = routes.select("vec_id", "embedding", F.inline("stops"))
+        demand = visitors.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        demand = materialize(demand, "shard-demand")
+        visitors = join_lookup(visitors, demand, "shard", ["vec_id"])
+        visitors = visitors.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        hosts = self._sharded().join(demand.toDF("shard", "copies"), "shard")
+        hosts = hosts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
         def search_shard(guests: pa.Table, rows: pa.Table) -> pa.Table:
             if not guests.num_rows or not rows.num_rows:
@@ -131,7 +137,7 @@ class NeighbourIndex:
         return self.rows.join(F.broadcast(layout), "leaf").select(shard, "vec_id", "leaf", "embedding")
 
     def _routed(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """A row for each query and shard it visits, with the `leaves` it wants there."""
+        """Each query with its `stops`: the shards it visits and the leaves it wants there."""
         shared, shard_rows = self._shared_tree, self._shard_rows
         bounds = offsets_of(self._leaf_rows).tolist()
 
@@ -151,7 +157,9 @@ class NeighbourIndex:
             return some["vec_id"], some["embedding"], stops
 
         schema = "vec_id long, embedding array<double>, stops array<struct<shard: long, leaves: array<int>>>"
-        return map_slices(queries, route, schema, 16 * self._dimension).select("vec_id", "embedding", F.inline("stops"))
+        # A query is few bytes but much work, hence the explicit tasks.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return map_slices(queries.repartition(tasks, "vec_id"), route, schema, 16 * self._dimension)
 
     def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
         shared = ship(self._spark, probes)
