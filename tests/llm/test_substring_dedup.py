@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,19 @@ def test_odd_rows_whole_copies_and_repeats_within_a_text(spark):
     assert Counter((row.doc_id, row.text) for row in found.collect() if row.row == "my row") == Counter(expected)
 
 
+def test_a_long_stutter_is_cut_down_to_its_first_turn(spark):
+    rows, expected = [], {}
+    for period in (1, 2, 3, 4, 9):
+        for repeated_words in (49, 50, 51, 66, 3000):
+            key = len(rows)
+            turn = [f"{word}{key}" for word in prose(key, period).split()]
+            stutter = " ".join(islice(cycle(turn), period + repeated_words))
+            head, tail = prose(100 + key, key + 1), f"<{key}>"
+            rows.append((key, f"{head} {stutter} {tail}"))
+            expected[key] = " ".join([head, *turn, tail]) if repeated_words >= 50 else rows[-1][1]
+    assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, rows)).collect()} == expected
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     found = remove_repeated_passages(documents(spark, []), spans=None)
     assert found.columns == ["doc_id", "text"] and found.collect() == []

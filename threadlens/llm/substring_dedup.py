@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     occurrence stays. Passages must be equal byte for byte, and words are separated by ASCII white space.
     A text is compared only with the first occurrences of its chunks. Among near copies those are scattered, so
     overlapping stretches of several sources count as one passage, and a few words at its ends may stay. A stutter
-    of up to three words over and over has no content-defined cut, and may stay too.
+    of a few words over and over repeats itself, so only its first turn stays if `min_words` follow that.
     The column named by `spans`, which replaces one of that name, lists what went: `start` and `end` in code
     points of the old text, and the `source_id` of the earliest document that it was found in.
 
@@ -80,13 +80,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
 
 @dataclass(frozen=True)
 class Chunks:
-    """Per chunk: the number of its text, its `start` and `end` in that text's bytes, its words and its digest."""
+    """Per chunk: the number of its text, its `start` and `end` in that text's bytes, its words and its digest.
+
+    `period` is the length in bytes of one turn of the stutter that a chunk ends in, or 0.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     words: np.ndarray
     digest: np.ndarray
+    period: np.ndarray
 
 
 def content_defined_chunks(texts: pa.Array) -> Chunks:
@@ -111,7 +115,18 @@ def content_defined_chunks(texts: pa.Array) -> Chunks:
     start, end, text, view = starts[lasts - words + 1], ends[lasts], owners[lasts], data.tobytes()
     digests = [xxhash.xxh3_64_intdigest(view[first:last]) for first, last in zip(start.tolist(), end.tolist())]
     origin = offsets[text] + _GEAR_MEMORY
-    return Chunks(text, start - origin, end - origin, words, np.array(digests, np.uint64).view(np.int64))
+    period, forced = np.zeros_like(lasts), words == _MAX_CHUNK_WORDS
+    period[forced] = _stutter_periods(hashes, ends, lasts[forced])
+    return Chunks(text, start - origin, end - origin, words, np.array(digests, np.uint64).view(np.int64), period)
+
+
+def _stutter_periods(hashes: np.ndarray, ends: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For each word of `lasts`, the fewest bytes back at which the words up to it had the same hashes, or 0."""
+    recent, periods = lasts[:, None] - np.arange(_RADIUS), np.zeros_like(lasts)
+    for step in range(_RADIUS, 0, -1):
+        recurs = (hashes[recent] == hashes[recent - step]).all(axis=1)
+        periods = np.where(recurs, ends[lasts] - ends[lasts - step], periods)
+    return periods
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -124,21 +139,27 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _repeated_chunks(texts: DataFrame) -> DataFrame:
-    """Every chunk that occurred before, with the `source_id` and the `shift` in position of its first occurrence."""
+    """Every chunk that occurred before, with the `source_id` and the `shift` in position of its first occurrence.
+
+    The forced cuts of a stutter need not line up with any others, so its chunks also point one turn back.
+    """
 
     def chunk(rows: pa.RecordBatch) -> Columns:
         found = content_defined_chunks(rows["text"])
-        return rows["doc_id"].take(found.text), found.start, found.end - found.start, found.words, found.digest
+        ids = rows["doc_id"].take(found.text)
+        return ids, found.start, found.end - found.start, found.words, found.digest, found.period
 
-    chunks = map_slices(texts, chunk, "doc_id long, start int, length int, words tinyint, digest long")
+    chunks = map_slices(texts, chunk, "doc_id long, start int, length int, words tinyint, digest long, period int")
     chunks = materialize(chunks, "chunks")
+    turn_before = {"source_id": F.col("doc_id"), "shift": -F.col("period")}
+    stutters = chunks.where(F.col("period") > 0).withColumns(turn_before).drop("digest", "period")
     repeated = chunks.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    chunks = materialize(prefilter(chunks, repeated), "repeated-chunks")
+    chunks = materialize(prefilter(chunks.drop("period"), repeated), "repeated-chunks")
     firsts = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     later = salted_join(chunks, firsts, "digest", ["doc_id", "start"])
     later = later.where(F.struct("doc_id", "start") != F.col("first"))
     origin = {"source_id": F.col("first.doc_id"), "shift": F.col("first.start") - F.col("start")}
-    return later.withColumns(origin).drop("digest", "first")
+    return later.withColumns(origin).drop("digest", "first").unionByName(stutters)
 
 
 def _matches(chunks: DataFrame, min_words: int, reach: int) -> DataFrame:
