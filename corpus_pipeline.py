@@ -18,8 +18,8 @@ from threadlens.scratch import WorkingCopy, materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are clearly in none of them.
 
-    Null, empty and letterless texts go. A null `lang` does not matter, unless no row has one: then no
-    language is known, and nothing is kept.
+    Null, empty and letterless texts go. A null `lang` does not matter; if no row has one, there is
+    nothing to judge by, and all other texts stay.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 

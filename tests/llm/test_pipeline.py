@@ -30,6 +30,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert {row.doc_id for row in packed} == {*kept, 6} and max(row.offset + row.length for row in packed) == 4096
 
 
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    texts = [prose(1, 20), None, "12 345", "日本語", ""]
+    docs = spark.createDataFrame([(key, text, None, None, None) for key, text in enumerate(texts)], COLUMNS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [0, 3]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -106,7 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of the model's languages with at least `min_score`."""
+    """The rows, with all their columns, whose text is in one of the model's languages with at least `min_score`.
+
+    A model without languages has no grounds to reject a text, so then only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty("text").rlike(_LETTER))
     shared = ship(docs.sparkSession, model)
 
     @F.arrow_udf("boolean")
