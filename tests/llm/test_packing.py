@@ -87,3 +87,12 @@ def test_sequences_hold_every_token_of_every_row(spark, path):
 
 def test_an_empty_table_gives_no_sequences(spark, path):
     assert pack_pieces(cut_pieces(documents(spark, []), path, end_id=1)).collect() == []
+
+
+def test_null_and_repeated_ids_do_not_crowd_one_pool(spark):
+    rows = [(key, 0, 10) for key in (*range(400), *[None] * 400, *[7] * 400)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, capacity=10, pool_size=100).collect()
+    assert Counter(row[:3] for row in packed) == Counter(rows)
+    assert len({row.sequence_id for row in packed}) == len(rows)
+    assert max(Counter(row.sequence_id % 12 for row in packed).values()) <= 200

@@ -15,6 +15,7 @@ from threadlens.llm import bin_completion
 from threadlens.llm.pretokens import Pretokenizer
 from threadlens.llm.tasks import Columns, ids_and_texts, map_slices, offsets_of, ship
 from threadlens.llm.word_memo import MEMO_SLICE_SIZE, WordMemo, cut_at_seams
+from threadlens.operators.joins import might_match
 from threadlens.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -67,8 +68,8 @@ def pack_pieces(
         return placed.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    # A pool is named by its first sequence id. The rows are few bytes but much work, hence the explicit tasks.
-    pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
+    pooled = _in_pools(pieces, pools, pool_size)
+    # The rows are few bytes but much work, hence the explicit tasks.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pooled.repartition(min(pools, tasks), "sequence_id").groupBy("sequence_id").applyInArrow(pack_pool, schema)
 
@@ -82,6 +83,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _in_pools(saved: DataFrame, pools: int, pool_size: int) -> DataFrame:
+    """Saved pieces with their pool, which is named by its first `sequence_id`.
+
+    The ids decide, so the pools are the same however the table is partitioned. Only a pool that null or repeated
+    ids would crowd is dealt out again, by each row's place in its file, which a retried task finds unchanged.
+    """
+    file = saved.metadataColumn("_metadata")
+    place = F.xxhash64(file["file_name"], file["row_index"])
+    dealt = saved.withColumns({"sequence_id": F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)), "offset": place})
+    crowded = dealt.groupBy("sequence_id").count().where(F.col("count") > 2 * pool_size).select("sequence_id")
+    pool = F.when(F.col("_crowded"), F.pmod("offset", F.lit(pools))).otherwise(F.col("sequence_id"))
+    return might_match(crowded, dealt, "_crowded").withColumn("sequence_id", pool).drop("offset", "_crowded")
+
+
 def _places(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of each piece's sequence, and its offset there."""
     if not all(length and 0 < length <= capacity for length in lengths):
