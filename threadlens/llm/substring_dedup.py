@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     occurrence stays. Passages must be equal byte for byte, and words are separated by ASCII white space.
     A text is compared only with the first occurrences of its chunks. Among near copies those are scattered, so
     overlapping stretches of several sources count as one passage, and a few words at its ends may stay. A stutter
-    of a few words over and over repeats itself, so only its first turn stays if `min_words` follow that.
+    of a few words over and over repeats itself, so only its first turn stays if `min_words` follow that. With
+    fewer after the first turn it may stay whole, even where an earlier document has the same stutter.
     The column named by `spans`, which replaces one of that name, lists what went: `start` and `end` in code
     points of the old text, and the `source_id` of the earliest document that it was found in.
 
