@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.authors import is_author
+from threadlens.operators.joins import join_lookup
+from threadlens.scratch import materialize
 
 TILE_SIZE = 256
 
@@ -48,33 +50,24 @@ def audience_overlap(writings: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
     """For every two subreddits with an author in common: their audiences, the overlap and its Jaccard index.
 
     The counts are the product of the author-by-subreddit matrix with its transpose, taken in blocks.
-    An author's subreddits are cut into tiles of bounded size, equal blocks of different authors are
+    An author's subreddits are dealt into tiles of about `tile_size`, equal blocks of different authors are
     merged into one weighted block, and the blocks are spread over the cluster before they are expanded.
-    A bot that writes everywhere thus adds one count to each cell of the result, shared among many tasks.
+    Tiles are built and paired under their own keys, so a bot that writes everywhere is shared among many tasks.
     """
-    members = (
-        writings.where(is_author(F.col("author")) & F.col("subreddit").isNotNull())
-        .select("author", "subreddit")
-        .distinct()
-    )
-    place = F.row_number().over(Window.partitionBy("author").orderBy("subreddit"))
-    tiles = (
-        members.withColumn("tile", F.ceil(place / tile_size))
-        .groupBy("author", "tile")
-        .agg(F.sort_array(F.collect_list("subreddit")).alias("subreddits"))
-        .where((F.col("tile") > 1) | (F.size("subreddits") >= min(2, tile_size)))
-    )
+    members = writings.where(is_author(F.col("author")) & F.col("subreddit").isNotNull())
+    members = materialize(members.select("author", "subreddit").distinct(), "audiences")
+    tiles = _tiles(members, tile_size)
+    up_to_own = F.explode(F.sequence(F.lit(0), "tile")).alias("tile")
+    partners = tiles.select("author", F.col("tile").alias("own"), up_to_own, F.col("subreddits").alias("columns"))
     blocks = (
-        tiles.toDF("author", "tile_a", "rows")
-        .join(tiles.toDF("author", "tile_b", "columns"), "author")
-        .where(F.col("tile_a") <= F.col("tile_b"))
-        .groupBy("rows", "columns")
+        tiles.join(partners, ["author", "tile"])
+        .groupBy(F.col("subreddits").alias("rows"), "columns", (F.col("tile") == F.col("own")).alias("diagonal"))
         .count()
     )
     shared = (
-        blocks.withColumn("subreddit_a", F.explode("rows"))
-        .withColumn("subreddit_b", F.explode(F.filter("columns", lambda name: name > F.col("subreddit_a"))))
-        .groupBy("subreddit_a", "subreddit_b")
+        blocks.withColumn("one", F.explode("rows"))
+        .withColumn("other", F.explode(F.filter("columns", lambda name: ~F.col("diagonal") | (name > F.col("one")))))
+        .groupBy(F.least("one", "other").alias("subreddit_a"), F.greatest("one", "other").alias("subreddit_b"))
         .agg(F.sum("count").alias("shared"))
     )
     audiences = members.groupBy("subreddit").count()
@@ -86,5 +79,13 @@ def audience_overlap(writings: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
     )
 
 
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """The `subreddits` of each author who has several, dealt by a hash into tiles of about `tile_size`."""
+    breadth = members.groupBy("author").count().where(F.col("count") > 1)
+    tile = F.pmod(F.xxhash64("subreddit"), F.ceil(F.col("count") / tile_size)).alias("tile")
+    dealt = join_lookup(members, breadth, "author", ["subreddit"]).groupBy("author", tile)
+    return dealt.agg(F.sort_array(F.collect_list("subreddit")).alias("subreddits"))
+
+
 def _jaccard(size_a: str, size_b: str) -> Column:
     return F.col("shared") / (F.col(size_a) + F.col(size_b) - F.col("shared"))
