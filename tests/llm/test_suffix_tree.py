@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
+from threadlens.llm import key_tables
 from threadlens.llm.suffix_tree import fit_suffix_tree, score_texts
 
 END = None
@@ -81,12 +82,27 @@ def test_scores_equal_the_plain_model_however_much_is_broadcast(spark, tree, bro
 def test_memory_is_long_only_where_it_helps(tree):
     plain = PlainTree(TRAINING)
     assert ("king", "of", "the") in plain.states and ("noise0", "noise1") not in plain.states
-    assert [level.retained.sum() for level in tree.levels] == [Counter(map(len, plain.states))[n] for n in (1, 2, 3)]
+    assert Counter(row.depth for row in tree.states.collect()) == Counter(map(len, plain.states - {()}))
     vocabulary = [*plain.followers[()], "unknown"]
     for state in plain.states:
         assert sum(plain.probability(state, token) for token in vocabulary) == pytest.approx(1)
 
 
+def test_a_rare_context_counts_however_large_the_corpus(spark):
+    rare = "once in a blue moon"
+    texts = [rare] * 8 + ["filler " * 1000] * 900
+    (found,) = score_texts(documents(spark, [(1, rare)]), fit_suffix_tree(documents(spark, enumerate(texts)))).collect()
+    assert found[1:] == pytest.approx(PlainTree(texts).scores(rare), rel=1e-9)
+
+
+def test_overfull_filters_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(key_tables, "_FILTER_WORDS", 1)
+    crowded, plain = fit_suffix_tree(documents(spark, enumerate(TRAINING))), PlainTree(TRAINING)
+    texts = [story(seed) for seed in range(140, 160)] + ["", "never seen of the road"]
+    found = score_texts(documents(spark, enumerate(texts)), crowded, broadcast_keys=10).orderBy("doc_id").collect()
+    assert [row[1:] for row in found] == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]
+
+
 def test_unseen_text_beats_the_base_and_its_own_words_shuffled(spark, tree):
     words = story(5000, 100).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))]

@@ -20,7 +20,7 @@ _KEYS_PER_FLUSH = 2_000_000
 _KEYS_PER_SHARD = 2_000_000
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (0, 6, 12)
-_BLOCK_TYPES = {"key": np.int64, "tag": np.int32, "count": np.int32}
+_BLOCK_TYPES = {"key": np.int64, "tag": np.int64, "count": np.int32}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -73,7 +73,7 @@ def count_keys(
         return pa.table({"key": keys, "tag": tags, "count": counts}).filter(counts >= min_count)
 
     dealt = map_batches(texts.select("text"), count_in_task, block_schema)
-    return dealt.groupBy("shard").applyInArrow(merge, "key long, tag int, count long")
+    return dealt.groupBy("shard").applyInArrow(merge, "key long, tag long, count long")
 
 
 def _summed(keys: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,6 +97,22 @@ class KeyIndex:
         return self._table.get_indexer(keys.view(np.int64))
 
 
+class KeyFilter:
+    """A Bloom filter of a table's evenly spread `key`. Its size is fixed, so more keys only let more others pass."""
+
+    def __init__(self, table: DataFrame):
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+        word = F.shiftright("key", 18).bitwiseAND(_FILTER_WORDS - 1).alias("word")
+        words = table.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
+        self._words = np.zeros(_FILTER_WORDS, np.int64)
+        self._words[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def might_have(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.int64)
+        bits = np.bitwise_or.reduce([np.int64(1) << (keys >> shift & 63) for shift in _FILTER_SHIFTS])
+        return self._words[keys >> 18 & len(self._words) - 1] & bits == bits
+
+
 class CommonWeights:
     """What tasks can know of a table of `key`, `count` and `weight` within a fixed amount of memory.
 
@@ -111,11 +127,7 @@ class CommonWeights:
         common = frequent.select("key", "weight").dropDuplicates(["key"]).toArrow()
         self._index = KeyIndex(common["key"].to_numpy())
         self._weights = np.append(common["weight"].to_numpy(), 0.0)
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-        word = F.shiftright("key", 18).bitwiseAND(_FILTER_WORDS - 1).alias("word")
-        words = self.rest(table).groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
-        self._filter = np.zeros(_FILTER_WORDS, np.int64)
-        self._filter[words["word"].to_numpy()] = words["bits"].to_numpy()
+        self._filter = KeyFilter(self.rest(table))
 
     def rest(self, table: DataFrame) -> DataFrame:
         return table.where(F.col("count") < self._min_count)
@@ -124,9 +136,7 @@ class CommonWeights:
         """The weights (0 if not found), which keys were found, and the positions of those left open."""
         places = self._index.find(keys)
         missed = np.flatnonzero(places < 0)
-        others = keys[missed].view(np.int64)
-        bits = np.bitwise_or.reduce([np.int64(1) << (others >> shift & 63) for shift in _FILTER_SHIFTS])
-        return self._weights[places], places >= 0, missed[self._filter[others >> 18 & _FILTER_WORDS - 1] & bits == bits]
+        return self._weights[places], places >= 0, missed[self._filter.might_have(keys[missed])]
 
 
 def _count_that_leaves(table: DataFrame, max_rows: int) -> int:

@@ -11,24 +11,26 @@ The first term is zero for words never seen in that state, and the escape is the
 In logarithms, a state adds its escape to its parent's prediction, and a boost for the words it lists. So a
 text's score is a sum of weights over its n-grams, and no single machine has to hold them all.
 
-Words and n-grams are known by 64-bit keys: `key(state, w) = scramble(key(state)) ^ hash(w)`, with 0 for the root.
+Words and n-grams are known by 64-bit keys: `key(state, w) = key(state) ^ hash(w)`. A state's key is that of its
+n-gram, scrambled, and 0 for the root.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import islice
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.key_tables import CommonWeights, KeyIndex, count_keys, freeing_shuffles
-from threadlens.llm.tasks import Columns, ids_and_texts, lists, map_slices, ship, text_or_empty
+from threadlens.llm.components import salted_join
+from threadlens.llm.key_tables import CommonWeights, KeyFilter, count_keys, freeing_shuffles
+from threadlens.llm.tasks import Columns, ids_and_texts, lists, map_batches, map_slices, ship, text_or_empty
 from threadlens.llm.words import scramble, word_hashes
 from threadlens.scratch import WorkingCopy, materialize
 
@@ -38,78 +40,80 @@ _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"end of text"))
 _PRIOR = 0.5
 
 
-@dataclass(frozen=True)
-class Level:
-    """The candidate states of one length: their keys, their parents' keys, log10 `escapes`, and which stay."""
-
-    index: KeyIndex
-    parents: np.ndarray
-    escapes: np.ndarray | None = None
-    retained: np.ndarray | None = None
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """The states, and a distributed table of the `count` and log10 `weight` of every word and listed n-gram."""
+    """Two distributed tables of `key`, `count` and log10 `weight`.
+
+    `states` has the escape and `depth` of every retained state, and `weights` every word and listed n-gram.
+    """
 
     tokens: int
     distinct_tokens: int
-    levels: list[Level]
+    max_depth: int
+    states: DataFrame
     weights: DataFrame
 
 
-def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_count: int = 8, min_divergence: float = 1.0
-) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_count: int = 8, min_divergence: float = 1.0) -> SuffixTree:
     """Learn from the whole `text` of all rows. Tokens are words with A-Z lower-cased, and one end per text.
 
-    A run of up to `max_depth` words is tested as a state if it precedes at least `min_count` tokens and
-    `min_share` of all, so there are at most 1 / `min_share` of each length, and only these are broadcast.
-    The vocabulary and the next-word tables have no limit. A state is retained, with its ancestors, if its
+    Every run of up to `max_depth` words that precedes at least `min_count` tokens is tested as a state. The
+    states, the vocabulary and the next-word tables have no limit. A state is retained, with its ancestors, if its
     count times its Kullback-Leibler divergence from its parent (base 10) reaches `min_divergence`. That is
     estimated leaving one occurrence out, as sparse counts would otherwise always seem to diverge.
 
     A null text counts as an empty one, a repeated row as often as it occurs, and no rows give an empty model.
     """
-    texts = docs.select(text_or_empty("text"))
+    spark, texts = docs.sparkSession, docs.select(text_or_empty("text"))
     most_words = texts.agg(F.sum(F.shiftright(F.octet_length("text"), 1) + 2)).first()[0] or 0
-    grams = _count_followers(texts, [], most_words, WorkingCopy(docs.sparkSession, "word-counts"))
-    tokens, distinct_tokens = grams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    grams = grams.withColumns(
-        {
-            "probability": (F.col("count") + _PRIOR) / _root_total(tokens, distinct_tokens),
-            "weight": F.log10((F.col("count") + _PRIOR) / _PRIOR),
-        }
-    )
-    levels: list[Level] = []
-    tables = [grams]
-    for _ in range(max_depth):
-        frequent = grams.where(F.col("count") >= max(min_count, min_share * tokens))
-        states = _as_states(frequent.select("key", "tag", "count").toArrow().sort_by("key"), levels)
-        if not states.num_rows:
-            break
-        level, grams = _grow(texts, levels, states, grams, min_divergence)
-        levels.append(level)
-        tables.append(grams)
-
-    for deeper, shallower in zip(levels[:0:-1], levels[-2::-1]):
-        shallower.retained[np.isin(shallower.index.keys, deeper.parents[deeper.retained])] = True
-    weights = tables[0].select("key", "count", "weight")
-    for level, table in zip(levels, tables[1:]):
-        retained = docs.sparkSession.createDataFrame(pa.table({"tag": np.flatnonzero(level.retained)}))
-        weights = weights.union(table.join(F.broadcast(retained), "tag", "left_semi").select(*weights.columns))
-    return SuffixTree(tokens, distinct_tokens, levels, weights)
+    with freeing_shuffles(spark):
+        words = materialize(_count_followers(texts, [], most_words).drop("word"), "word-counts")
+        tokens, distinct_tokens = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        grams = words = words.withColumns(
+            {
+                "state": F.lit(0).cast("long"),
+                "parent": F.lit(0).cast("long"),
+                "probability": (F.col("count") + _PRIOR) / _root_total(tokens, distinct_tokens),
+                "weight": F.log10((F.col("count") + _PRIOR) / _PRIOR),
+            }
+        )
+        filters, levels, tables, copies = [], [], [], []
+        for depth in range(1, max_depth + 1):
+            state_copy, gram_copy = WorkingCopy(spark, "candidate-states"), WorkingCopy(spark, "n-grams")
+            copies += state_copy, gram_copy
+            candidates = state_copy.save(_as_states(grams.where(F.col("count") >= min_count), depth))
+            followers = candidates.agg(F.sum("total")).first()[0]
+            if not followers:
+                break
+            filters.append(KeyFilter(candidates.select(F.col("state").alias("key"))))
+            counted = gram_copy.save(_count_followers(texts, filters, followers))
+            candidates = state_copy.save(_with_escapes(candidates, counted))
+            grams = _estimate(counted, candidates, grams, gram_copy)
+            levels.append(state_copy.save(_tested(candidates, grams, min_divergence)))
+            tables.append(grams.select("key", "count", "weight", "state"))
+
+        states = spark.createDataFrame([], "key long, count long, weight double, depth int")
+        weights = words.select("key", "count", "weight")
+        if levels:
+            retained = _retained(levels)
+            states = retained.select("state", "total", F.log10("escape"), "depth").toDF(*states.columns)
+            listed = salted_join(reduce(DataFrame.union, tables), retained.select("state"), "state", ["key"])
+            weights = weights.union(materialize(listed.select(*weights.columns), "n-gram-weights"))
+    for copy in copies:
+        copy.discard()
+    return SuffixTree(tokens, distinct_tokens, len(levels), states, weights)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_keys: int = 1_000_000) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known` and the text's log10 probability at the root (`base_score`) and in all (`score`).
 
-    The weights of up to `broadcast_keys` frequent n-grams are broadcast, and the rest are joined; the result
+    Up to `broadcast_keys` frequent n-grams and as many states are broadcast, and the rest are joined; the result
     does not depend on that number. A null or empty text is just its end token, and texts of any length are
     scored whole. Every row gives one row, also with a null or repeated id, and an empty table an empty one.
     """
-    common = CommonWeights(tree.weights, broadcast_keys)
-    model = ship(docs.sparkSession, (tree.levels, common))
+    with freeing_shuffles(docs.sparkSession):
+        escapes, common = CommonWeights(tree.states, broadcast_keys), CommonWeights(tree.weights, broadcast_keys)
+    model = ship(docs.sparkSession, (tree.max_depth, escapes, common))
 
     def score_in_task(rows: pa.RecordBatch) -> Columns:
         return rows["doc_id"], *_partial_scores(rows["text"], *model.value)
@@ -121,7 +125,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_keys: int = 1_000_0
 
     asked = partial.select("file", "row", F.size("words").alias("n_words"), F.posexplode(F.concat("words", "grams")))
     asked = asked.select("file", "row", (F.col("pos") < F.col("n_words")).alias("at_root"), F.col("col").alias("key"))
-    answers = asked.join(common.rest(tree.weights), "key").groupBy("file", "row")
+    rest = common.rest(tree.weights).unionByName(escapes.rest(tree.states).drop("depth"))
+    answers = asked.join(rest, "key").groupBy("file", "row")
     answers = answers.agg(
         F.count_if("at_root").alias("more_known"),
         F.sum(F.when(F.col("at_root"), F.col("weight"))).alias("more_root"),
@@ -148,86 +153,94 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _BOUNDARY), np.diff(offsets) + 1
 
 
-def _descend(tokens: np.ndarray, levels: list[Level]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the root and then each level: the positions with a state there, those states, and the n-grams' keys."""
-    positions, grams = np.arange(len(tokens)), tokens
-    yield positions, np.zeros(len(tokens), np.int32), grams
-    for level in levels:
-        states = level.index.find(grams)
-        found = np.flatnonzero(states >= 0)
-        # The last text's end wraps around to be the first text's history.
-        positions = (positions[found] + 1) % len(tokens)
-        grams = scramble(grams[found]) ^ tokens[positions]
-        yield positions, states[found].astype(np.int32), grams
-
-
-def _as_states(grams: pa.Table, levels: list[Level]) -> pa.Table:
-    """N-grams of the deepest level with the key of their `parent`, leaving out those that reach a text's end."""
-    if not levels:
-        return grams.append_column("parent", pa.array(np.zeros(len(grams), np.int64)))
-    states = grams["tag"].to_numpy()
-    words = grams["key"].to_numpy().view(np.uint64) ^ scramble(levels[-1].index.keys[states])
-    parents = words ^ scramble(levels[-1].parents[states])
-    return grams.append_column("parent", pa.array(parents.view(np.int64))).filter(words != _BOUNDARY)
-
-
-def _count_followers(texts: DataFrame, levels: list[Level], at_most: int, copy: WorkingCopy) -> DataFrame:
-    """Counts the n-grams of the deepest states. One seen once gets no mass of its own, except at the root."""
-    shared = ship(texts.sparkSession, levels)
+def _next_states(grams: np.ndarray) -> np.ndarray:
+    """The state that each token follows. The last text's end wraps around to be the first text's history."""
+    return scramble(np.roll(grams, 1))
+
+
+def _as_states(grams: DataFrame, depth: int) -> DataFrame:
+    """N-grams as a `state` with its `parent` state and `total`, leaving out those that run into a text's end."""
+    if depth > 1:
+        grams = grams.where(F.col("key").bitwiseXOR(F.col("state")) != int(_BOUNDARY.view(np.int64)))
+
+    def scrambled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys = (scramble(rows[name].to_numpy().view(np.uint64)).view(np.int64) for name in ("key", "parent"))
+            yield pa.record_batch([*keys, rows["count"]], ["state", "parent", "total"])
+
+    states = map_batches(grams.select("key", "parent", "count"), scrambled, "state long, parent long, total long")
+    return states.withColumn("depth", F.lit(depth))
+
+
+def _count_followers(texts: DataFrame, filters: list[KeyFilter], at_most: int) -> DataFrame:
+    """The `key`, last `word` and `count` of the n-grams whose states pass the filter of every depth.
+
+    One seen once gets no mass of its own, except at the root. The filters only save work: what they let
+    pass in error goes in the join with the states.
+    """
+    shared = ship(texts.sparkSession, filters)
 
     def followers(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        *_, (_, states, grams) = _descend(_tokens(some)[0], shared.value)
-        return grams, states
-
-    with freeing_shuffles(texts.sparkSession):
-        return copy.save(count_keys(texts, followers, at_most, min_count=2 if levels else 1))
-
-
-def _grow(
-    texts: DataFrame, levels: list[Level], states: pa.Table, shorter: DataFrame, min_divergence: float
-) -> tuple[Level, DataFrame]:
-    """The next level, and its n-grams with the same columns as the `shorter` ones of the level before."""
-    keys, parents = (states[name].to_numpy().view(np.uint64) for name in ("key", "parent"))
-    totals, level = states["count"].to_numpy(), Level(KeyIndex(keys), parents)
-    latest = WorkingCopy(texts.sparkSession, "n-grams")
-    counted = _count_followers(texts, [*levels, level], int(totals.sum()), latest)
-
-    count = F.col("count")
-    listed, own_mass = _sums_by_state(counted, len(keys), count, count - 1)
-    escapes = 1 - own_mass / totals
-    by_state = {
-        "tag": np.arange(len(keys), dtype=np.int32),
-        "total": totals,
-        "escape": escapes,
-        "to_parent": (scramble(keys) ^ scramble(parents)).view(np.int64),
-    }
-    grams = counted.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(by_state))), "tag")
-    # A shorter n-gram is the parent of at most one per state, so no key of this join grows with the corpus.
+        tokens = _tokens(some)[0]
+        positions, grams = np.arange(len(tokens)), tokens
+        for candidates in shared.value:
+            states = scramble(grams)
+            found = candidates.might_have(states)
+            positions = (positions[found] + 1) % len(tokens)
+            grams = states[found] ^ tokens[positions]
+        return grams, tokens[positions].view(np.int64)
+
+    return count_keys(texts, followers, at_most, min_count=2 if filters else 1).withColumnRenamed("tag", "word")
+
+
+def _with_states(counted: DataFrame) -> DataFrame:
+    return counted.select("key", "count", F.col("key").bitwiseXOR(F.col("word")).alias("state"))
+
+
+def _with_escapes(states: DataFrame, counted: DataFrame) -> DataFrame:
+    """The states with their `escape`, and the number of tokens after them that are `unlisted`."""
+    count, total = F.col("count"), F.col("total")
+    sums = _with_states(counted).groupBy("state").agg(F.sum(count).alias("listed"), F.sum(count - 1).alias("own_mass"))
+    shares = {"escape": 1 - F.zeroifnull("own_mass") / total, "unlisted": total - F.zeroifnull("listed")}
+    return states.join(sums, "state", "left").withColumns(shares).drop("listed", "own_mass")
+
+
+def _estimate(counted: DataFrame, states: DataFrame, shorter: DataFrame, copy: WorkingCopy) -> DataFrame:
+    """The n-grams of these states, with the columns of the `shorter` ones and their part in the `divergence`."""
+    grams = salted_join(_with_states(counted), states.select("state", "parent", "total", "escape"), "state", ["key"])
+    word = F.col("key").bitwiseXOR(F.col("state"))
+    grams = copy.save(grams.withColumn("parent", F.col("parent").bitwiseXOR(word)))
     inherited = shorter.select(F.col("key").alias("parent"), F.col("probability").alias("inherited"))
-    grams = grams.withColumn("parent", F.col("key").bitwiseXOR(F.col("to_parent"))).join(inherited, "parent")
-    backed_off = F.col("escape") * F.col("inherited")
+    grams = salted_join(grams, inherited, "parent", ["key"])
+    count, backed_off = F.col("count"), F.col("escape") * F.col("inherited")
     probability, without_one = ((count - discount) / F.col("total") + backed_off for discount in (1, 2))
     estimates = {
         "probability": probability,
         "weight": F.log10(probability / backed_off),
         "divergence": count * F.log10(without_one / F.col("inherited")),
     }
-    with freeing_shuffles(texts.sparkSession):
-        grams = latest.save(grams.withColumns(estimates).select("key", "tag", "count", *estimates))
-    (divergence,) = _sums_by_state(grams, len(keys), F.col("divergence"))
-    divergence += (totals - listed) * np.log10(escapes)
-    return replace(level, escapes=np.log10(escapes), retained=divergence >= min_divergence), grams
+    return copy.save(grams.withColumns(estimates).select("key", "state", "parent", "count", *estimates))
+
 
+def _tested(states: DataFrame, grams: DataFrame, min_divergence: float) -> DataFrame:
+    """The states, and whether each `diverges` from its parent."""
+    sums = grams.groupBy("state").agg(F.sum("divergence").alias("divergence"))
+    diverges = F.zeroifnull("divergence") + F.col("unlisted") * F.log10("escape") >= min_divergence
+    return states.join(sums, "state", "left").withColumn("diverges", diverges).drop("divergence", "unlisted")
 
-def _sums_by_state(grams: DataFrame, states: int, *values: Column) -> np.ndarray:
-    found = grams.groupBy("tag").agg(*(F.sum(value) for value in values)).toArrow()
-    sums = np.zeros((len(values), states))
-    sums[:, found["tag"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return sums
 
+def _retained(levels: list[DataFrame]) -> DataFrame:
+    """The states of all depths that diverge, and their ancestors."""
+    retained = [materialize(levels[-1].where("diverges"), "states")]
+    for level in levels[-2::-1]:
+        parents = retained[-1].select(F.col("parent").alias("state"), F.lit(True).alias("needed")).distinct()
+        kept = level.join(parents, "state", "left").where(F.col("diverges") | F.col("needed"))
+        retained.append(materialize(kept.drop("needed"), "states"))
+    return reduce(DataFrame.unionByName, retained)
 
-def _partial_scores(texts: pa.Array, levels: list[Level], common: CommonWeights) -> Columns:
-    """Per text: tokens, known ones, the weights at the root and deeper, and the words and n-grams left open."""
+
+def _partial_scores(texts: pa.Array, max_depth: int, escapes: CommonWeights, common: CommonWeights) -> Columns:
+    """Per text: tokens, known ones, the weights at the root and deeper, and the words and other keys left open."""
     tokens, lengths = _tokens(texts)
     owners = np.repeat(np.arange(len(texts)), lengths)
 
@@ -238,11 +251,17 @@ def _partial_scores(texts: pa.Array, levels: list[Level], common: CommonWeights)
     weights, known, open_words = common.look_up(tokens)
     root, deeper = np.bincount(owners, weights), np.zeros(len(texts))
     open_grams = [(owners[:0], tokens[:0])]
-    for level, (positions, states, grams) in zip(levels, islice(_descend(tokens, levels), 1, None)):
-        retained = level.retained[states]
-        holders, grams = owners[positions[retained]], grams[retained]
-        boosts, _, left_open = common.look_up(grams)
-        deeper += np.bincount(holders, level.escapes[states[retained]] + boosts, len(texts))
-        open_grams.append((holders[left_open], grams[left_open]))
+    positions, grams = np.arange(len(tokens)), tokens
+    for _ in range(max_depth):
+        states = _next_states(grams)
+        grams = states ^ tokens
+        escaped, possible, left_open = escapes.look_up(states[positions])
+        open_grams.append((owners[positions[left_open]], states[positions[left_open]]))
+        possible[left_open] = True
+        # Only a retained state lists n-grams or has retained children, so asking about an open one is harmless.
+        positions = positions[possible]
+        boosts, _, left_open = common.look_up(grams[positions])
+        open_grams.append((owners[positions[left_open]], grams[positions[left_open]]))
+        deeper += np.bincount(owners[positions], escaped[possible] + boosts, len(texts))
     unresolved = by_text(owners[open_words], tokens[open_words]), by_text(*map(np.concatenate, zip(*open_grams)))
     return lengths, np.bincount(owners[known], minlength=len(texts)), root, deeper, *unresolved
