@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 import regex
@@ -19,9 +20,14 @@ def spots_of(text: str | None, spots: Spots = Spots()) -> set[tuple[str, ...]]:
     def chain(following: list[str]) -> list[str]:
         return following[spots.distance - 1 : reach : spots.distance]
 
-    anchored = ((word, chain([w for w in words[at : at + 99] if w not in common])) for at, word in enumerate(words))
-    found = {(word, *links) for word, links in anchored if word in spots.anchors and links}
-    found = found or {(word, *chain(words[at + 1 : at + 99])) for at, word in enumerate(words)}
+    chains = {at: chain([w for w in words[at : at + 99] if w not in common]) for at in range(len(words))}
+    anchored = [at for at, word in enumerate(words) if word in spots.anchors and chains[at]]
+    found = {(words[at], *chains[at]) for at in anchored}
+    covered = {at + step for at in anchored for step in range(reach + 1)}
+    for is_covered, run in groupby(range(len(words)), covered.__contains__):
+        stretch = list(run)
+        if not is_covered and len(stretch) >= min(spots.long_stretch, len(words) / 3):
+            found |= {(words[at], *chain(words[at + 1 : at + 99])) for at in stretch}
     return found or ({(text,)} if text else set())
 
 
@@ -60,6 +66,20 @@ def test_menus_add_nothing_and_low_likenesses_are_pruned(spark):
     assert tuple(row.first()) == (4, 1.0, 0.25, 0.0)
 
 
+@pytest.mark.parametrize("words", [10, 200])
+def test_a_stray_anchor_does_not_stand_for_the_whole_text(spark, words):
+    one, two, three, four = (prose(seed, words) for seed in range(4))
+    pairs = [
+        (f"{one} the stray anchor {two}", f"{three} the stray anchor {four}"),
+        (f"{one} the stray anchor {two}", f"{one} the stray anchor {three}"),
+        (f"{one} {two}", f"{one} the stray anchor {three}"),
+    ]
+    alike = likeness(spot_signatures(F.col("one")), spot_signatures(F.col("other"))).alias("alike")
+    found = spark.createDataFrame(pairs, "one string, other string").select(alike).collect()
+    different, half_replaced, half_kept = (row.alike for row in found)
+    assert different < 0.05 and 0.2 < half_replaced < 0.5 and 0.2 < half_kept < 0.5
+
+
 def test_classes_equal_brute_force(spark):
     generator = random.Random(0)
     texts = [article(seed, 90)[generator.randint(0, 300) :][: generator.randint(400, 900)] for seed in [1, 2, 3] * 40]

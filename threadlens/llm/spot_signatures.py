@@ -36,23 +36,31 @@ FUNCTION_WORDS = """
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
+# However short a text is, a stretch that makes up this fraction of it counts as long.
+_STRETCHES_PER_TEXT = 3
+
 
 @dataclass(frozen=True)
 class Spots:
-    """A chain takes every `distance`-th content word after an anchor, `chain_length` times."""
+    """A chain takes every `distance`-th content word after an anchor, `chain_length` times.
+
+    `long_stretch` words in a row without a spot are too many to pass over as a menu.
+    """
 
     anchors: tuple[str, ...] = tuple(ANCHORS)
     skipped: tuple[str, ...] = tuple(FUNCTION_WORDS)
     distance: int = 1
     chain_length: int = 2
+    long_stretch: int = 32
 
 
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct 64-bit signatures of a whole text, in time linear in its words but for the sorting.
 
-    Case and punctuation do not count, and a chain is cut short where the text ends. So that different texts
-    never look alike for want of spots, every word is an anchor in a text that has no spot, and a text without
-    words is its own signature. Only null and empty texts have none.
+    Case and punctuation do not count, and a chain is cut short where the text ends. So that a few stray spots
+    do not stand for a whole text, every word is an anchor in a stretch without spots that has `long_stretch`
+    words or a third of the text. Shorter stretches add nothing. A text without words is its own signature, so
+    only null and empty texts have none.
     """
 
     def is_common(word: Column) -> Column:
@@ -66,15 +74,24 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
         def spot(position: Column, common_before: Column) -> Column:
             next_content = position - common_before
             has_chain = words[position].isin(*spots.anchors) & (next_content + spots.distance <= F.size(content))
-            return F.when(has_chain, signature(words[position], content, next_content))
+            chain = signature(words[position], content, next_content)
+            return F.when(has_chain, F.struct(position.alias("position"), chain.alias("signature")))
 
         common_positions = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: is_common(words[at]))
         return F.array_compact(F.transform(common_positions, spot))
 
+    def in_long_stretches(words: Column, positions: Column) -> Column:
+        def stretch(first: Column, after: Column) -> Column:
+            is_long = after - first >= F.least(F.lit(spots.long_stretch), F.size(words) / _STRETCHES_PER_TEXT)
+            everywhere = F.transform(F.sequence(first, after - 1), lambda at: signature(words[at], words, at + 1))
+            return F.when(is_long, everywhere).otherwise(F.array())
+
+        past_chains = F.transform(positions, lambda at: at + spots.distance * spots.chain_length + 1)
+        return F.flatten(F.zip_with(F.array_prepend(past_chains, 0), F.array_append(positions, F.size(words)), stretch))
+
     def of_words(words: Column) -> Column:
         anchored = let(F.filter(words, lambda word: ~is_common(word)), lambda content: at_anchors(words, content))
-        everywhere = F.transform(words, lambda word, position: signature(word, words, position + 1))
-        found = let(anchored, lambda some: F.when(F.size(some) > 0, some).otherwise(everywhere))
+        found = let(anchored, lambda some: F.concat(some["signature"], in_long_stretches(words, some["position"])))
         return F.when(F.size(words) > 0, found).when(text != "", F.array(F.xxhash64(text))).otherwise(F.array())
 
     return F.sort_array(F.array_distinct(let(F.array_remove(F.split(F.lower(text), _NOT_A_WORD), ""), of_words)))
