@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import cycle, islice
+from itertools import cycle, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,22 @@ def test_planted_passages_go_exactly_and_shorter_ones_stay(spark):
     assert {row.doc_id: (row.text, [tuple(span) for span in row.removed]) for row in found} == expected
 
 
+def test_passages_are_measured_in_words_however_long_those_are(spark):
+    rows, expected = [], {}
+    for family, (length, padding, ends_alike) in enumerate(product([49, 50, 75, 100], [130, 700], [False, True])):
+        # Links made up for the test.
+        filler = "x" * padding
+        paths = [(word, filler) if ends_alike else (filler, word) for word in prose(family, length).split()]
+        passage = " ".join(f"https://example.invalid/{family}/{'/'.join(path)}" for path in paths)
+        for copy in range(2):
+            key = len(rows)
+            head, tail = f"{prose(1000 + key, 5 + key)} <{key}>", f"<{key}> {prose(5000 + key, 9)}"
+            rows.append((key, f"{head} {passage} {tail}"))
+            expected[key] = f"{head} {tail}" if copy and length >= 50 else rows[-1][1]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in found if row.text == expected[row.doc_id]) == list(expected)
+
+
 def test_near_copies_lose_their_repeated_windows_and_nothing_new(spark):
     generator, texts = random.Random(1), []
     for copy in range(40):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.components import salted_join
 from threadlens.llm.tasks import Columns, ids_and_texts, map_slices, offsets_of, text_or_empty
-from threadlens.llm.words import fixed_random, spaced_bytes, word_spans
+from threadlens.llm.words import fixed_random, spaced_bytes, span_hashes, word_spans
 from threadlens.operators.joins import might_match, prefilter
 from threadlens.scratch import materialize
 
@@ -32,8 +32,8 @@ _GEAR_MEMORY = 16
 _RADIUS = 3
 _MAX_CHUNK_WORDS = 20
 
-# How far beyond its chunks a passage is followed, in bytes for each word that it must have.
-_REACH_PER_WORD = 10
+# How far beyond its chunks a passage is followed, in words for each word that it must have.
+_REACH_PER_WORD = 2
 
 # Repeats below this fraction of a passage are common phrases, and no sign of one.
 _PHRASES_PER_PASSAGE = 4
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     """
     reach = _REACH_PER_WORD * min_words
     texts = ids_and_texts(docs).dropna(subset="doc_id")
-    matches = materialize(_matches(_repeated_chunks(texts), min_words, reach), "chunk-matches")
+    matches = materialize(_matches(_repeated_chunks(texts, reach), min_words, reach), "chunk-matches")
 
     @F.arrow_udf(_RESULT)
     def without_passages(text: pa.Array, evidence: pa.Array) -> pa.Array:
@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     # The caller's columns travel in one struct, where no name can clash.
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     rows = might_match(matches.select("doc_id"), rows, "suspect")
-    judged = rows.where("suspect").join(_evidence(matches, texts, reach), "doc_id", "left")
+    judged = rows.where("suspect").join(_evidence(matches, texts), "doc_id", "left")
     judged = judged.select("row", without_passages(text_or_empty("row.text"), "evidence").alias("result"))
     untouched = rows.where(~F.col("suspect")).select("row", F.lit(None).cast(judged.schema["result"].dataType))
     row = F.col("row").withField("text", F.coalesce("result.text", "row.text"))
@@ -83,7 +83,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
 class Chunks:
     """Per chunk: the number of its text, its `start` and `end` in that text's bytes, its words and its digest.
 
-    `period` is the length in bytes of one turn of the stutter that a chunk ends in, or 0.
+    `period` is the length in bytes of one turn of the stutter that a chunk ends in, or 0. `position` is the
+    number of its first word in the text. `before` and `after` are the bytes of the words within reach on either side.
     """
 
     text: np.ndarray
@@ -92,14 +93,21 @@ class Chunks:
     words: np.ndarray
     digest: np.ndarray
     period: np.ndarray
+    position: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
-def content_defined_chunks(texts: pa.Array) -> Chunks:
-    """Cuts fall after whole words, and the white space at a cut belongs to no chunk."""
+def content_defined_chunks(texts: pa.Array, reach: int = 0) -> Chunks:
+    """Cuts fall after whole words, and the white space at a cut belongs to no chunk. `reach` is in words."""
     data, offsets = spaced_bytes(texts, _GEAR_MEMORY)
     starts, ends = word_spans(data)
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+    word_offsets = np.searchsorted(starts, offsets)
+    owners = np.repeat(np.arange(len(texts)), np.diff(word_offsets))
     hashes = gear_hashes(data)[ends - 1]
+    # The gear hash sees only the end of a long word, and links that all end alike would have no local minimum.
+    long = np.flatnonzero(ends - starts > _GEAR_MEMORY)
+    hashes[long] = span_hashes(data, starts[long], ends[long]).astype(hashes.dtype)
     cut_after = np.ones(len(starts), bool)
     for step in range(1, _RADIUS + 1):
         together = owners[step:] == owners[:-step]
@@ -113,12 +121,16 @@ def content_defined_chunks(texts: pa.Array) -> Chunks:
     since_cut = numbers - np.maximum.accumulate(numbers * cut_after)
     lasts = np.flatnonzero(since_cut % _MAX_CHUNK_WORDS == 0)
     words = np.diff(lasts, prepend=-1)
-    start, end, text, view = starts[lasts - words + 1], ends[lasts], owners[lasts], data.tobytes()
+    firsts = lasts - words + 1
+    start, end, text, view = starts[firsts], ends[lasts], owners[lasts], data.tobytes()
     digests = [xxhash.xxh3_64_intdigest(view[first:last]) for first, last in zip(start.tolist(), end.tolist())]
     origin = offsets[text] + _GEAR_MEMORY
     period, forced = np.zeros_like(lasts), words == _MAX_CHUNK_WORDS
     period[forced] = _stutter_periods(hashes, ends, lasts[forced])
-    return Chunks(text, start - origin, end - origin, words, np.array(digests, np.uint64).view(np.int64), period)
+    before = start - starts[np.maximum(firsts - reach, word_offsets[text])]
+    after = ends[np.minimum(lasts + reach, word_offsets[text + 1] - 1)] - end
+    digest, position = np.array(digests, np.uint64).view(np.int64), firsts - word_offsets[text]
+    return Chunks(text, start - origin, end - origin, words, digest, period, position, before, after)
 
 
 def _stutter_periods(hashes: np.ndarray, ends: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -139,19 +151,20 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _repeated_chunks(texts: DataFrame) -> DataFrame:
+def _repeated_chunks(texts: DataFrame, reach: int) -> DataFrame:
     """Every chunk that occurred before, with the `source_id` and the `shift` in position of its first occurrence.
 
     The forced cuts of a stutter need not line up with any others, so its chunks also point one turn back.
     """
 
     def chunk(rows: pa.RecordBatch) -> Columns:
-        found = content_defined_chunks(rows["text"])
+        found = content_defined_chunks(rows["text"], reach)
         ids = rows["doc_id"].take(found.text)
-        return ids, found.start, found.end - found.start, found.words, found.digest, found.period
+        surroundings = found.position, found.before, found.after
+        return ids, found.start, found.end - found.start, found.words, found.digest, found.period, *surroundings
 
-    chunks = map_slices(texts, chunk, "doc_id long, start int, length int, words tinyint, digest long, period int")
-    chunks = materialize(chunks, "chunks")
+    schema = "doc_id long, start int, length int, words tinyint, digest long, period int"
+    chunks = materialize(map_slices(texts, chunk, f"{schema}, position int, before int, after int"), "chunks")
     turn_before = {"source_id": F.col("doc_id"), "shift": -F.col("period")}
     stutters = chunks.where(F.col("period") > 0).withColumns(turn_before).drop("digest", "period")
     repeated = chunks.groupBy("digest").count().where(F.col("count") > 1).select("digest")
@@ -164,18 +177,21 @@ def _repeated_chunks(texts: DataFrame) -> DataFrame:
 
 
 def _matches(chunks: DataFrame, min_words: int, reach: int) -> DataFrame:
-    """Chunks that line up with one source, merged, leaving out those with too few others nearby."""
-    around = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-reach, reach)
+    """Chunks that line up with one source, merged, leaving out those with too few others within `reach` words.
+
+    `start` and `end` take in that many words on either side.
+    """
+    around = Window.partitionBy("doc_id").orderBy("position").rangeBetween(-reach, reach)
     dense = chunks.withColumn("nearby", F.sum("words").over(around))
     dense = dense.where(F.col("nearby") >= min_words // _PHRASES_PER_PASSAGE)
-    ends = F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")
-    return dense.groupBy("doc_id", "source_id", "shift").agg(*ends)
+    start, end = F.col("start") - F.col("before"), F.col("start") + F.col("length") + F.col("after")
+    return dense.groupBy("doc_id", "source_id", "shift").agg(F.min(start).alias("start"), F.max(end).alias("end"))
 
 
-def _evidence(matches: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+def _evidence(matches: DataFrame, texts: DataFrame) -> DataFrame:
     """Per document, each stretch to compare, with the `excerpt` of its source unless that is the document itself."""
-    start = F.greatest(F.col("start") - reach, -F.col("shift"), F.lit(0))
-    stretches = matches.withColumns({"start": start, "length": F.col("end") + reach - start}).drop("end")
+    start = F.greatest(F.col("start"), -F.col("shift"))
+    stretches = matches.withColumns({"start": start, "length": F.col("end") - start}).drop("end")
     is_own = F.col("source_id") == F.col("doc_id")
     foreign = stretches.where(~is_own)
     sources = texts.select(F.col("doc_id").alias("source_id"), F.col("text").cast("binary").alias("source"))
