@@ -18,10 +18,6 @@ from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
 
-# Spark's batches of up to 64 MB lie outside the heap several times over, in the JVM and in each worker.
-BATCH_SIZE = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -70,12 +66,7 @@ def map_slices(
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` with a small footprint: a worker hands the memory it has freed back when its task ends.
-
-    Unless the session has a batch size of its own, this sets `BATCH_SIZE` for it.
-    """
-    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_SIZE)
+    """`mapInArrow` with a small footprint: a worker hands the memory it has freed back when its task ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
