@@ -11,32 +11,40 @@ from pyspark.sql import functions as F
 from threadlens.operators.joins import MAX_HOT_KEYS, MAX_SHARDS
 from threadlens.scratch import WorkingCopy
 
-# Rows here often carry a text or a whole shingle set, so a key is split long before narrow rows would need it.
-_ROWS_PER_SHARD = 128
+# The rows of one key that a task takes. Wide rows carry a text or a whole shingle set.
+WIDE_ROWS = 128
+NARROW_ROWS = 8192
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_shard: int = WIDE_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner or left join in which a large group of copies, or the hub of a component, is dealt over many tasks.
 
     These operators chain dozens of such joins, so the hot keys travel with the plan and cost no broadcast join
-    on either side. The join is the same whether or not any key is hot.
+    on either side. The join is the same whether or not any key is hot. The facts' keys are counted first,
+    unless `counted_in` names a column of `lookup` that has those counts.
     """
     key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
-    shard_count, shards = _shard_count(facts.withColumn("_key", key_hash)), F.col("_shards")
+    counts = lookup.select(key_hash, counted_in) if counted_in else facts.groupBy(key_hash).count()
+    shard_count, shards = _shard_count(counts.toDF("_key", "count"), rows_per_shard), F.col("_shards")
     facts, lookup = (side.withColumn("_key", key_hash).withColumn("_shards", shard_count) for side in (facts, lookup))
     dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards))
     repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(repeated, [key, "_shard"], how).drop("_key", "_shards", "_shard")
 
 
-def _shard_count(facts: DataFrame) -> Column:
+def _shard_count(counts: DataFrame, rows_per_shard: int) -> Column:
     """An expression for the shards that a `_key` needs, rounded up to a power of two."""
-    counts = facts.groupBy("_key").count().where(F.col("count") > _ROWS_PER_SHARD)
     by_shards = defaultdict(list)
-    for key_hash, rows in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
-        by_shards[min(1 << (rows // _ROWS_PER_SHARD).bit_length(), MAX_SHARDS)].append(f"{key_hash}L")
+    for key_hash, rows in counts.where(F.col("count") > rows_per_shard).orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+        by_shards[min(1 << (rows // rows_per_shard).bit_length(), MAX_SHARDS)].append(f"{key_hash}L")
     cases = " ".join(f"WHEN _key IN ({', '.join(hashes)}) THEN {shards}L" for shards, hashes in by_shards.items())
     return F.expr(f"CASE {cases} ELSE 1L END" if cases else "1L")
 

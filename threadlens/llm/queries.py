@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import (
+    collocations,
     html_extraction,
     language_id,
     minmax_hash,
     neighbours,
     packing,
+    sanitisation,
     sentence_pieces,
     spot_signatures,
     substring_dedup,
     suffix_tree,
     token_counts,
 )
+from threadlens.llm.identifiers import DETECTORS
 from threadlens.llm.word_memo import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +27,39 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 2048
 
+# `top_collocations` stated a second time, in DuckDB's SQL, by counting every n-gram.
+TOP_COLLOCATIONS_SQL = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+        FROM documents, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS split(piece)
+    ), totals AS (
+        SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+    ), counts AS (
+        SELECT lang, words[first:first + size - 1] AS words, count(*) AS f
+        FROM pieces, range(1, 6) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS firsts(first)
+        GROUP BY ALL HAVING f >= 100
+    ), nested AS (
+        SELECT lang, words[first:first + size - 1] AS words, max(f) AS f
+        FROM counts, unnest(range(2, len(words))) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS s(first)
+        GROUP BY ALL
+    ), cuts AS (
+        SELECT lang, words, f AS a, unnest(range(1, len(words))) AS cut
+        FROM counts ANTI JOIN nested USING (lang, words, f)
+    ), scored AS (
+        SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+               (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+        FROM cuts JOIN totals USING (lang)
+        JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+        JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+        QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM scored QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -106,3 +142,26 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each query, the queries being those whose id is divisible by 50."""
     rows = read_table(spark, sf_dir, "embeddings")
     return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases, among those of two to five words that occur 100 times."""
+    return collocations.find_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The identifiers in every document by kind, with their spans and those of the terms that would disclose them."""
+    kinds = [detector.kind for detector in DETECTORS]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitisation.sanitise(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
