@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadlens.llm.tasks import BATCH_SIZE, byte_view
+from threadlens.llm.tasks import SLICE_SIZE, byte_view
 
 # Whole batches, because the remembered words are hashed anew for each.
-MEMO_SLICE_SIZE = BATCH_SIZE
+MEMO_SLICE_SIZE = 4 * SLICE_SIZE
 
 _WORDS_PER_CALL = 4096
 
