@@ -82,7 +82,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
             counts.append(occurrences)
         return rows["lang"].take(np.concatenate(owners)), pa.concat_arrays(phrases), np.concatenate(counts)
 
-    partial = map_slices(texts, count_in_slice, "lang string, phrase string, count long", 4 * SLICE_SIZE)
+    partial = map_slices(texts, count_in_slice, "lang string, phrase string, count long", 2 * SLICE_SIZE)
     return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 

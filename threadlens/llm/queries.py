@@ -20,6 +20,7 @@ from threadlens.llm import (
     token_counts,
 )
 from threadlens.llm.identifiers import DETECTORS
+from threadlens.llm.sessions import frugal_session, handed_to
 from threadlens.llm.word_memo import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -146,7 +147,7 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each language's 2,000 most tightly bound phrases, among those of two to five words that occur 100 times."""
-    return collocations.find_collocations(read_table(spark, sf_dir, "documents"))
+    return handed_to(spark, collocations.find_collocations(read_table(frugal_session(spark), sf_dir, "documents")))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
