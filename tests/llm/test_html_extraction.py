@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, with_clashing_columns
-from threadlens.llm.html_extraction import ScoredPage, extract_main_text
+from threadlens.llm.html_extraction import extract_main_text
+from threadlens.llm.html_scoring import ScoredPage
 
 BODY = prose(0, 60)
 FURNITURE = """<header><h1>The site</h1></header><nav><ul><li><a href="/">Home<li><a href="/b">More</a></ul></nav>
@@ -34,7 +36,7 @@ def templated(article: str, beside: str, number: int) -> str:
     [
         (f"{FURNITURE}<article><h1>Title</h1><p>{BODY}</article><footer>Imprint</footer>", f"Title\n{BODY}"),
         (f"<div class='post'><p>{BODY}</p>{FURNITURE.split('</header>')[1]}<p>The end</div>", f"{BODY}\nThe end"),
-        (f"<article><header><h1>Title</h1><p>5 min</header><section>{BODY}</section></article>", f"Title\n{BODY}"),
+        (f"<article><header><h1>Title</h1><p>Lead</header><section>{BODY}</section></article>", f"Title\nLead\n{BODY}"),
         (f"<form><div class='sidebar-layout'><main><h1>Title</h1>{BODY}</main></div></form>", f"Title\n{BODY}"),
         (f"<div class='has-sidebar'><p>{BODY}<div><a href=1>One more</a> <a href=2>Two</a></div></div>", BODY),
         ("<p>a &amp;amp; b&nbsp;&lt;c&gt; &#233;&#x1F642;\n\t d < e</p>", "a &amp; b <c> é🙂 d < e"),
@@ -49,6 +51,33 @@ def test_the_article_is_kept_and_the_rest_dropped(html, expected):
     assert text_of(html) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'><div><h2>{0}</h2><p>{1}<p>{2}</div><div class='sidebar'>About</div></div>",
+        "<form><article><h2>{0}</h2><p>{1}<p>{2}</article></form>",
+        "<form><div><h2>{0}</h2><p>{1}<p>{2}</div></form>",
+        "<div><h1>{0}</h1><article class='post comments-open'><p>{1}<p>{2}</article></div>",
+        "<article><h2 id='binary-search'>{0}</h2><p>{1}<section id='related-work'>{2}</section></article>",
+        "<article><h1>{0}</h1><p>{1}<pre><code><span class='hljs-comment'>{2}</span></code></pre></article>",
+        "<article><h1>{0}</h1><p>{1}<pre><span class='token comment'>{2}</span></pre><p class='ad'>Buy</article>",
+        "<article><table><tr class='header'><td><a>{0}</a></table><p>{1}<table><td><a>{2}</a></table></article>",
+        "<article><h1>{0}</h1><p>{1}<div><a>{2}</a></div><div class='share-buttons'>Share</div></article>",
+        "<div><h2>{0}</h2><div class='entry-content'><p>{1}</div><p>{2}</div>",
+        "<article><p>{0}</p><div class='entry-content'><p>{1}</div><div>{2}</div></article>",
+        "<div><div>{0}</div><div>{1}</div><div>{2}</div></div>",
+        "<div class='post'><div class='lead'>{0}</div><div class='text'>{1}</div><div class='end'>{2}</div></div>",
+        "<div class='post'><h1>{0}</h1><section>{1}</section><section><h2>{2}</h2></section><form>Write</form></div>",
+        "<div><header class='entry-header'><h2>{0}</h2></header><div class='entry-content'>{1}<p>{2}</div></div>",
+        "<article>{0}<p>{1}<p>{2}</article><section class='user-comments'><article>{1} {1} {1}</article></section>",
+        "<div class='post'>{0}<p>{1}<p>{2}</div><div class='sidebar'><h3>About</h3>{1} {1} {1}</div>",
+    ],
+)
+def test_no_part_of_an_ordinary_article_is_lost(layout):
+    parts = ["Title", BODY, "Paris"]
+    assert text_of(FURNITURE + layout.format(*parts) + "<footer>Imprint</footer>") == "\n".join(parts)
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert text_of("<div>" * 30_000 + "deep") == "deep"
     assert text_of("<article>" + "<p><b>line" * 50_000) == "\n".join(["line"] * 50_000)
@@ -82,3 +111,36 @@ def test_odd_rows_and_tied_templates(spark):
     expected = [(1, "", False), (2, "", False), (None, "plain text", False), *[(5, "one", True), (6, "two", True)] * 2]
     assert Counter(map(tuple, found)) == Counter(expected)
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_the_vote_equals_a_plain_one_on_hosts_with_several_templates(spark):
+    generator, teaser = random.Random(0), "<div class='note'>Read us every day!</div>"
+    templates = ["<article>{}</article>", "<main>{}</main>", "<div class='a'>{}</div><div class='b'>{}</div>"]
+    rows = []
+    for key in range(300):
+        host = generator.randrange(25)
+        article = f"<p>{prose(key, generator.choice([8, 60]))}</p>{teaser * (generator.randrange(25) < host)}"
+        layout = generator.choices(templates, [host % 3, host % 4, 2])[0]
+        beside = prose(1000 + key, generator.choice([2, 70]))
+        rows.append((key, f"http://host{host}.example", layout.format(article, beside)))
+
+    expected = {}
+    for url in {url for _, url, _ in rows}:
+        own = {key: ScoredPage(html) for key, other, html in rows if other == url}
+        ballots = [page.ballot() for page in own.values()]
+        votes, boxes = Counter(ballot.path for ballot in ballots), Counter(box for one in ballots for box in one.boxes)
+        ranked = sorted(votes, key=lambda path: (-votes[path], path))
+        winners = [path for path in ranked if votes[path] >= max(2, 0.2 * len(own))]
+        repeated = {box for box, count in boxes.items() if count >= 3 and 2 * count > len(own)}
+        expected |= {key: page.extract(winners, repeated) for key, page in own.items()}
+    assert {row.page_id: tuple(row)[2:] for row in extract_main_text(pages(spark, rows)).collect()} == expected
+    teased = {url for key, url, _ in rows if "every day" in expected[key][0]}
+    assert teased and "http://host24.example" not in teased
+
+
+def test_copies_of_an_article_are_not_taken_for_furniture(spark):
+    parts = ["The title", BODY, "A closing word."]
+    html = "<article><header><h1>{}</h1></header><div class='a'>{} {}</div><div class='b'>{}</div></article>"
+    rows = [(key, "http://a.example", html.format(parts[0], BODY, key, parts[2])) for key in range(6)]
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert all(row.text == f"{parts[0]}\n{BODY} {row.page_id}\n{parts[2]}" for row in found)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from functools import cached_property
 from html import unescape
 
 import xxhash
 
+from threadlens.llm.html_tags import FURNITURE_TAGS, HEADINGS, Suspicion, Tag
+
+NO_HEADING = 7
+
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
@@ -19,112 +22,79 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD_CHARACTER = re.compile(r"\w")
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 # HTML elements by the part they play in a page.
 _CONTAINERS = frozenset(
     "article aside center dialog div figure footer form header main menu nav section table td".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption hr legend li ol p pre summary th tr ul".split()
 )
-_BLOCKS = _CONTAINERS | _HEADINGS | _TEXT_BLOCKS
+_BLOCKS = _CONTAINERS | HEADINGS | _TEXT_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("body head html".split())
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
 
 # For an element that may be left unclosed: the open elements that a new one ends.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _LIST_SCOPES = frozenset("dl menu ol table ul".split())
 
-# Words in a class, id or role that mark what is not the article, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar""".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
-# A class that begins with one of these describes a state or a subject, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has is no tag with without".split())
-
-# Ending an unclosed element looks no further up than this, which keeps reading linear in the page's size.
-_LOOKBACK = 32
 
-
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Container:
-    """An element that may hold the article or a part of it. `furniture` marks menus, adverts and the like."""
+    """An element that may hold the article or a part of it.
+
+    It is `in_article` if it or an ancestor is called one, and `is_ruled_out` if one of them is certainly furniture.
+    """
 
-    step: str
+    tag: Tag
     parent: Container | None = field(repr=False)
     path_key: int = 0
-    furniture: bool = False
-    is_header: bool = False
-    hinted: bool = False
+    suspicion: Suspicion = Suspicion.NONE
     in_article: bool = False
+    in_article_element: bool = False
+    is_ruled_out: bool = False
+
+    def child(self, tag: Tag, suspicion: Suspicion) -> Container:
+        path_key = xxhash.xxh3_64_intdigest(tag.step.encode(), self.path_key) >> 1
+        within = self.in_article or tag.hinted, self.in_article_element or tag.name == "article"
+        return Container(tag, self, path_key, suspicion, *within, self.is_ruled_out or suspicion == Suspicion.CERTAIN)
 
     @property
     def path(self) -> str:
         """The generalised path: tags and sorted classes from the body down, without ids, numbers or positions."""
         steps, container = [], self
         while container:
-            steps.append(container.step)
+            steps.append(container.tag.step)
             container = container.parent
         return ">".join(reversed(steps))
 
 
 @dataclass(slots=True)
 class Block:
+    """A run of text with the `rank` of its heading. It `has_own_words` if any stand outside its `links`."""
+
     text: str
     link_chars: int
-    is_heading: bool
-    is_title: bool
+    links: int
+    has_own_words: bool
+    rank: int
     container: Container
 
 
-class _Tag:
-    """What the name and attributes of a start tag say about its element."""
-
-    def __init__(self, name: str, attributes: str):
-        self.name = name
-        found = _ATTRIBUTE.findall(attributes)
-        self._values = {key.lower(): double or single or bare for key, double, single, bare in found}
-        labels = " ".join(self._values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-        parts = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels)
-        words = {word for words in parts if words and words[0] not in _QUALIFIERS for word in words}
-        marks = words & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
-        hidden = "hidden" in self._values or self._values.get("aria-hidden") == "true"
-        hidden = hidden or bool(_INVISIBLE.search(self._values.get("style", "")))
-        self.furniture = hidden or bool(marks)
-        self.is_header = marks == {"header"} and not hidden
-        self.hinted = name in ("article", "main") or bool(words & _CONTENT_WORDS)
-
-    @cached_property
-    def step(self) -> str:
-        return ".".join([self.name, *sorted(set(_DIGITS.sub("", self._values.get("class", "").lower()).split()))])
-
-
 class Page:
     """The `blocks` and `containers` of a page, both in page order. The first container is the body."""
 
     def __init__(self, html: str):
-        self.containers = [Container("body", None)]
+        self.containers = [Container(Tag("body", ""), None)]
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, Container]] = [("", self.containers[0])]
-        self._open_tags: Counter[str] = Counter(a=0, h1=0, p=0)
-        self._open_headings = 0
-        self._tags: dict[tuple[str, str], _Tag] = {}
+        # The open elements, each with the container and heading rank of its text. Inline furniture has no container.
+        self._open: list[tuple[str, Container | None, int]] = [("", self.containers[0], NO_HEADING)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._tags: dict[tuple[str, str], Tag] = {}
         self._pieces: list[str] = []
-        self._holder, self._link_chars = self.containers[0], 0
+        self._holder, self._link_chars, self._links, self._has_own_words = self._open[0], 0, 0, False
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -139,62 +109,69 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if self._open[-1][1].step:
+        if self._open[-1][1]:
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
             self._pieces.append(text)
-            self._holder = self._open[-1][1]
-            if self._open_tags["a"]:
+            self._holder = self._open[-1]
+            if self._depths["a"]:
                 self._link_chars += len(text.strip())
+            elif _WORD_CHARACTER.search(text):
+                self._has_own_words = True
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                links = min(self._link_chars, len(text))
-                self.blocks.append(Block(text, links, self._open_headings > 0, self._open_tags["h1"] > 0, self._holder))
-            self._pieces, self._link_chars = [], 0
+                (_, container, rank), link_chars = self._holder, min(self._link_chars, len(text))
+                self.blocks.append(Block(text, link_chars, self._links, self._has_own_words, rank, container))
+            self._pieces, self._link_chars, self._has_own_words = [], 0, False
+        self._links = 0
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self._end_block()
-            if self._open_tags["p"] and name != "br":
+            if self._depths["p"] and name != "br":
                 self._end_unclosed(("p",), _CONTAINERS)
             if name in _ENDS:
                 self._end_unclosed(_ENDS[name], _LIST_SCOPES)
         if name in _VOID or name in _IMPLIED or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        tag = self._tags.get((name, attributes)) or self._tags.setdefault((name, attributes), _Tag(name, attributes))
-        container = parent = self._open[-1][1]
-        if tag.furniture and name not in _BLOCKS:
-            # Inline furniture, such as a button, vanishes without splitting its paragraph. It has no step.
-            container = Container("", parent)
-        elif parent.step and (tag.furniture or name in _CONTAINERS):
-            path_key = xxhash.xxh3_64_intdigest(tag.step.encode(), parent.path_key) >> 1
-            in_article = parent.in_article or tag.hinted
-            container = Container(tag.step, parent, path_key, tag.furniture, tag.is_header, tag.hinted, in_article)
-            self.containers.append(container)
-        self._open.append((name, container))
-        self._open_tags[name] += 1
-        self._open_headings += name in _HEADINGS
+        tag = self._tags.get((name, attributes)) or self._tags.setdefault((name, attributes), Tag(name, attributes))
+        _, container, rank = self._open[-1]
+        container = container and self._container_for(tag, container)
+        self._depths[name].append(len(self._open))
+        self._open.append((name, container, int(name[1]) if name in HEADINGS else rank))
+        self._links += name == "a"
+
+    def _container_for(self, tag: Tag, parent: Container) -> Container | None:
+        suspicion = tag.suspicion_within(parent.in_article)
+        # The classes in a code listing are those of its syntax, such as "comment".
+        if suspicion and tag.name not in FURNITURE_TAGS and (self._depths["pre"] or self._depths["code"]):
+            suspicion = Suspicion.NONE
+        if tag.name not in _BLOCKS:
+            # Inline furniture, such as a button, vanishes without splitting its paragraph.
+            return None if suspicion >= Suspicion.NAMED or tag.name == "label" and self._depths["form"] else parent
+        if not suspicion and tag.name not in _CONTAINERS:
+            return parent
+        self.containers.append(parent.child(tag, suspicion))
+        return self.containers[-1]
 
     def _end(self, name: str) -> None:
         if name in _BLOCKS:
             self._end_block()
-        while self._open_tags[name]:
+        while self._depths[name]:
             closed = self._open[-1][0]
             if closed in _BLOCKS:
-                if name not in _BLOCKS and name not in _FURNITURE_TAGS and name != "a":
+                if name not in _BLOCKS and name not in FURNITURE_TAGS and name != "a":
                     return
                 self._end_block()
             self._open.pop()
-            self._open_tags[closed] -= 1
-            self._open_headings -= closed in _HEADINGS
+            self._depths[closed].pop()
             if closed == name:
                 return
 
     def _end_unclosed(self, names: tuple[str, ...], scopes: frozenset[str]) -> None:
-        for name, _ in reversed(self._open[-_LOOKBACK:]):
-            if name in names:
-                self._end(name)
-            if name in names or name in scopes:
-                return
+        """End the innermost open element of these names, unless one of `scopes` was opened within it."""
+        depth = max((self._depths[name][-1] for name in (*names, *scopes) if self._depths[name]), default=0)
+        if self._open[depth][0] in names:
+            self._end(self._open[depth][0])

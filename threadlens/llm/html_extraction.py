@@ -1,32 +1,24 @@
 """The main text of web pages, found by agreement among the pages of a host.
 
 Each page scores its containers and votes for the path of the best. A site builds its pages from a few
-templates, so the winning paths also find the article on pages where something else outweighs it.
+templates, so the winning paths also find the article on pages where something else outweighs it. The vote also
+exposes furniture within the article that no name gives away: boxes that have the same text in most articles.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.html_blocks import Block, Container, Page
+from threadlens.llm.html_scoring import ScoredPage
 from threadlens.llm.tasks import Columns, map_slices, text_or_empty
 from threadlens.operators.joins import BROADCAST_ROWS, is_small, join_lookup
 from threadlens.scratch import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]+)"
 
-# A container inherits this share of its children's text, so a wrapper wins only if it adds a good deal.
-_INHERITED = 0.75
-_HINT_BONUS = 1.5
-_TITLE_BONUS = 2.0
-
-# Of several containers on one path, those below this share of the best one's score are left out.
-_SIBLING_SHARE = 0.2
+_MIN_REPEATS = 3
 
 
 def extract_main_text(
@@ -35,8 +27,11 @@ def extract_main_text(
     """`page_id`, `url`, the article's `text`, its container's `path`, and whether that was chosen `by_consensus`.
 
     A path wins with `min_votes` pages and `min_share` of its host's votes, so a host has at most
-    1 / `min_share` winners. Up to `broadcast_hosts` hosts' winners are broadcast and no page is shuffled;
-    more are joined, with the large hosts split.
+    1 / `min_share` winners. Up to `broadcast_hosts` winners and repeated boxes are broadcast and no page is
+    shuffled; more are joined, with the large hosts split.
+
+    The article is all containers on the path. Within them only clear furniture goes: by its tag or name, as a
+    list of links, or as a box with the same text in most of the host's articles, and in at least three.
 
     A page uses the winner with the most votes that has text there, and otherwise its own best container,
     as does a page with a null or unusable url. Equal votes go by the path's hash and equal scores to the
@@ -46,18 +41,19 @@ def extract_main_text(
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html"))
     pages = pages.withColumn("host", _host_key(F.col("url")))
-    winners = materialize(_winning_paths(pages, min_votes, min_share), "host-paths")
-    if is_small(winners, broadcast_hosts):
-        guided = pages.join(F.broadcast(winners), "host", "left")
+    hosts = materialize(_consensus(pages, min_votes, min_share), "host-paths")
+    if is_small(hosts.select(F.explode_outer(F.concat("winners", "repeated"))), broadcast_hosts):
+        guided = pages.join(F.broadcast(hosts), "host", "left")
     else:
-        guided = join_lookup(pages, winners, "host", ["page_id", "url"], "left")
+        guided = join_lookup(pages, hosts, "host", ["page_id", "url"], "left")
 
     def extract(rows: pa.RecordBatch) -> Columns:
-        inputs = zip(rows["html"].to_pylist(), rows["winners"].to_pylist())
-        return rows["page_id"], rows["url"], *zip(*(ScoredPage(html).extract(paths or ()) for html, paths in inputs))
+        inputs = zip(*(rows[name].to_pylist() for name in ("html", "winners", "repeated")))
+        found = (ScoredPage(html).extract(winners or (), set(repeated or ())) for html, winners, repeated in inputs)
+        return rows["page_id"], rows["url"], *zip(*found)
 
     schema = "page_id long, url string, text string, path string, by_consensus boolean"
-    return map_slices(guided.select("page_id", "url", "winners", "html"), extract, schema)
+    return map_slices(guided.select("page_id", "url", "winners", "repeated", "html"), extract, schema)
 
 
 def _host_key(url: Column) -> Column:
@@ -65,86 +61,22 @@ def _host_key(url: Column) -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
-def _winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """Per `host`, the keys of its `winners`, most votes first."""
+def _consensus(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """Per `host`, the keys of its `winners`, most votes first, and of its `repeated` boxes."""
 
     def vote(rows: pa.RecordBatch) -> Columns:
-        choices = (ScoredPage(html).best for html in rows["html"].to_pylist())
-        return rows["host"], [choice and choice.path_key for choice in choices]
-
-    ballots = map_slices(pages.select("host", "html").dropna(subset="host"), vote, "host long, path long")
-    tally = materialize(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")), "path-votes")
-    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    standing = join_lookup(tally.where(F.col("votes") >= min_votes), turnout, "host", ["path"])
-    ranked = F.array_sort(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
-    return standing.where(F.col("votes") >= min_share * F.col("turnout")).groupBy("host").agg(ranked.alias("winners"))
-
-
-class ScoredPage:
-    """A page whose containers are scored by the running text they hold outside links and furniture."""
-
-    def __init__(self, html: str):
-        self._page = page = Page(html)
-        prose: dict[Container, int] = defaultdict(int)
-        weight: dict[Container, float] = defaultdict(float)
-        titled = {block.container for block in page.blocks if block.is_title}
-        for block in page.blocks:
-            weight[block.container] += len(block.text) - 2 * block.link_chars
-            prose[block.container] += 0 if block.is_heading else len(block.text) - block.link_chars
-        all_prose = sum(prose.values())
-        holds_article = set()
-        for container in reversed(page.containers[1:]):
-            parent = container.parent
-            prose[parent] += prose[container]
-            if container.hinted and container in titled and 2 * prose[container] > all_prose:
-                holds_article.add(container)
-            if container in holds_article:
-                # A form or layout class around the whole article is no furniture, whatever it is called.
-                container.furniture = False
-                holds_article.add(parent)
-            if not container.furniture:
-                weight[parent] += _INHERITED * max(weight[container], 0)
-            if container in titled and (not container.furniture or _heads_article(container)):
-                titled.add(parent)
-
-        self._link_lists = {container for container in page.containers if weight[container] < 0}
-        self._scores: dict[Container, float] = {}
-        for container in page.containers:
-            if not container.furniture and (container.parent is None or container.parent in self._scores):
-                bonus = (_HINT_BONUS if container.hinted else 1) * (_TITLE_BONUS if container in titled else 1)
-                self._scores[container] = weight[container] * bonus
-
-    @property
-    def best(self) -> Container | None:
-        best = max(self._scores, key=self._scores.__getitem__)
-        return best if self._scores[best] > 0 else None
-
-    def extract(self, winners: Sequence[int] = ()) -> tuple[str, str | None, bool]:
-        """The article's text, the path it was found on, and whether that is one of `winners`."""
-        for path_key in winners:
-            if found := self._on_path(path_key):
-                return self._text_in(found), found[0].path, True
-        best = self.best
-        return (self._text_in([best]), best.path, False) if best else ("", None, False)
-
-    def _on_path(self, path_key: int) -> list[Container]:
-        found = {one: score for one, score in self._scores.items() if one.path_key == path_key and score > 0}
-        least = _SIBLING_SHARE * max(found.values(), default=0)
-        return [container for container, score in found.items() if score >= least]
-
-    def _text_in(self, chosen: list[Container]) -> str:
-        inside = set(chosen)
-        for container in self._page.containers:
-            if container.parent in inside and not container.furniture and container not in self._link_lists:
-                inside.add(container)
-
-        def belongs(block: Block) -> bool:
-            holder = block.container
-            return holder in inside or block.is_heading and _heads_article(holder) and holder.parent in inside
-
-        return "\n".join(block.text for block in self._page.blocks if belongs(block))
-
-
-def _heads_article(container: Container) -> bool:
-    """The header of an article is furniture like that of the site, except for its headings."""
-    return container.is_header and container.in_article
+        return rows["host"], *zip(*(ScoredPage(html).ballot() for html in rows["html"].to_pylist()))
+
+    schema = "host long, path long, opening long, boxes array<long>"
+    ballots = materialize(map_slices(pages.select("host", "html").dropna(), vote, schema).dropna(), "ballots")
+    paths = ballots.groupBy("host", F.col("path").alias("key")).agg(F.count("*").alias("votes"))
+    boxes = ballots.select("host", "opening", F.explode("boxes").alias("key")).groupBy("host", "key")
+    tally = paths.where(F.col("votes") >= min_votes).unionByName(
+        boxes.agg(F.count_distinct("opening").alias("repeats")).where(F.col("repeats") >= _MIN_REPEATS),
+        allowMissingColumns=True,
+    )
+    totals = ballots.groupBy("host").agg(F.count("*").alias("turnout"), F.count_distinct("opening").alias("articles"))
+    winner = F.when(F.col("votes") >= min_share * F.col("turnout"), F.struct(-F.col("votes"), "key"))
+    repeated = F.collect_list(F.when(2 * F.col("repeats") > F.col("articles"), F.col("key")))
+    by_host = join_lookup(tally, totals, "host", ["key"]).groupBy("host")
+    return by_host.agg(F.array_sort(F.collect_list(winner))["key"].alias("winners"), repeated.alias("repeated"))
