@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import base64
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents, with_clashing_columns
 from threadlens.llm.gru import PADDING, ByteGru
-from threadlens.llm.language_id import LanguageModel, fit_language_model, identify_languages, keep_identified
+from threadlens.llm.language_id import WINDOW, LanguageModel, fit_language_model, identify_languages, keep_identified
 
 # Made-up languages. The first two use the same letters equally often, so only their order tells them apart.
 SYLLABLES = {"forth": ["kal", "mit", "rus"], "back": ["lak", "tim", "sur"], "greek": ["λα", "μο", "ρι"]}
@@ -79,3 +81,52 @@ def test_a_tie_goes_to_the_first_language():
 def test_without_examples_nothing_is_identified(spark):
     model = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(documents(spark, [(1, "word")]), model).collect() == [(1, "und", 0.0)]
+
+
+def plain_probabilities(network: ByteGru, window: bytes) -> np.ndarray:
+    """The textbook recurrence, one byte at a time."""
+    scores = np.tile(network.bias.T.astype(float), (len(window), 1))
+    for direction, positions in enumerate((range(len(window)), reversed(range(len(window))))):
+        state = np.zeros(network.recurrent.shape[-1])
+        for position in positions:
+            read, recalled = network.inputs[direction, :, window[position]], state @ network.recurrent[direction]
+            update, reset = 1 / (1 + np.exp(-read[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+            scores[position] += network.outputs[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_scores_are_the_mean_probability_over_all_bytes(spark, model):
+    texts = [f"{speech('forth', seed, seed)} {speech('greek', seed, 9)}".upper() for seed in range(1, 30, 4)]
+    for text, row in zip(texts, identify_languages(documents(spark, enumerate(texts)), model).collect(), strict=True):
+        data = text.lower().encode()
+        by_byte = [plain_probabilities(model.network, data[at : at + WINDOW]) for at in range(0, len(data), WINDOW)]
+        pooled = np.concatenate(by_byte).mean(axis=0)
+        assert (row.lang_pred, row.score) == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4))
+
+
+def test_every_part_of_a_labelled_text_is_learned_from(spark):
+    parts = {"one": ["forth", "greek"], "two": ["back"]}
+    rows = [(" ".join(speech(part, 0, 400) for part in own), lang) for lang, own in parts.items()]
+    learned = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    languages, scores = learned.predict(pa.array([speech(part, 9) for part in ("forth", "greek", "back")]))
+    assert languages.to_pylist() == ["one", "one", "two"] and min(scores) > 0.9
+
+
+def test_unknown_scripts_and_noise_go_and_known_prose_stays(spark, data_root):
+    docs, generator = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), random.Random(0)
+    learned = fit_language_model(docs.where("doc_id % 2 = 0"))
+    # Sentences and noise made up for the test.
+    strangers = [
+        "ذهب الولد إلى المدرسة في الصباح الباكر ثم عاد إلى البيت",
+        "Вчера мы долго гуляли по городу и говорили о книгах.",
+        "今天天气很好，我们一起去公园散步吧。",
+        generator.randbytes(200).hex(" "),
+        generator.randbytes(200).hex(),
+        base64.b64encode(generator.randbytes(200)).decode(),
+        "asdf jkl; qwer uiop zxcv bnm, sdfg hjkl " * 5,
+        "".join(generator.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)),
+    ]
+    assert keep_identified(documents(spark, enumerate(strangers)), learned).collect() == []
+    unseen = docs.where("doc_id % 2 = 1").where(F.col("text").rlike(r"\p{L}"))
+    assert keep_identified(unseen, learned).count() >= 0.99 * unseen.count()

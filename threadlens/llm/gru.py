@@ -5,6 +5,8 @@ Arrays that belong to a direction have it as their first axis, followed by the g
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 PADDING = 256
@@ -79,20 +81,33 @@ class ByteGru:
             d_gates[_CANDIDATE] *= reset
             d_recurrent[direction] += before.T @ d_gates
             carried[direction] = d_state * update + (d_gates @ self.recurrent[direction].swapaxes(1, 2)).sum(axis=0)
-        for byte in np.unique(windows[real]):
-            d_inputs[:, :, byte] = d_gates_at[:, :, windows == byte].sum(axis=2)
+        for direction, gate, unit in np.ndindex(2, 3, d_inputs.shape[-1]):
+            by_byte = np.bincount(windows.ravel(), d_gates_at[direction, gate, ..., unit].ravel(), PADDING + 1)
+            d_inputs[direction, gate, :PADDING, unit] = by_byte[:PADDING]
         return [d_inputs, d_recurrent, d_outputs, errors.sum(axis=(0, 2))[:, None]]
 
     def train(
-        self, windows: np.ndarray, labels: np.ndarray, steps: int, batch_size: int = 64, rate: float = 0.03
+        self,
+        windows: np.ndarray,
+        labels: np.ndarray,
+        epochs: int,
+        min_steps: int = 200,
+        batch_size: int = 128,
+        rate: float = 0.03,
     ) -> None:
-        """Adam with clipped gradients and a falling rate, on batches in which all classes are equally likely."""
-        random = np.random.default_rng(0)
-        chance = 1 / np.bincount(labels)[labels]
-        batches = random.choice(len(labels), (steps, batch_size), p=chance / chance.sum())
+        """Adam with clipped gradients and a falling rate. Few windows get as many epochs as `min_steps` take.
+
+        An epoch visits every window, and repeats those of smaller classes until all classes are equally large.
+        """
+        random, largest = np.random.default_rng(0), np.bincount(labels).max()
+        epoch = np.concatenate([np.resize(np.flatnonzero(labels == label), largest) for label in np.unique(labels)])
+        per_epoch = math.ceil(len(epoch) / batch_size)
+        epochs = max(epochs, math.ceil(min_steps / per_epoch))
+        batches = (batch for _ in range(epochs) for batch in np.array_split(random.permutation(epoch), per_epoch))
+        steps = epochs * per_epoch
         means, squares = ([np.zeros_like(weights) for weights in self.weights] for _ in range(2))
         for step, batch in enumerate(batches, 1):
-            gradients = self.gradients(windows[:, batch], labels[batch])
+            gradients = self.gradients(windows.take(batch, axis=1), labels[batch])
             norm = max(1.0, sum(float((gradient**2).sum()) for gradient in gradients) ** 0.5)
             pace = rate * min(1, 2 * (1 - step / (steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for weights, gradient, mean, square in zip(self.weights, gradients, means, squares):

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.familiarity import Familiarity
 from threadlens.llm.gru import PADDING, ByteGru
 from threadlens.llm.tasks import (
     Columns,
@@ -21,6 +22,8 @@ from threadlens.llm.tasks import (
     slices,
     text_or_empty,
 )
+from threadlens.llm.words import scramble
+from threadlens.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -36,15 +39,14 @@ _MAX_LANGUAGES = 1000
 class LanguageModel:
     languages: tuple[str, ...]
     network: ByteGru | None
+    familiarity: Familiarity | None = None
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language whose probability is highest on average over all bytes of each text, and that average."""
         if self.network is None:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         data, offsets = byte_view(pc.utf8_lower(texts))
-        counts = -(-np.diff(offsets) // WINDOW)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[owners] + WINDOW * (np.arange(len(owners)) - offsets_of(counts)[owners])
+        owners, starts = _window_starts(offsets)
         pooled = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
@@ -54,40 +56,50 @@ class LanguageModel:
         scores = np.divide(pooled.max(axis=1), pooled.sum(axis=1), out=np.zeros(len(texts)), where=has_letter)
         return pc.if_else(has_letter, pa.array(self.languages).take(pooled.argmax(axis=1)), UNDETERMINED), scores
 
+    def recognizes(self, texts: pa.Array, min_score: float) -> np.ndarray:
+        """Whether each text has a language with `min_score`, and looks as familiar as texts of that language do."""
+        languages, scores = self.predict(texts)
+        labels = pc.index_in(languages, pa.array(self.languages)).fill_null(0).to_numpy()
+        return (scores > 0) & (scores >= min_score) & self.familiarity.accepts(*byte_view(pc.utf8_lower(texts)), labels)
+
 
 def fit_language_model(
-    labelled: DataFrame, max_examples: int = 40_000, hidden: int = 8, steps: int = 200
+    labelled: DataFrame, max_examples: int = 40_000, max_windows: int = 32_768, hidden: int = 8, epochs: int = 1
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of a sample of at most `max_examples` rows, shared evenly among languages.
+    """Learn from the `text` and `lang` of a bounded sample, shared evenly among the languages.
+
+    Hashes draw about `max_examples` rows at most. Their whole texts are cut into windows as for prediction, and
+    where those are more than `max_windows`, each has the same chance, wherever it lies in its text. Every one of
+    the `epochs` visits all windows drawn. `hidden` is the size of the state in each direction; raise all of these
+    for more than a handful of languages.
 
-    A hash of the text draws the rows and one window from each. Rows without a language or without a letter
-    are no examples, and a model without examples calls every text `und`. `hidden` is the size of the state
-    in each direction; raise it and `steps` for more than a handful of languages.
+    Rows without a language or without a letter are no examples, and a model without examples calls every text
+    `und`. Copies of a text count once. More than 1,000 languages are taken for a wrong column and raise an error.
     """
-    usable = labelled.select(F.col("lang").cast("string"), text_or_empty("text"))
+    usable = labelled.select(F.col("lang").cast("string"), text_or_empty("text")).withColumn("lot", F.xxhash64("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    totals = dict(usable.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    lots = materialize(usable.select("lang", "lot", F.ceil(F.octet_length("text") / WINDOW).alias("windows")), "lots")
+    totals = dict(lots.groupBy("lang").agg(F.count_distinct("lot")).take(_MAX_LANGUAGES + 1))
     if len(totals) > _MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {_MAX_LANGUAGES} different values")
     if not totals:
         return LanguageModel((), None)
     languages = tuple(sorted(totals))
 
-    # A row's place is about its rank among the rows of its language, so the lowest places are an even sample.
-    total = F.create_map(*(F.lit(entry) for pair in totals.items() for entry in pair))[F.col("lang")]
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * total
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - WINDOW + 1, F.lit(1))) + 1
-    drawn = usable.where(place <= max_examples / len(languages))
-    drawn = drawn.select(place.alias("place"), "lang", F.substring("text", start, WINDOW).alias("excerpt"))
-    examples = drawn.distinct().orderBy("place", "lang", "excerpt").limit(max_examples).toArrow()
+    is_drawn = F.pmod("lot", F.lit(1 << 52)) / (1 << 52) < _chance(totals, max_examples)
+    available = dict(lots.where(is_drawn).distinct().groupBy("lang").sum("windows").collect())
+    chance = _chance(totals | available, max_windows).alias("chance")
+    drawn = usable.where(is_drawn).select("lang", "lot", chance, "text")
+    windows = map_slices(drawn, _drawn_windows, "lot long, lang string, window binary")
+    examples = windows.distinct().orderBy("lot", "lang").limit(max_windows).toArrow()
     if not examples.num_rows:
         return LanguageModel((), None)
 
-    data, offsets = byte_view(pc.utf8_lower(examples["excerpt"].combine_chunks()))
+    data, offsets = byte_view(examples["window"].combine_chunks())
     labels = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
     network = ByteGru(len(languages), hidden)
-    network.train(_windows(data, offsets[:-1], offsets[1:]), labels, steps)
-    return LanguageModel(languages, network)
+    network.train(_windows(data, offsets[:-1], offsets[1:]), labels, epochs)
+    return LanguageModel(languages, network, Familiarity(data, offsets, labels, len(languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,7 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the model's languages with at least `min_score`.
 
-    A model without languages has no grounds to reject a text, so then only those without a letter go.
+    Unknown scripts and noise go however sure the network is, as do null, empty and letterless texts. Long texts are
+    judged whole, and repeated rows alike. A model without languages has no grounds to reject a text with a letter.
     """
     if not model.languages:
         return docs.where(text_or_empty("text").rlike(_LETTER))
@@ -116,15 +129,37 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     @F.arrow_udf("boolean")
     def identified(texts: pa.Array) -> pa.Array:
-        verdicts = [pa.array([], pa.bool_())]
-        for rows in slices([pa.record_batch({"text": texts})]):
-            languages, scores = shared.value.predict(rows["text"])
-            verdicts.append(pc.and_(pc.not_equal(languages, UNDETERMINED), scores >= min_score))
-        return pa.concat_arrays(verdicts)
+        parts = slices([pa.record_batch({"text": texts})])
+        verdicts = (shared.value.recognizes(rows["text"], min_score) for rows in parts)
+        return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
 
     return docs.where(identified(text_or_empty("text")))
 
 
+def _chance(available: dict[str, int], wanted: int) -> Column:
+    """The share to draw of each `lang`, so that together they give an even sample of `wanted`."""
+    shares = {lang: wanted / len(available) / count for lang, count in available.items()}
+    return F.create_map(*(F.lit(entry) for pair in shares.items() for entry in pair))[F.col("lang")]
+
+
+def _drawn_windows(rows: pa.RecordBatch) -> Columns:
+    """Each window of each text gets a lot of its own, which draws it with the row's `chance`."""
+    data, offsets = byte_view(pc.utf8_lower(rows["text"]))
+    owners, starts = _window_starts(offsets)
+    lots = scramble(rows["lot"].to_numpy().view(np.uint64)[owners] + (starts - offsets[owners]).astype(np.uint64))
+    drawn = np.flatnonzero(lots / 2.0**64 < rows["chance"].to_numpy()[owners])
+    ends = np.minimum(starts + WINDOW, offsets[owners + 1])
+    windows = [data[starts[at] : ends[at]].tobytes() for at in drawn]
+    return scramble(lots[drawn]).view(np.int64), rows["lang"].take(owners[drawn]), windows
+
+
+def _window_starts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts texts into consecutive windows. Gives the text of each, and where it starts among the bytes of all."""
+    counts = -(-np.diff(offsets) // WINDOW)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, offsets[owners] + WINDOW * (np.arange(len(owners)) - offsets_of(counts)[owners])
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The `WINDOW` bytes from each start, padded from its end on."""
     positions = starts + np.arange(WINDOW)[:, None]
