@@ -20,9 +20,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def test_a_search_begins_at_the_own_leaf_and_reaches_all():
     points = unit(np.random.default_rng(0).normal(size=(900, 8)))
-    tree = KMeansTree(points, branching=4, leaf_size=10)
+    tree = KMeansTree.fit(points, branching=4, leaf_size=10)
     for point, leaf in zip(points[:20], tree.leaves_of(points[:20])):
-        order = list(tree.best_bins_first(point))
+        order = [number for number, _ in tree.best_bins_first(point)]
         assert order[0] == leaf and sorted(order) == list(range(tree.leaf_count)) and tree.leaf_count >= 90
 
 
@@ -40,7 +40,8 @@ def test_recall_against_brute_force(spark, spread, most_visited):
     cosines = unit(vectors) @ unit(vectors).T - 9 * np.eye(3000)
     truth = {(query, row) for query in range(0, 3000, 10) for row in np.argsort(-cosines[query])[:5]}
     assert index.rows.count() == 3000 and len(found) == len(truth)
-    assert calibration.recall >= 0.95 and calibration.visits < most_visited * index.tree.leaf_count
+    assert calibration.recall >= 0.95
+    assert calibration.visits < most_visited * index.rows.select("bin").distinct().count()
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(truth)
     assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-14) for row in found)
 
@@ -66,3 +67,25 @@ def test_unusable_vectors_take_no_part(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
 def test_without_other_rows_there_are_no_neighbours(spark, rows):
     assert nearest_neighbours(table(spark, rows), table(spark, [(1, [1.0, 2.0]), (2, [1.0])])).collect() == []
+
+
+def test_every_length_is_searched_among_its_own(spark):
+    generator = np.random.default_rng(3)
+    vectors = [generator.normal(size=3 if key % 10 else 5).tolist() for key in range(100)]
+    rows = table(spark, enumerate(vectors))
+    found = nearest_neighbours(rows, rows.where("vec_id < 2")).collect()
+    assert len(found) == 10 and all(len(vectors[row.query_id]) == len(vectors[row.vec_id]) for row in found)
+
+
+def test_the_tree_outgrows_its_sample_so_that_candidates_stay_level(spark):
+    def candidates_per_query(count: int) -> float:
+        generator = np.random.default_rng(count)
+        vectors = generator.normal(size=(count // 20, 16)).repeat(20, axis=0) + generator.normal(0, 0.05, (count, 16))
+        rows = table(spark, enumerate(vectors.tolist()))
+        index = NeighbourIndex(rows, sample_numbers=16 * 1000, branching=8, leaf_size=30)
+        calibration = index.calibrate(rows, 5, 0.9, max_probes=100)
+        sizes = [size for _, size in index.rows.groupBy("bin").count().collect()]
+        assert sum(sizes) == count and max(sizes) <= 60 and calibration.recall >= 0.9
+        return calibration.visits * np.average(sizes, weights=sizes)
+
+    assert candidates_per_query(10_000) < 1.5 * candidates_per_query(1000)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from heapq import heappop, heappush
 
 import numpy as np
@@ -11,63 +12,80 @@ import numpy as np
 _MAX_ITERATIONS = 25
 
 
+@dataclass(frozen=True)
 class KMeansTree:
-    """Every node has a unit centre, and its children have consecutive numbers. Leaves are numbered depth first."""
+    """Every node has a unit centre, and so many `children`, whose consecutive numbers begin at its entry in `firsts`.
 
-    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int):
-        random = np.random.default_rng(0)
-        centres = [np.zeros(sample.shape[1])]
-        self._children: dict[int, range] = {}
-        self._leaf_numbers: dict[int, int] = {}
+    A leaf has none. Its entry is its own number among the leaves, which are counted depth first.
+    """
+
+    centres: np.ndarray
+    firsts: list[int]
+    children: list[int]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
+        random, leaves = np.random.default_rng(0), 0
+        centres, links = list(_directions(sample.sum(axis=0, keepdims=True))), {}
         waiting = [(0, sample)]
         while waiting:
             node, points = waiting.pop()
             means, nearest = _k_means(points, min(branching, math.ceil(len(points) / leaf_size)), random)
             if len(means) < 2:
-                self._leaf_numbers[node] = len(self._leaf_numbers)
+                links[node], leaves = (leaves, 0), leaves + 1
                 continue
-            self._children[node] = range(len(centres), len(centres) + len(means))
+            links[node] = len(centres), len(means)
+            waiting += [(len(centres) + place, points[nearest == place]) for place in range(len(means))]
             centres.extend(means)
-            waiting += [(child, points[nearest == place]) for place, child in enumerate(self._children[node])]
-        self._centres = np.array(centres)
+        return cls(np.array(centres), *map(list, zip(*(links[node] for node in range(len(centres))))))
 
     @property
     def leaf_count(self) -> int:
-        return len(self._leaf_numbers)
+        return self.children.count(0)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
-        leaves = np.zeros(len(vectors), np.int32)
+        leaves = np.zeros(len(vectors), np.int64)
         waiting = [(0, np.arange(len(vectors)))]
         while waiting:
             node, rows = waiting.pop()
-            if children := self._children.get(node):
-                nearest = (vectors[rows] @ self._centres[children.start : children.stop].T).argmax(axis=1)
-                waiting += [(children[place], rows[nearest == place]) for place in np.unique(nearest)]
+            first, count = self.firsts[node], self.children[node]
+            if count:
+                nearest = (vectors[rows] @ self.centres[first : first + count].T).argmax(axis=1)
+                waiting += [(first + place, rows[nearest == place]) for place in np.unique(nearest)]
             else:
-                leaves[rows] = self._leaf_numbers[node]
+                leaves[rows] = first
         return leaves
 
-    def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves. Each descent leaves the branches not taken in a priority queue, and resumes at the nearest."""
-        queue = [(0.0, 0)]
+    def best_bins_first(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves, each with the distance of its centre: their negated cosine.
+
+        Each descent leaves the branches not taken in a priority queue, and resumes at the nearest.
+        """
+        queue = [(-float(self.centres[0] @ query), 0)]
         while queue:
-            _, node = heappop(queue)
-            while children := self._children.get(node):
-                distances = -(self._centres[children.start : children.stop] @ query)
-                (_, node), *others = sorted(zip(distances.tolist(), children))
+            distance, node = heappop(queue)
+            while count := self.children[node]:
+                first = self.firsts[node]
+                distances = -(self.centres[first : first + count] @ query)
+                (distance, node), *others = sorted(zip(distances.tolist(), range(first, first + count)))
                 for branch in others:
                     heappush(queue, branch)
-            yield self._leaf_numbers[node]
+            yield self.firsts[node], distance
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: the centres that have points, and each point's centre."""
+    """Spherical k-means: the centres that have points, and each point's nearest centre."""
     centres, nearest = points[random.choice(len(points), k, replace=False)], np.full(len(points), -1)
-    for _ in range(_MAX_ITERATIONS if k > 1 else 0):
+    for iteration in range(_MAX_ITERATIONS if k > 1 else 0):
+        if iteration:
+            centres = _directions((nearest == np.arange(len(centres))[:, None]) @ points)
         before, (used, nearest) = nearest, np.unique((points @ centres.T).argmax(axis=1), return_inverse=True)
-        sums = (nearest == np.arange(len(used))[:, None]) @ points
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+        centres = centres[used]
         if np.array_equal(before, nearest):
             break
     return centres, nearest
+
+
+def _directions(sums: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)

@@ -1,25 +1,39 @@
-"""Approximate nearest neighbours by cosine, through a k-means tree whose search is widened to a measured recall."""
+"""Approximate nearest neighbours by cosine, through a k-means tree whose search is widened to a measured recall.
+
+The tree grows with the table and lies in no one place. It is a table of subtrees, each fitted by a task: first one
+for every vector length, then one below every leaf that is still crowded. A leaf of any subtree is called a bin.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.kmeans_tree import KMeansTree
-from threadlens.llm.tasks import Columns, map_slices, offsets_of, run_starts, ship, slices
-from threadlens.operators.joins import join_lookup
+from threadlens.llm.tasks import Columns, arrow_schema, run_starts, ship, slices
+from threadlens.llm.words import scramble
+from threadlens.operators.joins import broadcast_or_salt, might_match
 from threadlens.scratch import materialize
 
-_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("leaf", pa.int32()), ("score", pa.float64())])
-_HITS_DDL = "query_id long, vec_id long, leaf int, score double"
+_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("bin", pa.int64()), ("score", pa.float64())])
+_HITS_DDL = "query_id long, vec_id long, bin long, score double"
+_SUBTREES = "bin long, centres array<double>, firsts array<int>, children array<int>"
+
+# A bin is crowded when it has so many times the rows that a leaf should have.
+_CROWDED = 2
 
+_ROWS_PER_DESCENT = 8192
+_STOPS_PER_TASK = 1 << 16
+_FIRST_VISITS, _LEAP = 64, 16
 _NUMBERS_PER_SLICE = 1 << 17
 _SCORES_AT_ONCE = 1 << 17
 _WIDENING = 1.1
@@ -40,18 +54,19 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, target_r
     """For each query the `k` nearest rows found other than itself: `query_id`, `rank`, `vec_id` and the cosine `score`.
 
     Both tables have a `vec_id` and an `embedding`. Scores are exact, in double precision, and ties go to the
-    smaller id. Vectors take no part if they or their id are null, if they are zero, hold a null or non-finite
-    number, or differ from the most common length. A repeated id counts once, and empty tables give no rows.
+    smaller id. A query is compared with the rows of its own length. Vectors take no part if they or their id are
+    null, or if they are zero or hold a null or non-finite number. A repeated id counts once, and empty tables give
+    no rows.
     """
     index = NeighbourIndex(rows)
     return index.search(queries, k, index.calibrate(queries, k, target_recall).visits)
 
 
 class NeighbourIndex:
-    """Every usable row under its leaf. The tree is fitted on a hashed sample of at most `sample_numbers` components.
+    """Every usable row in its `bin`, which has at most twice `leaf_size` rows unless they are all but equal.
 
-    In leaf order the rows are cut into shards of about `shard_rows`. Neighbouring leaves share a shard, and a
-    crowded leaf is spread over several.
+    Each subtree is fitted on a hashed sample of about `sample_numbers` components at most. Neighbouring bins share
+    a `shard` of about `shard_rows`, so that a query travels once to all of them.
     """
 
     def __init__(
@@ -63,127 +78,195 @@ class NeighbourIndex:
         shard_rows: int = 2048,
     ):
         self._spark, self._shard_rows = rows.sparkSession, shard_rows
-        lengths = _usable(rows).groupBy(F.size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        self._dimension = commonest.length if commonest else 1
-        rows = self._comparable(rows)
-        sample = _hashed_sample(rows, max(1, sample_numbers // self._dimension))
-        self.tree = KMeansTree(_unit_vectors(sample["embedding"]), branching, leaf_size)
-        shared = self._shared_tree = ship(self._spark, self.tree)
-
-        def assign(some: pa.RecordBatch) -> Columns:
-            return some["vec_id"], shared.value.leaves_of(_unit_vectors(some["embedding"])), some["embedding"]
-
-        assigned = map_slices(rows, assign, "vec_id long, leaf int, embedding array<double>", _NUMBERS_PER_SLICE)
-        self.rows = materialize(assigned, "vector-index")
-        counted = self.rows.groupBy("leaf").count().toArrow()
-        self._leaf_rows = np.zeros(self.tree.leaf_count, np.int64)
-        self._leaf_rows[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
+        self._bins_per_shard = max(1, shard_rows // leaf_size)
+        self._levels: list[DataFrame] = []
+        unplaced, settled = _in_roots(rows), []
+        while not self._levels or not unplaced.isEmpty():
+            self._levels.append(materialize(_subtrees(unplaced, sample_numbers, branching, leaf_size), "subtrees"))
+            placed = materialize(self._descended(unplaced, self._levels[-1]), "vector-index")
+            bins = placed.groupBy("parent", "bin").count()
+            bins = bins.withColumn("was_split", F.count("*").over(Window.partitionBy("parent")) > 1)
+            crowded = bins.where(F.col("was_split") & (F.col("count") > _CROWDED * leaf_size)).select("bin")
+            placed = might_match(materialize(crowded, "crowded-bins"), placed, "crowded")
+            settled.append(placed.where(~F.col("crowded")).select("vec_id", "shard", "bin", "embedding"))
+            unplaced = placed.where("crowded").select("vec_id", "embedding", "bin")
+        self.rows = reduce(DataFrame.union, settled)
 
     def calibrate(self, queries: DataFrame, k: int, target_recall: float, max_probes: int = 400) -> Calibration:
         """Widen the search until a sample of the queries reaches the target, with two standard errors to spare.
 
-        Their true neighbours come from one brute-force pass over all rows.
+        Their true neighbours come from one brute-force pass over all rows. A search that is wide enough shows in
+        which turn each is found, and thereby which narrower one is worth measuring.
         """
-        probes = _hashed_sample(self._comparable(queries), max_probes)
-        truth = self._brute_force(probes, k).toArrow()
-        needed = []
-        for query_id, vector in zip(probes["vec_id"], _unit_vectors(probes["embedding"])):
-            turn_of_leaf = np.argsort(list(self.tree.best_bins_first(vector))) + 1
-            needed += turn_of_leaf[truth["leaf"].filter(pc.equal(truth["query_id"], query_id)).to_numpy()].tolist()
-        visits, recall = 1, 1.0
-        while needed:
-            recall = float(np.mean(np.array(needed) <= visits))
-            if recall - 2 * math.sqrt(recall * (1 - recall) / len(needed)) >= min(target_recall, 1):
-                break
-            visits = math.ceil(visits * _WIDENING)
-        return Calibration(min(visits, self.tree.leaf_count), recall)
+        probes = materialize(_in_roots(queries).orderBy(F.hash("vec_id"), "vec_id").limit(max_probes), "probes")
+        truth = materialize(self._brute_force(probes.toArrow(), k).selectExpr("query_id AS vec_id", "bin"), "truth")
+
+        def turns_with(visits: int) -> np.ndarray:
+            found = truth.join(self._routes(probes, visits), ["vec_id", "bin"], "left")
+            return np.array([turn or math.inf for (turn,) in found.select("turn").collect()] or [1])
+
+        def suffices(turns: np.ndarray, visits: int) -> bool:
+            recall = np.mean(turns <= visits)
+            return recall - 2 * math.sqrt(recall * (1 - recall) / len(turns)) >= min(target_recall, 1)
+
+        widest = max(_FIRST_VISITS, k + 1)
+        while not suffices(wide_turns := turns_with(widest), widest):
+            widest *= _LEAP
+        visits, widening = k + 1, _WIDENING
+        while visits < widest:
+            if suffices(wide_turns, visits):
+                turns = turns_with(visits) if len(self._levels) > 1 else wide_turns
+                if suffices(turns, visits):
+                    return Calibration(visits, float(np.mean(turns <= visits)))
+                widening *= widening
+            visits = math.ceil(visits * widening)
+        return Calibration(widest, float(np.mean(wide_turns <= widest)))
 
     def search(self, queries: DataFrame, k: int, visits: int, block_queries: int = 4096) -> DataFrame:
-        """Compare each query with the rows of its first `visits` leaves, and of more if those have too few.
+        """Compare each query with the rows of its best `visits` bins, and of at least as many as assure it `k` rows.
+
+        A task holds about one shard's worth of rows and `block_queries` of their visitors at most.
+        """
+        queries = _in_roots(queries)
+        by_shard = self._routes(queries, max(visits, k + 1)).groupBy("vec_id", "shard")
+        stops = materialize(by_shard.agg(F.collect_list("bin").alias("bins")), "query-routes")
+        visitors = stops.join(queries.drop("bin"), "vec_id")
+
+        def search_shard(guests: pa.Table, rows: pa.Table) -> Columns:
+            homes, wanted = rows["bin"].to_numpy(), pc.list_flatten(guests["bins"]).to_numpy()
+            askers = np.repeat(np.arange(len(guests)), pc.list_value_length(guests["bins"]).to_numpy())
+            meetings = [(askers[wanted == home], np.flatnonzero(homes == home)) for home in np.unique(homes)]
+            return _nearest(guests, rows, k, meetings).columns
+
+        hits = _meet("shard", visitors, block_queries, self.rows, self._shard_rows, search_shard, _HITS_DDL)
+        return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
+
+    def _descended(self, rows: DataFrame, subtrees: DataFrame) -> DataFrame:
+        """Each row in a bin of the subtree below its present one, which becomes its `parent`."""
+        bins_per_shard = self._bins_per_shard
 
-        A task holds one shard and about `block_queries` of its visitors at most. A shard is repeated only as
-        often as its own visitors need.
+        def descend(some: pa.Table, subtree: pa.Table) -> Columns:
+            leaves = _tree_in(subtree).leaves_of(_unit_vectors(some["embedding"]))
+            return some["vec_id"], some["embedding"], some["bin"], *_addresses(subtree, leaves, bins_per_shard)
+
+        schema = "vec_id long, embedding array<double>, parent long, bin long, shard long"
+        return _meet("bin", rows, _ROWS_PER_DESCENT, subtrees, 1, descend, schema)
+
+    def _routes(self, queries: DataFrame, visits: int) -> DataFrame:
+        """Each query's best `visits` bins with their `shard` and `turn`.
+
+        These are its priority queue. Level by level, a bin with a subtree gives way to the best bins of that.
         """
-        routes = materialize(self._routed(self._comparable(queries), k, visits), "query-routes")
-        visitors = routes.select("vec_id", "embedding", F.inline("stops"))
-        demand = visitors.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-        demand = materialize(demand, "shard-demand")
-        visitors = join_lookup(visitors, demand, "shard", ["vec_id"])
-        visitors = visitors.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        hosts = self._sharded().join(demand.toDF("shard", "copies"), "shard")
-        hosts = hosts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-
-        def search_shard(guests: pa.Table, rows: pa.Table) -> pa.Table:
-            if not guests.num_rows or not rows.num_rows:
-                return _HITS.empty_table()
-            homes, wanted = rows["leaf"].to_numpy(), pc.list_flatten(guests["leaves"]).to_numpy()
-            askers = np.repeat(np.arange(len(guests)), pc.list_value_length(guests["leaves"]).to_numpy())
-            meetings = [(askers[wanted == leaf], np.flatnonzero(homes == leaf)) for leaf in np.unique(homes)]
-            return _nearest(guests, rows, k, meetings)
-
-        met = visitors.groupBy("shard", "block").cogroup(hosts.groupBy("shard", "block"))
-        return _ranked(met.applyInArrow(search_shard, _HITS_DDL), k).select("query_id", "rank", "vec_id", "score")
-
-    def _comparable(self, vectors: DataFrame) -> DataFrame:
-        right_length = _usable(vectors).where(F.size("embedding") == self._dimension)
-        return materialize(right_length.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
-
-    def _sharded(self) -> DataFrame:
-        layout = {"leaf": np.arange(self.tree.leaf_count), "rows": self._leaf_rows}
-        layout = self._spark.createDataFrame(pa.table({**layout, "before": offsets_of(self._leaf_rows)[:-1]}))
-        position = F.col("before") + F.pmod(F.xxhash64("vec_id"), F.greatest("rows", F.lit(1)))
-        shard = F.floor(position / self._shard_rows).alias("shard")
-        return self.rows.join(F.broadcast(layout), "leaf").select(shard, "vec_id", "leaf", "embedding")
-
-    def _routed(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each query with its `stops`: the shards it visits and the leaves it wants there."""
-        shared, shard_rows = self._shared_tree, self._shard_rows
-        bounds = offsets_of(self._leaf_rows).tolist()
-
-        def itinerary(vector: np.ndarray) -> dict[int, list[int]]:
-            by_shard: dict[int, list[int]] = {}
-            seen = 0
-            for turn, leaf in enumerate(shared.value.best_bins_first(vector)):
-                if turn >= visits and seen > k:
-                    break
-                seen += bounds[leaf + 1] - bounds[leaf]
-                for shard in range(bounds[leaf] // shard_rows, (bounds[leaf + 1] - 1) // shard_rows + 1):
-                    by_shard.setdefault(shard, []).append(leaf)
-            return by_shard
-
-        def route(some: pa.RecordBatch) -> Columns:
-            stops = [list(itinerary(vector).items()) for vector in _unit_vectors(some["embedding"])]
-            return some["vec_id"], some["embedding"], stops
-
-        schema = "vec_id long, embedding array<double>, stops array<struct<shard: long, leaves: array<int>>>"
-        # A query is few bytes but much work, hence the explicit tasks.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return map_slices(queries.repartition(tasks, "vec_id"), route, schema, 16 * self._dimension)
+        bins_per_shard = self._bins_per_shard
+
+        def best_bins(some: pa.Table, subtree: pa.Table) -> Columns:
+            tree, vectors = _tree_in(subtree), _unit_vectors(some["embedding"])
+            found = np.array([list(islice(tree.best_bins_first(vector), visits)) for vector in vectors])
+            askers, turns = np.indices(found.shape[:2]).reshape(2, -1)
+            leaves, distances = found.reshape(-1, 2).T
+            return some["vec_id"].take(askers), *_addresses(subtree, leaves, bins_per_shard), distances, turns + 1
+
+        def opened(asking: DataFrame, subtrees: DataFrame) -> DataFrame:
+            schema = "vec_id long, bin long, shard long, distance double, turn long"
+            return _meet("bin", asking, max(1, _STOPS_PER_TASK // visits), subtrees, 1, best_bins, schema)
+
+        queue = opened(queries, self._levels[0])
+        turn = F.row_number().over(Window.partitionBy("vec_id").orderBy("distance", "bin"))
+        for subtrees in self._levels[1:]:
+            queue = materialize(queue, "query-queues")
+            inner = materialize(broadcast_or_salt(queue, subtrees.select("bin"), "bin", ["vec_id"]), "inner-bins")
+            below = opened(inner.select("vec_id", "bin").join(queries.drop("bin"), "vec_id"), subtrees)
+            queue = queue.join(inner, ["vec_id", "bin"], "left_anti").unionByName(below)
+            queue = queue.withColumn("turn", turn).where(F.col("turn") <= visits)
+        return queue
 
     def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
-        shared = ship(self._spark, probes)
+        shared = ship(self._spark, _by_length(probes))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _HITS.empty_table()
-            for rows in slices(batches, _NUMBERS_PER_SLICE):
-                everything = [(np.arange(len(shared.value)), np.arange(len(rows)))]
-                best = _top(pa.concat_tables([best, _nearest(shared.value, pa.table(rows), k, everything)]), k)
+            for some in slices(batches, _NUMBERS_PER_SLICE):
+                for length, rows in _by_length(pa.table(some)).items():
+                    if asking := shared.value.get(length):
+                        everything = [(np.arange(len(asking)), np.arange(len(rows)))]
+                        best = _top(pa.concat_tables([best, _nearest(asking, rows, k, everything)]), k)
             yield from best.to_batches()
 
         return _ranked(self.rows.mapInArrow(scan, _HITS_DDL), k)
 
 
+def _in_roots(vectors: DataFrame) -> DataFrame:
+    """One usable vector per id, in the `bin` that is the root for its length."""
+    distinct = _usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return materialize(distinct.withColumn("bin", F.size("embedding").cast("long")), "vectors")
+
+
+def _subtrees(rows: DataFrame, sample_numbers: int, branching: int, leaf_size: int) -> DataFrame:
+    """A tree for every `bin` of the rows. Its smallest id is always in its sample, so that none is empty."""
+    target = arrow_schema(_SUBTREES)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        tree = KMeansTree.fit(_unit_vectors(sample.sort_by("vec_id")["embedding"]), branching, leaf_size)
+        return pa.table([sample["bin"][:1], [tree.centres.ravel()], [tree.firsts], [tree.children]], schema=target)
+
+    one_in = F.ceil(F.sum(F.size("embedding")) / sample_numbers).alias("one_in")
+    rates = materialize(rows.groupBy("bin").agg(one_in, F.min("vec_id").alias("smallest")), "sampling-rates")
+    is_drawn = (F.pmod(F.xxhash64("vec_id", "bin"), "one_in") == 0) | (F.col("vec_id") == F.col("smallest"))
+    return broadcast_or_salt(rows, rates, "bin", ["vec_id"]).where(is_drawn).groupBy("bin").applyInArrow(fit, _SUBTREES)
+
+
+def _tree_in(subtree: pa.Table) -> KMeansTree:
+    firsts, children = subtree["firsts"][0].as_py(), subtree["children"][0].as_py()
+    return KMeansTree(subtree["centres"][0].values.to_numpy().reshape(len(firsts), -1), firsts, children)
+
+
+def _addresses(subtree: pa.Table, leaves: np.ndarray, bins_per_shard: int) -> list[np.ndarray]:
+    """The bins and the shards of a subtree's leaves."""
+    parent, leaves = scramble(subtree["bin"].to_numpy().view(np.uint64)), leaves.astype(np.uint64)
+    return [scramble(parent + numbers).view(np.int64) for numbers in (leaves, leaves // np.uint64(bins_per_shard))]
+
+
+def _meet(
+    key: str,
+    guests: DataFrame,
+    guest_rows: int,
+    hosts: DataFrame,
+    host_rows: int,
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Shows every guest of a key to all its hosts, in blocks of about so many rows of each.
+
+    Guests, and hosts that may be several, are dealt out by `vec_id`. A side is repeated only as the other one needs.
+    """
+    sides = guests.select(key, F.lit(True).alias("is_guest")).union(hosts.select(key, F.lit(False)))
+    rows, columns = F.count_if("is_guest") / guest_rows, F.count_if(~F.col("is_guest")) / host_rows
+    grids = sides.groupBy(key).agg(F.ceil(rows).alias("row"), F.ceil(columns).alias("column"))
+    grids = materialize(grids.where(F.least("row", "column") > 0), "meetings")
+    tasks, target = int(guests.sparkSession.conf.get("spark.sql.shuffle.partitions")), arrow_schema(schema)
+
+    def in_blocks(side: DataFrame, dealt: str, repeated: str) -> GroupedData:
+        identity = "vec_id" if "vec_id" in side.columns else key
+        placed = broadcast_or_salt(side, grids, key, [identity]).withColumn(dealt, F.pmod(F.xxhash64(identity), dealt))
+        placed = placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        # The rows are few bytes but much work, hence the explicit tasks.
+        return placed.repartition(tasks, key, "row", "column").groupBy(key, "row", "column")
+
+    def visit(some: pa.Table, present: pa.Table) -> pa.Table:
+        return pa.table(list(function(some, present)), schema=target) if some and present else target.empty_table()
+
+    return in_blocks(guests, "row", "column").cogroup(in_blocks(hosts, "column", "row")).applyInArrow(visit, schema)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
 
 
-def _hashed_sample(vectors: DataFrame, size: int) -> pa.Table:
-    """At most `size` rows, the same ones however the table is partitioned."""
-    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, vectors.count() // (2 * size)))) == 0)
-    return thinned.orderBy(F.hash("vec_id"), "vec_id").limit(size).toArrow().sort_by("vec_id")
+def _by_length(vectors: pa.Table) -> dict[int, pa.Table]:
+    lengths = pc.list_value_length(vectors["embedding"])
+    return {length: vectors.filter(pc.equal(lengths, length)) for length in pc.unique(lengths).to_pylist()}
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -199,7 +282,7 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int, meetings: list[tuple[np.
     """Each query's best `k` rows. A meeting gives the positions of some queries and of the rows they look at."""
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     query_vectors, row_vectors = _unit_vectors(queries["embedding"]), _unit_vectors(rows["embedding"])
-    leaves, best = rows["leaf"].to_numpy(), [_HITS.empty_table()]
+    bins, best = rows["bin"].to_numpy(), [_HITS.empty_table()]
     leaders = np.full((len(queries), k), -2.0)
     for visiting, present in meetings:
         step = max(1, _SCORES_AT_ONCE // len(present))
@@ -210,7 +293,7 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int, meetings: list[tuple[np.
             query, row = np.nonzero(scores >= leaders[some, :1] - _ROUNDING)
             query, row = some[query], present[row]
             exact = (query_vectors[query] * row_vectors[row]).sum(axis=1)
-            best.append(_top(pa.table([query_ids[query], row_ids[row], leaves[row], exact], schema=_HITS), k))
+            best.append(_top(pa.table([query_ids[query], row_ids[row], bins[row], exact], schema=_HITS), k))
     return _top(pa.concat_tables(best), k)
 
 
