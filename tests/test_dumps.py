@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import json
+import random
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import rows, write_files
+from tests.support import rows, session_settings, write_files
 from threadlens.cli import main
 from threadlens.filesystem import Folder
-from threadlens.plans.dumps import TableImport, import_dumps
+from threadlens.plans.dumps import TableImport, import_dumps, skipped_files
 from threadlens.sources.archive import Archive
+from threadlens.sources.file_tree import FileTree
+from threadlens.sources.text_lines import numbered_lines
+
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.mark.parametrize("stopped_before", ["_import", "part"])
@@ -46,3 +53,48 @@ def test_each_file_is_imported_once_even_after_a_stop(spark, tmp_path, stopped_b
         ("posts/a.jsonl", 3, "malformed", '{"id": "x"'),
         ("posts/a.jsonl", 4, "no_id", '{"title": "no id"}'),
     ]
+    passed_over = rows(skipped_files(archive), "path", "reason")
+    assert passed_over == [("notes.txt", "no_table"), ("posts/_unfinished", "unfinished")]
+
+
+def awkward_dump(seed: int) -> bytes:
+    generator = random.Random(seed)
+    odd = [b"", b" \t", "\u2003".encode(), b'{"id": "cut', b"{}", b"\xff\xe2\x82 a\rb", b'{"id": "x", "title": "\xc3"}']
+
+    def line(number: int) -> bytes:
+        record = {"id": f"{seed}-{number}", "title": "é🙂\u2028" * generator.choice([0, 3, 3, 300])}
+        text = generator.choice([json.dumps(record, ensure_ascii=False).encode()] * 14 + odd)
+        return text + generator.choice([b"\n", b"\r\n"])
+
+    return b'\xef\xbb\xbf{"id": "first"}\n' + b"".join(map(line, range(80))) + b'{"id": "unended"}'
+
+
+def test_the_archive_and_quarantine_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    dumps, names = tmp_path / "in [put]+%20", ["a.jsonl", "_old/b é+%41.jsonl", "c{1,2}*.jsonl", "x=1/d", "12:00.jsonl"]
+    for seed, name in enumerate(names):
+        (dumps / "posts" / name).parent.mkdir(parents=True, exist_ok=True)
+        (dumps / "posts" / name).write_bytes(awkward_dump(seed))
+    (dumps / "posts/b.jsonl.gz").write_bytes(gzip.compress(awkward_dump(9)))
+
+    def imported(split: str) -> tuple[list, list]:
+        archive = Archive(spark, str(tmp_path / split))
+        with session_settings(spark, {SPLIT_SETTING: split}):
+            import_dumps(archive, str(dumps))
+        return sorted(rows(archive.table("raw_posts"))), rows(TableImport(archive, "raw_posts").quarantine.read())
+
+    posts, quarantine = imported("1500")
+    assert (posts, quarantine) == imported("1g") and len(posts) > 300 and len(quarantine) > 30
+    assert [post[2] for post in posts if "-" not in post[2] and post[2] != "x"] == ["first", "unended"] * 6
+
+
+@pytest.mark.parametrize("name", ["large.jsonl", "large.jsonl.bz2"])
+def test_one_large_file_is_read_once_by_many_tasks(spark, tmp_path, name):
+    generator = random.Random(0)
+    lines = [generator.randbytes(100).hex() for _ in range(5000)]
+    content = "\n".join(lines).encode()
+    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith("bz2") else content)
+    with session_settings(spark, {SPLIT_SETTING: "100k"}):
+        tree = FileTree(spark, str(tmp_path))
+        found = numbered_lines(tree, tree.files, lambda some: some.selectExpr("*", "spark_partition_id() AS task"))
+    assert sorted(rows(found, "line_no", "line")) == list(enumerate(lines, 1))
+    assert max(count for _, count in rows(found.groupBy("task").count())) < len(lines) / 3

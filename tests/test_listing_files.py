@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from datetime import datetime
@@ -13,6 +14,7 @@ import pytest
 from tests import plain_python
 from tests.support import assert_rows, rows, run_sql, session_settings, table, write_files
 from threadlens.queries import loading
+from threadlens.sources.csv_ranges import cut_into_ranges
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, ListingFiles, ListingLayout
 from threadlens.sources.packed_files import unpack_files
@@ -111,6 +113,26 @@ def test_a_file_larger_than_a_split_keeps_its_one_header(spark, tmp_path):
     assert_rows(records, expected_records(files, POSTS, ["id", "title"]))
 
 
+@pytest.mark.parametrize("split_bytes", [5, 37, 400])
+def test_records_and_positions_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
+    generator, pieces = random.Random(split_bytes), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "x", "é", " "]
+    junk = ("\n" * (number % 9) + "id,title\n" + "".join(generator.choices(pieces, k=500)) for number in range(30))
+    files = AWKWARD_FILES | {f"junk_{number}/forum_latest_data.csv": text for number, text in enumerate(junk)}
+    source = write_files(tmp_path, files | random_files())
+    whole, split = (ListingFiles(FileTree(spark, source, size)) for size in (None, split_bytes))
+    assert rows(split.scan(POSTS)) == rows(whole.scan(POSTS)) and rows(split.load_log()) == rows(whole.load_log())
+
+
+def test_a_large_file_is_shared_among_tasks_unless_it_is_compressed(spark, tmp_path):
+    content = "id,title\n" + "".join(f'{number},"one\n{number},""two""\n"\n' for number in range(1, 40_001))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    tree = FileTree(spark, write_files(tmp_path, {"forum_latest_data.csv": content}), split_bytes=20_000)
+    records = ListingFiles(tree).records(POSTS).selectExpr("position", "id", "spark_partition_id() AS task")
+    assert sorted(rows(records, "position", "id")) == [(number, str(number)) for number in range(1, 40_001)]
+    assert max(count for _, count in rows(records.groupBy("task").count())) < 30_000
+    assert cut_into_ranges(tree, tree.files).where("path = 'packed.csv.gz'").count() == 1
+
+
 def test_the_load_log_covers_empty_and_stray_files(spark, tmp_path):
     load_log = ListingFiles(FileTree(spark, write_files(tmp_path, AWKWARD_FILES))).load_log()
     assert_rows(rows(load_log), expected_log(AWKWARD_FILES))

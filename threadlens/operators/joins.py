@@ -102,6 +102,15 @@ class SaltedFacts:
         return with_shards.fillna({"_shards": 1})
 
 
+def broadcast_or_salt(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, for a narrow `lookup`. If that is small, `facts` is not shuffled."""
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    return join_lookup(facts, lookup, key, spread_by, how)
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

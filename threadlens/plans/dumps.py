@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-import io
 import uuid
-from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.filesystem import Folder
+from threadlens.functions.text import WHITE_SPACE
 from threadlens.functions.values import read_as
 from threadlens.plans.collect import LATEST
-from threadlens.scratch import materialize
 from threadlens.sources.archive import Archive
 from threadlens.sources.file_ledger import FILES_PER_BATCH, unread_batches
 from threadlens.sources.file_tree import FileTree
-from threadlens.sources.raw_records import next_row_numbers
-from threadlens.sources.sinks import run_together
+from threadlens.sources.raw_records import next_row_number
+from threadlens.sources.sinks import run_together, write_table
 from threadlens.sources.stored_table import StoredTable
+from threadlens.sources.text_lines import numbered_lines
 from threadlens.sources.thread_dumps import OK, with_json_object
 
 # The subfolder of a dump folder that feeds each table.
 DUMP_FOLDERS = {"raw_posts": "posts", "raw_comments": "comments"}
 
+# The names that copying tools give a file while they are still writing it.
+_UNFINISHED = r"(?:/[._][^/]*|\._COPYING_)\z"
+_SKIPPED = "imports/skipped_files"
+
 
 def import_dumps(archive: Archive, dumps: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append the files under `<dumps>/posts` and `<dumps>/comments` that the archive has not seen.
 
-    Files may be compressed. One whose name begins with '.' or '_' is taken to be still in the making.
+    Files may be compressed. Large plain and bzip2 files are read by many tasks. Rows are numbered by path and line
+    within their batch, so the archive is the same however the files were split. `skipped_files` lists all others.
+    """
+    tree, path = FileTree(archive.spark, dumps), F.col("path")
+    folder = F.regexp_extract(path, "^([^/]*)/", 1)
+    reason = F.when(~folder.isin(*DUMP_FOLDERS.values()), "no_table").when(path.rlike(_UNFINISHED), "unfinished")
+    skipped = tree.files.withColumn("reason", reason).dropna(subset="reason")
+    jobs = [partial(write_table, skipped, f"{archive.folder}/{_SKIPPED}", "parquet")]
+    for table, name in DUMP_FOLDERS.items():
+        files = tree.files.where(reason.isNull() & (folder == name))
+        jobs.append(partial(TableImport(archive, table).run, tree, files, files_per_batch))
+    run_together(archive.spark, *jobs)
+
+
+def skipped_files(archive: Archive) -> DataFrame:
+    """The `path` and `size` of each file that the last import passed over, and the `reason`.
+
+    That is 'no_table' for a file outside the two folders, and 'unfinished' for one whose name says so.
     """
-    tree = FileTree(archive.spark, dumps)
-    finished = tree.files.where(~F.col("path").rlike("/[._][^/]*$"))
-    imports = []
-    for table, folder in DUMP_FOLDERS.items():
-        files = finished.where(F.col("path").startswith(f"{folder}/"))
-        imports.append(partial(TableImport(archive, table).run, tree, files, files_per_batch))
-    run_together(archive.spark, *imports)
+    return archive.spark.read.parquet(f"{archive.folder}/{_SKIPPED}")
 
 
 class TableImport:
@@ -65,7 +78,7 @@ class TableImport:
         for batch, unread in unread_batches(self.imported_files, files, files_per_batch):
             name = f"_import-{batch:06d}"
             if not self._folder.contains(name):
-                lines, is_usable = materialize(self._parse(tree, unread), "dump-lines"), F.col("status") == OK
+                lines, is_usable = numbered_lines(tree, unread, self._parse), F.col("status") == OK
                 broken = lines.where(~is_usable).select("path", "line_no", F.col("status").alias("reason"), "line")
                 self.quarantine.upsert(broken, batch)
                 self._commit(lines.where(is_usable), name)
@@ -73,18 +86,16 @@ class TableImport:
                 if part.startswith("part-"):
                     self._folder.rename(f"{name}/{part}", part)
 
-    def _parse(self, tree: FileTree, files: DataFrame) -> DataFrame:
-        def numbered_lines(content: BinaryIO) -> Iterator[tuple[int, str]]:
-            lines = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace", newline="\n")
-            return ((number, line.rstrip("\r\n")) for number, line in enumerate(lines, 1) if not line.isspace())
-
-        lines = tree.read(files, numbered_lines, "line_no bigint, line string")
-        parsed = with_json_object(lines, "line", self._fields, "record")
-        return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        """Adds the `record` and its `status`, which a blank line lacks. Only unusable lines keep their text."""
+        parsed, status = with_json_object(lines, "line", self._fields, "record"), F.col("status")
+        has_content = F.col("line").rlike(f"[^{WHITE_SPACE}]")
+        return parsed.withColumns({"line": F.when(status != OK, F.col("line")), "status": F.when(has_content, status)})
 
     def _commit(self, lines: DataFrame, name: str) -> None:
         typed = (read_as(F.col("record")[field], kind).alias(field) for field, kind in self._fields.items())
-        rows = lines.select(next_row_numbers(self._archive, self._table).alias("row_no"), *typed)
+        row_no = F.col("ordinal") + next_row_number(self._archive, self._table)
         unfinished = f"{name}-{uuid.uuid4().hex}"
-        rows.fillna({"listing": LATEST}).write.parquet(f"{self._folder.path}/{unfinished}")
+        rows = lines.select(row_no.alias("row_no"), *typed).fillna({"listing": LATEST})
+        rows.write.parquet(f"{self._folder.path}/{unfinished}")
         self._folder.rename(unfinished, name)

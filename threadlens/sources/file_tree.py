@@ -6,6 +6,7 @@ Here the files are a table like any other, which can be filtered and joined befo
 
 from __future__ import annotations
 
+import io
 import math
 import posixpath
 import re
@@ -15,7 +16,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,13 +26,21 @@ from threadlens.scratch import materialize
 
 _BYTES_PER_TASK = 64 << 20
 _ROWS_PER_BATCH = 4096
+_BUFFER_BYTES = 1 << 20
+
+# The endings of compressed files.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 class FileTree:
-    """Every file under `root`, on any file system that pyarrow can open from the executors."""
+    """Every file under `root`, on any file system that pyarrow can open from the executors.
+
+    Files of more than `split_bytes`, by default `spark.sql.files.maxPartitionBytes`, are worth sharing among tasks.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int | None = None):
         self.spark = spark
+        self.split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         self.root = Folder(spark, root).path
         self.location = re.sub("^s3[an]:", "s3:", self.root.removeprefix("file:"))
 
@@ -58,10 +67,11 @@ class FileTree:
                 entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
         return materialize(entries, "file-list")
 
-    def read(self, files: DataFrame, parse: Callable[[BinaryIO], Iterator[tuple]], schema: str) -> DataFrame:
-        """The rows that `parse` yields from each of `files`, after that file's own columns other than `size`.
+    def read(self, files: DataFrame, parse: Callable[[BinaryIO, dict], Iterator[tuple]], schema: str) -> DataFrame:
+        """The rows that `parse` yields for each row of `files`, after that row's own columns other than `size`.
 
-        Contents are streamed, and decompressed if the name ends in '.gz', '.zst' or the like.
+        `parse` is given the file's content and that row. Contents are streamed, and decompressed if the name
+        ends in '.gz', '.zst' or the like. Other contents are seekable.
         """
         location, described = self.location, files.drop("size")
         columns = StructType([*described.schema, *StructType.fromDDL(schema)])
@@ -71,8 +81,10 @@ class FileTree:
             filesystem, base = FileSystem.from_uri(location)
             rows = []
             for file in (file for batch in batches for file in batch.to_pylist()):
-                with filesystem.open_input_stream(posixpath.join(base, file["path"])) as content:
-                    for row in parse(content):
+                path = posixpath.join(base, file["path"])
+                opener = filesystem.open_input_stream if re.search(_COMPRESSED, path) else filesystem.open_input_file
+                with io.BufferedReader(opener(path), _BUFFER_BYTES) as content:
+                    for row in parse(content, file):
                         rows.append((*file.values(), *row))
                         if len(rows) == _ROWS_PER_BATCH:
                             yield pa.record_batch(list(zip(*rows)), schema=target)
@@ -82,4 +94,9 @@ class FileTree:
 
         total = files.agg(F.sum("size")).first()[0] or 0
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / _BYTES_PER_TASK))
-        return described.repartition(tasks, "path").mapInArrow(read_files, columns)
+        return described.repartition(tasks, *described.columns).mapInArrow(read_files, columns)
+
+
+def is_compressed() -> Column:
+    """Whether a file's `path` says that it is compressed."""
+    return F.col("path").rlike(_COMPRESSED)

@@ -2,13 +2,11 @@
 
 Spark's CSV reader matches columns by position, with one schema for all files, one kind of line end for each
 and a limit on the fields of a record. So each task streams its files through Python's CSV parser, which
-picks the known columns by their header, and Spark gives them their types. Every file is read once.
+picks the known columns by their header, and Spark gives them their types. A large file is shared among tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -25,6 +23,7 @@ from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import calendar_date, epoch_to_timestamp, iso_to_timestamp
 from threadlens.functions.values import read_as
 from threadlens.operators.snapshots import COMMENT_SUFFIX
+from threadlens.sources.csv_ranges import RANGE_COLUMNS, cut_into_ranges, read_range
 from threadlens.sources.file_tree import FileTree
 
 POSTS, COMMENTS = "posts", "comments"
@@ -134,8 +133,10 @@ class ListingFiles:
             .otherwise("none")
         )
         from_epoch = F.when(F.col("time_source") == "created_utc", epoch_to_timestamp(F.col("created_utc")))
+        ranges = cut_into_ranges(self._tree, self.files.where(F.col("kind").isin(kinds)))
         return (
-            self._tree.read(self.files.where(F.col("kind").isin(kinds)), _csv_parser(names), schema)
+            self._tree.read(ranges, _csv_parser(names), schema)
+            .drop(*RANGE_COLUMNS)
             .withColumns({name: read_as(F.col(name), data_type) for name, data_type in columns.items()})
             .withColumn("time_source", time_source)
             .withColumn("created_datetime", from_epoch.otherwise(iso_to_timestamp(F.col("created_datetime"))))
@@ -152,22 +153,17 @@ def file_has(columns: Iterable[str]) -> Column:
     return reduce(and_, (F.find_in_set(F.lit(name), "header") > 0 for name in columns))
 
 
-def _csv_parser(names: list[str]) -> Callable[[BinaryIO], Iterator[tuple]]:
-    """Yields a file's rows as their position, the known names in the header, and the cells under `names`."""
-    # Only LF and CRLF end a record, so a lone CR passes the parser disguised as a code that no decoded text holds.
-    lone_return, disguise = re.compile(r"\r(?!\n|\Z)"), chr(0xD800)
+def _csv_parser(names: list[str]) -> Callable[[BinaryIO, dict], Iterator[tuple]]:
+    """Yields a range's rows as their position, the known names in the header, and the cells under `names`."""
 
-    def parse(content: BinaryIO) -> Iterator[tuple]:
-        csv.field_size_limit(sys.maxsize)
-        lines = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace", newline="\n")
-        records = filter(None, csv.reader(lone_return.sub(disguise, line) for line in lines))
-        header = next(records, [])
+    def parse(content: BinaryIO, part: dict) -> Iterator[tuple]:
+        header, records = read_range(content, part)
         places = [header.index(name) if name in header else sys.maxsize for name in names]
         present = ",".join(name for name in names if name in header)
-        yield 0, present, *[None] * len(names)
-        for position, record in enumerate(records, 1):
+        if not part["first_byte"]:
+            yield 0, present, *[None] * len(names)
+        for position, record in records:
             width = len(record)
-            cells = [record[at].replace(disguise, "\r") or None if at < width else None for at in places]
-            yield position, present, *cells
+            yield position, present, *[record[at] or None if at < width else None for at in places]
 
     return parse

@@ -32,15 +32,16 @@ def read_comments(spark: SparkSession, path: str) -> DataFrame:
 
 def append_snapshots(archive: Archive, table: str, records: DataFrame, listing: str) -> None:
     """Add records to 'raw_posts' or 'raw_comments', with their category and numbered after all earlier rows."""
-    numbered = records.withColumns({"row_no": next_row_numbers(archive, table), "listing": F.lit(listing)})
+    row_no = F.monotonically_increasing_id() + next_row_number(archive, table)
+    numbered = records.withColumns({"row_no": row_no, "listing": F.lit(listing)})
     snapshots = assign_category(numbered, archive.taxonomy).select(*schemas.TABLES[table])
     snapshots.write.parquet(archive.path(table), mode="append")
 
 
-def next_row_numbers(archive: Archive, table: str) -> Column:
-    """Distinct numbers above every `row_no` that the table has so far."""
+def next_row_number(archive: Archive, table: str) -> int:
+    """The number after the highest `row_no` that the table has so far."""
     last = archive.table(table).agg(F.max("row_no")).first()[0] if archive.has_table(table) else None
-    return F.monotonically_increasing_id() + (0 if last is None else last + 1)
+    return 0 if last is None else last + 1
 
 
 def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
