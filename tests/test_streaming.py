@@ -97,8 +97,18 @@ def test_streams_score_with_a_lexicon_too_large_to_inline_and_remember_only_ids(
     deliver(moods, [comment("c", "a"), comment("c", "a", body="bad")])
     assert rows(daily.result(), "post_count", "sentiment_compound") == [(1, 0.4588)]
     assert rows(moods.result(), "comment_count", "pos_percentage") == [(1, 100.0)] * 4
-    state = spark.read.format("statestore").load(f"{daily.folder}/checkpoint")
-    assert rows(state, "key.*") == [("a",)] and "score" not in state.schema.simpleString()
+    assert rows(daily.seen.read()) == [("a",)] and not (tmp_path / "daily/checkpoint/state").exists()
+    written = (pq.read_schema(file).names for file in tmp_path.rglob("*.parquet") if "inbox" not in file.parts)
+    assert not {"title", "selftext", "body", "clean_body"} & {name for names in written for name in names}
+
+
+def test_known_ids_are_discarded_also_when_they_are_too_many_to_broadcast(spark, resources, tmp_path):
+    job = LiveDailyActivity(spark, str(tmp_path), resources.sentiment)
+    deliver(job, [post("a", score=1), post(None, score=2)])
+    with patch("threadlens.streaming.job.is_small", return_value=False):
+        later = [post("a", score=99), post(None, score=99), post("b", score=6), post("b", score=99)]
+        deliver(job, later, crash_after_writing="seen")
+    assert rows(job.result(), "post_count", "score") == [(3, 3.0)]
 
 
 def test_a_comment_is_in_four_periods(spark, resources, tmp_path):

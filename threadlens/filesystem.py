@@ -36,6 +36,10 @@ class Folder:
         paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
         return sorted(path.rpartition("/")[2] for path in _as_strings(self._spark, paths))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def rename(self, old_name: str, new_name: str) -> None:
         if not self._files.rename(self._child(old_name), self._child(new_name)):
             raise OSError(f"could not rename {old_name} to {new_name} in {self.path}")

@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A byte of text costs far more to clean than to shuffle, so small partitions are worth their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Stream jobs remember every id they have seen, which is more than an executor's heap should hold.
+    # Spark's Arrow batches of up to 64 MB lie outside the heap several times over, in the JVM and in each worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # The live ranking remembers every post it has seen, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

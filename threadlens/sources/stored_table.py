@@ -5,33 +5,34 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlens.filesystem import Folder
 from threadlens.operators.snapshots import keep_first
+from threadlens.sources.key_ranges import PAGE_ROWS, covering_ranges, in_ranges
 
-# The rows of a Parquet page, which is the least that a lookup reads.
-_PAGE_ROWS = 1000
+# Reading a table of this size costs less than working out which of its pages to skip.
+_SMALL_BYTES = 64 << 10
 
-# Up to so many wanted keys are collected to cover them with so many ranges. More are covered by a single range.
-_LISTED_KEYS = 4096
-_RANGES = 16
+# A key costs a page in every file whose range it falls in, so the files of a larger write are put in order.
+_UNORDERED_ROWS = 50_000
 
 
 class _Part(NamedTuple):
-    """A folder with the rows that the versions from `first` to `last` changed."""
+    """A folder with the rows that the versions from `first` to `last` changed. `ordered` files share no key range."""
 
     first: int
     last: int
+    ordered: bool = False
 
     @property
     def name(self) -> str:
-        return f"{self.first:012d}-{self.last:012d}"
+        is_rewrite = self.ordered and self.first == self.last
+        return f"{self.first:012d}-{self.last:012d}{'-ordered' * is_rewrite}"
 
 
 class StoredTable:
@@ -40,7 +41,8 @@ class StoredTable:
     A write therefore costs as much as its own rows, however large the table is. A folder counts only
     once Spark has marked it successful, so readers never see half a write, and writing a version that
     is already complete does nothing. Every `compact_every` versions, the recent folders are merged into
-    one; those that it covers are no longer read and can be expired. There must be one writer at a time.
+    one, and a large write is put in key order at once. Folders that another covers are no longer read and can be
+    expired. There must be one writer at a time.
 
     Files are sorted by the first key column, and a read for some keys pushes ranges around them down to the
     scan. It then skips the pages of all other keys, and costs about the same whatever else is stored.
@@ -62,6 +64,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._prefer = list(prefer)
         self._compact_every = compact_every
+        self._schema: StructType | None = None
         self.key = list(key)
         self.path = self._folder.path
 
@@ -87,9 +90,17 @@ class StoredTable:
             raise FileNotFoundError(f"{self.path} holds no complete version")
         return _live(self._merged(parts, matching))
 
+    def stored_keys(self, near: DataFrame, before: float = math.inf) -> DataFrame:
+        """The keys of `near` that any version before the given one wrote, and some of their neighbours.
+
+        Nothing is merged or joined, which makes this the cheap way to ask a table that only ever gains keys.
+        """
+        return self._scan(self._parts(before), near).select(*self.key)
+
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or updated."""
-        return _live(self._merged([_Part(version, version)]))
+        rewritten = _Part(version, version, ordered=True)
+        return _live(self._merged([rewritten if self._is_complete(rewritten) else _Part(version, version)]))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Merge rows into the table as the given or the next version, deleting keys where `delete_if` holds.
@@ -115,32 +126,50 @@ class StoredTable:
                 break
             merging.append(part)
         if len(merging) >= max(self._compact_every, 2):
-            in_ranges = self._merged(merging).repartitionByRange(*self.key)
-            self._write(in_ranges, _Part(merging[-1].first, recent.last))
+            self._write(self._merged(merging), _Part(merging[-1].first, recent.last, ordered=True))
+        elif self._needs_order(recent):
+            self._write(self._merged([recent]), recent._replace(ordered=True))
+
+    def _needs_order(self, part: _Part) -> bool:
+        files = sum(name.startswith("part-") for name in self._folder.names(part.name))
+        is_sizeable = files > 1 and self._folder.size(part.name) > _SMALL_BYTES
+        return is_sizeable and self._merged([part]).count() > _UNORDERED_ROWS
 
     def _merged(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._spark.read.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        rows = self._scan(parts, matching)
         if matching is not None:
-            near = rows.where(_in_ranges(F.col(self.key[0]), _covering_ranges(matching.select(self.key[0]))))
-            rows = near.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return keep_first(rows, self.key, [*self._prefer, F.desc("_version")]) if len(parts) > 1 else rows
 
+    def _scan(self, parts: Sequence[_Part], near: DataFrame | None) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        self._schema = rows.schema
+        if near is None or sum(self._folder.size(part.name) for part in parts) <= _SMALL_BYTES:
+            return rows
+        return in_ranges(rows, self.key[0], covering_ranges(near.select(self.key[0])))
+
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": _PAGE_ROWS}
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": PAGE_ROWS}
+        rows = rows.repartitionByRange(*self.key) if part.ordered else rows
         writer = rows.sortWithinPartitions(*self.key).write.options(**options)
         writer.parquet(f"{self.path}/{part.name}", mode="overwrite")
+        self._schema = rows.schema
 
     def _parts(self, before: float = math.inf) -> list[_Part]:
         """The fewest complete folders that hold all versions lower than `before`, newest first."""
-        names = (name for name in self._folder.names() if re.fullmatch(r"\d+-\d+", name))
-        found = (_Part(*map(int, name.split("-"))) for name in names)
+        names = (re.fullmatch(r"(\d+)-(\d+)(-ordered)?", name) for name in self._folder.names())
+        found = (_Part(int(name[1]), int(name[2]), bool(name[3])) for name in names if name)
         parts = []
-        for part in sorted(found, key=lambda part: (-part.last, part.first)):
-            if part.last < before and self._folder.contains(f"{part.name}/_SUCCESS"):
+        for part in sorted(found, key=lambda part: (-part.last, part.first, not part.ordered)):
+            if part.last < before and self._is_complete(part):
                 parts.append(part)
                 before = part.first
         return parts
 
+    def _is_complete(self, part: _Part) -> bool:
+        return self._folder.contains(f"{part.name}/_SUCCESS")
+
 
 def add_to_sums(table: StoredTable, increments: DataFrame, version: int) -> DataFrame:
     """The rows of `increments`, one per key, with the table's earlier values added to their other columns."""
@@ -151,19 +180,5 @@ def add_to_sums(table: StoredTable, increments: DataFrame, version: int) -> Data
     return increments.union(earlier).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def _covering_ranges(keys: DataFrame) -> list[tuple]:
-    """A few ascending pairs of first and last value that enclose all values of a single column."""
-    keys = keys.toDF("key").dropna()
-    values = sorted(keys.distinct().limit(_LISTED_KEYS + 1).toArrow()["key"].to_pylist())
-    if len(values) > _LISTED_KEYS:
-        return [tuple(ends.values()) for ends in keys.agg(F.min("key"), F.max("key")).toArrow().to_pylist()]
-    step = max(1, math.ceil(len(values) / _RANGES))
-    return [(values[at], values[at : at + step][-1]) for at in range(0, len(values), step)]
-
-
-def _in_ranges(key: Column, ranges: list[tuple]) -> Column:
-    return reduce(or_, (key.between(first, last) for first, last in ranges), F.lit(False))
-
-
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -13,10 +13,10 @@ from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import parse_epoch, stack_kinds
 from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import add_to_sums
-from threadlens.streaming.job import StreamJob, announce_new_keys, first_arrivals
+from threadlens.streaming.job import FirstArrivalJob
 
 
-class CommentMood(StreamJob):
+class CommentMood(FirstArrivalJob):
     """The mood figures of each subreddit's comments over sliding periods."""
 
     inputs = ("raw_comments",)
@@ -30,21 +30,21 @@ class CommentMood(StreamJob):
         self._sums = self.table("moods", ["period_start", "subreddit"])
 
     def prepare(self, raw_comments: DataFrame) -> DataFrame:
-        comments = parse_epoch(raw_comments).select("id", "row_no", "created_datetime", "subreddit", "body")
-        return announce_new_keys(comments, ["id"])
+        return parse_epoch(raw_comments).select("id", "row_no", "created_datetime", "subreddit", "body")
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        comments = first_arrivals(self.stage(batch), ["id"]).dropna(subset="subreddit")
+    def measure(self, firsts: DataFrame) -> DataFrame:
+        return enrich_comments(firsts, self._model).drop("body", "clean_body")
+
+    def add(self, arrivals: DataFrame, number: int) -> None:
         period_start = F.window("created_datetime", self._period, self._step)["start"]
-        in_periods = enrich_comments(comments, self._model).withColumn("period_start", period_start)
-        increments = self.stage(mood_sums(in_periods, self._sums.key), "current_increments")
-        self._sums.upsert(add_to_sums(self._sums, increments, number), number)
+        in_periods = arrivals.dropna(subset="subreddit").withColumn("period_start", period_start)
+        self._sums.upsert(add_to_sums(self._sums, mood_sums(in_periods, self._sums.key), number), number)
 
     def result(self) -> DataFrame:
         return mood_figures(self._sums.read())
 
 
-class ThreadBursts(StreamJob):
+class ThreadBursts(FirstArrivalJob):
     """Runs of comments under a post in which no pause is longer than `pause_seconds`."""
 
     inputs = ("raw_comments",)
@@ -55,19 +55,17 @@ class ThreadBursts(StreamJob):
         self._bursts = self.table("bursts", ["post_id", "start"])
 
     def prepare(self, raw_comments: DataFrame) -> DataFrame:
-        comments = parse_epoch(raw_comments).select("id", "row_no", "post_id", "created_utc", "score")
-        return announce_new_keys(comments, ["id"])
+        return parse_epoch(raw_comments).select("id", "row_no", "post_id", "created_utc", "score")
 
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def add(self, arrivals: DataFrame, number: int) -> None:
         """Merge the batch with its posts' stored bursts, writing only those that it changes.
 
         Comments in the same pause-long slot of time are always in one burst, so they are summed first. A
         post then has at most one row per slot, however many comments it draws.
         """
-        batch, created = self.stage(batch), F.col("created_utc")
+        created = F.col("created_utc")
         spans = (
-            first_arrivals(batch, ["id"])
-            .dropna(subset="post_id")
+            arrivals.dropna(subset="post_id")
             .groupBy("post_id", F.floor(created / self._pause).alias("slot"))
             .agg(
                 F.min(created).alias("start"),
@@ -79,7 +77,7 @@ class ThreadBursts(StreamJob):
             .drop("slot")
         )
         if self._bursts.exists(before=number):
-            stored = self._bursts.read(before=number, matching=batch.select("post_id").distinct())
+            stored = self._bursts.read(before=number, matching=arrivals.select("post_id").distinct())
             spans = spans.unionByName(stored.withColumn("stored", F.lit(True)))
         self._bursts.upsert(self._merged(spans), number, delete_if=F.col("end").isNull())
 
@@ -113,7 +111,7 @@ class ThreadBursts(StreamJob):
         )
 
 
-class EarlyComments(StreamJob):
+class EarlyComments(FirstArrivalJob):
     """The comments that each post draws in its first `window_seconds`, whichever side arrives first.
 
     A stream-to-stream join would hold every comment for ever, and all those of a huge thread in one
@@ -121,6 +119,7 @@ class EarlyComments(StreamJob):
     """
 
     inputs = ("raw_posts", "raw_comments")
+    identity = ("id", "kind")
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 3600):
         super().__init__(spark, folder)
@@ -131,16 +130,14 @@ class EarlyComments(StreamJob):
 
     def prepare(self, raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
         both = parse_epoch(stack_kinds(raw_posts.withColumn("post_id", F.col("id")), raw_comments))
-        key = ["kind", "id"]
-        return announce_new_keys(both.select(*key, "row_no", "post_id", "subreddit", "created_utc"), key)
+        return both.select(*self.identity, "row_no", "post_id", "subreddit", "created_utc")
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        batch = self.stage(first_arrivals(self.stage(batch), ["kind", "id"]), "current_arrivals")
+    def add(self, arrivals: DataFrame, number: int) -> None:
         is_post = F.col("kind") == "post"
-        new_posts = batch.where(is_post).select("post_id", "subreddit", F.col("created_utc").alias("posted"))
+        new_posts = arrivals.where(is_post).select("post_id", "subreddit", F.col("created_utc").alias("posted"))
         self._posts.upsert(new_posts, number)
 
-        comments = batch.where(~is_post).dropna(subset="post_id").select("id", "post_id", "created_utc")
+        comments = arrivals.where(~is_post).dropna(subset="post_id").select("id", "post_id", "created_utc")
         their_posts = self._posts.read(matching=comments.select("post_id").distinct())
         matches = join_lookup(comments, their_posts, "post_id", ["id"], "left").withColumn("waited", F.lit(False))
         if self.waiting.exists(before=number):

@@ -1,21 +1,24 @@
 """What all stream jobs share: reading an inbox, first arrivals, and applying each batch exactly once.
 
-No job uses a watermark, because posts arrive years late and still count. The state store remembers the ids
-seen; results live in stored tables, whose version numbers are the batch numbers.
+No job uses a watermark, because posts arrive years late and still count. The ids seen and the results live in
+stored tables, whose version numbers are the batch numbers.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
+from threadlens.operators.joins import is_small
 from threadlens.operators.snapshots import keep_first
 from threadlens.scratch import SHORT_LIVED
+from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import StoredTable
 
 
@@ -24,21 +27,6 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) ->
     return spark.readStream.schema(schemas.ddl(schemas.TABLES[table])).options(**options).parquet(folder)
 
 
-def announce_new_keys(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stream's rows, and for each key one more with `is_announcement` in the batch where it first appears.
-
-    `dropDuplicates` alone would keep an arbitrary row of that batch. This way the state holds nothing but keys.
-    """
-    announcements = stream.select(*key).dropDuplicates().withColumn("is_announcement", F.lit(True))
-    return stream.withColumn("is_announcement", F.lit(False)).unionByName(announcements, allowMissingColumns=True)
-
-
-def first_arrivals(batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """From a staged batch of `announce_new_keys`, the row with the lowest `row_no` of each new key."""
-    firsts = keep_first(batch.where(~F.col("is_announcement")), key, ["row_no"])
-    return firsts.join(batch.where("is_announcement").select(*key), key, "left_semi").drop("is_announcement")
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one shared folder, and resumes from there."""
 
@@ -89,3 +77,41 @@ class StreamJob(ABC):
 
     def table(self, name: str, key: Sequence[str], prefer: Sequence[Column | str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", key, prefer)
+
+
+class FirstArrivalJob(StreamJob):
+    """A job in which every id counts once, by its row with the lowest `row_no` in the first batch that has it.
+
+    All it remembers of earlier batches are their ids, in a sorted table of which a batch reads only the pages
+    around its own. Rows without an id count as one.
+    """
+
+    # The columns that tell posts or comments apart, the most selective first.
+    identity: tuple[str, ...] = ("id",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = self.table("seen", self.identity)
+
+    def measure(self, firsts: DataFrame) -> DataFrame:
+        """What `add` needs of the new rows, with their identity. Texts should end here, so that none is copied."""
+        return firsts
+
+    @abstractmethod
+    def add(self, arrivals: DataFrame, number: int) -> None:
+        """Store the measured first arrivals. After a stop it is called again with the same rows and number."""
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        arrivals = self.stage(self.measure(self._first_arrivals(batch.fillna("", self.identity), number)))
+        remember = partial(self.seen.upsert, arrivals.select(*self.identity), number)
+        run_together(self.spark, remember, partial(self.add, arrivals, number))
+
+    def _first_arrivals(self, batch: DataFrame, number: int) -> DataFrame:
+        """The batch is shuffled once. Known ids go before that, or in it if there are too many to broadcast."""
+        key = self.seen.key
+        if not self.seen.exists(before=number):
+            return keep_first(batch, key, ["row_no"])
+        known = self.seen.stored_keys(near=batch, before=number)
+        if is_small(known):
+            return keep_first(batch.join(F.broadcast(known), key, "left_anti"), key, ["row_no"])
+        return keep_first(batch, key, ["row_no"]).join(known, key, "left_anti")

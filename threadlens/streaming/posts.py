@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.activity import daily_means, daily_sums
+from threadlens.operators.activity import DAILY_MEASURES, daily_means, daily_sums
 from threadlens.operators.features import Resources, enrich_posts, score_posts
 from threadlens.operators.ranking import best_first, top_k
 from threadlens.operators.scoring import SentimentModel
@@ -13,7 +13,7 @@ from threadlens.operators.snapshots import bad_time_rows, fetch_order, first_sna
 from threadlens.plans.incremental import bad_time_quarantine
 from threadlens.sources.sinks import run_together
 from threadlens.sources.stored_table import add_to_sums
-from threadlens.streaming.job import StreamJob, announce_new_keys, first_arrivals
+from threadlens.streaming.job import FirstArrivalJob, StreamJob
 
 
 class EnrichedPosts(StreamJob):
@@ -41,7 +41,7 @@ class EnrichedPosts(StreamJob):
         return self._posts.read()
 
 
-class LiveDailyActivity(StreamJob):
+class LiveDailyActivity(FirstArrivalJob):
     """A daily series in which each post counts once, as it first arrived."""
 
     inputs = ("raw_posts",)
@@ -54,12 +54,13 @@ class LiveDailyActivity(StreamJob):
 
     def prepare(self, raw_posts: DataFrame) -> DataFrame:
         fields = ("created_datetime", self._by, "title", "selftext", "score", "num_comments")
-        return announce_new_keys(parse_epoch(raw_posts).select("id", "row_no", *fields), ["id"])
+        return parse_epoch(raw_posts).select("id", "row_no", *fields)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        scored = score_posts(first_arrivals(self.stage(batch), ["id"]), self._model)
-        increments = self.stage(daily_sums(scored, self._by), "current_increments")
-        self._sums.upsert(add_to_sums(self._sums, increments, number), number)
+    def measure(self, firsts: DataFrame) -> DataFrame:
+        return score_posts(firsts, self._model).select("id", "created_datetime", self._by, *DAILY_MEASURES)
+
+    def add(self, arrivals: DataFrame, number: int) -> None:
+        self._sums.upsert(add_to_sums(self._sums, daily_sums(arrivals, self._by), number), number)
 
     def result(self) -> DataFrame:
         return self._sums.read().select(*self._sums.key, *daily_means())
