@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import record, rows_of
-from threadlens.operators.features import Resources, enrich_comments, enrich_posts
+from threadlens.operators.features import Resources, enrich_comments, enrich_posts, score_posts, word_counts
 from threadlens.operators.joins import reduce_matching
 from threadlens.operators.ranking import COMMENTS_PER_POST, created_within, top_comments, top_k
+from threadlens.operators.sample_bias import sample_bias
 from threadlens.operators.scoring import SentimentModel
 from threadlens.operators.snapshots import drop_redeliveries, first_snapshots, parse_epoch
 from threadlens.operators.taxonomy import Taxonomy, assign_category, community, restrict_to_taxonomy
@@ -23,6 +24,7 @@ from threadlens.sources.sinks import run_together, write_listings
 
 LATEST = "latest"
 TOP_LISTINGS = {"this_week": "week", "this_month": "month", "all_time": "all"}
+AUDITED_MEASURES = ("score", "num_comments", "total_length", "sentiment_compound")
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,18 @@ def sample_listings(posts: DataFrame, taxonomy: Taxonomy, settings: CollectionSe
     return drawn.where(F.col("rank") <= F.col("quota")).drop("community", "quota")
 
 
+def audit_listings(
+    posts: DataFrame, taxonomy: Taxonomy, model: SentimentModel, settings: CollectionSettings
+) -> DataFrame:
+    """The `sample_bias` of every listing, and of all 'combined', against all posts its subreddit had by then."""
+    population = restrict_to_taxonomy(posts.where(created_within("all", settings.as_of)), taxonomy, on="subreddit")
+    measured = word_counts(score_posts(population, model)).withColumn("subreddit", community())
+    measured = materialize(measured.select("id", "subreddit", "created_utc", *AUDITED_MEASURES), "population")
+    drawn = materialize(sample_listings(measured, taxonomy, settings), "samples")
+    combined = drawn.dropDuplicates(["id"]).withColumn("listing", F.lit("combined"))
+    return sample_bias(measured, drawn.unionByName(combined), "subreddit", "listing", AUDITED_MEASURES)
+
+
 def draw_posts(raw_posts: DataFrame, taxonomy: Taxonomy, settings: CollectionSettings) -> DataFrame:
     """The keys and context of the drawn posts."""
     drawn = assign_category(sample_listings(first_snapshots(raw_posts), taxonomy, settings), taxonomy)

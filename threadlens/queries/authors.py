@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import authors, influence, overlap, sketches
 from threadlens.operators.snapshots import parse_epoch, stack_kinds
-from threadlens.queries.defaults import callers_salt
+from threadlens.plans.automation import write_human_comments
+from threadlens.queries.defaults import callers_salt, output_folder
 from threadlens.sources.archive import Archive
 
 
@@ -48,3 +49,9 @@ def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether subreddits keep their writers: how many of each week's newcomers write again in later weeks."""
     archive = Archive(spark, data_dir)
     return authors.author_retention(stack_kinds(archive.posts(), archive.comments()))
+
+
+def exclude_automated_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the accounts that mostly repeat themselves and all others' comments; returns how each mood changes."""
+    archive = Archive(spark, data_dir)
+    return write_human_comments(archive.comments(), archive.lexicon, output_folder(spark, output))

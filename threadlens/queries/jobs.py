@@ -53,6 +53,12 @@ def collect_listing_comments(
     return comments.select("listing", "id", *context, *features)
 
 
+def audit_sample_bias(spark: SparkSession, data_dir: str, settings: collect.CollectionSettings = SETTINGS) -> DataFrame:
+    """How far each collected listing differs from its subreddit's whole archive in votes, comments, length and mood."""
+    archive = Archive(spark, data_dir)
+    return collect.audit_listings(archive.posts(), archive.taxonomy, archive.lexicon, settings)
+
+
 def run_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export, series, report and chart table from the listing files; returns the datasets' sizes."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output)
