@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from threadlens.llm import bin_completion
+from threadlens.llm import bin_completion, key_blocks
 from threadlens.llm.pretokens import Pretokenizer
 from threadlens.llm.tasks import Columns, ids_and_texts, map_slices, offsets_of, ship
 from threadlens.llm.word_memo import MEMO_SLICE_SIZE, WordMemo, cut_at_seams
@@ -20,6 +21,9 @@ from threadlens.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
 
+_ID = np.dtype("<u4")
+_PIECE = "doc_id long, piece int, start long, length long"
+
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Tokenize every row, append `end_id`, and cut it after every `capacity` tokens.
@@ -28,21 +32,43 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     little-endian unsigned 32-bit numbers. A null or empty text gives one piece that holds only the end id.
     Rows are independent, so null or repeated ids pass through and an empty table gives an empty one.
     """
+    return _cut(docs, tokenizer_path, end_id, capacity, np.ndarray.tobytes)
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """What `pack_pieces` makes of `cut_pieces`, with the same edge cases, but without tokens in the packing tasks.
+
+    Only the lengths are packed. The ids wait compressed in the shared folder, and are then joined to their places.
+    """
+    pieces = materialize(_cut(docs, tokenizer_path, end_id, capacity, key_blocks.pack), "token-pieces")
+    file = pieces.metadataColumn("_metadata")
+    pieces = pieces.withColumns({"file": F.xxhash64(file["file_name"]), "row": file["row_index"]})
+    places = pack_pieces(pieces.drop("ids"), capacity)
+    placed = places.hint("shuffle_hash").join(pieces.select("file", "row", "ids"), ["file", "row"]).drop("file", "row")
+
+    def expand(rows: pa.RecordBatch) -> Columns:
+        stored = zip(rows["ids"].to_pylist(), rows["length"].to_pylist())
+        return *rows.columns[:-1], [key_blocks.unpack(ids, length, _ID).tobytes() for ids, length in stored]
+
+    return map_slices(placed, expand, f"{_PIECE}, sequence_id long, offset long, ids binary")
+
+
+def _cut(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, as_bytes: Callable[[np.ndarray], bytes]
+) -> DataFrame:
     encoder = ship(docs.sparkSession, _Encoder(tokenizer_path))
 
     def cut(rows: pa.RecordBatch) -> Columns:
         ids, offsets = encoder.value.encode(rows["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        ids, totals = np.insert(ids, offsets[1:], end_id).astype(_ID), np.diff(offsets) + 1
         counts = -(-totals // capacity)
         row = np.repeat(np.arange(len(rows)), counts)
         piece = np.arange(len(row)) - offsets_of(counts)[row]
         lengths = np.minimum(totals[row] - piece * capacity, capacity)
-        buffers = [None, pa.py_buffer(ids.itemsize * offsets_of(lengths)), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
+        packed = list(map(as_bytes, np.split(ids, offsets_of(lengths)[1:-1])))
         return rows["doc_id"].take(row), piece, piece * capacity, lengths, packed
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(ids_and_texts(docs), cut, schema, MEMO_SLICE_SIZE)
+    return map_slices(ids_and_texts(docs), cut, f"{_PIECE}, ids binary", MEMO_SLICE_SIZE)
 
 
 def pack_pieces(
@@ -75,7 +101,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids`, and the `offsets` at which attention should restart."""
+    """One row per sequence: its `length`, its `ids`, and the `offsets` at which attention should restart.
+
+    `packed` comes from `pack_documents`, so it has no nulls but in `doc_id`, and no two pieces in one place. Other
+    columns are ignored, and an empty table gives an empty one.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return packed.groupBy("sequence_id").agg(
