@@ -2,6 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the
 last return the columns they were given, extra ones included. An empty table stays empty throughout.
+
+The pipeline is an application, and makes one choice for its session: small Arrow batches, unless their size is set.
 """
 
 from __future__ import annotations
@@ -9,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm import language_id, minmax_hash, substring_dedup
-from threadlens.llm.queries import packing_plan, read_table
+from threadlens.llm import language_id, minmax_hash, packing, substring_dedup
+from threadlens.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, read_table
+from threadlens.llm.sessions import use_small_batches
+from threadlens.llm.word_memo import tokenizer_file
 from threadlens.operators.joins import might_match
 from threadlens.scratch import WorkingCopy, materialize
 
@@ -18,9 +22,11 @@ from threadlens.scratch import WorkingCopy, materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are clearly in none of them.
 
-    Null, empty and letterless texts go. A null `lang` does not matter; if no row has one, there is
-    nothing to judge by, and all other texts stay.
+    Unknown scripts and noise go, as do null, empty and letterless texts. A null `lang` does not matter; if no row
+    has one, there is nothing to judge by, and all texts with a letter stay. Long texts are judged whole and
+    repeated rows alike, and a text that is tied between two known languages stays.
     """
+    use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
@@ -30,6 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat an id, the one whose text sorts first stays. Rows without words or without an id belong
     to no group and stay. Only the rows in question are shuffled.
     """
+    use_small_batches(spark)
     verdicts = minmax_hash.near_duplicates(docs).dropna(subset="doc_id")
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     in_question = materialize(by_id.where(~F.col("kept") | (F.col("rows") > 1)), "duplicate-ids")
@@ -45,8 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that occur earlier, and bring `n_chars` up to date.
 
-    A document of which no word is left goes, as does one that had none.
+    A document of which no word is left goes, as does one that had none. Long texts are searched whole. Rows that
+    repeat both id and text are one document, and get the same result.
     """
+    use_small_batches(spark)
     cleaned = substring_dedup.remove_repeated_passages(docs, spans=None).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -54,8 +63,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its tokens' checksum and its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """One row per piece of a document: its token `ids`, their checksum, and its place in a sequence of 4,096 tokens.
+
+    Only a longer document is cut. A null or empty text is just its end token, and a repeated row is placed as often
+    as it occurs. Pieces of equal length are placed in the order of their ids, and other columns are left behind.
+    """
+    use_small_batches(spark)
+    pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -66,9 +81,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and return the packed pieces with their tokens.
+
+    Each result is written as Parquet and read again. Given an `output` folder, the cleaned texts are kept there as
+    `documents.parquet`, and the assembled training sequences as `sequences.parquet`. Neither may exist yet.
+    """
     docs, latest = read_table(spark, sf_dir, "documents"), WorkingCopy(spark, "corpus")
-    for _, stage in STAGES:
+    *cleaning, (_, pack) = STAGES
+    for _, stage in cleaning:
         docs = latest.save(stage(spark, docs, sf_dir))
-    return docs
+    if output:
+        docs.write.parquet(f"{output}/documents.parquet")
+    pieces = latest.save(pack(spark, docs, sf_dir))
+    if output:
+        packing.assemble_sequences(pieces).write.parquet(f"{output}/sequences.parquet")
+    return pieces
