@@ -119,3 +119,10 @@ def test_a_long_stutter_is_cut_down_to_its_first_turn(spark):
 def test_an_empty_table_keeps_its_columns(spark):
     found = remove_repeated_passages(documents(spark, []), spans=None)
     assert found.columns == ["doc_id", "text"] and found.collect() == []
+
+
+def test_different_texts_under_one_id_lose_only_what_other_documents_had_first(spark):
+    earlier, shared, later = (prose(seed, 70) for seed in (1, 2, 3))
+    rows = [(1, earlier), (2, f"{shared} {earlier}"), (2, f"{later} {shared}"), (3, f"own words {later}")]
+    found = remove_repeated_passages(documents(spark, rows), spans=None).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, earlier), (2, shared), rows[2], (3, "own words")])

@@ -55,7 +55,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
 
     Null and empty texts, texts without such a passage and rows with a null id pass unchanged. Texts of any
     length are searched whole. Rows that repeat an id and its text are one occurrence and get the same
-    result. An empty table gives an empty one. Only rows that may have a passage are shuffled.
+    result. Different texts under one id are not compared with each other, but each is with all other documents.
+    An empty table gives an empty one. Only rows that may have a passage are shuffled.
     """
     reach = _REACH_PER_WORD * min_words
     texts = ids_and_texts(docs).dropna(subset="doc_id")
@@ -71,7 +72,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spans: str |
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     rows = might_match(matches.select("doc_id"), rows, "suspect")
     judged = rows.where("suspect").join(_evidence(matches, texts), "doc_id", "left")
-    judged = judged.select("row", without_passages(text_or_empty("row.text"), "evidence").alias("result"))
+    # Otherwise a later filter on the text would get its own copy of this call, and a second worker in every task.
+    cut_once = without_passages.asNondeterministic()
+    judged = judged.select("row", cut_once(text_or_empty("row.text"), "evidence").alias("result"))
     untouched = rows.where(~F.col("suspect")).select("row", F.lit(None).cast(judged.schema["result"].dataType))
     row = F.col("row").withField("text", F.coalesce("result.text", "row.text"))
     if spans:
