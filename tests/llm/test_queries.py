@@ -35,7 +35,10 @@ def test_near_duplicates_equal_brute_force(spark, folder, docs):
 
 def test_scores_learn_from_four_fifths_and_beat_the_base_on_the_rest(spark, folder, docs):
     plain = PlainTree([doc["text"] for key, doc in docs.items() if zlib.crc32(b"%d" % key) % 5 != 1], depth=0)
-    found = queries.document_scores(spark, folder).collect()
+    settings = spark.conf.getAll
+    scores = queries.document_scores(spark, folder)
+    found = scores.collect()
+    assert scores.sparkSession is spark and spark.conf.getAll == settings
     assert len(found) == len(docs) and {row.train_tokens for row in found} == {plain.followers[()].total()}
     for row in found[:3]:
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain.scores(docs[row.doc_id]["text"])[:3])

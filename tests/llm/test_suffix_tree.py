@@ -115,3 +115,11 @@ def test_empty_tables(spark, tree):
     untrained = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, [(1, "two words")]), untrained).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert score_texts(documents(spark, []), tree).collect() == []
+
+
+def test_scores_do_not_depend_on_how_lookups_are_dealt_out(spark, tree, monkeypatch):
+    monkeypatch.setattr(key_tables, "_MOST_WEIGHTS", 30)
+    monkeypatch.setattr(key_tables, "_TEXT_BYTES_PER_CELL", 100)
+    texts, plain = [story(seed) for seed in range(130, 170)], PlainTree(TRAINING)
+    found = score_texts(documents(spark, enumerate(texts)), tree, broadcast_keys=5).orderBy("doc_id").collect()
+    assert [row[1:] for row in found] == [pytest.approx(plain.scores(text), rel=1e-9) for text in texts]

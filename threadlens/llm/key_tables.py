@@ -1,111 +1,72 @@
-"""Counting 64-bit keys over a corpus, and summing their weights per document, for tables of any size."""
+"""Counting 64-bit keys over a corpus, and summing their weights per text, for tables of any size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.tasks import arrow_schema, byte_view, map_batches, offsets_of, run_starts, slices
+from threadlens.llm import key_blocks
+from threadlens.llm.key_blocks import Counts, pack, pack_ascending, runs, shard_of, unpack, unpack_ascending
+from threadlens.llm.tasks import SLICE_SIZE, arrow_schema, ids_and_texts, map_batches, ship, slices
+from threadlens.scratch import materialize
 
-_KEYS_PER_FLUSH = 2_000_000
 _KEYS_PER_SHARD = 2_000_000
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (0, 6, 12)
-_BLOCK_TYPES = {"key": np.int64, "tag": np.int64, "count": np.int32}
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task that answers lookups holds between these numbers of weights, and the lookups of so much text.
+_FEWEST_WEIGHTS, _MOST_WEIGHTS = 100_000, 1_000_000
+_TEXT_BYTES_PER_CELL = 16 << 20
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this, Spark frees a job's shuffle space when it ends, and not at some later garbage collection."""
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+# A `batch` is a run of texts. It sends `keys` with the places of their `askers`, and gets `sums` for those places.
+_ANSWERS = "batch long, size int, askers binary, sums binary, doc_ids array<long>"
+_LOOKUPS = f"shard long, lane long, keys binary, {_ANSWERS}"
+_WEIGHTS = "shard long, size int, keys binary, weights binary"
+
+# For some texts: the text of each token, and by rising length the keys of the n-grams that end at each token.
+NGrams = Callable[[pa.Array], tuple[np.ndarray, Iterable[np.ndarray]]]
 
 
 def count_keys(
-    texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], at_most: int, min_count: int = 1
+    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], at_most: int, min_count: int = 1
 ) -> DataFrame:
-    """The `count` of every `key` that occurs at least `min_count` times, with the `tag` that goes with that key.
+    """The `count` of every `key` that occurs at least `min_count` times, with its `tag`, or itself if it has none.
 
-    `keys_of` gives the evenly spread keys of some texts and their tags, `at_most` of them in all. Tasks sum
-    what they read before the shuffle, so a frequent key is no hotter than any other, and send it in packed
-    blocks, which takes a fraction of the time and space of a row per key.
+    `keys_of` gives the evenly spread keys of some rows and perhaps their tags, `at_most` of them in all.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(4 * tasks, math.ceil(at_most / _KEYS_PER_SHARD))
-    block_schema = "shard int, key binary, tag binary, count binary"
-    target = arrow_schema(block_schema)
-
-    def blocks(pending: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, tags = map(np.concatenate, zip(*pending))
-        pending.clear()
-        columns = _summed(keys.view(np.uint64), tags, np.ones(len(keys), np.int32))
-        shard_of = (columns[0] >> 32) * np.uint64(shards) >> 32
-        firsts = np.flatnonzero(run_starts(shard_of))
-        parts = (np.split(column.astype(kind), firsts)[1:] for column, kind in zip(columns, _BLOCK_TYPES.values()))
-        return pa.record_batch([shard_of[firsts], *([part.tobytes() for part in one] for one in parts)], schema=target)
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[tuple[np.ndarray, np.ndarray]] = []
-        for rows in slices(batches):
-            pending.append(keys_of(rows["text"]))
-            if sum(len(keys) for keys, _ in pending) >= _KEYS_PER_FLUSH:
-                yield blocks(pending)
-        if pending:
-            yield blocks(pending)
-
-    def merge(shard: pa.Table) -> pa.Table:
-        columns = (byte_view(shard[name].combine_chunks())[0].view(kind) for name, kind in _BLOCK_TYPES.items())
-        keys, tags, counts = _summed(*columns)
-        return pa.table({"key": keys, "tag": tags, "count": counts}).filter(counts >= min_count)
-
-    dealt = map_batches(texts.select("text"), count_in_task, block_schema)
-    return dealt.groupBy("shard").applyInArrow(merge, "key long, tag long, count long")
-
-
-def _summed(keys: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(run_starts(keys))
-    return keys[firsts], tags[order[firsts]], np.diff(offsets_of(counts[order])[np.append(firsts, len(keys))])
 
+    def merge(blocks: pa.Table) -> pa.Table:
+        keys, counts, tags = Counts.merged(key_blocks.read_blocks(blocks))
+        columns = {"key": keys.view(np.int64), "tag": (keys if tags is None else tags).view(np.int64), "count": counts}
+        return pa.table(columns).filter(counts >= min_count)
 
-@dataclass
-class KeyIndex:
-    """Finds the positions of keys in an array of distinct ones; -1 for those it lacks."""
-
-    keys: np.ndarray
-
-    @cached_property
-    def _table(self) -> pd.Index:
-        return pd.Index(self.keys.view(np.int64))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        return self._table.get_indexer(keys.view(np.int64))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = key_blocks.counted_blocks(texts, keys_of, max(2 * tasks, math.ceil(at_most / _KEYS_PER_SHARD)))
+    return blocks.groupBy("shard").applyInArrow(merge, "key long, tag long, count long")
 
 
 class KeyFilter:
-    """A Bloom filter of a table's evenly spread `key`. Its size is fixed, so more keys only let more others pass."""
+    """A Bloom filter of a table's evenly spread `key`.
+
+    It takes 8 MB times `scale`, a power of two, however many keys there are. More only let more others pass.
+    """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, scale: int = 1):
+        self._words = np.zeros(scale * _FILTER_WORDS, np.int64)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-        word = F.shiftright("key", 18).bitwiseAND(_FILTER_WORDS - 1).alias("word")
-        words = table.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
-        self._words = np.zeros(_FILTER_WORDS, np.int64)
-        self._words[words["word"].to_numpy()] = words["bits"].to_numpy()
+        word = F.shiftright("key", 18).bitwiseAND(len(self._words) - 1).cast("int").alias("word")
+        for words in table.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow().to_batches():
+            self._words[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def might_have(self, keys: np.ndarray) -> np.ndarray:
         keys = keys.view(np.int64)
@@ -113,30 +74,92 @@ class KeyFilter:
         return self._words[keys >> 18 & len(self._words) - 1] & bits == bits
 
 
-class CommonWeights:
-    """What tasks can know of a table of `key`, `count` and `weight` within a fixed amount of memory.
+def sum_weights(docs: DataFrame, table: DataFrame, ngrams: NGrams, broadcast_keys: int) -> DataFrame:
+    """For every row its `doc_id`, `n_tokens`, and each weight column of `table` summed over the text's n-grams.
+
+    The other columns of `table` are `key` and `count`. A key may have several rows with one count, and along with
+    an n-gram the table must hold all its suffixes.
 
-    It holds the `max_keys` most frequent rows and a Bloom filter of the other keys. A lookup gives a weight,
-    or proves that there is none, or leaves the key open for a join with `rest`. A larger table leaves more
-    keys open, but never the frequent ones, which would skew that join.
+    Tasks hold the `broadcast_keys` most frequent rows and a Bloom filter of the other keys. What passes that is
+    sent in packed blocks to the shard that has the key, which answers with one sum per text. Each shard is repeated
+    in as many lanes as the amount of text needs. No text is shuffled.
     """
+    names = [name for name in table.columns if name not in ("key", "count")]
+    is_common = F.col("count") >= _count_that_leaves(table, broadcast_keys)
+    rest = table.where(~is_common).drop("count")
+    common = _Weights.of(*_as_arrays(table.where(is_common).drop("count").toArrow()))
+    shared = ship(docs.sparkSession, (common, KeyFilter(rest, scale=2)))
+
+    texts, listed = ids_and_texts(docs), rest.count()
+    cells = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_CELL)
+    shards = max(1, math.ceil(listed / _MOST_WEIGHTS), min(cells, listed // _FEWEST_WEIGHTS))
+    lanes = math.ceil(cells / shards)
+    lookup_target, answer_target = arrow_schema(_LOOKUPS), arrow_schema(_ANSWERS)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for number, some in enumerate(slices(batches, 2 * SLICE_SIZE), task):
+            sums, keys, askers = _look_up(some["text"], ngrams, *shared.value)
+            own = {"shard": number % shards, "doc_ids": some["doc_id"].to_pylist()}
+            address = {"batch": task << 32 | number, "lane": number % lanes}
+            blocks = [own | _answer(np.arange(len(some)), sums), *_lookup_blocks(keys, askers, shards)]
+            yield pa.RecordBatch.from_pylist([block | address for block in blocks], lookup_target)
+
+    def answer(lookups: pa.Table, weights: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_answers(lookups, _Weights.unpacked(weights, len(names)))), answer_target)
+
+    def total(answers: pa.Table) -> pa.Table:
+        doc_ids, sums = _totals(answers, len(names))
+        return pa.table([doc_ids, *sums.T], ["doc_id", *names, "n_tokens"])
+
+    # In a fixed order, a task that is run again forms the same batches.
+    lookups = map_batches(texts.sortWithinPartitions("doc_id", "text"), ask, _LOOKUPS)
+    weights = _weight_blocks(rest, shards).withColumn("lane", F.explode(F.sequence(F.lit(0), F.expr(f"{lanes - 1}L"))))
+    answers = lookups.groupBy("shard", "lane").cogroup(weights.groupBy("shard", "lane")).applyInArrow(answer, _ANSWERS)
+    schema = ", ".join(["doc_id long", *(f"{name} double" for name in (*names, "n_tokens"))])
+    sums = materialize(answers.groupBy("batch").applyInArrow(total, schema), "weight-sums")
+    shared.destroy()
+    return sums.select("doc_id", F.col("n_tokens").cast("long"), *names)
 
-    def __init__(self, table: DataFrame, max_keys: int):
-        self._min_count = _count_that_leaves(table, max_keys)
-        frequent = table.where(F.col("count") >= self._min_count)
-        common = frequent.select("key", "weight").dropDuplicates(["key"]).toArrow()
-        self._index = KeyIndex(common["key"].to_numpy())
-        self._weights = np.append(common["weight"].to_numpy(), 0.0)
-        self._filter = KeyFilter(self.rest(table))
 
-    def rest(self, table: DataFrame) -> DataFrame:
-        return table.where(F.col("count") < self._min_count)
+@dataclass
+class _Weights:
+    """Distinct keys, each with a row of `values`."""
+
+    keys: np.ndarray
+    values: np.ndarray
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The weights (0 if not found), which keys were found, and the positions of those left open."""
-        places = self._index.find(keys)
-        missed = np.flatnonzero(places < 0)
-        return self._weights[places], places >= 0, missed[self._filter.might_have(keys[missed])]
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> _Weights:
+        places, distinct = pd.factorize(keys)
+        return cls(distinct, _sums_by(places, values, len(distinct)))
+
+    @classmethod
+    def unpacked(cls, blocks: pa.Table, width: int) -> _Weights:
+        keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, width))]
+        for block in blocks.to_pylist():
+            keys.append(unpack_ascending(block["keys"], block["size"]))
+            values.append(unpack(block["weights"], width * block["size"], np.float64).reshape(width, -1).T)
+        return cls.of(np.concatenate(keys), np.concatenate(values))
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def sums(self, keys: np.ndarray, askers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of `count` askers the summed values of its keys, and which keys were found."""
+        places = self._index.get_indexer(keys)
+        found = places >= 0
+        return _sums_by(askers[found], self.values.take(places[found], axis=0), count), found
+
+
+def _sums_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1, dtype=np.float64)
+
+
+def _as_arrays(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    values = [column.to_numpy() for column in table.drop_columns("key").columns]
+    return table["key"].to_numpy().view(np.uint64), np.stack(values, axis=1)
 
 
 def _count_that_leaves(table: DataFrame, max_rows: int) -> int:
@@ -148,3 +171,64 @@ def _count_that_leaves(table: DataFrame, max_rows: int) -> int:
         if rows > max_rows:
             return step.highest + 1
     return 0
+
+
+def _weight_blocks(table: DataFrame, shards: int) -> DataFrame:
+    target = arrow_schema(_WEIGHTS)
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, values in map(_as_arrays, batches):
+            order = np.argsort(keys)
+            parts = ((shard, order[some]) for shard, some in runs(shard_of(keys[order], shards)))
+            blocks = [(shard, len(at), pack_ascending(keys[at]), pack(values[at].T.ravel())) for shard, at in parts]
+            yield pa.record_batch(list(zip(*blocks)), schema=target)
+
+    return map_batches(table, in_blocks, _WEIGHTS)
+
+
+def _look_up(texts: pa.Array, ngrams: NGrams, common: _Weights, others: KeyFilter) -> tuple[np.ndarray, ...]:
+    """Per text its common weights and its tokens; then the keys that are left open, and whose they are."""
+    owners, lengths = ngrams(texts)
+    sums, open_keys, askers, alive = 0, [], [], np.arange(len(owners))
+    for keys in lengths:
+        found_sums, possible = common.sums(keys[alive], owners[alive], len(texts))
+        missed = np.flatnonzero(~possible)
+        left_open = missed[others.might_have(keys[alive[missed]])]
+        open_keys.append(keys[alive[left_open]])
+        askers.append(owners[alive[left_open]])
+        possible[left_open] = True
+        sums, alive = sums + found_sums, alive[possible]
+    sums = np.column_stack([sums, np.bincount(owners, minlength=len(texts))])
+    return sums, np.concatenate(open_keys), np.concatenate(askers)
+
+
+def _lookup_blocks(keys: np.ndarray, askers: np.ndarray, shards: int) -> Iterator[dict]:
+    order = np.argsort(keys)
+    keys, askers = keys[order], askers[order].astype(np.uint32)
+    for shard, at in runs(shard_of(keys, shards)):
+        yield {"shard": shard, "size": len(keys[at]), "keys": pack_ascending(keys[at]), "askers": pack(askers[at])}
+
+
+def _answer(askers: np.ndarray, sums: np.ndarray) -> dict:
+    return {"size": len(askers), "askers": pack(askers.astype(np.uint32)), "sums": pack(sums.T.ravel())}
+
+
+def _answers(lookups: pa.Table, weights: _Weights) -> Iterator[dict]:
+    """The block that has a batch's ids and the sums it already knows passes through."""
+    for block in lookups.to_pylist():
+        if block["keys"]:
+            askers, places = np.unique(unpack(block["askers"], block["size"], np.uint32), return_inverse=True)
+            sums, _ = weights.sums(unpack_ascending(block["keys"], block["size"]), places, len(askers))
+            block = {"batch": block["batch"], **_answer(askers, sums)}
+        yield block
+
+
+def _totals(answers: pa.Table, width: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """A batch's ids, and for each its `width` sums followed by its tokens."""
+    doc_ids = pc.list_flatten(answers["doc_ids"])
+    totals = np.zeros((len(doc_ids), width + 1))
+    for block in answers.to_pylist():
+        size, columns = block["size"], width + bool(block["doc_ids"])
+        sums = unpack(block["sums"], columns * size, np.float64).reshape(columns, size)
+        totals[unpack(block["askers"], size, np.uint32), :columns] += sums.T
+    return doc_ids, totals

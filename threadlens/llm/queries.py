@@ -78,10 +78,10 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log10 probability of every document under a suffix tree. A fifth of them are held out from learning."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 5)
+    docs, held_out = read_table(frugal_session(spark), sf_dir, "documents"), in_fold(1, 5)
     tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
-    scored = suffix_tree.score_texts(docs, tree).withColumn("held_out", held_out)
+    scored = handed_to(spark, suffix_tree.score_texts(docs, tree)).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -21,16 +21,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.components import salted_join
-from threadlens.llm.key_tables import CommonWeights, KeyFilter, count_keys, freeing_shuffles
-from threadlens.llm.tasks import Columns, ids_and_texts, lists, map_batches, map_slices, ship, text_or_empty
+from threadlens.llm.components import NARROW_ROWS, salted_join
+from threadlens.llm.key_tables import KeyFilter, count_keys, sum_weights
+from threadlens.llm.tasks import map_batches, ship, text_or_empty
 from threadlens.llm.words import scramble, word_hashes
 from threadlens.scratch import WorkingCopy, materialize
 
@@ -42,16 +44,18 @@ _PRIOR = 0.5
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Two distributed tables of `key`, `count` and log10 `weight`.
+    """Three distributed tables of an n-gram's `key`, its `count` and a log10 `weight`.
 
-    `states` has the escape and `depth` of every retained state, and `weights` every word and listed n-gram.
+    `words` has the vocabulary, `states` the escape and `depth` of every retained state, and `followers` the
+    boosts of the words that those states list.
     """
 
     tokens: int
     distinct_tokens: int
     max_depth: int
+    words: DataFrame
     states: DataFrame
-    weights: DataFrame
+    followers: DataFrame
 
 
 def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_count: int = 8, min_divergence: float = 1.0) -> SuffixTree:
@@ -66,81 +70,69 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_count: int = 8, min
     """
     spark, texts = docs.sparkSession, docs.select(text_or_empty("text"))
     most_words = texts.agg(F.sum(F.shiftright(F.octet_length("text"), 1) + 2)).first()[0] or 0
-    with freeing_shuffles(spark):
-        words = materialize(_count_followers(texts, [], most_words).drop("word"), "word-counts")
-        tokens, distinct_tokens = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        grams = words = words.withColumns(
-            {
-                "state": F.lit(0).cast("long"),
-                "parent": F.lit(0).cast("long"),
-                "probability": (F.col("count") + _PRIOR) / _root_total(tokens, distinct_tokens),
-                "weight": F.log10((F.col("count") + _PRIOR) / _PRIOR),
-            }
-        )
-        filters, levels, tables, copies = [], [], [], []
-        for depth in range(1, max_depth + 1):
-            state_copy, gram_copy = WorkingCopy(spark, "candidate-states"), WorkingCopy(spark, "n-grams")
-            copies += state_copy, gram_copy
-            candidates = state_copy.save(_as_states(grams.where(F.col("count") >= min_count), depth))
-            followers = candidates.agg(F.sum("total")).first()[0]
-            if not followers:
-                break
-            filters.append(KeyFilter(candidates.select(F.col("state").alias("key"))))
-            counted = gram_copy.save(_count_followers(texts, filters, followers))
-            candidates = state_copy.save(_with_escapes(candidates, counted))
-            grams = _estimate(counted, candidates, grams, gram_copy)
-            levels.append(state_copy.save(_tested(candidates, grams, min_divergence)))
-            tables.append(grams.select("key", "count", "weight", "state"))
-
-        states = spark.createDataFrame([], "key long, count long, weight double, depth int")
-        weights = words.select("key", "count", "weight")
-        if levels:
-            retained = _retained(levels)
-            states = retained.select("state", "total", F.log10("escape"), "depth").toDF(*states.columns)
-            listed = salted_join(reduce(DataFrame.union, tables), retained.select("state"), "state", ["key"])
-            weights = weights.union(materialize(listed.select(*weights.columns), "n-gram-weights"))
+    words = materialize(_count_followers(texts, [], most_words), "word-counts")
+    tokens, distinct_tokens = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    grams = words = words.withColumns(
+        {
+            "parent": F.lit(0).cast("long"),
+            "probability": (F.col("count") + _PRIOR) / _root_total(tokens, distinct_tokens),
+            "weight": F.log10((F.col("count") + _PRIOR) / _PRIOR),
+        }
+    )
+    filters, levels, tables, copies = [], [], [], []
+    for depth in range(1, max_depth + 1):
+        state_copy, gram_copy = WorkingCopy(spark, "candidate-states"), WorkingCopy(spark, "n-grams")
+        copies += state_copy, gram_copy
+        candidates = state_copy.save(_as_states(grams.where(F.col("count") >= min_count), depth))
+        following = candidates.agg(F.sum("total")).first()[0]
+        if not following:
+            break
+        filters.append(ship(spark, KeyFilter(candidates.select(F.col("state").alias("key")))))
+        counted = gram_copy.save(_count_followers(texts, filters, following))
+        candidates = state_copy.save(_with_escapes(candidates, counted))
+        grams = gram_copy.save(_estimate(counted, candidates, grams))
+        levels.append(_tested(candidates, grams, min_divergence))
+        tables.append(grams.select("key", "count", "weight", "state"))
+    for shared in filters:
+        shared.destroy()
+
+    words = words.select("key", "count", "weight")
+    states, followers = words.limit(0).withColumn("depth", F.lit(0)), words.limit(0)
+    if levels:
+        retained = _retained(levels)
+        states = retained.select("gram", "total", F.log10("escape"), "depth").toDF(*states.columns)
+        listed = _join_grams(reduce(DataFrame.union, tables), retained.select("state", "listed"), "state", "listed")
+        followers = materialize(listed.select(*words.columns), "n-gram-weights")
     for copy in copies:
         copy.discard()
-    return SuffixTree(tokens, distinct_tokens, len(levels), states, weights)
+    return SuffixTree(tokens, distinct_tokens, len(levels), words, states, followers)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_keys: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_keys: int = 300_000) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known` and the text's log10 probability at the root (`base_score`) and in all (`score`).
 
-    Up to `broadcast_keys` frequent n-grams and as many states are broadcast, and the rest are joined; the result
+    Up to `broadcast_keys` frequent weights are broadcast, and the rest are looked up where they lie; the result
     does not depend on that number. A null or empty text is just its end token, and texts of any length are
     scored whole. Every row gives one row, also with a null or repeated id, and an empty table an empty one.
     """
-    with freeing_shuffles(docs.sparkSession):
-        escapes, common = CommonWeights(tree.states, broadcast_keys), CommonWeights(tree.weights, broadcast_keys)
-    model = ship(docs.sparkSession, (tree.max_depth, escapes, common))
-
-    def score_in_task(rows: pa.RecordBatch) -> Columns:
-        return rows["doc_id"], *_partial_scores(rows["text"], *model.value)
-
-    schema = "doc_id long, n_tokens long, known long, root double, deeper double, words array<long>, grams array<long>"
-    partial = materialize(map_slices(ids_and_texts(docs), score_in_task, schema), "partial-scores")
-    # A row's place in its file identifies it even if its id is null or repeated.
-    partial = partial.withColumns({"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")})
-
-    asked = partial.select("file", "row", F.size("words").alias("n_words"), F.posexplode(F.concat("words", "grams")))
-    asked = asked.select("file", "row", (F.col("pos") < F.col("n_words")).alias("at_root"), F.col("col").alias("key"))
-    rest = common.rest(tree.weights).unionByName(escapes.rest(tree.states).drop("depth"))
-    answers = asked.join(rest, "key").groupBy("file", "row")
-    answers = answers.agg(
-        F.count_if("at_root").alias("more_known"),
-        F.sum(F.when(F.col("at_root"), F.col("weight"))).alias("more_root"),
-        F.sum(F.when(~F.col("at_root"), F.col("weight"))).alias("more_deeper"),
-    )
+    max_depth, weight = tree.max_depth, F.col("weight")
+
+    def ngrams(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+        tokens, lengths = _tokens(texts)
+        longer = accumulate(range(max_depth), lambda grams, _: _next_states(grams) ^ tokens, initial=tokens)
+        return np.repeat(np.arange(len(texts)), lengths), longer
+
+    def adding(table: DataFrame, **parts: Column | float) -> DataFrame:
+        sums = (F.lit(parts.get(name, 0.0)).alias(name) for name in ("known", "root", "deeper"))
+        return table.select("key", "count", *sums)
+
+    # One token follows every occurrence of a state, so its escape is paid wherever its n-gram occurs.
+    weights = adding(tree.states.drop("depth").union(tree.followers), deeper=weight)
+    sums = sum_weights(docs, weights.union(adding(tree.words, known=1.0, root=weight)), ngrams, broadcast_keys)
     unknown = math.log10(_PRIOR / _root_total(tree.tokens, tree.distinct_tokens))
-    base_score = F.col("n_tokens") * unknown + F.col("root") + F.zeroifnull("more_root")
-    return partial.join(answers, ["file", "row"], "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.zeroifnull("more_known")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("deeper") + F.zeroifnull("more_deeper")).alias("score"),
-    )
+    base_score = F.col("n_tokens") * unknown + F.col("root")
+    scores = base_score.alias("base_score"), (base_score + F.col("deeper")).alias("score")
+    return sums.select("doc_id", "n_tokens", F.col("known").cast("long").alias("n_known"), *scores)
 
 
 def _root_total(tokens: int, distinct_tokens: int) -> float:
@@ -159,59 +151,59 @@ def _next_states(grams: np.ndarray) -> np.ndarray:
 
 
 def _as_states(grams: DataFrame, depth: int) -> DataFrame:
-    """N-grams as a `state` with its `parent` state and `total`, leaving out those that run into a text's end."""
+    """Each `gram` as a `state` with its `parent` state and `total`, leaving out those that run into a text's end."""
     if depth > 1:
         grams = grams.where(F.col("key").bitwiseXOR(F.col("state")) != int(_BOUNDARY.view(np.int64)))
 
     def scrambled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             keys = (scramble(rows[name].to_numpy().view(np.uint64)).view(np.int64) for name in ("key", "parent"))
-            yield pa.record_batch([*keys, rows["count"]], ["state", "parent", "total"])
+            yield pa.record_batch([*keys, rows["key"], rows["count"]], ["state", "parent", "gram", "total"])
 
-    states = map_batches(grams.select("key", "parent", "count"), scrambled, "state long, parent long, total long")
-    return states.withColumn("depth", F.lit(depth))
+    schema = "state long, parent long, gram long, total long"
+    return map_batches(grams.select("key", "parent", "count"), scrambled, schema).withColumn("depth", F.lit(depth))
 
 
-def _count_followers(texts: DataFrame, filters: list[KeyFilter], at_most: int) -> DataFrame:
-    """The `key`, last `word` and `count` of the n-grams whose states pass the filter of every depth.
+def _count_followers(texts: DataFrame, filters: list[Broadcast], at_most: int) -> DataFrame:
+    """The `key`, `state` and `count` of the n-grams whose states pass the `KeyFilter` of every depth.
 
     One seen once gets no mass of its own, except at the root. The filters only save work: what they let
     pass in error goes in the join with the states.
     """
-    shared = ship(texts.sparkSession, filters)
 
-    def followers(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _tokens(some)[0]
+    def followers(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        tokens = _tokens(rows["text"])[0]
         positions, grams = np.arange(len(tokens)), tokens
-        for candidates in shared.value:
+        for candidates in filters:
             states = scramble(grams)
-            found = candidates.might_have(states)
+            found = candidates.value.might_have(states)
             positions = (positions[found] + 1) % len(tokens)
             grams = states[found] ^ tokens[positions]
-        return grams, tokens[positions].view(np.int64)
+        return (grams, tokens[positions]) if filters else (grams,)
 
-    return count_keys(texts, followers, at_most, min_count=2 if filters else 1).withColumnRenamed("tag", "word")
+    counted = count_keys(texts, followers, at_most, min_count=2 if filters else 1)
+    return counted.select("key", "count", F.col("key").bitwiseXOR(F.col("tag")).alias("state"))
 
 
-def _with_states(counted: DataFrame) -> DataFrame:
-    return counted.select("key", "count", F.col("key").bitwiseXOR(F.col("word")).alias("state"))
+def _with_escapes(states: DataFrame, counted: DataFrame) -> DataFrame:
+    """The states with their `escape`, the number of words `listed` for them, and of tokens that are `unlisted`."""
+    sums = counted.groupBy("state").agg(F.count("*").alias("listed"), F.sum("count").alias("mass"))
+    listed, unlisted = F.zeroifnull("listed"), F.col("total") - F.zeroifnull("mass")
+    shares = {"escape": (listed + unlisted) / F.col("total"), "listed": listed, "unlisted": unlisted}
+    return states.join(sums, "state", "left").withColumns(shares).drop("mass")
 
 
-def _with_escapes(states: DataFrame, counted: DataFrame) -> DataFrame:
-    """The states with their `escape`, and the number of tokens after them that are `unlisted`."""
-    count, total = F.col("count"), F.col("total")
-    sums = _with_states(counted).groupBy("state").agg(F.sum(count).alias("listed"), F.sum(count - 1).alias("own_mass"))
-    shares = {"escape": 1 - F.zeroifnull("own_mass") / total, "unlisted": total - F.zeroifnull("listed")}
-    return states.join(sums, "state", "left").withColumns(shares).drop("listed", "own_mass")
+def _join_grams(grams: DataFrame, lookup: DataFrame, key: str, at_most: str) -> DataFrame:
+    """The column `at_most` of `lookup` bounds how many n-grams have its key, so they need no counting."""
+    return salted_join(grams, lookup, key, ["key"], rows_per_shard=4 * NARROW_ROWS, counted_in=at_most)
 
 
-def _estimate(counted: DataFrame, states: DataFrame, shorter: DataFrame, copy: WorkingCopy) -> DataFrame:
+def _estimate(counted: DataFrame, states: DataFrame, shorter: DataFrame) -> DataFrame:
     """The n-grams of these states, with the columns of the `shorter` ones and their part in the `divergence`."""
-    grams = salted_join(_with_states(counted), states.select("state", "parent", "total", "escape"), "state", ["key"])
-    word = F.col("key").bitwiseXOR(F.col("state"))
-    grams = copy.save(grams.withColumn("parent", F.col("parent").bitwiseXOR(word)))
-    inherited = shorter.select(F.col("key").alias("parent"), F.col("probability").alias("inherited"))
-    grams = salted_join(grams, inherited, "parent", ["key"])
+    grams = _join_grams(counted, states.select("state", "parent", "total", "escape", "listed"), "state", "listed")
+    grams = grams.withColumn("parent", F.col("parent").bitwiseXOR(F.col("key").bitwiseXOR(F.col("state"))))
+    inherited = shorter.where(F.col("count") > 1).select("key", "probability", "count")
+    grams = _join_grams(grams, inherited.toDF("parent", "inherited", "occurrences"), "parent", "occurrences")
     count, backed_off = F.col("count"), F.col("escape") * F.col("inherited")
     probability, without_one = ((count - discount) / F.col("total") + backed_off for discount in (1, 2))
     estimates = {
@@ -219,7 +211,7 @@ def _estimate(counted: DataFrame, states: DataFrame, shorter: DataFrame, copy: W
         "weight": F.log10(probability / backed_off),
         "divergence": count * F.log10(without_one / F.col("inherited")),
     }
-    return copy.save(grams.withColumns(estimates).select("key", "state", "parent", "count", *estimates))
+    return grams.withColumns(estimates).select("key", "state", "parent", "count", *estimates)
 
 
 def _tested(states: DataFrame, grams: DataFrame, min_divergence: float) -> DataFrame:
@@ -237,31 +229,3 @@ def _retained(levels: list[DataFrame]) -> DataFrame:
         kept = level.join(parents, "state", "left").where(F.col("diverges") | F.col("needed"))
         retained.append(materialize(kept.drop("needed"), "states"))
     return reduce(DataFrame.unionByName, retained)
-
-
-def _partial_scores(texts: pa.Array, max_depth: int, escapes: CommonWeights, common: CommonWeights) -> Columns:
-    """Per text: tokens, known ones, the weights at the root and deeper, and the words and other keys left open."""
-    tokens, lengths = _tokens(texts)
-    owners = np.repeat(np.arange(len(texts)), lengths)
-
-    def by_text(holders: np.ndarray, keys: np.ndarray) -> pa.ListArray:
-        order = np.argsort(holders, kind="stable")
-        return lists(keys[order].view(np.int64), np.searchsorted(holders[order], np.arange(len(texts) + 1)))
-
-    weights, known, open_words = common.look_up(tokens)
-    root, deeper = np.bincount(owners, weights), np.zeros(len(texts))
-    open_grams = [(owners[:0], tokens[:0])]
-    positions, grams = np.arange(len(tokens)), tokens
-    for _ in range(max_depth):
-        states = _next_states(grams)
-        grams = states ^ tokens
-        escaped, possible, left_open = escapes.look_up(states[positions])
-        open_grams.append((owners[positions[left_open]], states[positions[left_open]]))
-        possible[left_open] = True
-        # Only a retained state lists n-grams or has retained children, so asking about an open one is harmless.
-        positions = positions[possible]
-        boosts, _, left_open = common.look_up(grams[positions])
-        open_grams.append((owners[positions[left_open]], grams[positions[left_open]]))
-        deeper += np.bincount(owners[positions], escaped[possible] + boosts, len(texts))
-    unresolved = by_text(owners[open_words], tokens[open_words]), by_text(*map(np.concatenate, zip(*open_grams)))
-    return lengths, np.bincount(owners[known], minlength=len(texts)), root, deeper, *unresolved
