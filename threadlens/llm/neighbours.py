@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.kmeans_tree import KMeansTree
-from threadlens.llm.tasks import Columns, arrow_schema, run_starts, ship, slices
+from threadlens.llm.tasks import Columns, arrow_schema, lists, map_slices, run_starts, ship, slices
 from threadlens.llm.words import scramble
 from threadlens.operators.joins import broadcast_or_salt, might_match
 from threadlens.scratch import materialize
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("bin", pa.int64()), ("score", pa.float64())])
 _HITS_DDL = "query_id long, vec_id long, bin long, score double"
-_SUBTREES = "bin long, centres array<double>, firsts array<int>, children array<int>"
+_SUBTREES = "parent long, bin long, centres array<double>, firsts array<int>, children array<int>"
+_VECTORS = "vec_id long, embedding array<double>"
+_QUEUES = f"{_VECTORS}, queue array<struct<distance: double, bin: long, shard: long, is_inner: boolean>>"
 
 # A bin is crowded when it has so many times the rows that a leaf should have.
 _CROWDED = 2
@@ -79,18 +81,18 @@ class NeighbourIndex:
     ):
         self._spark, self._shard_rows = rows.sparkSession, shard_rows
         self._bins_per_shard = max(1, shard_rows // leaf_size)
-        self._levels: list[DataFrame] = []
-        unplaced, settled = _in_roots(rows), []
-        while not self._levels or not unplaced.isEmpty():
-            self._levels.append(materialize(_subtrees(unplaced, sample_numbers, branching, leaf_size), "subtrees"))
-            placed = materialize(self._descended(unplaced, self._levels[-1]), "vector-index")
+        unplaced, levels, settled = _in_roots(rows).withColumn("parent", F.col("bin")), [], []
+        while not levels or not unplaced.isEmpty():
+            levels.append(materialize(_subtrees(unplaced, sample_numbers, branching, leaf_size), "subtrees"))
+            placed = materialize(self._descended(unplaced, levels[-1]), "vector-index")
             bins = placed.groupBy("parent", "bin").count()
             bins = bins.withColumn("was_split", F.count("*").over(Window.partitionBy("parent")) > 1)
             crowded = bins.where(F.col("was_split") & (F.col("count") > _CROWDED * leaf_size)).select("bin")
             placed = might_match(materialize(crowded, "crowded-bins"), placed, "crowded")
             settled.append(placed.where(~F.col("crowded")).select("vec_id", "shard", "bin", "embedding"))
-            unplaced = placed.where("crowded").select("vec_id", "embedding", "bin")
+            unplaced = placed.where("crowded").select("vec_id", "embedding", "parent", "bin")
         self.rows = reduce(DataFrame.union, settled)
+        self._levels = [*(_with_inner_bins(upper, lower) for upper, lower in pairwise(levels)), levels[-1]]
 
     def calibrate(self, queries: DataFrame, k: int, target_recall: float, max_probes: int = 400) -> Calibration:
         """Widen the search until a sample of the queries reaches the target, with two standard errors to spare.
@@ -102,8 +104,8 @@ class NeighbourIndex:
         truth = materialize(self._brute_force(probes.toArrow(), k).selectExpr("query_id AS vec_id", "bin"), "truth")
 
         def turns_with(visits: int) -> np.ndarray:
-            found = truth.join(self._routes(probes, visits), ["vec_id", "bin"], "left")
-            return np.array([turn or math.inf for (turn,) in found.select("turn").collect()] or [1])
+            turns = truth.join(self._routes(probes, visits), "vec_id").selectExpr("array_position(queue.bin, bin)")
+            return np.array([turn or math.inf for (turn,) in turns.collect()] or [1])
 
         def suffices(turns: np.ndarray, visits: int) -> bool:
             recall = np.mean(turns <= visits)
@@ -127,10 +129,8 @@ class NeighbourIndex:
 
         A task holds about one shard's worth of rows and `block_queries` of their visitors at most.
         """
-        queries = _in_roots(queries)
-        by_shard = self._routes(queries, max(visits, k + 1)).groupBy("vec_id", "shard")
-        stops = materialize(by_shard.agg(F.collect_list("bin").alias("bins")), "query-routes")
-        visitors = stops.join(queries.drop("bin"), "vec_id")
+        routes = materialize(self._routes(_in_roots(queries), max(visits, k + 1)), "query-routes")
+        visitors = map_slices(routes, _stops, f"{_VECTORS}, shard long, bins array<long>", _STOPS_PER_TASK // 16)
 
         def search_shard(guests: pa.Table, rows: pa.Table) -> Columns:
             homes, wanted = rows["bin"].to_numpy(), pc.list_flatten(guests["bins"]).to_numpy()
@@ -149,36 +149,38 @@ class NeighbourIndex:
             leaves = _tree_in(subtree).leaves_of(_unit_vectors(some["embedding"]))
             return some["vec_id"], some["embedding"], some["bin"], *_addresses(subtree, leaves, bins_per_shard)
 
-        schema = "vec_id long, embedding array<double>, parent long, bin long, shard long"
+        schema = f"{_VECTORS}, parent long, bin long, shard long"
         return _meet("bin", rows, _ROWS_PER_DESCENT, subtrees, 1, descend, schema)
 
     def _routes(self, queries: DataFrame, visits: int) -> DataFrame:
-        """Each query's best `visits` bins with their `shard` and `turn`.
+        """Each query with the priority `queue` of its best `visits` bins.
 
-        These are its priority queue. Level by level, a bin with a subtree gives way to the best bins of that.
+        Level by level, a bin that has a subtree gives way to the best bins of that.
         """
         bins_per_shard = self._bins_per_shard
 
         def best_bins(some: pa.Table, subtree: pa.Table) -> Columns:
             tree, vectors = _tree_in(subtree), _unit_vectors(some["embedding"])
             found = np.array([list(islice(tree.best_bins_first(vector), visits)) for vector in vectors])
-            askers, turns = np.indices(found.shape[:2]).reshape(2, -1)
             leaves, distances = found.reshape(-1, 2).T
-            return some["vec_id"].take(askers), *_addresses(subtree, leaves, bins_per_shard), distances, turns + 1
+            bins, shards = _addresses(subtree, leaves, bins_per_shard)
+            inner = subtree["inner_bins"][0].as_py() if "inner_bins" in subtree.column_names else None
+            fields = {"distance": distances, "bin": bins, "shard": shards, "is_inner": np.isin(bins, inner or [])}
+            queues = lists(pa.record_batch(fields).to_struct_array(), np.arange(0, len(bins) + 1, found.shape[1]))
+            return some["vec_id"], some["embedding"], queues
 
         def opened(asking: DataFrame, subtrees: DataFrame) -> DataFrame:
-            schema = "vec_id long, bin long, shard long, distance double, turn long"
-            return _meet("bin", asking, max(1, _STOPS_PER_TASK // visits), subtrees, 1, best_bins, schema)
+            return _meet("bin", asking, max(1, _STOPS_PER_TASK // visits), subtrees, 1, best_bins, _QUEUES)
 
-        queue = opened(queries, self._levels[0])
-        turn = F.row_number().over(Window.partitionBy("vec_id").orderBy("distance", "bin"))
+        routes = opened(queries, self._levels[0])
+        inner, final = (F.expr(f"filter(queue, entry -> entry.is_inner = {wanted})") for wanted in (True, False))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("queue"))), 1, visits).alias("queue")
         for subtrees in self._levels[1:]:
-            queue = materialize(queue, "query-queues")
-            inner = materialize(broadcast_or_salt(queue, subtrees.select("bin"), "bin", ["vec_id"]), "inner-bins")
-            below = opened(inner.select("vec_id", "bin").join(queries.drop("bin"), "vec_id"), subtrees)
-            queue = queue.join(inner, ["vec_id", "bin"], "left_anti").unionByName(below)
-            queue = queue.withColumn("turn", turn).where(F.col("turn") <= visits)
-        return queue
+            routes = materialize(routes, "query-queues")
+            below = opened(routes.select("vec_id", "embedding", F.explode(inner["bin"]).alias("bin")), subtrees)
+            both = routes.withColumn("queue", final).unionByName(below.drop("embedding"), allowMissingColumns=True)
+            routes = both.groupBy("vec_id").agg(F.max("embedding").alias("embedding"), best)
+        return routes
 
     def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
         shared = ship(self._spark, _by_length(probes))
@@ -207,7 +209,8 @@ def _subtrees(rows: DataFrame, sample_numbers: int, branching: int, leaf_size: i
 
     def fit(sample: pa.Table) -> pa.Table:
         tree = KMeansTree.fit(_unit_vectors(sample.sort_by("vec_id")["embedding"]), branching, leaf_size)
-        return pa.table([sample["bin"][:1], [tree.centres.ravel()], [tree.firsts], [tree.children]], schema=target)
+        place = sample["parent"][:1], sample["bin"][:1]
+        return pa.table([*place, [tree.centres.ravel()], [tree.firsts], [tree.children]], schema=target)
 
     one_in = F.ceil(F.sum(F.size("embedding")) / sample_numbers).alias("one_in")
     rates = materialize(rows.groupBy("bin").agg(one_in, F.min("vec_id").alias("smallest")), "sampling-rates")
@@ -215,6 +218,23 @@ def _subtrees(rows: DataFrame, sample_numbers: int, branching: int, leaf_size: i
     return broadcast_or_salt(rows, rates, "bin", ["vec_id"]).where(is_drawn).groupBy("bin").applyInArrow(fit, _SUBTREES)
 
 
+def _with_inner_bins(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """Each subtree with those of its bins that have one on the next level."""
+    inner = lower.groupBy("parent").agg(F.collect_list("bin")).toDF("bin", "inner_bins")
+    return materialize(upper.join(inner, "bin", "left"), "subtrees")
+
+
+def _stops(routes: pa.RecordBatch) -> Columns:
+    """Each query once for every shard in its queue, with the bins that it wants there."""
+    entries = routes["queue"].flatten()
+    askers = np.repeat(np.arange(len(routes)), pc.list_value_length(routes["queue"]).to_numpy())
+    order = np.lexsort([entries.field("shard").to_numpy(), askers])
+    shards = entries.field("shard").to_numpy()[order]
+    firsts = np.flatnonzero(run_starts(askers) | run_starts(shards))
+    bins = lists(entries.field("bin").take(order), np.append(firsts, len(order)))
+    return routes["vec_id"].take(askers[firsts]), routes["embedding"].take(askers[firsts]), shards[firsts], bins
+
+
 def _tree_in(subtree: pa.Table) -> KMeansTree:
     firsts, children = subtree["firsts"][0].as_py(), subtree["children"][0].as_py()
     return KMeansTree(subtree["centres"][0].values.to_numpy().reshape(len(firsts), -1), firsts, children)
