@@ -40,11 +40,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def cut_into_ranges(tree: FileTree, files: DataFrame) -> DataFrame:
     """The rows of `files` with the `RANGE_COLUMNS`, repeated for each range of a large, uncompressed file."""
-    step, size, first_byte = tree.split_bytes, F.col("size"), F.col("first_byte")
+    total, largest = files.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    step, size, first_byte = tree.split_bytes(total), F.col("size"), F.col("first_byte")
     whole = files.withColumns({name: F.lit(value).cast("bigint") for name, value in _WHOLE_FILE.items()})
-    is_large = (size > step) & ~is_compressed()
-    if files.where(is_large).isEmpty():
+    if largest <= step:
         return whole
+    is_large = (size > step) & ~is_compressed()
     ranges = files.where(is_large).withColumn("first_byte", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
     ranges = ranges.withColumns({"end_byte": F.when(first_byte + step < size, first_byte + step), "size": F.lit(step)})
     outcomes = tree.read(ranges, _outcomes, "ends_quoted array<bigint>, records array<bigint>")

@@ -33,14 +33,11 @@ _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 class FileTree:
-    """Every file under `root`, on any file system that pyarrow can open from the executors.
-
-    Files of more than `split_bytes`, by default `spark.sql.files.maxPartitionBytes`, are worth sharing among tasks.
-    """
+    """Every file under `root`, on any file system that pyarrow can open from the executors."""
 
     def __init__(self, spark: SparkSession, root: str, split_bytes: int | None = None):
         self.spark = spark
-        self.split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        self._split_bytes = split_bytes
         self.root = Folder(spark, root).path
         self.location = re.sub("^s3[an]:", "s3:", self.root.removeprefix("file:"))
 
@@ -67,6 +64,16 @@ class FileTree:
                 entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
         return materialize(entries, "file-list")
 
+    def split_bytes(self, total: int) -> int:
+        """The size above which a file is shared among tasks, when so many bytes are read in all.
+
+        Unless one was given, it is what Spark's own readers take: a share for every core, between
+        `spark.sql.files.openCostInBytes` and `spark.sql.files.maxPartitionBytes`.
+        """
+        settings = self.spark._jsparkSession.sessionState().conf()
+        per_core = max(total // self.spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+        return self._split_bytes or min(per_core, settings.filesMaxPartitionBytes())
+
     def read(self, files: DataFrame, parse: Callable[[BinaryIO, dict], Iterator[tuple]], schema: str) -> DataFrame:
         """The rows that `parse` yields for each row of `files`, after that row's own columns other than `size`.
 
@@ -94,7 +101,7 @@ class FileTree:
 
         total = files.agg(F.sum("size")).first()[0] or 0
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / _BYTES_PER_TASK))
-        return described.repartition(tasks, *described.columns).mapInArrow(read_files, columns)
+        return described.repartition(tasks).mapInArrow(read_files, columns)
 
 
 def is_compressed() -> Column:

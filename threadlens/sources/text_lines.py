@@ -33,7 +33,7 @@ def numbered_lines(tree: FileTree, files: DataFrame, parse: Callable[[DataFrame]
     path = F.col("path")
     # Hadoop cannot open a name with a colon.
     can_split = (~is_compressed() | path.endswith(".bz2")) & ~path.contains(":")
-    is_split = can_split & (F.col("size") > tree.split_bytes)
+    is_split = can_split & (F.col("size") > tree.split_bytes(files.agg(F.sum("size")).first()[0] or 0))
     lines = _of_whole_files(tree, files.where(~is_split))
     if large := [row.path for row in files.where(is_split).select("path").collect()]:
         lines = lines.unionByName(_of_ranges(tree, large))
