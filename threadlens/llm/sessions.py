@@ -21,8 +21,10 @@ FRUGAL_SETTINGS = {
 def frugal_session(spark: SparkSession) -> SparkSession:
     """A new session with the settings of `spark`, and with `FRUGAL_SETTINGS` where that has none of its own."""
     session = spark.newSession()
+    # `conf.set` would refuse some settings that a builder gives a running session, such as the checkpoint folder.
+    settings = session._jsparkSession.sessionState().conf()
     for name, value in (FRUGAL_SETTINGS | spark.conf.getAll).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        settings.setConfString(name, value)
     return session
 
 
