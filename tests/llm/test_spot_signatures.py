@@ -3,32 +3,47 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import groupby
+from functools import reduce
 
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, prose, with_clashing_columns
-from threadlens.llm.spot_signatures import Spots, fingerprint, likeness, matching_classes, spot_signatures
+from threadlens.llm.spot_signatures import (
+    Spots,
+    compare_texts,
+    fingerprint,
+    likeness,
+    matching_classes,
+    spot_signatures,
+)
+
+
+def hashed(words: tuple[str, ...]) -> int:
+    """Spark's `xxhash64` of several strings: each is hashed with the result so far as its seed."""
+    return reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), words, 42)
 
 
 def spots_of(text: str | None, spots: Spots = Spots()) -> set[tuple[str, ...]]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    if not words:
+        return {(text,)} if text else set()
     common, reach = {*spots.anchors, *spots.skipped}, spots.distance * spots.chain_length
+    found = {tuple(words[: spots.chain_length + 1]), tuple(words[-spots.chain_length - 1 :])}
+    for at, word in enumerate(words):
+        following = [one for one in words[at + 1 : at + 99] if one not in common]
+        spot = (word, *following[spots.distance - 1 : reach : spots.distance])
+        if len(spot) > 1 and word in spots.anchors or word not in common and hashed(spot) % spots.content_anchors == 0:
+            found.add(spot)
+    return found
 
-    def chain(following: list[str]) -> list[str]:
-        return following[spots.distance - 1 : reach : spots.distance]
 
-    chains = {at: chain([w for w in words[at : at + 99] if w not in common]) for at in range(len(words))}
-    anchored = [at for at, word in enumerate(words) if word in spots.anchors and chains[at]]
-    found = {(words[at], *chains[at]) for at in anchored}
-    covered = {at + step for at in anchored for step in range(reach + 1)}
-    for is_covered, run in groupby(range(len(words)), covered.__contains__):
-        stretch = list(run)
-        if not is_covered and len(stretch) >= min(spots.long_stretch, len(words) / 3):
-            found |= {(words[at], *chain(words[at + 1 : at + 99])) for at in stretch}
-    return found or ({(text,)} if text else set())
+def plain_likeness(one: str | None, other: str | None, at_least: float = 0.05) -> float:
+    a, b = spots_of(one), spots_of(other)
+    similarity = len(a & b) / len(a | b) if a | b else 1.0
+    return similarity if similarity >= at_least else 0.0
 
 
 def article(seed: int, words: int) -> str:
@@ -52,18 +67,26 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
         assert similarity == pytest.approx(len(a & b) / len(a | b) if a | b else 1) and same == (a == b)
 
 
-def test_menus_add_nothing_and_low_likenesses_are_pruned(spark):
-    def signed(text: str):
-        return spot_signatures(F.lit(text))
+@pytest.mark.parametrize("at_least", [0.05, 0.6])
+def test_partitions_and_pruning_lose_no_likeness_that_reaches_the_threshold(spark, at_least):
+    texts = [*ODD_TEXTS[:4], *(article(1, 400)[start:end] for start in (0, 300) for end in (320, 400, 900, 1400, 4000))]
+    pairs = [(one, other) for one in texts for other in texts] * 2
+    rows = with_clashing_columns(spark.createDataFrame(pairs, "text string, new_text string"))
+    found = compare_texts(rows.withColumn("fingerprint", F.lit(0)), ["new"], at_least).collect()
+    assert [row.near_new for row in found] == [plain_likeness(*pair, at_least) for pair in pairs]
+    assert all((row.fingerprint == row.new_fingerprint) == (row.near_new == 1) and row.id == "my id" for row in found)
+    assert compare_texts(rows.limit(0), ["new"]).collect() == []
 
-    story = "The rally is a weeklong campaign of the party leaders."
-    row = spark.range(1).select(
-        F.size(signed(story)),
-        likeness(signed(story), signed(f"Home | News | Login {story} Contact")),
-        likeness(signed(story), signed("the party leaders")),
-        likeness(signed(story), signed("the party leaders"), at_least=0.3),
-    )
-    assert tuple(row.first()) == (4, 1.0, 0.25, 0.0)
+
+def test_menus_count_for_little_and_gaps_between_spots_count_at_every_length(spark):
+    def with_gaps(seed: int, gap: int) -> str:
+        return " ".join(f"the spot{at} chain{at} {prose(1000 * seed + at, gap)}" for at in range(40))
+
+    pairs = [(article(1, 300), f"Home | News | Login {article(1, 300)} Contact")]
+    pairs += [(with_gaps(1, gap), with_gaps(2, gap)) for gap in (31, 32)]
+    found = compare_texts(spark.createDataFrame(pairs, "text string, new_text string"), ["new"], 0).collect()
+    with_menu, shorter_gaps, longer_gaps = (row.near_new for row in found)
+    assert with_menu > 0.95 and shorter_gaps < 0.1 and longer_gaps == pytest.approx(shorter_gaps, rel=0.1)
 
 
 @pytest.mark.parametrize("words", [10, 200])

@@ -7,14 +7,15 @@ one such anchor with the chain of content words after it, so a fingerprint descr
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import let
-from threadlens.llm.components import salted_join
 from threadlens.llm.linking import shared_buckets, similar_classes, with_classes, with_representatives
+from threadlens.llm.prefix_filter import rarest_first
 from threadlens.operators.joins import prefilter
 from threadlens.scratch import materialize
 
@@ -36,30 +37,27 @@ FUNCTION_WORDS = """
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# However short a text is, a stretch that makes up this fraction of it counts as long.
-_STRETCHES_PER_TEXT = 3
-
 
 @dataclass(frozen=True)
 class Spots:
     """A chain takes every `distance`-th content word after an anchor, `chain_length` times.
 
-    `long_stretch` words in a row without a spot are too many to pass over as a menu.
+    Lists, code and other languages have none of the `anchors`. So one content word in `content_anchors` is an
+    anchor too, wherever it stands; the hash of its signature decides which.
     """
 
     anchors: tuple[str, ...] = tuple(ANCHORS)
     skipped: tuple[str, ...] = tuple(FUNCTION_WORDS)
     distance: int = 1
     chain_length: int = 2
-    long_stretch: int = 32
+    content_anchors: int = 2
 
 
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct 64-bit signatures of a whole text, in time linear in its words but for the sorting.
 
-    Case and punctuation do not count, and a chain is cut short where the text ends. So that a few stray spots
-    do not stand for a whole text, every word is an anchor in a stretch without spots that has `long_stretch`
-    words or a third of the text. Shorter stretches add nothing. A text without words is its own signature, so
+    One rule holds at every length. Case and punctuation do not count, and a chain is cut short where the text
+    ends. The opening and the closing words are a spot each, and a text without words is its own signature, so
     only null and empty texts have none.
     """
 
@@ -70,28 +68,28 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
         chain = (F.get(words, first + link * spots.distance - 1) for link in range(1, spots.chain_length + 1))
         return F.xxhash64(anchor, *chain)
 
-    def at_anchors(words: Column, content: Column) -> Column:
+    def at_common_words(words: Column, content: Column) -> Column:
         def spot(position: Column, common_before: Column) -> Column:
             next_content = position - common_before
             has_chain = words[position].isin(*spots.anchors) & (next_content + spots.distance <= F.size(content))
-            chain = signature(words[position], content, next_content)
-            return F.when(has_chain, F.struct(position.alias("position"), chain.alias("signature")))
+            return F.when(has_chain, signature(words[position], content, next_content))
 
         common_positions = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: is_common(words[at]))
         return F.array_compact(F.transform(common_positions, spot))
 
-    def in_long_stretches(words: Column, positions: Column) -> Column:
-        def stretch(first: Column, after: Column) -> Column:
-            is_long = after - first >= F.least(F.lit(spots.long_stretch), F.size(words) / _STRETCHES_PER_TEXT)
-            everywhere = F.transform(F.sequence(first, after - 1), lambda at: signature(words[at], words, at + 1))
-            return F.when(is_long, everywhere).otherwise(F.array())
+    def at_content_words(content: Column) -> Column:
+        everywhere = F.transform(content, lambda word, at: signature(word, content, at + 1))
+        return F.filter(everywhere, lambda one: one % spots.content_anchors == 0)
 
-        past_chains = F.transform(positions, lambda at: at + spots.distance * spots.chain_length + 1)
-        return F.flatten(F.zip_with(F.array_prepend(past_chains, 0), F.array_append(positions, F.size(words)), stretch))
+    def at_ends(words: Column) -> Column:
+        length = F.least(F.size(words), F.lit(spots.chain_length + 1))
+        return F.array(F.xxhash64(F.slice(words, 1, length)), F.xxhash64(F.slice(words, -length, length)))
 
     def of_words(words: Column) -> Column:
-        anchored = let(F.filter(words, lambda word: ~is_common(word)), lambda content: at_anchors(words, content))
-        found = let(anchored, lambda some: F.concat(some["signature"], in_long_stretches(words, some["position"])))
+        def at_spots(content: Column) -> Column:
+            return F.concat(at_common_words(words, content), at_content_words(content), at_ends(words))
+
+        found = let(F.filter(words, lambda word: ~is_common(word)), at_spots)
         return F.when(F.size(words) > 0, found).when(text != "", F.array(F.xxhash64(text))).otherwise(F.array())
 
     return F.sort_array(F.array_distinct(let(F.array_remove(F.split(F.lower(text), _NOT_A_WORD), ""), of_words)))
@@ -105,16 +103,38 @@ def fingerprint(signatures: Column) -> Column:
 def likeness(signatures: Column, others: Column, at_least: float = 0.0) -> Column:
     """The Jaccard similarity of two columns of signatures, or 0 if it is below `at_least`. Two empty sets have 1.
 
-    The similarity cannot exceed the ratio of the two lengths, so lengths too far apart are never intersected.
+    Given a threshold, sets are intersected only if their length partitions adjoin and their prefixes meet.
     """
-    shorter, longer = F.least(F.size(signatures), F.size(others)), F.greatest(F.size(signatures), F.size(others))
+    sizes = F.size(signatures), F.size(others)
 
     def from_overlap(overlap: Column) -> Column:
-        similarity = overlap / (shorter + longer - overlap)
+        similarity = overlap / (sum(sizes) - overlap)
         return F.when(similarity >= at_least, similarity).otherwise(0.0)
 
+    def prefix(ordered: Column) -> Column:
+        return F.slice(ordered, 1, F.size(ordered) - F.ceil(F.size(ordered) * at_least - 1e-9) + 1)
+
+    may_match = F.least(*sizes) > 0
+    if at_least:
+        one, other = (_length_partition(size, at_least) for size in sizes)
+        may_match &= (F.abs(one - other) <= 1) & F.arrays_overlap(prefix(signatures), prefix(others))
     exact = let(F.size(F.array_intersect(signatures, others)), from_overlap)
-    return F.when(longer == 0, 1.0).when((shorter == 0) | (shorter / longer < at_least), 0.0).otherwise(exact)
+    return F.when(F.greatest(*sizes) == 0, 1.0).when(may_match, exact).otherwise(0.0)
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], at_least: float = 0.05, spots: Spots = Spots()) -> DataFrame:
+    """Adds the `fingerprint` of `text`, and for each `<other>_text` an `<other>_fingerprint` and `near_<other>`.
+
+    That is the two fingerprints' `likeness`. Below `at_least` texts share only stock phrases, and it is 0.
+
+    A null text counts as an empty one, and texts of any length are read whole. Rows are independent, so repeated
+    ones pass through and an empty table gives an empty one. Earlier columns with the new names are replaced.
+    """
+    texts = {"": "text"} | {f"{name}_": f"{name}_text" for name in others}
+    signed = rows.withColumns({f"{of}fingerprint": spot_signatures(F.col(text), spots) for of, text in texts.items()})
+    near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint"), at_least) for name in others}
+    as_text = {f"{of}fingerprint": fingerprint(F.col(f"{of}fingerprint")) for of in texts}
+    return signed.withColumns(near).withColumns(as_text)
 
 
 def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
@@ -126,8 +146,6 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spo
     Null and empty texts match nothing, and texts of any length are read whole. Every row gives one row:
     repeated rows get the same class, and rows with a null id a null one. An empty table gives an empty one.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
     signed = docs.select(F.col("doc_id").cast("long"), spot_signatures(F.col("text"), spots).alias("items"))
     signed = materialize(signed, "spot-signatures")
     takes_part = F.col("doc_id").isNotNull() & (F.size("items") > 0)
@@ -143,14 +161,14 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spo
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """The pruned inverted index: a `bucket` is a signature within a length partition."""
-    entries = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    shared = materialize(entries.groupBy("item").count().where(F.col("count") > 1), "shared-signatures")
-    counted = salted_join(prefilter(entries, shared.select("item")), shared, "item", ["id"])
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "item")))["item"]
-    ordered = counted.groupBy("id", "size").agg(rarest_first.alias("items"))
-    # Signatures that no other set has are the rarest of all, and are already gone.
-    needed = F.size("items") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    indexed = ordered.where(needed > 0).select("id", "size", F.explode(F.slice("items", 1, needed)).alias("item"))
-    partition = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
+    indexed = rarest_first(sets, threshold).select("id", "size", F.explode("prefix").alias("item"))
+    partition = _length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64("item", partition), F.xxhash64("item", partition + 1))
     return indexed.select(F.explode(buckets).alias("bucket"), "id")
+
+
+def _length_partition(size: Column, threshold: float) -> Column:
+    """Similarity cannot exceed the ratio of two lengths, so only equal or neighbouring partitions can match."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    return F.floor(F.log(size) / (1e-9 - math.log(threshold)))
