@@ -3,16 +3,18 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, prose, with_clashing_columns, words_of
+from threadlens.llm import prefix_filter
 from threadlens.llm.components import connected_components
 from threadlens.llm.linking import shared_buckets, similar_classes
 from threadlens.llm.minmax_hash import Banding, near_duplicates, shingle_sets
+from threadlens.llm.prefix_filter import candidate_pairs, rarest_first
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -89,3 +91,34 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 900)), (7, 7), (2000, 2000)]
     found = dict(connected_components(spark.createDataFrame(links, "id long, other long")).collect())
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(501, 900), 999], 500)
+
+
+def open_pairs(spark, sets: list[list[int]], component: str = "id") -> set[frozenset[int]]:
+    table = spark.createDataFrame(pa.table({"id": range(len(sets)), "items": sets}))
+    pairs = candidate_pairs(rarest_first(table, 0.8).selectExpr("*", f"{component} AS component"), 0.8).collect()
+    assert len(pairs) == len(set(map(frozenset, pairs)))
+    return set(map(frozenset, pairs))
+
+
+def test_the_filters_lose_no_similar_pair_of_different_classes(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_TILE", 16)
+    generator = random.Random(0)
+    sets = [set(generator.sample(range(14), generator.randint(1, 12))) for _ in range(200)]
+    sets += [set(generator.sample(range(100, 3100), generator.randint(2550, 2750))) | {-key} for key in range(1, 20)]
+    apart = [(a, b) for a, b in combinations(range(len(sets)), 2) if min(a % 9, 4) != min(b % 9, 4)]
+    similar = [(a, b) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = open_pairs(spark, list(map(sorted, sets)), "least(id % 9, 4)")
+    assert set(map(frozenset, similar)) <= found <= set(map(frozenset, apart))
+
+
+def test_pages_of_one_template_are_not_intersected(spark):
+    generator, template = random.Random(0), prose(0, 300).split()
+
+    def filled_in() -> list[str]:
+        return [f"slot{at}-{generator.randrange(30)}" if at % 12 == 5 else word for at, word in enumerate(template)]
+
+    pages = [filled_in() for _ in range(2000)]
+    pages.append(pages[7][:150] + pages[1500][150:])
+    items, offsets = shingle_sets(pa.array(map(" ".join, pages)), 2)
+    found = open_pairs(spark, [items[first:end].view(np.int64) for first, end in pairwise(offsets)])
+    assert {frozenset((7, 2000)), frozenset((1500, 2000))} <= found and len(found) < len(pages) / 4

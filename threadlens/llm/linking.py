@@ -1,24 +1,23 @@
 """Classes of similar sets, from buckets of candidates, without forming all pairs of a bucket.
 
 Every member is compared with the most central one of its bucket, which joins a group of copies in linear time.
-That leaves only buckets that still span several classes. In those, an exact bound on the overlap dismisses the
-sets that merely share a passage. What remains are strays at the rim of a group, which are searched for in
-blocks of their neighbours; only that last step costs more than linear time, namely strays times neighbours.
-So any two similar sets that share a bucket end up in one class, however large the bucket is.
+That leaves only buckets that still span several classes. Their sets pass exact prefix, position and bitmap filters,
+and only the pairs that are left are intersected. So any two similar sets that share a bucket end up in one class,
+however large the bucket is.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.components import connected_components, salted_join
+from threadlens.llm.components import NARROW_ROWS, connected_components, salted_join
+from threadlens.llm.prefix_filter import candidate_pairs, rarest_first, reaches
 from threadlens.operators.joins import prefilter
 from threadlens.scratch import materialize
 
-_ITEMS_PER_BLOCK = 20_000
+# A set counts as at least so many items, which also bounds the number of sets in a block.
+_ITEMS_PER_BLOCK, _ITEMS_PER_SET = 20_000, 100
 
 
 def with_representatives(rows: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
     """Those rows of `bucket` and `id` whose bucket has several members, with its `population`."""
     buckets = postings.groupBy("bucket").agg(F.count("*").alias("population"))
     crowded = materialize(buckets.where(F.col("population") > 1), "crowded-buckets")
-    members = salted_join(prefilter(postings, crowded.select("bucket")), crowded, "bucket", ["id"])
+    postings = prefilter(postings, crowded.select("bucket"))
+    members = salted_join(postings, crowded, "bucket", ["id"], counted_in="population")
     return materialize(members, "bucket-members")
 
 
@@ -59,19 +59,14 @@ def similar_classes(members: DataFrame, sets: DataFrame, threshold: float) -> Da
     classed = materialize(classed.withColumn("component", _component()), "classed-members")
     spans = classed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
     unsettled = salted_join(classed, spans.where("mixed"), "bucket", ["id"]).groupBy("id", "component")
-    unsettled = unsettled.agg(F.max("centre")["id"].alias("home"), F.collect_set("bucket").alias("buckets"))
-    unsettled = materialize(unsettled, "unsettled-sets")
+    unsettled = materialize(unsettled.agg(F.max("centre")["id"].alias("home")), "unsettled-sets")
     if unsettled.isEmpty():
         return classes
-    hopeful = materialize(unsettled.join(_overlap_bounds(unsettled, sets, threshold), "id"), "hopeful-sets")
-    return connected_components(_links_of_strays(hopeful, threshold).union(classes))
-
-
-def reaches(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
-    """Whether two sets with this overlap have a Jaccard similarity of `threshold`, in whole numbers."""
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    overlap = overlap.cast("long")
-    return overlap * ratio.denominator >= (size + other_size - overlap) * ratio.numerator
+    sets = prefilter(sets, unsettled.select("id"))
+    pairs = materialize(candidate_pairs(rarest_first(sets, threshold).join(unsettled, "id"), threshold), "open-pairs")
+    if pairs.isEmpty():
+        return classes
+    return connected_components(_links_between_classes(pairs, unsettled, sets, threshold).union(classes))
 
 
 def _component() -> Column:
@@ -89,45 +84,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.where(similar).select("id", "other")
 
 
-def _overlap_bounds(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each member's `items` and how many of them it has `in_common` with any other, if those can be enough."""
-    sets = prefilter(sets, members.select("id"))
-    items = sets.select("id", F.explode("items").alias("item"))
-    holders = items.groupBy("item").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
-    private = holders.where(F.col("holders") == 1).groupBy("id").agg(F.count("*").alias("private"))
-    bounds = sets.join(private, "id", "left").withColumn("in_common", F.size("items") - F.zeroifnull("private"))
-    return bounds.where(reaches(F.col("in_common"), F.size("items"), F.col("in_common"), threshold)).drop("private")
-
-
-def _visits(hopeful: DataFrame) -> DataFrame:
-    """Each `id` outside the largest class of one of its buckets, with every `home` that has other classes there."""
-    members = hopeful.select("id", "component", "home", F.explode("buckets").alias("bucket"))
-    by_class = members.groupBy("bucket", "component").count()
-    largest = by_class.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    homes = members.groupBy("bucket", "home").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met, own = salted_join(members.drop("home"), homes.join(largest, "bucket"), "bucket", ["id"]), F.col("component")
-    wanted = (own != F.col("largest")) & ((own != F.col("low")) | (own != F.col("high")))
-    return met.where(wanted).select("id", "home").distinct()
-
-
-def _links_of_strays(hopeful: DataFrame, threshold: float) -> DataFrame:
-    """Links between classes. The sets of one `home` lie in blocks of bounded size, and a stray visits each block."""
-    entry = F.struct("component", "in_common", "items")
-    homes = hopeful.groupBy("home").agg(F.ceil(F.sum(F.size("items")) / _ITEMS_PER_BLOCK).alias("blocks"))
-    placed = salted_join(hopeful, homes, "home", ["id"]).withColumn("number", F.pmod(F.xxhash64("id"), "blocks"))
-    blocks = placed.groupBy(F.struct("home", "number").alias("block")).agg(F.collect_list(entry).alias("residents"))
-
-    visits = salted_join(materialize(_visits(hopeful), "stray-visits"), homes, "home", ["id"])
-    visits = visits.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    visits = visits.select("id", F.struct("home", "number").alias("block"))
-    strays = materialize(visits, "block-visits").join(hopeful.select("id", entry.alias("stray")), "id")
-
-    def is_linked(resident: Column) -> Column:
-        stray = F.col("stray")
-        sizes = F.size(stray["items"]), F.size(resident["items"])
-        possible = reaches(F.least(stray["in_common"], resident["in_common"]), *sizes, threshold)
-        similar = reaches(F.size(F.array_intersect(stray["items"], resident["items"])), *sizes, threshold)
-        return (stray["component"] != resident["component"]) & possible & similar
-
-    reached = F.explode(F.array_distinct(F.filter("residents", is_linked)["component"]))
-    return salted_join(strays, blocks, "block", ["id"]).select("stray.component", reached).toDF("id", "other")
+def _links_between_classes(pairs: DataFrame, members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The components of the pairs whose full sets are similar.
+
+    A stray at the rim of a group is paired with many of its members. So those of one `home` lie in blocks of
+    bounded size, and its set travels once to each block and not once to each partner.
+    """
+    paired = pairs.select(F.explode(F.array("id", "other")).alias("id"))
+    entries = materialize(prefilter(sets, paired).join(members, "id"), "paired-sets")
+    load = F.sum(F.greatest(F.size("items"), F.lit(_ITEMS_PER_SET)))
+    homes = entries.groupBy("home").agg(F.ceil(load / _ITEMS_PER_BLOCK).alias("blocks"))
+    block = F.struct("home", F.pmod(F.xxhash64("id"), "blocks").alias("number"))
+    placed = salted_join(entries, homes, "home", ["id"]).withColumn("block", block)
+    blocks = placed.groupBy("block").agg(F.collect_list(F.struct("id", "component", "items")).alias("residents"))
+
+    addresses = placed.select(F.col("id").alias("other"), "block")
+    visits = salted_join(pairs, addresses, "other", ["id"], rows_per_shard=NARROW_ROWS).groupBy("id", "block")
+    visits = materialize(visits.agg(F.collect_set("other").alias("partners")), "block-visits").join(entries, "id")
+    partners = F.filter("residents", lambda resident: F.array_contains("partners", resident["id"]))
+    met = salted_join(visits, blocks, "block", ["id"]).select("component", "items", F.explode(partners).alias("other"))
+    overlap = F.size(F.array_intersect("items", "other.items"))
+    linked = met.where(reaches(overlap, F.size("items"), F.size("other.items"), threshold))
+    return linked.select("component", "other.component").toDF("id", "other").distinct()

@@ -73,7 +73,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of every document, where a link is 80% of word pairs in common, and whether it is the one kept."""
-    return minmax_hash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2)
+    docs = read_table(frugal_session(spark), sf_dir, "documents")
+    return handed_to(spark, minmax_hash.near_duplicates(docs, shingle_words=2))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
