@@ -2,8 +2,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, prose, with_clashing_columns
+from threadlens.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
+from threadlens.llm.word_memo import tokenizer_file
 from threadlens.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -13,7 +19,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     passage, long_text = prose(1, 60), prose(2, 9000)
     kept = {1: f"{prose(3, 100)} {passage}", 5: long_text, 7: prose(5, 8), 9: prose(7, 200), None: prose(6, 8)}
     texts = kept | {2: f"{kept[1]} more", 3: None, 4: "12 345", 6: f"{passage} {prose(4, 90)}", 8: passage, 10: ""}
-    rows = [(key, text, None if key == 5 else "xx", None, None) for key, text in [*texts.items(), (7, kept[7])]]
+    texts[11] = "Это выдуманное предложение на незнакомом языке."
+    rows = [(key, text, None if key in (5, 11) else "xx", None, None) for key, text in [*texts.items(), (7, kept[7])]]
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
@@ -40,3 +47,17 @@ def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_written_sequences_hold_the_tokens_of_the_written_documents(spark, data_root, tmp_path):
+    pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"), str(tmp_path)).orderBy("doc_id", "piece").collect()
+    written = pq.read_table(tmp_path / "sequences.parquet").to_pylist()
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in written}
+    tokenizer, restored = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), {}
+    for piece in pieces:
+        restored.setdefault(piece.doc_id, []).extend(sequences[piece.sequence_id][piece.offset :][: piece.length])
+    kept = pq.read_table(tmp_path / "documents.parquet").to_pylist()
+    encoded = {doc["doc_id"]: tokenizer.encode(doc["text"], add_special_tokens=False).ids for doc in kept}
+    assert restored == {key: [*ids, END_OF_DOCUMENT] for key, ids in encoded.items()} and len(kept) > 100
+    assert sum(map(len, sequences.values())) == sum(map(len, restored.values()))
+    assert max(map(len, sequences.values())) <= 4096

@@ -93,15 +93,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequence and offset of every piece, with a checksum in place of its ids, so that no tokens are shuffled."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document stands in training sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    """Where every piece of every document stands in sequences of 4,096 tokens, with a checksum for its ids."""
+    docs, tokenizer = read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
