@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, prose, with_clashing_columns
 from threadlens.llm.spot_signatures import (
     Spots,
-    compare_texts,
+    compare_signatures,
     fingerprint,
     likeness,
     matching_classes,
@@ -46,6 +46,11 @@ def plain_likeness(one: str | None, other: str | None, at_least: float = 0.05) -
     return similarity if similarity >= at_least else 0.0
 
 
+def signed_pairs(spark, pairs: list[tuple]):
+    rows = with_clashing_columns(spark.createDataFrame(pairs, "old string, new string"))
+    return rows.withColumns({name: spot_signatures(F.col(name)) for name in ("old", "new")})
+
+
 def article(seed: int, words: int) -> str:
     generator, leads = random.Random(seed), ["", "", "the ", "of ", "is a ", "and the "]
     return " ".join(generator.choice(leads) + word for word in prose(seed, words).split())
@@ -71,11 +76,11 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
 def test_partitions_and_pruning_lose_no_likeness_that_reaches_the_threshold(spark, at_least):
     texts = [*ODD_TEXTS[:4], *(article(1, 400)[start:end] for start in (0, 300) for end in (320, 400, 900, 1400, 4000))]
     pairs = [(one, other) for one in texts for other in texts] * 2
-    rows = with_clashing_columns(spark.createDataFrame(pairs, "text string, new_text string"))
-    found = compare_texts(rows.withColumn("fingerprint", F.lit(0)), ["new"], at_least).collect()
+    rows = signed_pairs(spark, pairs)
+    found = compare_signatures(rows.withColumn("near_new", F.lit("mine")), "old", ["new"], at_least).collect()
     assert [row.near_new for row in found] == [plain_likeness(*pair, at_least) for pair in pairs]
-    assert all((row.fingerprint == row.new_fingerprint) == (row.near_new == 1) and row.id == "my id" for row in found)
-    assert compare_texts(rows.limit(0), ["new"]).collect() == []
+    assert all((row.old == row.new) == (row.near_new == 1) and row.id == "my id" for row in found)
+    assert compare_signatures(rows.limit(0), "old", ["new"]).collect() == []
 
 
 def test_menus_count_for_little_and_gaps_between_spots_count_at_every_length(spark):
@@ -84,7 +89,7 @@ def test_menus_count_for_little_and_gaps_between_spots_count_at_every_length(spa
 
     pairs = [(article(1, 300), f"Home | News | Login {article(1, 300)} Contact")]
     pairs += [(with_gaps(1, gap), with_gaps(2, gap)) for gap in (31, 32)]
-    found = compare_texts(spark.createDataFrame(pairs, "text string, new_text string"), ["new"], 0).collect()
+    found = compare_signatures(signed_pairs(spark, pairs), "old", ["new"], 0).collect()
     with_menu, shorter_gaps, longer_gaps = (row.near_new for row in found)
     assert with_menu > 0.95 and shorter_gaps < 0.1 and longer_gaps == pytest.approx(shorter_gaps, rel=0.1)
 

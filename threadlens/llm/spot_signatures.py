@@ -122,19 +122,16 @@ def likeness(signatures: Column, others: Column, at_least: float = 0.0) -> Colum
     return F.when(F.greatest(*sizes) == 0, 1.0).when(may_match, exact).otherwise(0.0)
 
 
-def compare_texts(rows: DataFrame, others: Sequence[str], at_least: float = 0.05, spots: Spots = Spots()) -> DataFrame:
-    """Adds the `fingerprint` of `text`, and for each `<other>_text` an `<other>_fingerprint` and `near_<other>`.
+def compare_signatures(rows: DataFrame, own: str, others: Sequence[str], at_least: float = 0.05) -> DataFrame:
+    """Adds `near_<other>`, the `likeness` of the `own` column of `spot_signatures` to each of the `others`.
 
-    That is the two fingerprints' `likeness`. Below `at_least` texts share only stock phrases, and it is 0.
+    Below `at_least` texts share only stock phrases, and it is 0. All these columns become their `fingerprint`.
 
-    A null text counts as an empty one, and texts of any length are read whole. Rows are independent, so repeated
-    ones pass through and an empty table gives an empty one. Earlier columns with the new names are replaced.
+    Null and empty texts have the empty fingerprint. Rows are independent, so repeated ones pass through and an
+    empty table gives an empty one. Other columns stay, unless they have one of the new names.
     """
-    texts = {"": "text"} | {f"{name}_": f"{name}_text" for name in others}
-    signed = rows.withColumns({f"{of}fingerprint": spot_signatures(F.col(text), spots) for of, text in texts.items()})
-    near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint"), at_least) for name in others}
-    as_text = {f"{of}fingerprint": fingerprint(F.col(f"{of}fingerprint")) for of in texts}
-    return signed.withColumns(near).withColumns(as_text)
+    near = {f"near_{other}": likeness(F.col(own), F.col(other), at_least) for other in others}
+    return rows.withColumns(near).withColumns({name: fingerprint(F.col(name)) for name in (own, *others)})
 
 
 def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
