@@ -10,11 +10,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from threadlens.operators.deletions import MARKED_COLUMNS
 from threadlens.operators.ranking import PERIODS
 from threadlens.plans.analyze import analyze
 from threadlens.plans.collect import LATEST, TOP_LISTINGS, CollectionSettings, collect
 from threadlens.plans.dumps import import_dumps
 from threadlens.plans.incremental import ListingLoader
+from threadlens.plans.purge import purge_archive, unpurged_files
 from threadlens.queries.catalog import all_queries
 from threadlens.session import build_session
 from threadlens.sources import raw_records, resource_files
@@ -125,6 +127,17 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_dumps(Archive(spark, options.archive), options.dumps)
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write an archive anew without the texts and authors of deleted items, or show the files that hold them."""
+    archive = Archive(spark, options.archive)
+    if options.output:
+        purge_archive(archive, options.output)
+        print(f"{options.output} is purged. {options.archive} keeps the deleted texts until you remove it.")
+        return
+    for table in filter(archive.has_table, MARKED_COLUMNS):
+        unpurged_files(archive, table).orderBy("rows", ascending=False).show(truncate=False)
+
+
 def _layout(options: argparse.Namespace) -> ListingLayout:
     return ListingLayout(options.prefix, options.listings)
 
@@ -188,4 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     adding.add_argument("--listing", default=LATEST)
 
     add(_import, "--archive").add_argument("--dumps", required=True)
+
+    add(_purge, "--archive").add_argument("--output", help="an empty folder; without it nothing is written")
     return parser

@@ -44,6 +44,11 @@ class Folder:
         if not self._files.rename(self._child(old_name), self._child(new_name)):
             raise OSError(f"could not rename {old_name} to {new_name} in {self.path}")
 
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it is there already."""
+        if not self._files.mkdirs(self._child(name)):
+            raise OSError(f"could not create {name} in {self.path}")
+
     def create_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         if self.contains(name):

@@ -76,7 +76,7 @@ class TableImport:
 
     def run(self, tree: FileTree, files: DataFrame, files_per_batch: int) -> None:
         for batch, unread in unread_batches(self.imported_files, files, files_per_batch):
-            name = f"_import-{batch:06d}"
+            name = _batch_folder(batch)
             if not self._folder.contains(name):
                 lines, is_usable = numbered_lines(tree, unread, self._parse), F.col("status") == OK
                 broken = lines.where(~is_usable).select("path", "line_no", F.col("status").alias("reason"), "line")
@@ -86,6 +86,21 @@ class TableImport:
                 if part.startswith("part-"):
                     self._folder.rename(f"{name}/{part}", part)
 
+    def is_unfinished(self) -> bool:
+        """Whether the last import stopped between noting a batch and putting all its rows in the table."""
+        if not self.imported_files.exists():
+            return False
+        name = _batch_folder(self.imported_files.next_version() - 1)
+        return not self._folder.contains(name) or any(part.startswith("part-") for part in self._folder.names(name))
+
+    def inherit(self, earlier: TableImport) -> None:
+        """Count the files of another archive's finished import as taken in, for a table that starts with its rows."""
+        if earlier.imported_files.exists():
+            files = earlier.imported_files.read()
+            self.imported_files.upsert(files, 0)
+            # An import begins by completing the last batch, so that one has to be empty.
+            self.imported_files.upsert(files.limit(0), 1)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         """Adds the `record` and its `status`, which a blank line lacks. Only unusable lines keep their text."""
         parsed, status = with_json_object(lines, "line", self._fields, "record"), F.col("status")
@@ -97,5 +112,9 @@ class TableImport:
         row_no = F.col("ordinal") + next_row_number(self._archive, self._table)
         unfinished = f"{name}-{uuid.uuid4().hex}"
         rows = lines.select(row_no.alias("row_no"), *typed).fillna({"listing": LATEST})
-        rows.write.parquet(f"{self._folder.path}/{unfinished}")
+        self._archive.honour_deletions(self._table, rows).write.parquet(f"{self._folder.path}/{unfinished}")
         self._folder.rename(unfinished, name)
+
+
+def _batch_folder(batch: int) -> str:
+    return f"_import-{batch:06d}"

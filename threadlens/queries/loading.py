@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.times import epoch_of
+from threadlens.operators.deletions import MARKED_COLUMNS, own_mark
+from threadlens.operators.snapshots import stack_kinds
 from threadlens.plans import ingest
 from threadlens.plans.incremental import DailyActivity, LatestPosts, ListingLoader
+from threadlens.plans.purge import purge_archive
 from threadlens.queries.defaults import DELIVERIES, SECOND_LOAD_FROM, output_folder
-from threadlens.scratch import scratch_folder
+from threadlens.scratch import WorkingCopy, scratch_folder
 from threadlens.sources.archive import Archive
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.listing_files import COMMENTS, POSTS, RAW_COLUMNS, ListingFiles
 from threadlens.sources.packed_files import unpack_files
+from threadlens.sources.raw_records import merge_snapshots
 from threadlens.sources.replay import split_into_deliveries
-from threadlens.sources.sinks import read_table, write_table
+from threadlens.sources.sinks import read_table, run_together, write_table
 
 
 def ingest_thread_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,6 +92,23 @@ def refresh_daily_activity(
     return activity.series()
 
 
+def purge_deleted_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot with its item's deletion `mark`, from an archive that is purged after each listing's load.
+
+    That archive is the query's own, in scratch space, so each purge also removes the folder that it supersedes.
+    """
+    raw, listing = {name: Archive(spark, data_dir).table(name) for name in MARKED_COLUMNS}, F.col("listing")
+    generations = WorkingCopy(spark, "purged-archive")
+    stored = generations.replace(partial(Archive, spark))
+    for (name,) in stack_kinds(*raw.values()).select(listing).distinct().collect() or [(None,)]:
+        loads = (partial(merge_snapshots, stored, table, raw[table].where(listing.eqNullSafe(name))) for table in raw)
+        run_together(spark, *loads)
+        stored = generations.replace(partial(purge_archive, stored))
+    posts, comments = (stored.table(table).withColumnRenamed(text, "text") for table, text in MARKED_COLUMNS.items())
+    snapshots = stack_kinds(posts, comments.withColumn("title", F.lit(None))).withColumn("mark", own_mark("text"))
+    return snapshots.select("kind", "row_no", "id", "listing", "mark", "title", "text", "author", "score")
+
+
 def _scan(archive: Archive, kind: str) -> DataFrame:
     files = ListingFiles(FileTree(archive.spark, archive.unpacked_listing_files()))
     columns = ("created_datetime" if name == "created_utc" else name for name in RAW_COLUMNS[kind])

@@ -29,6 +29,7 @@ COMMENT_STAMPS = {"post_id": "string", "subreddit": "string", "category": "strin
 REPLY_LINKS = {"parent_id": "string", "link_id": "string"}
 
 ARRIVAL = {"row_no": "bigint", "listing": "string"}
+DELETION_MARK = {"id": "string", "mark": "string"}
 
 LENGTHS = {"title_length": "int", "selftext_length": "int", "total_length": "int"}
 CALENDAR = {

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.filesystem import Folder
 
+State = TypeVar("State")
+
 # Building dictionaries nearly doubles the cost of a write, which a short-lived copy never repays.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
@@ -48,8 +53,12 @@ class WorkingCopy:
 
     def save(self, df: DataFrame) -> DataFrame:
         """Like `materialize`. `df` may read the previous state, which is unreadable afterwards."""
+        return self.replace(partial(_copy, df))
+
+    def replace(self, write: Callable[[str], State]) -> State:
+        """Have `write` put a state of any form in the new folder that it is given, and return its result."""
         name = _new_name(self._purpose)
-        saved = _copy(df, self._root.create_temporary(name))
+        saved = write(self._root.create_temporary(name))
         self.discard()
         self._current = name
         return saved

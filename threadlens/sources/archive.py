@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schemas
 from threadlens.filesystem import Folder
+from threadlens.operators.deletions import MARKED_COLUMNS, erase_marked
 from threadlens.operators.features import (
     Resources,
     enrich_comments,
@@ -24,6 +25,11 @@ from threadlens.scratch import scratch_folder
 from threadlens.sources.packed_files import unpack_files
 
 
+def marks_table(name: str) -> str:
+    """The table in which a purged archive remembers what was deleted from a raw table."""
+    return f"{name}_deleted"
+
+
 class Archive:
     """Reads `<folder>/<table>.parquet` for the tables in `schemas.TABLES`, each only when it is needed."""
 
@@ -40,6 +46,13 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))
 
+    def honour_deletions(self, name: str, snapshots: DataFrame) -> DataFrame:
+        """Snapshots for a raw table, erased where a purge has marked their id. Before any purge, none changes."""
+        if not self.has_table(marks_table(name)):
+            return snapshots
+        marks = self.spark.read.schema(schemas.ddl(schemas.DELETION_MARK)).parquet(self.path(marks_table(name)))
+        return erase_marked(snapshots, marks, MARKED_COLUMNS[name])
+
     @cached_property
     def taxonomy(self) -> Taxonomy:
         return Taxonomy(self.table("taxonomy"))

@@ -12,6 +12,7 @@ from threadlens import schemas
 from threadlens.functions.authors import NO_AUTHOR
 from threadlens.functions.times import epoch_of
 from threadlens.functions.values import read_as
+from threadlens.operators.snapshots import drop_redeliveries
 from threadlens.operators.taxonomy import assign_category
 from threadlens.sources.archive import Archive
 
@@ -35,7 +36,15 @@ def append_snapshots(archive: Archive, table: str, records: DataFrame, listing:
     row_no = F.monotonically_increasing_id() + next_row_number(archive, table)
     numbered = records.withColumns({"row_no": row_no, "listing": F.lit(listing)})
     snapshots = assign_category(numbered, archive.taxonomy).select(*schemas.TABLES[table])
-    snapshots.write.parquet(archive.path(table), mode="append")
+    archive.honour_deletions(table, snapshots).write.parquet(archive.path(table), mode="append")
+
+
+def merge_snapshots(archive: Archive, table: str, snapshots: DataFrame) -> None:
+    """Add rows that bring their own `row_no`, each number once, so that repeating a load changes nothing."""
+    new = drop_redeliveries(snapshots.select(*schemas.TABLES[table]))
+    if archive.has_table(table):
+        new = new.join(archive.table(table).select("row_no"), "row_no", "left_anti")
+    archive.honour_deletions(table, new).write.parquet(archive.path(table), mode="append")
 
 
 def next_row_number(archive: Archive, table: str) -> int:
