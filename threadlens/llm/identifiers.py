@@ -1,8 +1,9 @@
-"""Recognizing the identifiers of people in text: mail and network addresses, card and telephone numbers."""
+"""Recognizing the identifiers of people in text: addresses, card and telephone numbers, and listed names."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from threadlens.functions.arrays import let, record
 from threadlens.llm.text_spans import find_matches
 
+# Letters, their marks and digits, as the contents of a character class.
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -60,6 +64,31 @@ DETECTORS = (
 )
 
 
+def listed_names(kind: str, entities: Iterable[str | Sequence[str]]) -> Detector:
+    """A detector for the caller's own entities, each given as a name or as several names that mean the same.
+
+    Names match as whole words in any case and spacing, the longest first. The mentions of all names of an entity
+    count as evidence together. The list travels with the plan, so it suits hundreds of names rather than millions.
+    """
+    meanings: dict[str, str] = {}
+    for entity in entities:
+        names = [" ".join(name.lower().split()) for name in ([entity] if isinstance(entity, str) else entity)]
+        for name in names:
+            if not name or meanings.setdefault(name, names[0]) != names[0]:
+                raise ValueError(f"the name {name!r} is blank or belongs to two entities")
+    if not meanings:
+        raise ValueError("a detector needs at least one name")
+    spellings = (r"\s++".join(map(re.escape, name.split())) for name in sorted(meanings, key=len, reverse=True))
+    pattern = f"(?iU)(?<![{WORD_CHARACTERS}])(?:{'|'.join(spellings)})(?![{WORD_CHARACTERS}])"
+
+    def identify(match: Column) -> Column:
+        name = F.lower(F.regexp_replace(match, r"(?U)\s+", " "))
+        known = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+        return F.coalesce(F.try_element_at(known, name), name)
+
+    return Detector(kind, pattern, identify)
+
+
 def find_identifiers(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """The `kind`, `start`, `end` and hashed `entity` of every mention, by detector and then by start.
 

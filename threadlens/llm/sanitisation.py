@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.arrays import let, record
 from threadlens.llm.components import NARROW_ROWS, salted_join
-from threadlens.llm.identifiers import DETECTORS, Detector, find_identifiers
+from threadlens.llm.identifiers import DETECTORS, WORD_CHARACTERS, Detector, find_identifiers
 from threadlens.llm.tasks import ids_and_texts
 from threadlens.llm.text_spans import excerpt, find_matches, in_chunks, outermost, replace_spans
 from threadlens.operators.joins import might_match, prefilter
@@ -25,8 +25,8 @@ from threadlens.scratch import materialize
 TERM = "term"
 REMOVED = "[removed]"
 
-_TERM = r"[\p{L}\p{M}\p{N}]++"
-_BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]++"
+_TERM = f"[{WORD_CHARACTERS}]++"
+_BETWEEN_TERMS = f"[^{WORD_CHARACTERS}]++"
 
 
 def first_letters(term: Column, kept: int = 3) -> Column:
@@ -45,6 +45,8 @@ class Policy:
         min_contexts: In how many different surroundings the two must occur together. Any rare word seems to
             determine what it once stood beside, and copies of that passage are no further evidence.
         generalise: Gives a lower-case term's broader term, or null. A lookup in a map column applies a taxonomy.
+        everywhere: Whether a disclosing term also goes from texts that do not mention its entity. That suits a
+            secret such as a diagnosis, which its drug gives away in any text.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -52,6 +54,7 @@ class Policy:
     window: int = 200
     min_contexts: int = 2
     generalise: Callable[[Column], Column] = first_letters
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -59,7 +62,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a `kind`, a `start` and `end` in code points, and its `replacement`. All mentions of entities come
     first, by detector and then by start. Those of kind 'term' follow: each occurrence outside the mentions of a
-    term that discloses one of this text's entities. A text that mentions no entity is left as it is.
+    term that discloses one of this text's entities. A text that mentions no entity is left as it is, unless the
+    policy applies `everywhere`.
 
     A null text counts as an empty one, and texts of any length are read whole. Where spans coincide, the first one
     gives the replacement. Every row gives one row, also with a null or repeated id, and an empty table an empty
@@ -67,7 +71,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = _with_digests(docs)
     surroundings = _surroundings(texts, policy)
-    replacements = _replacements(texts, surroundings, _disclosures(texts, surroundings, policy))
+    replacements = _replacements(texts, surroundings, _disclosures(texts, surroundings, policy), policy)
     texts = might_match(replacements.select("digest"), texts, "suspect")
     suspects = salted_join(texts.where("suspect"), replacements, "digest", ["doc_id"], "left")
     texts = suspects.unionByName(texts.where(~F.col("suspect")), allowMissingColumns=True)
@@ -172,15 +176,24 @@ def _co_occurrences(surroundings: DataFrame, policy: Policy) -> DataFrame:
     return attested(beside, ["entity", "with_entity", "term"], "together")
 
 
-def _replacements(texts: DataFrame, surroundings: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Per `digest` of a text, a map from the terms that disclose one of its entities to their `replacements`."""
+def _replacements(texts: DataFrame, surroundings: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
+    """Per `digest` of a text, a map from the terms that it must lose to their `replacements`."""
     disclosures = materialize(disclosures, "generalisations")
-    exposed = materialize(prefilter(surroundings.select("digest", "entity"), disclosures.select("entity")), "exposed")
-    terms = prefilter(texts, exposed.select("digest")).select("digest", F.explode(_terms_in(F.col("text"))))
-    terms = materialize(prefilter(terms.toDF("digest", "term"), disclosures.select("term")).distinct(), "risky-terms")
-    hits = salted_join(terms, disclosures, "term", ["digest"], rows_per_shard=NARROW_ROWS)
-    hits = hits.join(exposed, ["digest", "entity"], "left_semi")
-    replacement = F.when(F.every(F.col("broader").isNotNull()), F.min("broader")).otherwise(REMOVED)
-    by_term = hits.groupBy("digest", "term").agg(replacement.alias("replacement"))
+    is_safe = F.every(F.col("broader").isNotNull())
+    replacement = F.when(is_safe, F.min("broader")).otherwise(REMOVED).alias("replacement")
+    if policy.everywhere:
+        by_term = _found_in(texts, disclosures.groupBy("term").agg(replacement))
+    else:
+        exposed = prefilter(surroundings.select("digest", "entity"), disclosures.select("entity"))
+        exposed = materialize(exposed, "exposed")
+        hits = _found_in(prefilter(texts, exposed.select("digest")), disclosures)
+        by_term = hits.join(exposed, ["digest", "entity"], "left_semi").groupBy("digest", "term").agg(replacement)
     entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement")))
     return materialize(by_term.groupBy("digest").agg(entries.alias("replacements")), "replacements")
+
+
+def _found_in(texts: DataFrame, risky: DataFrame) -> DataFrame:
+    """Each row of `risky` with the `digest` of every distinct text that has its `term`."""
+    terms = texts.select("digest", F.explode(_terms_in(F.col("text"))).alias("term"))
+    terms = materialize(prefilter(terms, risky.select("term")).distinct(), "risky-terms")
+    return salted_join(terms, risky, "term", ["digest"], rows_per_shard=NARROW_ROWS)
