@@ -17,6 +17,7 @@ from threadlens.llm import collocations, queries
 from threadlens.llm.collocations import count_phrases, find_collocations
 from threadlens.llm.key_blocks import Counts, pack_ascending, unpack_ascending
 from threadlens.llm.misra_gries import Summary
+from threadlens.llm.words import _GOLDEN_RATIO, scramble, span_hashes
 
 
 def corpus(spark, rows):
@@ -101,6 +102,27 @@ def test_a_phrase_spread_thinly_among_rare_ones_is_counted_exactly(spark):
     assert dict(found) == expected and expected["just enough times"] == 100 and "one short" not in expected
 
 
+def words_with_one_hash() -> tuple[str, str]:
+    """Two words of 16 bytes, in which the second halves cancel the difference that the first ones make."""
+    letters = np.array([byte for byte in range(33, 127) if chr(byte) not in ".,;:!?" and not chr(byte).isupper()])
+    cancelling = {one ^ other: (one, other) for one in letters for other in letters}
+    heads = np.random.default_rng(0).choice(letters, (20_000, 8)).astype(np.uint8)
+    states = scramble(np.full(len(heads), 16, np.uint64) * _GOLDEN_RATIO ^ heads.view("<u8")[:, 0])
+    differences = (states ^ states[0]).view(np.uint8).reshape(-1, 8)
+    match = np.flatnonzero(np.isin(differences, list(cancelling)).all(axis=1))[1]
+    tails = zip(*(cancelling[difference] for difference in differences[match]))
+    return tuple(bytes([*head, *tail]).decode() for head, tail in zip(heads[[0, match]], tails))
+
+
+def test_phrases_that_share_a_hash_are_counted_apart(spark):
+    one, other = words_with_one_hash()
+    hashes = span_hashes(np.frombuffer((one + other).encode(), np.uint8), np.array([0, 16]), np.array([16, 32]))
+    assert one != other and hashes[0] == hashes[1]
+    rows = [("en", f"the {one} end. " * 7 + f"the {other} end. " * 5 + f"a {one}. a {other}. " * 3)]
+    expected = {" ".join(words): count for (_, words), count in plain_counts(rows, 5).items() if count >= 5}
+    assert dict(count_phrases(corpus(spark, rows), min_count=5).select("phrase", "count").collect()) == expected
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**13 + 1, 3 * 10**13 + 7, 10**14 + 3, 9 * 10**16 + 1
     counts = [("en", "one", left), ("en", "two", right), ("en", "", n)]

@@ -1,7 +1,7 @@
 """Collocations: phrases whose parts stand together far more often than chance would have it.
 
 Nearly all n-grams of a corpus are rare. Misra-Gries summaries of their hashes find the few that may be frequent,
-and a second pass counts only those, exactly and by their text.
+and a second pass counts only those, exactly and by their text. Phrases that share a hash only survive together.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.key_blocks import Counts
 from threadlens.llm.key_tables import KeyFilter
 from threadlens.llm.misra_gries import frequent_keys
 from threadlens.llm.tasks import SLICE_SIZE, Columns, map_slices, offsets_of, ship, text_or_empty
@@ -75,8 +74,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     def count_in_slice(rows: pa.RecordBatch) -> Columns:
         words = _Words(rows)
         owners, phrases, counts = [np.arange(len(rows))], [pa.repeat("", len(rows))], [words.per_text]
-        for length, firsts, keys in words.phrases(max_words, sieves):
-            _, occurrences, examples = Counts.of(keys, tags=firsts)
+        for length, examples, occurrences in words.counted(max_words, sieves):
             owners.append(words.owners[examples])
             phrases.append(words.spelled(examples, length))
             counts.append(occurrences)
@@ -141,13 +139,13 @@ class _Words:
         self.owners = np.repeat(np.arange(len(rows)), self.per_text)
         self._lengths = ends - starts
         self._hashes = span_hashes(self._data, starts, ends)
-        self._languages = rows["lang_key"].to_numpy().view(np.uint64)
+        self._languages, self._language_keys = rows["lang"], rows["lang_key"].to_numpy().view(np.uint64)
         self._opens_piece = np.zeros(len(starts) + 1, bool)
         self._opens_piece[bounds] = self._opens_piece[np.searchsorted(starts, np.flatnonzero(ends_piece))] = True
 
     def phrases(self, longest: int, sieves: Sequence[Broadcast]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each length, with the first word and the key of the phrases that pass their sieve, as do all their parts."""
-        firsts, keys = np.arange(len(self.owners)), self._languages[self.owners]
+        firsts, keys = np.arange(len(self.owners)), self._language_keys[self.owners]
         for length in range(1, longest + 1):
             if length > 1:
                 continues = (np.diff(firsts) == 1) & ~self._opens_piece[firsts[1:]]
@@ -158,6 +156,19 @@ class _Words:
                 firsts, keys = firsts[passes], keys[passes]
             yield length, firsts, keys
 
+    def counted(self, longest: int, sieves: Sequence[Broadcast]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each length, with the first word of one example and the count of each distinct phrase that passes.
+
+        A phrase is numbered by the pair of its beginning's number and its last word's, so no two are ever confused.
+        """
+        words = self._spellings.dictionary_encode().indices.to_numpy()
+        beginnings = self._languages.dictionary_encode().indices.to_numpy().astype(np.int64)[self.owners]
+        for length, firsts, _ in self.phrases(longest, sieves):
+            pairs = pa.array(beginnings[firsts] * len(words) + words[firsts + length - 1]).dictionary_encode()
+            numbers, examples = pairs.indices.to_numpy(), np.empty(len(pairs.dictionary), np.int64)
+            beginnings[firsts], examples[numbers] = numbers, firsts
+            yield length, examples, np.bincount(numbers)
+
     def spelled(self, firsts: np.ndarray, length: int) -> pa.Array:
         return pc.binary_join_element_wise(*(self._spellings.take(firsts + step) for step in range(length)), " ")
 
