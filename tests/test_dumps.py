@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import io
 import json
 import random
+from functools import partial
 from unittest.mock import patch
 
 import pytest
+import zstandard
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import rows, session_settings, write_files
 from threadlens.cli import main
 from threadlens.filesystem import Folder
 from threadlens.plans.dumps import TableImport, import_dumps, skipped_files
+from threadlens.sources import text_lines
 from threadlens.sources.archive import Archive
 from threadlens.sources.file_tree import FileTree
 from threadlens.sources.text_lines import numbered_lines
+from threadlens.sources.zstd_frames import frame_ranges, open_frames
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -57,6 +64,17 @@ def test_each_file_is_imported_once_even_after_a_stop(spark, tmp_path, stopped_b
     assert passed_over == [("notes.txt", "no_table"), ("posts/_unfinished", "unfinished")]
 
 
+def in_frames(content: bytes, length: int) -> bytes:
+    return b"".join(zstandard.compress(content[at : at + length]) for at in range(0, len(content), length))
+
+
+def with_longest_window(content: bytes) -> bytes:
+    """One frame that does not state its length, as a compressor writes it from a pipe."""
+    settings = zstandard.ZstdCompressionParameters(window_log=31, write_checksum=True)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
+    return stream.compress(content) + stream.flush()
+
+
 def awkward_dump(seed: int) -> bytes:
     generator = random.Random(seed)
     odd = [b"", b" \t", "\u2003".encode(), b'{"id": "cut', b"{}", b"\xff\xe2\x82 a\rb", b'{"id": "x", "title": "\xc3"}']
@@ -75,6 +93,8 @@ def test_the_archive_and_quarantine_do_not_depend_on_how_files_are_split(spark,
         (dumps / "posts" / name).parent.mkdir(parents=True, exist_ok=True)
         (dumps / "posts" / name).write_bytes(awkward_dump(seed))
     (dumps / "posts/b.jsonl.gz").write_bytes(gzip.compress(awkward_dump(9)))
+    (dumps / "posts/e.jsonl.gz").write_bytes(gzip.compress(awkward_dump(10), compresslevel=0))
+    (dumps / "posts/f.jsonl.zst").write_bytes(in_frames(awkward_dump(11), 101))
 
     def imported(split: str) -> tuple[list, list]:
         archive = Archive(spark, str(tmp_path / split))
@@ -84,17 +104,57 @@ def test_the_archive_and_quarantine_do_not_depend_on_how_files_are_split(spark,
 
     posts, quarantine = imported("1500")
     assert (posts, quarantine) == imported("1g") and len(posts) > 300 and len(quarantine) > 30
-    assert [post[2] for post in posts if "-" not in post[2] and post[2] != "x"] == ["first", "unended"] * 6
+    assert [post[2] for post in posts if "-" not in post[2] and post[2] != "x"] == ["first", "unended"] * 8
 
 
-@pytest.mark.parametrize("name", ["large.jsonl", "large.jsonl.bz2"])
+STORED_AS = {
+    "large.jsonl": bytes,
+    "large.jsonl.bz2": partial(bz2.compress, compresslevel=1),
+    "large.jsonl.gz": gzip.compress,
+    "frames.jsonl.zst": partial(in_frames, length=30_000),
+    "window.jsonl.zst": with_longest_window,
+}
+
+
+@pytest.mark.parametrize("name", STORED_AS)
 def test_one_large_file_is_read_once_by_many_tasks(spark, tmp_path, name):
     generator = random.Random(0)
     lines = [generator.randbytes(100).hex() for _ in range(5000)]
     content = "\n".join(lines).encode()
-    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith("bz2") else content)
+    (tmp_path / name).write_bytes(STORED_AS[name](content))
     with session_settings(spark, {SPLIT_SETTING: "100k"}):
         tree = FileTree(spark, str(tmp_path))
         found = numbered_lines(tree, tree.files, lambda some: some.selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(rows(found, "line_no", "line")) == list(enumerate(lines, 1))
     assert max(count for _, count in rows(found.groupBy("task").count())) < len(lines) / 3
+
+
+@given(st.lists(st.lists(st.sampled_from([b"a", b"\n", b"b" * 9000]), max_size=5), min_size=1), st.integers(1, 80))
+def test_runs_of_frames_yield_every_line_once_wherever_they_are_cut(frames, step):
+    texts, skippable = [b"".join(frame) for frame in frames], bytes.fromhex("5e2a4d18 02000000 0a0a")
+    compressors = [zstandard.ZstdCompressor(write_checksum=odd, write_content_size=not odd) for odd in (False, True)]
+    stored = b"".join(compressors[at % 2].compress(text) + skippable * (at % 3) for at, text in enumerate(texts))
+    found = []
+    for first_byte, end_byte in frame_ranges(io.BytesIO(stored), step):
+        before, run = len(found), {"first_byte": first_byte, "end_byte": end_byte}
+        for place, block in text_lines._blocks_of_run(io.BytesIO(stored), run):
+            assert before + place == len(found)
+            found += block.split(b"\n")
+    assert found == b"".join(texts).splitlines()
+
+
+def test_frames_are_shared_out_evenly_and_a_single_one_is_not_walked():
+    content = random.Random(0).randbytes(2_000_000) + bytes(1_000_000)
+    stored = in_frames(content, 300_000)
+    runs = list(frame_ranges(io.BytesIO(stored), 250_000))
+    assert len(runs) == 7 and b"".join(open_frames(io.BytesIO(stored), *run).read() for run in runs) == content
+    single = io.BytesIO(zstandard.compress(content))
+    assert list(frame_ranges(single, 50_000)) == [(0, len(single.getvalue()))] and single.tell() < 600_000
+
+
+@pytest.mark.parametrize("lost", [1, 5, 40])
+def test_a_compressed_file_that_is_cut_short_is_an_error(lost):
+    stored = in_frames(random.Random(0).randbytes(1000), 100)[:-lost]
+    *_, last = frame_ranges(io.BytesIO(stored), 100)
+    with pytest.raises(EOFError):
+        open_frames(io.BytesIO(stored), *last).read()

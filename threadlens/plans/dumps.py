@@ -33,8 +33,9 @@ _SKIPPED = "imports/skipped_files"
 def import_dumps(archive: Archive, dumps: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append the files under `<dumps>/posts` and `<dumps>/comments` that the archive has not seen.
 
-    Files may be compressed. Large plain and bzip2 files are read by many tasks. Rows are numbered by path and line
-    within their batch, so the archive is the same however the files were split. `skipped_files` lists all others.
+    Files may be compressed. Every large file is parsed by many tasks, and also read by many if it is plain, bzip2 or
+    Zstandard in several frames. Rows are numbered by path and line within their batch, so the archive is the same
+    however the files were split. `skipped_files` lists all others.
     """
     tree, path = FileTree(archive.spark, dumps), F.col("path")
     folder = F.regexp_extract(path, "^([^/]*)/", 1)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from threadlens.filesystem import Folder
 from threadlens.scratch import materialize
+from threadlens.sources.zstd_frames import ZSTD_ENDING, open_frames
 
 _BYTES_PER_TASK = 64 << 20
 _ROWS_PER_BATCH = 4096
@@ -74,11 +75,13 @@ class FileTree:
         per_core = max(total // self.spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
         return self._split_bytes or min(per_core, settings.filesMaxPartitionBytes())
 
-    def read(self, files: DataFrame, parse: Callable[[BinaryIO, dict], Iterator[tuple]], schema: str) -> DataFrame:
+    def read(
+        self, files: DataFrame, parse: Callable[[BinaryIO, dict], Iterator[tuple]], schema: str, as_stored: bool = False
+    ) -> DataFrame:
         """The rows that `parse` yields for each row of `files`, after that row's own columns other than `size`.
 
         `parse` is given the file's content and that row. Contents are streamed, and decompressed if the name
-        ends in '.gz', '.zst' or the like. Other contents are seekable.
+        ends in '.gz', '.zst' or the like, unless they are wanted `as_stored`. Other contents are seekable.
         """
         location, described = self.location, files.drop("size")
         columns = StructType([*described.schema, *StructType.fromDDL(schema)])
@@ -89,9 +92,11 @@ class FileTree:
             rows = []
             for file in (file for batch in batches for file in batch.to_pylist()):
                 path = posixpath.join(base, file["path"])
-                opener = filesystem.open_input_stream if re.search(_COMPRESSED, path) else filesystem.open_input_file
+                # pyarrow refuses the long windows with which large Zstandard files are usually written.
+                unpack, is_zstd = not as_stored and re.search(_COMPRESSED, path), re.search(ZSTD_ENDING, path)
+                opener = filesystem.open_input_stream if unpack and not is_zstd else filesystem.open_input_file
                 with io.BufferedReader(opener(path), _BUFFER_BYTES) as content:
-                    for row in parse(content, file):
+                    for row in parse(open_frames(content) if unpack and is_zstd else content, file):
                         rows.append((*file.values(), *row))
                         if len(rows) == _ROWS_PER_BATCH:
                             yield pa.record_batch(list(zip(*rows)), schema=target)

@@ -1,13 +1,17 @@
 """The numbered lines of any mix of text files: a few huge ones, a million small ones, or both.
 
 Spark's text reader cuts a large file into byte ranges that many tasks read in the JVM, but it has every path
-opened by the driver first. So it gets the large files, and executors stream the others whole. A range does not know
-how many lines lie before it; the ranges' counts settle that afterwards, without reading a file again.
+opened by the driver first, and it cannot cut most compressed files. So it gets the large files that it can cut.
+Executors stream the others as blocks of whole lines, which the JVM splits. A task that decompresses a large file
+does nothing else: its blocks go to the shared folder, from where many tasks parse them.
+
+A range does not know how many lines lie before it; the ranges' counts settle that afterwards, without reading a
+file again.
 """
 
 from __future__ import annotations
 
-import io
+import codecs
 import re
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -16,12 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import broadcast_or_salt
-from threadlens.scratch import materialize
+from threadlens.scratch import SHORT_LIVED, materialize, scratch_folder
 from threadlens.sources.file_tree import FileTree, is_compressed
+from threadlens.sources.zstd_frames import ZSTD_ENDING, frame_ranges, open_frames
 
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _GLOB_CHARACTER = r"[][{}*?\\]"
 
+# Arrow and Parquet handle 4,096 rows at a time, which makes 32 MB of these.
+_BLOCK_BYTES = 8 << 10
+_BLOCKS = "place bigint, block binary"
+
 
 def numbered_lines(tree: FileTree, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Every `line` of some of the tree's files, after `parse`, which may change it and add columns but no rows.
@@ -33,20 +42,70 @@ def numbered_lines(tree: FileTree, files: DataFrame, parse: Callable[[DataFrame]
     path = F.col("path")
     # Hadoop cannot open a name with a colon.
     can_split = (~is_compressed() | path.endswith(".bz2")) & ~path.contains(":")
-    is_split = can_split & (F.col("size") > tree.split_bytes(files.agg(F.sum("size")).first()[0] or 0))
-    lines = _of_whole_files(tree, files.where(~is_split))
-    if large := [row.path for row in files.where(is_split).select("path").collect()]:
-        lines = lines.unionByName(_of_ranges(tree, large))
+    step = tree.split_bytes(files.agg(F.sum("size")).first()[0] or 0)
+    large = files.where(F.col("size") > step)
+    splittable = dict(large.select("path", can_split).collect())
+    lines = _of_blocks(_whole_files(tree, files.where(F.col("size") <= step)))
+    if any(splittable.values()):
+        lines = lines.unionByName(_of_ranges(tree, list(filter(splittable.get, splittable))))
+    if not all(splittable.values()):
+        framed, others = large.where(path.rlike(ZSTD_ENDING)), large.where(~can_split & ~path.rlike(ZSTD_ENDING))
+        blocks = _runs_of_frames(tree, framed, step).unionByName(_whole_files(tree, others))
+        lines = lines.unionByName(_of_blocks(_shared_out(blocks, step)))
     lines = lines.withColumn("line", F.rtrim("line", F.lit("\r")))
     return _numbered(materialize(parse(lines), "lines"))
 
 
-def _of_whole_files(tree: FileTree, files: DataFrame) -> DataFrame:
-    def lines(content: BinaryIO, _: dict) -> Iterator[tuple[int, int, str]]:
-        text = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace", newline="\n")
-        return ((0, place, line.removesuffix("\n")) for place, line in enumerate(text))
+def _whole_files(tree: FileTree, files: DataFrame) -> DataFrame:
+    whole = files.select("path", "size", F.lit(0).cast("bigint").alias("first_byte"))
+    return tree.read(whole, lambda content, _: _blocks(content), _BLOCKS)
+
+
+def _runs_of_frames(tree: FileTree, files: DataFrame, step: int) -> DataFrame:
+    def find(content: BinaryIO, _: dict) -> Iterator[tuple[int, int]]:
+        return frame_ranges(content, step)
+
+    runs = tree.read(files.select("path", "size"), find, "first_byte bigint, end_byte bigint", as_stored=True)
+    runs = materialize(runs.withColumn("size", F.col("end_byte") - F.col("first_byte")), "frames")
+    return tree.read(runs, _blocks_of_run, _BLOCKS, as_stored=True).drop("end_byte")
+
+
+def _blocks_of_run(content: BinaryIO, run: dict) -> Iterator[tuple[int, bytes]]:
+    own, following = open_frames(content, run["first_byte"], run["end_byte"]), open_frames(content, run["end_byte"])
+    return _blocks(own, following, opens_file=run["first_byte"] == 0)
+
+
+def _blocks(own: BinaryIO, following: BinaryIO | None = None, opens_file: bool = True) -> Iterator[tuple[int, bytes]]:
+    """Whole lines, joined by line feeds, after the `place` of the first among those of its part of a file.
+
+    A part has the lines that follow one of its own line feeds, and the first part also the file's first line.
+    """
+
+    def ended() -> Iterator[bytes]:
+        while (block := own.read(_BLOCK_BYTES) + own.readline()).endswith(b"\n"):
+            yield block
+        if last := block + (following.readline() if following else b""):
+            yield last
+
+    if opens_file or own.readline().endswith(b"\n"):
+        place, mark = 0, codecs.BOM_UTF8 if opens_file else b""
+        for block in ended():
+            yield place, block.removeprefix(mark).removesuffix(b"\n")
+            place, mark = place + block.count(b"\n"), b""
+
+
+def _shared_out(blocks: DataFrame, step: int) -> DataFrame:
+    """A copy in files of `step` bytes of text. A shuffle would put a whole dump on the disk of one executor."""
+    spark = blocks.sparkSession
+    path = f"{scratch_folder(spark, 'blocks')}/rows"
+    blocks.write.options(**SHORT_LIVED, maxRecordsPerFile=max(step // _BLOCK_BYTES, 1)).parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
+
 
-    return tree.read(files.select("path", "size"), lines, "first_byte bigint, place bigint, line string")
+def _of_blocks(blocks: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split(F.make_valid_utf8(F.col("block").cast("string")), "\n")).alias("in_block", "line")
+    found = blocks.select("path", "first_byte", "place", lines)
+    return found.withColumn("place", F.col("place") + F.col("in_block")).drop("in_block")
 
 
 def _of_ranges(tree: FileTree, paths: list[str]) -> DataFrame:
