@@ -17,7 +17,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import physical_plan
 from threadlens.llm import queries
 from threadlens.llm.identifiers import Detector, find_identifiers
-from threadlens.llm.sanitisation import Policy, disclosing_terms, sanitise
+from threadlens.llm.sanitisation import Policy, broader_terms, disclosing_terms, sanitise
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -79,7 +79,7 @@ def plain_spans(text: str, risky: dict) -> list[tuple]:
     for start, end, term in terms(text):
         told = [entity for *_, entity in found if (entity, term) in risky]
         if told and not any(low <= start and end <= high for _, low, high, _ in found):
-            still_tells = any((entity, broader(term)) in risky for entity in told)
+            still_tells = any((entity, broader(term)) in risky for *_, entity in found)
             spans.append(("term", start, end, "[removed]" if still_tells else broader(term)))
     return spans
 
@@ -138,6 +138,31 @@ def test_a_taxonomy_generalises_and_copies_are_no_evidence(spark):
     ]
 
 
+PATIENTS = (Detector("patient", r"P-\d+"),)
+
+
+@pytest.mark.parametrize(("levels", "nearest"), [(0, None), (1, None), (3, "illness")])
+def test_a_term_climbs_the_taxonomy_only_until_it_is_safe(spark, levels, nearest):
+    parents = {"Scurvy": "deficiency", "deficiency": "illness", "flu": "illness", "illness": "state"}
+    policy = Policy(PATIENTS, generalise=broader_terms(parents), levels=levels)
+    docs = documents(spark, enumerate(["P-1 has scurvy", "P-1 had Scurvy", *["who has or had flu"] * 40]))
+    assert sanitise(docs, policy).orderBy("doc_id").first().text == f"[patient] has {nearest or '[removed]'}"
+    if nearest:
+        found = disclosing_terms(docs, policy).select("term", "broader").collect()
+        assert dict(found) == {"scurvy": nearest, "deficiency": nearest}
+
+
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_a_replacement_does_not_give_away_another_entity(spark, everywhere):
+    parents = {"oboist": "musician", "cellist": "musician"}
+    policy = Policy(PATIENTS, window=20, generalise=broader_terms(parents), everywhere=everywhere)
+    texts = [f"P-1 is an oboist{' ' * 30}P-2", "P-1 was an oboist", *["P-2 is a cellist", "P-2 was a cellist"] * 10]
+    docs = documents(spark, enumerate([*texts, *["it is or was a day an age ago"] * 200]))
+    found = [" ".join(row.text.split()) for row in sanitise(docs, policy).orderBy("doc_id").take(2)]
+    alone = "[removed]" if everywhere else "musician"
+    assert found == ["[patient] is an [removed] [patient]", f"[patient] was an {alone}"]
+
+
 def test_long_runs_many_mentions_and_an_empty_table(spark):
     runs = " ".join(["a" * 300_000, "1" * 300_000, "x", "1 " * 100_000, "é🙂𝐀" * 50_000, "é𝐀" * 50_000, "b@c"])
     texts = [f"{runs}{'.d' * 100_000}", "".join(f"é u{number}@x.example 12," for number in range(20_000))]

@@ -3,12 +3,12 @@
 Masking an address helps little while the text still names the one street or surname that always goes with it.
 Knowing an entity c is worth IC(c) = -log p(c), and a term t tells PMI(c; t) = log p(c | t) / p(c) of that. Both are
 estimated from the documents of the whole corpus. A term whose share of the entity's information reaches a
-threshold is replaced by a more general one, or removed if that still tells too much.
+threshold is replaced by its nearest generalisation that tells less, or removed if there is none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,17 @@ def first_letters(term: Column, kept: int = 3) -> Column:
     return F.when(F.length(term) > kept, F.concat(F.substring(term, 1, kept), F.lit("*")))
 
 
+def broader_terms(parents: Mapping[str, str]) -> Callable[[Column], Column]:
+    """Generalises by a taxonomy that gives terms their next broader one. It travels with the plan."""
+    lowered = {term.lower(): parent.lower() for term, parent in parents.items()}
+
+    def generalise(term: Column) -> Column:
+        sides = (F.lit(list(side)).cast("array<string>") for side in (lowered, lowered.values()))
+        return F.try_element_at(F.map_from_arrays(*sides), term)
+
+    return generalise
+
+
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how much a term may tell about it.
@@ -44,7 +55,9 @@ class Policy:
         window: A term occurs with an entity if it lies within so many code points of a mention.
         min_contexts: In how many different surroundings the two must occur together. Any rare word seems to
             determine what it once stood beside, and copies of that passage are no further evidence.
-        generalise: Gives a lower-case term's broader term, or null. A lookup in a map column applies a taxonomy.
+        generalise: Gives a lower-case term's broader term, or null. See `broader_terms` for a taxonomy.
+        levels: How often a term may be generalised. A broader term counts as occurring wherever one up to so many
+            levels below it does. With 0, disclosing terms are always removed.
         everywhere: Whether a disclosing term also goes from texts that do not mention its entity. That suits a
             secret such as a diagnosis, which its drug gives away in any text.
     """
@@ -54,6 +67,7 @@ class Policy:
     window: int = 200
     min_contexts: int = 2
     generalise: Callable[[Column], Column] = first_letters
+    levels: int = 1
     everywhere: bool = False
 
 
@@ -62,8 +76,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a `kind`, a `start` and `end` in code points, and its `replacement`. All mentions of entities come
     first, by detector and then by start. Those of kind 'term' follow: each occurrence outside the mentions of a
-    term that discloses one of this text's entities. A text that mentions no entity is left as it is, unless the
-    policy applies `everywhere`.
+    term that discloses one of this text's entities. Its replacement discloses none of them. A text that mentions no
+    entity is left as it is, unless the policy applies `everywhere`.
 
     A null text counts as an empty one, and texts of any length are read whole. Where spans coincide, the first one
     gives the replacement. Every row gives one row, also with a null or repeated id, and an empty table an empty
@@ -97,10 +111,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The evidence behind `sanitise`: each `term` with the hashed `entity` that it discloses.
 
-    `disclosure` is the share of the entity's information, and `broader` the term's generalisation if that is safe.
+    `disclosure` is the share of the entity's information, and `broader` the term's nearest generalisation that
+    does not disclose this entity, if any.
     """
     texts = _with_digests(docs)
-    return _disclosures(texts, _surroundings(texts, policy), policy)
+    risky = _disclosures(texts, _surroundings(texts, policy), policy)
+    above = risky.select("entity", "term", F.posexplode(_ancestors(F.col("term"), policy)).alias("level", "broader"))
+    safe = above.join(risky.select("entity", F.col("term").alias("broader")), ["entity", "broader"], "left_anti")
+    nearest = safe.groupBy("entity", "term").agg(F.min_by("broader", "level").alias("broader"))
+    return risky.join(nearest, ["entity", "term"], "left")
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:
@@ -119,7 +138,14 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     def extended(own: Column) -> Column:
         return F.array_union(own, F.array_compact(F.transform(own, lambda term: policy.generalise(term))))
 
-    return let(terms, extended)
+    for _ in range(policy.levels):
+        terms = let(terms, extended)
+    return terms
+
+
+def _ancestors(term: Column, policy: Policy) -> Column:
+    """A term's generalisations, the nearest first."""
+    return F.slice(_with_broader(F.array(term), policy), 2, policy.levels)
 
 
 def _surroundings(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -156,10 +182,7 @@ def _disclosures(texts: DataFrame, surroundings: DataFrame, policy: Policy) -> D
     disclosure = 1 - F.try_divide(F.log(F.col("with_term") / F.col("together")), information)
     measured = salted_join(pairs, spread, "term", ["entity"], rows_per_shard=NARROW_ROWS)
     measured = measured.select("entity", "term", disclosure.alias("disclosure"))
-    risky = materialize(measured.where(F.col("disclosure") >= policy.threshold), "disclosures")
-    unsafe = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
-    tested = risky.withColumn("broader", policy.generalise(F.col("term"))).join(unsafe, ["entity", "broader"], "left")
-    return tested.select(*risky.columns, F.when(F.col("unsafe").isNull(), F.col("broader")).alias("broader"))
+    return materialize(measured.where(F.col("disclosure") >= policy.threshold), "disclosures")
 
 
 def _co_occurrences(surroundings: DataFrame, policy: Policy) -> DataFrame:
@@ -178,22 +201,25 @@ def _co_occurrences(surroundings: DataFrame, policy: Policy) -> DataFrame:
 
 def _replacements(texts: DataFrame, surroundings: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
     """Per `digest` of a text, a map from the terms that it must lose to their `replacements`."""
-    disclosures = materialize(disclosures, "generalisations")
-    is_safe = F.every(F.col("broader").isNotNull())
-    replacement = F.when(is_safe, F.min("broader")).otherwise(REMOVED).alias("replacement")
+
+    def replacement(term: Column) -> Column:
+        safe = F.filter(_ancestors(term, policy), lambda broader: ~F.array_contains("terms", broader))
+        return F.coalesce(F.get(safe, 0), F.lit(REMOVED))
+
     if policy.everywhere:
-        by_term = _found_in(texts, disclosures.groupBy("term").agg(replacement))
+        hits = _found_in(texts, disclosures.select("term").distinct(), policy)
     else:
         exposed = prefilter(surroundings.select("digest", "entity"), disclosures.select("entity"))
         exposed = materialize(exposed, "exposed")
-        hits = _found_in(prefilter(texts, exposed.select("digest")), disclosures)
-        by_term = hits.join(exposed, ["digest", "entity"], "left_semi").groupBy("digest", "term").agg(replacement)
-    entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement")))
-    return materialize(by_term.groupBy("digest").agg(entries.alias("replacements")), "replacements")
+        hits = _found_in(prefilter(texts, exposed.select("digest")), disclosures, policy)
+        hits = hits.join(exposed, ["digest", "entity"], "left_semi")
+    by_text = hits.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    replacements = F.map_from_arrays("terms", F.transform("terms", replacement)).alias("replacements")
+    return materialize(by_text.select("digest", replacements), "replacements")
 
 
-def _found_in(texts: DataFrame, risky: DataFrame) -> DataFrame:
-    """Each row of `risky` with the `digest` of every distinct text that has its `term`."""
-    terms = texts.select("digest", F.explode(_terms_in(F.col("text"))).alias("term"))
+def _found_in(texts: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    """Each row of `risky` with the `digest` of every distinct text that has its `term`, or one that it generalises."""
+    terms = texts.select("digest", F.explode(_with_broader(_terms_in(F.col("text")), policy)).alias("term"))
     terms = materialize(prefilter(terms, risky.select("term")).distinct(), "risky-terms")
     return salted_join(terms, risky, "term", ["digest"], rows_per_shard=NARROW_ROWS)
