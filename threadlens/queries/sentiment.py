@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens import schemas
 from threadlens.functions.sentiment import ALL_RULES, EMPHASIS_RULES
 from threadlens.operators import features, moods, scoring
+from threadlens.operators.phrases import PhraseLexicon
 from threadlens.operators.snapshots import stack_kinds
 from threadlens.operators.taxonomy import overall_and_by_category
 from threadlens.sources.archive import Archive
@@ -34,10 +35,13 @@ def score_sentiment_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     lexicon = scoring.Lexicon(archive.table("lexicon"), replace(ALL_RULES, emphasis=False))
-    scored = stack_kinds(
-        features.score_posts(archive.posts(), lexicon), features.enrich_comments(archive.comments(), lexicon)
-    )
-    return scored.select("kind", "id", *schemas.SENTIMENT)
+    return _scores_of_all_texts(archive, lexicon)
+
+
+def score_sentiment_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's and comment's scores when each of the archive's idioms and degree phrases counts as one word."""
+    archive = Archive(spark, data_dir)
+    return _scores_of_all_texts(archive, PhraseLexicon(archive.table("lexicon"), archive.table("sentiment_phrases")))
 
 
 def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +78,8 @@ def post_vs_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mood over the last seven days beside that of the week before, day by day."""
     return moods.rolling_sentiment_trend(Archive(spark, data_dir).scored_posts())
+
+
+def _scores_of_all_texts(archive: Archive, model: scoring.SentimentModel) -> DataFrame:
+    posts, comments = features.score_posts(archive.posts(), model), features.enrich_comments(archive.comments(), model)
+    return stack_kinds(posts, comments).select("kind", "id", *schemas.SENTIMENT)

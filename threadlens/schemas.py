@@ -67,6 +67,7 @@ TABLES = {
     },
     "taxonomy": {"category": "string", "subreddit": "string", "category_ord": "int", "subreddit_ord": "int"},
     "lexicon": {"token": "string", "kind": "string", "valence": "decimal(5,3)"},
+    "sentiment_phrases": {"phrase": "string", "kind": "string", "valence": "decimal(5,3)"},
     "stopwords": {"word": "string"},
     "lemmas": {"form": "string", "lemma": "string"},
     "model_weights": {"token": "string", "w_pos": "double", "w_neg": "double", "w_neu": "double"},
