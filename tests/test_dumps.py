@@ -129,6 +129,31 @@ def test_one_large_file_is_read_once_by_many_tasks(spark, tmp_path, name):
     assert max(count for _, count in rows(found.groupBy("task").count())) < len(lines) / 3
 
 
+@pytest.mark.parametrize("name", ["large.jsonl.gz", "frames.jsonl.zst"])
+@pytest.mark.parametrize("kind", ["binary", "string"])
+def test_a_worker_holds_only_a_little_of_a_file_with_long_lines(spark, tmp_path, name, kind):
+    def with_length_held(content, _):
+        held = 0
+
+        class Line(bytes if kind == "binary" else str):
+            def __del__(self):
+                nonlocal held
+                held -= len(self)
+
+        for line in content:
+            held += len(line)
+            yield Line(line if kind == "binary" else line.decode()), held
+
+    generator = random.Random(0)
+    lines = [f"{generator.randbytes(10_000).hex()}\n" for _ in range(800)]
+    (tmp_path / name).write_bytes(STORED_AS[name]("".join(lines).encode()))
+    tree = FileTree(spark, str(tmp_path))
+    found = tree.read(tree.files, with_length_held, f"line {kind}, held bigint")
+    texts, held = zip(*rows(found.selectExpr("string(line)", "held")))
+    assert list(texts) == sorted(lines)
+    assert max(held) < 4 << 20
+
+
 @given(st.lists(st.lists(st.sampled_from([b"a", b"\n", b"b" * 9000]), max_size=5), min_size=1), st.integers(1, 80))
 def test_runs_of_frames_yield_every_line_once_wherever_they_are_cut(frames, step):
     texts, skippable = [b"".join(frame) for frame in frames], bytes.fromhex("5e2a4d18 02000000 0a0a")

@@ -12,6 +12,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from operator import length_hint
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,9 +27,12 @@ from threadlens.scratch import materialize
 from threadlens.sources.zstd_frames import ZSTD_ENDING, open_frames
 
 _BYTES_PER_TASK = 64 << 20
-_ROWS_PER_BATCH = 4096
 _BUFFER_BYTES = 1 << 20
 
+# A worker holds a batch several times over: as Python values, in Arrow's growing buffers, and on its way to the JVM.
+_ROWS_PER_BATCH = 4096
+_LENGTH_PER_BATCH = 1 << 20
+
 # The endings of compressed files.
 _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
@@ -87,9 +91,8 @@ class FileTree:
         columns = StructType([*described.schema, *StructType.fromDDL(schema)])
         target = to_arrow_schema(columns)
 
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             filesystem, base = FileSystem.from_uri(location)
-            rows = []
             for file in (file for batch in batches for file in batch.to_pylist()):
                 path = posixpath.join(base, file["path"])
                 # pyarrow refuses the long windows with which large Zstandard files are usually written.
@@ -97,18 +100,26 @@ class FileTree:
                 opener = filesystem.open_input_stream if unpack and not is_zstd else filesystem.open_input_file
                 with io.BufferedReader(opener(path), _BUFFER_BYTES) as content:
                     for row in parse(open_frames(content) if unpack and is_zstd else content, file):
-                        rows.append((*file.values(), *row))
-                        if len(rows) == _ROWS_PER_BATCH:
-                            yield pa.record_batch(list(zip(*rows)), schema=target)
-                            rows = []
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=target)
+                        yield *file.values(), *row
 
         total = files.agg(F.sum("size")).first()[0] or 0
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / _BYTES_PER_TASK))
-        return described.repartition(tasks).mapInArrow(read_files, columns)
+        return described.repartition(tasks).mapInArrow(lambda some: _in_batches(read_files(some), target), columns)
 
 
 def is_compressed() -> Column:
     """Whether a file's `path` says that it is compressed."""
     return F.col("path").rlike(_COMPRESSED)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A batch ends with the row that fills it, by the number of rows or by the bytes and characters in them."""
+    held, length = [], 0
+    for row in rows:
+        held.append(row)
+        length += sum(map(length_hint, row))
+        if len(held) == _ROWS_PER_BATCH or length >= _LENGTH_PER_BATCH:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, length = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)

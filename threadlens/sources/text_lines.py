@@ -27,7 +27,7 @@ from threadlens.sources.zstd_frames import ZSTD_ENDING, frame_ranges, open_frame
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _GLOB_CHARACTER = r"[][{}*?\\]"
 
-# Arrow and Parquet handle 4,096 rows at a time, which makes 32 MB of these.
+# Spark reads 4,096 rows of Parquet at a time, which makes 32 MB of these.
 _BLOCK_BYTES = 8 << 10
 _BLOCKS = "place bigint, block binary"
 
