@@ -154,6 +154,19 @@ def test_a_worker_holds_only_a_little_of_a_file_with_long_lines(spark, tmp_path,
     assert max(held) < 4 << 20
 
 
+@pytest.mark.parametrize(("name", "copies"), [("large.jsonl", 1), ("large.jsonl.gz", 2)])
+def test_scratch_copies_of_a_dump_take_little_more_room_than_its_gzip_file(spark, tmp_path, name, copies):
+    generator, dumps, shared = random.Random(0), tmp_path / "dumps", tmp_path / "shared"
+    content = "\n".join(generator.randbytes(200).hex() for _ in range(5000)).encode()
+    dumps.mkdir()
+    (dumps / name).write_bytes(STORED_AS[name](content))
+    with patch("threadlens.scratch.shared_root", return_value=str(shared)):
+        tree = FileTree(spark, str(dumps), split_bytes=500_000)
+        assert numbered_lines(tree, tree.files, lambda some: some).count() == 5000
+    written = sum(file.stat().st_size for file in shared.rglob("*.parquet"))
+    assert 0 < written < 1.25 * copies * len(gzip.compress(content))
+
+
 @given(st.lists(st.lists(st.sampled_from([b"a", b"\n", b"b" * 9000]), max_size=5), min_size=1), st.integers(1, 80))
 def test_runs_of_frames_yield_every_line_once_wherever_they_are_cut(frames, step):
     texts, skippable = [b"".join(frame) for frame in frames], bytes.fromhex("5e2a4d18 02000000 0a0a")

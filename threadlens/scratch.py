@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 from typing import TypeVar
@@ -18,6 +18,9 @@ State = TypeVar("State")
 # Building dictionaries nearly doubles the cost of a write, which a short-lived copy never repays.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+# For a copy that is mostly prose, which even the fastest level of Zstandard packs far tighter than Snappy does.
+SHORT_LIVED_TEXT = SHORT_LIVED | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -34,13 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_root(spark)).create_temporary(_new_name(purpose))
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, options: Mapping[str, str] = SHORT_LIVED) -> DataFrame:
     """Compute `df` once and continue from a Parquet copy of it.
 
     Unlike a cache or an RDD checkpoint, the copy has a known size for join planning, and each reader
     loads only the columns it needs.
     """
-    return _copy(df, scratch_folder(df.sparkSession, purpose))
+    return _copy(df, scratch_folder(df.sparkSession, purpose), options)
 
 
 class WorkingCopy:
@@ -73,7 +76,7 @@ def _new_name(purpose: str) -> str:
     return f"threadlens-{purpose}-{uuid.uuid4().hex}"
 
 
-def _copy(df: DataFrame, folder: str) -> DataFrame:
+def _copy(df: DataFrame, folder: str, options: Mapping[str, str] = SHORT_LIVED) -> DataFrame:
     path = f"{folder}/rows"
-    df.write.options(**SHORT_LIVED).parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import broadcast_or_salt
-from threadlens.scratch import SHORT_LIVED, materialize, scratch_folder
+from threadlens.scratch import SHORT_LIVED_TEXT, materialize, scratch_folder
 from threadlens.sources.file_tree import FileTree, is_compressed
 from threadlens.sources.zstd_frames import ZSTD_ENDING, frame_ranges, open_frames
 
@@ -53,7 +53,7 @@ def numbered_lines(tree: FileTree, files: DataFrame, parse: Callable[[DataFrame]
         blocks = _runs_of_frames(tree, framed, step).unionByName(_whole_files(tree, others))
         lines = lines.unionByName(_of_blocks(_shared_out(blocks, step)))
     lines = lines.withColumn("line", F.rtrim("line", F.lit("\r")))
-    return _numbered(materialize(parse(lines), "lines"))
+    return _numbered(materialize(parse(lines), "lines", SHORT_LIVED_TEXT))
 
 
 def _whole_files(tree: FileTree, files: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _shared_out(blocks: DataFrame, step: int) -> DataFrame:
     """A copy in files of `step` bytes of text. A shuffle would put a whole dump on the disk of one executor."""
     spark = blocks.sparkSession
     path = f"{scratch_folder(spark, 'blocks')}/rows"
-    blocks.write.options(**SHORT_LIVED, maxRecordsPerFile=max(step // _BLOCK_BYTES, 1)).parquet(path)
+    blocks.write.options(**SHORT_LIVED_TEXT, maxRecordsPerFile=max(step // _BLOCK_BYTES, 1)).parquet(path)
     return spark.read.schema(blocks.schema).parquet(path)
 
 
